@@ -1,0 +1,32 @@
+"""The distinct statements of an audit log."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from reticent.access.catalog import touches_of
+from reticent.operators.execution import checkpoint
+
+
+class Statements:
+    """Numbers each distinct list of touches as a `statement`.
+
+    Applications send the same statements again and again. Whatever depends only on what a
+    request touches is worked out once per statement, and the log is never exploded.
+    """
+
+    def __init__(self, requests: DataFrame):
+        self._requests = requests
+        distinct = requests.select("touches").distinct()
+        self._numbered = checkpoint(
+            distinct.selectExpr("monotonically_increasing_id() AS statement", "touches")
+        )
+
+    def touches(self) -> DataFrame:
+        """One row per statement and touch."""
+        return touches_of(self._numbered, "statement")
+
+    def of_requests(self, *kept: str) -> DataFrame:
+        """Each request once, with its `kept` columns and its statement, null for null touches."""
+        numbered = self._requests.join(self._numbered, "touches", "left")
+        return numbered.select("request_id", *kept, "statement").distinct()
