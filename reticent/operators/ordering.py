@@ -61,8 +61,11 @@ def with_preceding(
 
     Each aggregate is a function (`sum`, `min` or `max`) and an expression. Before a group's
     first row a sum is 0 and the others are null. Null keys form a group. Rows that tie in
-    `order` come in no particular order.
+    `order` come in no particular order. Without `keys` the whole table is one group.
     """
+    if not keys:
+        whole = df.selectExpr("*", "0 AS _all")
+        return with_preceding(whole, ["_all"], order, **aggregates).drop("_all")
     ranged = df.repartitionByRange(*keys, *order)
     # Range borders come from a sample, so block numbers are fixed before they are used twice.
     blocks = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _block"))
@@ -82,8 +85,6 @@ def with_position(
     df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group from 1; without `keys`, those of the whole table."""
-    if not keys:
-        return with_position(df.selectExpr("*", "0 AS _all"), ["_all"], order, name).drop("_all")
     counted = with_preceding(df, keys, order, _earlier=("sum", "1"))
     return counted.selectExpr(*df.columns, f"_earlier + 1 AS {name}")
 

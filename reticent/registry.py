@@ -11,12 +11,24 @@ from reticent.access import queries as access
 from reticent.aggregates import queries as aggregates
 from reticent.anonymity import queries as anonymity
 from reticent.dependencies import queries as dependencies
+from reticent.learning import queries as learning
 from reticent.linkage import queries as linkage
 from reticent.personnel import queries as personnel
 from reticent.plans import jobs, review
 from reticent.streaming import queries as streaming
 
-_MODULES = (review, jobs, personnel, access, linkage, dependencies, aggregates, anonymity, streaming)
+_MODULES = (
+    review,
+    jobs,
+    personnel,
+    access,
+    linkage,
+    dependencies,
+    aggregates,
+    anonymity,
+    streaming,
+    learning,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
