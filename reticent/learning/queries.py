@@ -14,7 +14,7 @@ from reticent.access.requests import Authorizer, decide_at_time
 from reticent.learning.anomalies import daily_activity, rank_days
 from reticent.learning.features import describe_requests
 from reticent.learning.misuse import MisuseModel, ranking_quality
-from reticent.learning.role_mining import MIN_MEMBERS, MIN_SHARE, mine_roles, proposal_summary
+from reticent.learning.role_mining import MIN_SHARE, MIN_USERS, mine_roles, proposal_summary
 from reticent.learning.salaries import SalaryModel, prediction_errors
 from reticent.operators.execution import checkpoint, concurrently
 from reticent.personnel.lookups import with_lookups
@@ -74,7 +74,7 @@ def role_mining(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    min_members: int = MIN_MEMBERS,
+    min_users: int = MIN_USERS,
     min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """Propose least-privilege roles, and their members, from the requests that users may make.
@@ -90,7 +90,7 @@ def role_mining(
         lambda: checkpoint(named_targets(touches, all_targets(policy.catalog))),
         lambda: checkpoint(policy.privileges(policy.users).where("effect = 'ALLOW'")),
     )
-    proposal = checkpoint(mine_roles(used, allowed, min_members, min_share))
+    proposal = checkpoint(mine_roles(used, allowed, min_users, min_share))
     Store(spark, out_dir).write("report", proposal_summary(proposal, allowed))
     return proposal
 

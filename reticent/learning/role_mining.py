@@ -1,9 +1,10 @@
 """Proposing roles from what users do, instead of from what they were once given.
 
-The miner is greedy and works in passes. Each user points at the most widely shared of their
-needs that no role covers yet, and those who point at the same one become the members of a new
-role. The role gets every target that enough of them need and all of them may have today. A
-user is in one group per pass, so users are never compared in pairs.
+Targets that belong in one role are needed by about as many users, so they are first sorted
+into tiers of demand, which are mined side by side. In each pass every user points at their most
+widely shared need in the tier that no role covers yet. Those who point at the same one are the
+candidates for a new role, which gets every target that enough of them need and all of them may
+have today. A user is in one group per tier and pass, so users are never compared in pairs.
 """
 
 from __future__ import annotations
@@ -18,72 +19,83 @@ from reticent.operators.execution import checkpoint
 from reticent.operators.joins import join_groups, stack
 from reticent.operators.ordering import with_position
 
-MIN_MEMBERS = 5
+MIN_USERS = 5
 MIN_SHARE = 0.5
 
+# A candidate becomes a member only if they need at least this share of the role's permissions.
+_MIN_FIT = 1 / 3
+# Demand within a tier differs by at most this factor.
+_TIER_RATIO = 8
 # Mining ends with the first pass that covers no more than this share of all needs.
-_MIN_PROGRESS = 0.03
+_MIN_PROGRESS = 0.05
+
+
+def _ranked_rights(needs: DataFrame, allowed: DataFrame, min_users: int) -> DataFrame:
+    """The allowed targets that enough users need, with `is_needed`, their `tier` and a `rank`."""
+    demand = needs.groupBy(*TARGET).count().where(f"count >= {min_users}")
+    rights = allowed.select(*ENTRY).join(needs.selectExpr("*", "true AS is_needed"), ENTRY, "left")
+    return join_groups(rights, demand, TARGET).selectExpr(
+        *ENTRY,
+        "is_needed IS NOT NULL AS is_needed",
+        f"floor(log({_TIER_RATIO}, count)) AS tier",
+        f"struct(-count AS rarity, {', '.join(TARGET)}) AS rank",
+    )
 
 
-def _next_members(needs: DataFrame, step: int, min_members: int) -> DataFrame:
-    """Each `principal` who joins a `role` in this pass, with the role's `n_members`."""
-    demand = needs.groupBy(*TARGET).count().where(f"count >= {min_members}")
-    choices = checkpoint(
-        join_groups(needs, demand, TARGET)
-        .groupBy("principal")
-        .agg(F.expr(f"min(struct({step} AS step, -count AS rarity, {', '.join(TARGET)})) AS role"))
-    )
-    sizes = choices.groupBy("role").agg(F.expr("count(1) AS n_members"))
-    return join_groups(choices, sizes.where(f"n_members >= {min_members}"), ["role"])
+def _with_candidacy(rights: DataFrame, step: int) -> DataFrame:
+    """Add the `role` that the right's principal points at in its tier; drop those with no need."""
+    choices = rights.where("is_needed").groupBy("principal", "tier")
+    chosen = choices.agg(F.expr(f"struct({step} AS step, min(rank) AS seed) AS role"))
+    return join_groups(rights, chosen, ["principal", "tier"])
 
 
-def _permissions(members: DataFrame, rights: DataFrame, min_share: float) -> DataFrame:
+def _permissions(candidacies: DataFrame, min_users: int, min_share: float) -> DataFrame:
+    votes = candidacies.groupBy("role", "rank").agg(
+        F.expr("count(1) AS n_allowed"), F.expr("count_if(is_needed) AS n_needing")
+    )
+    sizes = votes.where(f"rank = role.seed AND n_needing >= {min_users}")
     return (
-        rights.join(members, "principal")
-        .groupBy("role", "n_members", *TARGET)
-        .agg(F.expr("count(1) AS n_allowed"), F.expr("count_if(is_needed) AS n_needing"))
-        .where(f"n_allowed = n_members AND n_needing >= {min_share} * n_members")
-        .select("role", *TARGET)
+        votes.join(sizes.selectExpr("role", "n_allowed AS n_candidates"), "role")
+        .where(f"n_allowed = n_candidates AND n_needing >= {min_share} * n_candidates")
+        .select("role", "rank")
     )
 
 
 def mine_roles(
-    used: DataFrame,
-    allowed: DataFrame,
-    min_members: int = MIN_MEMBERS,
-    min_share: float = MIN_SHARE,
+    used: DataFrame, allowed: DataFrame, min_users: int = MIN_USERS, min_share: float = MIN_SHARE
 ) -> DataFrame:
     """A policy that gives every principal all `used` targets and none beyond the `allowed` ones.
 
     `entry_kind` says what a row proposes: a 'member' of a role, a 'permission' of a role, or a
-    'direct' grant for a need too rare to earn one. A role has at least `min_members` members,
-    and each of its permissions is used by at least the share `min_share` of them.
+    'direct' grant for a need too rare to earn one. A role takes `min_users` candidates, and each
+    of its permissions is needed by at least the share `min_share` of them.
     """
-    rights = checkpoint(
-        allowed.select(*ENTRY)
-        .join(used.selectExpr(*ENTRY, "true AS is_needed").distinct(), ENTRY, "left")
-        .fillna(False)
-    )
-    n_needs = n_open = rights.where("is_needed").count()
-    proposals = []
+    needs = checkpoint(used.select(*ENTRY).distinct().join(allowed, ENTRY, "left_semi"))
+    enough = _MIN_PROGRESS * needs.count()
+    rights = _ranked_rights(needs, allowed, min_users)
+    granted = []
     for step in count(1):
-        members = checkpoint(_next_members(rights.where("is_needed"), step, min_members))
-        permissions = checkpoint(_permissions(members, rights, min_share))
-        proposals += [
-            members.selectExpr("'member' AS entry_kind", "role", "principal"),
-            permissions.selectExpr("'permission' AS entry_kind", "*"),
-        ]
-        rights = checkpoint(rights.join(members.join(permissions, "role"), ENTRY, "left_anti"))
-        n_before, n_open = n_open, rights.where("is_needed").count()
-        if n_before - n_open <= _MIN_PROGRESS * n_needs or not n_open:
+        candidacies = checkpoint(_with_candidacy(checkpoint(rights), step))
+        permissions = _permissions(candidacies, min_users, min_share)
+        offers = checkpoint(candidacies.join(permissions, ["role", "rank"]).drop("rank"))
+        fits = offers.groupBy("principal", "role").agg(F.expr("avg(int(is_needed)) AS fit"))
+        members = fits.where(F.col("fit") >= _MIN_FIT)
+        granted.append(checkpoint(join_groups(offers, members, ["principal", "role"], "left_semi")))
+        if granted[-1].where("is_needed").count() <= enough:
             break
-
-    proposed = stack(*proposals)
-    numbers = with_position(proposed.select("role").distinct(), [], ["role"])
-    names = numbers.selectExpr("role", "concat('role_', position) AS role_name")
-    direct = rights.where("is_needed").selectExpr("'direct' AS entry_kind", *ENTRY)
-    return stack(join_groups(proposed, names, ["role"]), direct).select(
-        "entry_kind", "role_name", *ENTRY
+        # A need that was pointed at and found no role is not pointed at again.
+        rights = candidacies.where("rank <> role.seed").drop("role")
+        rights = rights.join(granted[-1], ENTRY, "left_anti")
+    return _as_proposal(stack(*granted), needs)
+
+
+def _as_proposal(granted: DataFrame, needs: DataFrame) -> DataFrame:
+    numbers = with_position(granted.select("role").distinct(), [], ["role"])
+    named = granted.join(numbers.selectExpr("role", "'role_' || position AS role_name"), "role")
+    return stack(
+        named.selectExpr("'member' AS entry_kind", "role_name", "principal").distinct(),
+        named.selectExpr("'permission' AS entry_kind", "role_name", *TARGET).distinct(),
+        needs.join(granted, ENTRY, "left_anti").selectExpr("'direct' AS entry_kind", *ENTRY),
     )
 
 

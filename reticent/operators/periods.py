@@ -85,7 +85,8 @@ def flags_at(
     on = list(keys)
     quiet_side = (side.join(busy, on, "left_anti") for side in (points, periods))
     busy_side = (side.join(busy, on, "left_semi") for side in (points, periods))
-    return stack(_flags_by_join(*quiet_side, keys, flag), _flags_by_sweep(*busy_side, keys, flag))
+    both = stack(_flags_by_join(*quiet_side, keys, flag), _flags_by_sweep(*busy_side, keys, flag))
+    return both.select(*points.columns, flag)
 
 
 def _flags_by_join(

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     # Hot principals, roles and departments are the norm, so a skewed join is worth
     # splitting even where that costs one more shuffle.
