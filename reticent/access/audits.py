@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reticent.access.catalog import COLUMN, ENTRY, TARGET, with_covering_entries
-from reticent.access.policy import EFFECT, Hierarchy, Policy, effects
-from reticent.access.requests import Authorizer
+from reticent.access.policy import EFFECT, Hierarchy, Policy
 from reticent.operators.execution import checkpoint, concurrently
 from reticent.operators.joins import join_groups, stack
 
@@ -31,14 +30,12 @@ def changed_privileges(before: Policy, after: Policy) -> DataFrame:
     )
 
 
-def unexercised_privileges(policy: Policy, requests: DataFrame) -> DataFrame:
-    """The privileges that a user has on an object and that no allowed request has used."""
+def unexercised_privileges(policy: Policy, exercised: DataFrame) -> DataFrame:
+    """The privileges that a user has on an object that none of their `exercised` touches uses."""
     on_object = ["principal", "privilege", "object_name"]
-    authorizer = Authorizer(policy)
-    holdings = authorizer.holdings.join(policy.users, "principal", "left_semi")
-    allowed = effects(holdings.join(policy.rules(), "holder")).where("effect = 'ALLOW'")
+    allowed = policy.privileges(policy.users).where("effect = 'ALLOW'")
     held = allowed.groupBy(*on_object).agg(F.expr("count(1) AS allowed_targets"))
-    return held.join(authorizer.exercised(requests), on_object, "left_anti")
+    return held.join(exercised.select(*on_object).distinct(), on_object, "left_anti")
 
 
 def deciding_holders(held_rules: DataFrame) -> DataFrame:
@@ -65,8 +62,8 @@ def overridden_grants(policy: Policy) -> DataFrame:
     """
     holdings, rules = policy.holdings_and_rules(policy.users)
     holdings = checkpoint(holdings)
-    denials = holdings.join(rules.where("is_deny"), "holder")
-    grants = rules.where("NOT is_deny").selectExpr("holder AS granted_to", *TARGET)
+    denials = holdings.join(rules.lookup.where("is_deny"), "holder")
+    grants = rules.lookup.where("NOT is_deny").selectExpr("holder AS granted_to", *TARGET)
     return (
         denials.selectExpr(*ENTRY, "holder AS denied_to")
         .join(holdings.selectExpr("principal", "holder AS granted_to"), "principal")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reticent.access.catalog import ENTRY, TARGET, with_covering_entries
 from reticent.access.logs import DROPS_OBJECT, EDGE, SETS_EDGE, SETS_ENTRY, between_declared
 from reticent.access.policy import Policy
-from reticent.operators.execution import checkpoint, concurrently
+from reticent.operators.execution import checkpoint, concurrently, lookup_table, measure
 from reticent.operators.graph import shortest_paths
 from reticent.operators.joins import stack
 from reticent.operators.ordering import last_rows, with_preceding
@@ -76,15 +76,15 @@ class PolicyHistory:
     def __init__(self, policy: Policy):
         hierarchy = policy.hierarchy
         self.catalog = policy.catalog
-        self.holdings, self.entries = concurrently(
+        self._holdings, self.entries = concurrently(
             policy.catalog.sparkSession,
-            lambda: holding_periods(hierarchy.membership_log, hierarchy.principals),
+            lambda: measure(holding_periods(hierarchy.membership_log, hierarchy.principals)),
             lambda: checkpoint(entry_periods(policy.policy_log)),
         )
 
     def _rules(self, targets: DataFrame) -> DataFrame:
         covering = with_covering_entries(targets, self.entries)
-        return covering.select("holder", *TARGET, "is_deny", *PERIOD)
+        return lookup_table(covering.select("holder", *TARGET, "is_deny", *PERIOD))
 
     def entries_met(self, attempts: DataFrame, targets: DataFrame) -> DataFrame:
         """Give each attempt `is_deny` of the entries that its principal held on its target at `ts`.
@@ -92,13 +92,13 @@ class PolicyHistory:
         An attempt comes back at least once per value, and once with null if it met no entry or
         its target is not among `targets`. Only the history that is asked about gets built.
         """
-        asked = attempts.select(*ENTRY).distinct().join(self.holdings, "principal")
+        asked = attempts.select(*ENTRY).distinct().join(self._holdings.lookup, "principal")
         held = join_overlapping(asked, self._rules(targets), ["holder", *TARGET])
         return flags_at(attempts, held.drop("holder"), ENTRY, "is_deny")
 
     def allowed_periods(self, among: DataFrame, targets: DataFrame) -> DataFrame:
         """The longest unbroken periods in which each principal of `among` had each target."""
-        holdings = self.holdings.join(among.select("principal"), "principal", "left_semi")
+        holdings = self._holdings.rows.join(among.select("principal"), "principal", "left_semi")
         held = join_overlapping(holdings, self._rules(targets), ["holder"])
         states = with_open_counts(flag_changes(held, ENTRY, "is_deny"), ENTRY, ["ts"])
         return periods_where(states, ENTRY, "n_plain > 0 AND n_flagged = 0")

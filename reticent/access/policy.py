@@ -9,11 +9,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reticent.access.catalog import ENTRY, all_targets, with_covering_entries
+from reticent.access.catalog import ENTRY, TARGET, all_targets, with_covering_entries
 from reticent.access.logs import edges_in_force, entries_in_force
-from reticent.operators.execution import checkpoint, concurrently
+from reticent.operators.execution import Measured, checkpoint, concurrently, measure
 from reticent.operators.graph import shortest_paths
-from reticent.operators.joins import stack
+from reticent.operators.joins import fan_out_join, stack
 from reticent.sources.schemas import POLICY_TABLES
 from reticent.sources.tables import read_tables
 
@@ -106,7 +106,7 @@ class Policy:
     def roles(self) -> DataFrame:
         return self.hierarchy.principals.where("kind = 'role'")
 
-    @cached_property
+    @property
     def entries(self) -> DataFrame:
         return entries_in_force(self.policy_log)
 
@@ -117,23 +117,23 @@ class Policy:
 
     def holdings_and_rules(
         self, among: DataFrame | None = None, targets: DataFrame | None = None
-    ) -> list[DataFrame]:
+    ) -> tuple[DataFrame, Measured]:
         """The two halves of every access question, worked out side by side.
 
         Wildcards are expanded once per entry, before a role's entries multiply by its members.
         """
-        return concurrently(
+        holdings, rules = concurrently(
             self.catalog.sparkSession,
             lambda: self.hierarchy.holdings(among),
-            lambda: checkpoint(self.rules(targets)),
+            lambda: measure(self.rules(targets).select("holder", *TARGET, "is_deny")),
         )
+        return holdings, rules
 
     def held_rules(
         self, among: DataFrame | None = None, targets: DataFrame | None = None
     ) -> DataFrame:
         """One row per principal, target and covering entry that the principal holds."""
-        holdings, rules = self.holdings_and_rules(among, targets)
-        return holdings.join(rules, "holder")
+        return fan_out_join(*self.holdings_and_rules(among, targets), ["holder"])
 
     def privileges(
         self, among: DataFrame | None = None, targets: DataFrame | None = None
@@ -143,9 +143,4 @@ class Policy:
         The full table has a row for every user and every column open to them. Where only part
         is needed, `among` and `targets` keep the rest from being built.
         """
-        return effects(self.held_rules(among, targets))
-
-
-def effects(held_rules: DataFrame) -> DataFrame:
-    """Decide each principal's access to each target from the entries that cover it."""
-    return held_rules.groupBy(*ENTRY).agg(F.expr(EFFECT))
+        return self.held_rules(among, targets).groupBy(*ENTRY).agg(F.expr(EFFECT))

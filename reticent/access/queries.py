@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from reticent.access import audits, labels, roles, views
+from reticent.access.audit_log import REQUEST, AuditLog
 from reticent.access.catalog import COLUMN, select_targets
 from reticent.access.history import PolicyHistory, edge_periods
 from reticent.access.logs import EDGE, edges_in_force, entries_in_force
@@ -76,8 +77,11 @@ def privilege_diff(spark: SparkSession, data_dir: str, since: datetime = LAST_RE
 
 def unused_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the privileges on objects that a user holds and has never exercised."""
-    requests = read_table(spark, data_dir, "access_requests")
-    return audits.unexercised_privileges(Policy.read(spark, data_dir), requests)
+    policy = Policy.read(spark, data_dir)
+    authorizer, log = concurrently(
+        spark, lambda: Authorizer(policy), lambda: AuditLog.read(spark, data_dir, ["principal"])
+    )
+    return audits.unexercised_privileges(policy, authorizer.exercised(log))
 
 
 def privilege_origins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +117,22 @@ def sensitive_access_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def authorize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each logged request as denied, lacking a grant or allowed under today's policy."""
-    requests = read_table(spark, data_dir, "access_requests")
-    return Authorizer(Policy.read(spark, data_dir)).decide(requests).drop("ts")
+    authorizer, log = concurrently(
+        spark,
+        lambda: Authorizer(Policy.read(spark, data_dir)),
+        lambda: AuditLog.read(spark, data_dir, ["request_id", "principal"]),
+    )
+    return authorizer.decide(log).select("request_id", "principal", "decision", "denied_targets")
 
 
 def authorize_requests_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each logged request by the grants and memberships in force when it was made."""
-    requests = read_table(spark, data_dir, "access_requests")
-    return decide_at_time(requests, PolicyHistory(Policy.read(spark, data_dir)))
+    log, history = concurrently(
+        spark,
+        lambda: AuditLog.read(spark, data_dir),
+        lambda: PolicyHistory(Policy.read(spark, data_dir)),
+    )
+    return decide_at_time(log, history).select(*REQUEST, "decision")
 
 
 def governed_read(
@@ -178,13 +190,13 @@ def view_bypass_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_bypass_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the logged requests that did read a denied column through a view."""
     policy = Policy.read(spark, data_dir)
-    history, lineage, requests = concurrently(
+    log, history, lineage = concurrently(
         spark,
+        lambda: AuditLog.read(spark, data_dir),
         lambda: PolicyHistory(policy),
         lambda: checkpoint(views.trace_lineage(policy.catalog)),
-        lambda: read_table(spark, data_dir, "access_requests"),
     )
-    return views.bypassing_reads(requests, history, lineage)
+    return views.bypassing_reads(log, history, lineage)
 
 
 def sensitive_column_readers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,88 +6,102 @@ that it touches is unknown or not allowed, or if it touches nothing. Otherwise i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reticent.access.audit_log import AuditLog
 from reticent.access.catalog import (
     ENTRY,
     TARGET,
     all_targets,
-    by_touch,
+    as_judged,
     named_targets,
     select_targets,
-    touches_of,
+    with_covering_entries,
+    with_judged_column,
 )
 from reticent.access.history import PolicyHistory
 from reticent.access.policy import Policy
 from reticent.errors import AccessDenied
-from reticent.operators.execution import checkpoint, concurrently
-from reticent.operators.joins import join_groups
+from reticent.operators.execution import checkpoint, concurrently, lookup_table
 
-REQUEST = ["request_id", "principal", "ts"]
+_ASKED = ["principal", "statement"]
 
 
-def _decision(granted: str = "allowed") -> Column:
-    """Aggregate `is_deny`, which is null where a grant is lacking, into a decision."""
-    return F.expr(
-        "CASE WHEN bool_or(is_deny) THEN 'denied' WHEN bool_or(is_deny IS NULL) THEN 'no_grant'"
-        f" ELSE '{granted}' END AS decision"
-    )
+def _checks(log: AuditLog, judged_targets: DataFrame) -> DataFrame:
+    """The few checks that each statement must pass, and the `n_targets` that each stands for.
+
+    A touch that names nothing becomes a check with a null column, which nobody passes.
+    """
+    named = named_targets(log.touches, judged_targets, "left").distinct()
+    return as_judged(named).groupBy("statement", *TARGET).agg(F.expr("count(1) AS n_targets"))
 
 
 class Authorizer:
     """Judges requests by one state of the policy, which is prepared once for any number of them.
 
-    A log repeats the same few touches per principal, so each distinct one is judged once. The
-    log itself meets a single join and is never expanded to the columns behind `*`.
+    Each principal's distinct statements are judged once, against that principal's own roles.
+    The table of everyone's privileges is never built.
     """
 
     def __init__(self, policy: Policy):
-        targets = all_targets(policy.catalog)
-        widths = by_touch(targets).groupBy(*TARGET).agg(F.expr("count(1) AS n_named"))
-        rules = by_touch(policy.rules(targets).select("holder", *TARGET, "is_deny"))
-        self.holdings, self._rules = concurrently(
+        def targets_and_rules() -> tuple[DataFrame, DataFrame]:
+            entries = checkpoint(policy.entries)
+            targets = checkpoint(with_judged_column(all_targets(policy.catalog), entries))
+            rules = with_covering_entries(as_judged(targets).distinct(), entries)
+            return targets, lookup_table(rules.select("holder", *TARGET, "is_deny"))
+
+        self._holdings, (self._targets, self._rules) = concurrently(
             policy.catalog.sparkSession,
-            lambda: checkpoint(policy.hierarchy.holdings().drop("depth")),
-            lambda: checkpoint(join_groups(rules, widths, TARGET)),
+            lambda: lookup_table(policy.hierarchy.holdings().drop("depth")),
+            targets_and_rules,
         )
 
-    def _verdicts(self, asked: DataFrame) -> DataFrame:
-        """A row for each touch that is wholly allowed, and for each denied column of a touch."""
-        columns = (
-            asked.join(self.holdings, "principal")
+    def _verdicts(self, log: AuditLog) -> DataFrame:
+        """The decision on each principal's statement, unless it meets no entry at all."""
+        # A statement has about as many checks as touches, and those fit in one row.
+        n_checks = F.count("*").over(Window.partitionBy("statement"))
+        checks = lookup_table(_checks(log, self._targets).withColumn("n_checks", n_checks))
+        return (
+            log.requests.select(*_ASKED)
+            .distinct()
+            .join(checks, "statement")
+            .join(self._holdings, "principal")
             .join(self._rules, ["holder", *TARGET])
-            .groupBy(*ENTRY, "named_column", "n_named")
+            .groupBy(*_ASKED, "n_checks", *TARGET, "n_targets")
             .agg(F.expr("bool_or(is_deny) AS is_deny"))
-            .selectExpr("*", "if(is_deny, named_column, NULL) AS denied_column")
-        )
-        counted = columns.groupBy(*ENTRY, "is_deny", "denied_column", "n_named").count()
-        return counted.where("is_deny OR count = n_named").drop("count", "n_named")
-
-    def decide(self, requests: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
-        """One row per request: its `decision`, its number of `denied_targets` and `kept` columns."""
-        touches = touches_of(requests, *REQUEST, *kept)
-        verdicts = self._verdicts(touches.select(*ENTRY).distinct())
-        denied = "if(is_deny, struct(privilege, object_name, denied_column), NULL)"
-        return (
-            touches.join(verdicts, ENTRY, "left")
-            .groupBy(*REQUEST, *kept)
-            .agg(_decision(), F.expr(f"bigint(size(collect_set({denied}))) AS denied_targets"))
+            .groupBy(*_ASKED)
+            .agg(
+                _decision(lacks_grant="count(1) < max(n_checks)"),
+                F.expr("sum(if(is_deny, n_targets, 0)) AS denied_targets"),
+            )
         )
 
-    def exercised(self, requests: DataFrame) -> DataFrame:
+    def decide(self, log: AuditLog) -> DataFrame:
+        """The log's requests with their `decision` and their number of `denied_targets`."""
+        decided = log.requests.join(lookup_table(self._verdicts(log)), _ASKED, "left")
+        return decided.fillna({"decision": "no_grant", "denied_targets": 0})
+
+    def exercised(self, log: AuditLog) -> DataFrame:
         """The distinct touches of each principal's allowed requests."""
-        allowed = self.decide(requests).where("decision = 'allowed'").select("request_id")
-        return touches_of(requests.join(allowed, "request_id", "left_semi"), "principal").distinct()
+        allowed = self._verdicts(log).where("decision = 'allowed'")
+        return allowed.join(log.touches, "statement").select(*ENTRY).distinct()
+
+
+def _decision(granted: str = "allowed", lacks_grant: str = "bool_or(is_deny IS NULL)") -> Column:
+    """Aggregate the entries that something met into its decision."""
+    return F.expr(
+        f"CASE WHEN bool_or(is_deny) THEN 'denied' WHEN {lacks_grant} THEN 'no_grant'"
+        f" ELSE '{granted}' END AS decision"
+    )
 
 
-def decide_at_time(requests: DataFrame, history: PolicyHistory) -> DataFrame:
-    """One row per request, with its `decision` under the policy in force when it was made."""
-    targets = all_targets(history.catalog)
-    attempts = named_targets(touches_of(requests, *REQUEST), targets, "left")
-    return history.entries_met(attempts, targets).groupBy(*REQUEST).agg(_decision())
+def decide_at_time(log: AuditLog, history: PolicyHistory) -> DataFrame:
+    """The log's requests, each with its `decision` under the policy in force at its `ts`."""
+    targets = checkpoint(with_judged_column(all_targets(history.catalog), history.entries))
+    attempts = log.requests.join(lookup_table(_checks(log, targets)), "statement")
+    met = history.entries_met(attempts, as_judged(targets).distinct())
+    return met.groupBy(*log.requests.columns).agg(_decision())
 
 
 def decide_writes(changes: DataFrame, object_name: str, history: PolicyHistory) -> DataFrame:

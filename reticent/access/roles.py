@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from reticent.access.catalog import ENTRY, TARGET
 from reticent.access.policy import Hierarchy, Policy
 from reticent.functions.sets import set_fingerprint
-from reticent.operators.execution import checkpoint, concurrently
+from reticent.operators.execution import checkpoint
 from reticent.operators.graph import unavoidable_edges
-from reticent.operators.joins import join_groups, stack
+from reticent.operators.joins import fan_out_join, join_groups, stack
 
 
 def cycles(hierarchy: Hierarchy) -> DataFrame:
@@ -60,12 +60,10 @@ def edge_impact(policy: Policy) -> DataFrame:
     policy = replace(policy, hierarchy=replace(policy.hierarchy, with_routes=True))
     holdings, rules = policy.holdings_and_rules(policy.users)
     counts = [F.expr("count_if(NOT is_deny) AS grants"), F.expr("count_if(is_deny) AS denials")]
-    lost, held = concurrently(
-        rules.sparkSession,
-        lambda: checkpoint(_roles_lost(policy.hierarchy)),
-        lambda: checkpoint(holdings.join(rules, "holder").groupBy(*ENTRY).agg(*counts)),
-    )
-    gone = lost.join(rules, "holder").groupBy("edge", *ENTRY).agg(*counts)
+    lost = checkpoint(_roles_lost(policy.hierarchy))
+    gone = checkpoint(fan_out_join(lost, rules, ["holder"]).groupBy("edge", *ENTRY).agg(*counts))
+    at_stake = gone.select(*ENTRY).distinct().join(holdings, "principal")
+    held = at_stake.join(rules.lookup, ["holder", *TARGET]).groupBy(*ENTRY).agg(*counts)
     outcomes = stack(
         policy.hierarchy.edges.where("kind = 'role'").selectExpr("struct(src, dst) AS edge"),
         lost.selectExpr("edge", "holder = edge.dst AS is_cut_off"),

@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reticent.access.catalog import COLUMN, named_columns, select_targets, touches_of
+from reticent.access.audit_log import AuditLog
+from reticent.access.catalog import COLUMN, named_columns, select_targets
 from reticent.access.history import PolicyHistory
 from reticent.access.policy import Policy
-from reticent.access.requests import REQUEST, decide_at_time
+from reticent.access.requests import decide_at_time
 from reticent.functions.sets import as_text, set_fingerprint
-from reticent.operators.execution import checkpoint, concurrently
+from reticent.operators.execution import checkpoint, concurrently, lookup_table, measure
 from reticent.operators.graph import shortest_paths
-from reticent.operators.joins import join_groups, stack
+from reticent.operators.joins import fan_out_join, join_groups, stack
 
 VIEW_COLUMN = ["view_name", "view_column"]
 SOURCE_COLUMN = ["source_object", "source_column"]
@@ -66,9 +67,11 @@ def _column_targets(*columns: DataFrame) -> DataFrame:
     return select_targets(stack(*columns).distinct())
 
 
-def _catalogued_sources(lineage: DataFrame, catalog: DataFrame) -> DataFrame:
-    sources = catalog.selectExpr(*_COLUMN_AS_SOURCE)
-    return lineage.join(sources, SOURCE_COLUMN, "left_semi")
+def _with_denied_source(lineage: DataFrame, policy: Policy) -> DataFrame:
+    """The part of `lineage` that ends in a column which some entry denies to somebody."""
+    denials = policy.rules(select_targets(policy.catalog)).where("is_deny")
+    denied = denials.selectExpr(*_COLUMN_AS_SOURCE).distinct()
+    return checkpoint(join_groups(lineage, denied, SOURCE_COLUMN, "left_semi"))
 
 
 def _allowed_view_columns(privileges: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def _bypasses_in(privileges: DataFrame, lineage: DataFrame) -> DataFrame:
 
 def bypasses(policy: Policy, lineage: DataFrame) -> DataFrame:
     """Each user, view column that they may read and source of it that is denied to them."""
-    lineage = _catalogued_sources(lineage, policy.catalog)
+    lineage = _with_denied_source(lineage, policy)
     targets = _column_targets(
         lineage.selectExpr(*_VIEW_AS_COLUMN), lineage.selectExpr(*_SOURCE_AS_COLUMN)
     )
@@ -113,26 +116,24 @@ def grants_behind(findings: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def bypassing_reads(requests: DataFrame, history: PolicyHistory, lineage: DataFrame) -> DataFrame:
+def bypassing_reads(log: AuditLog, history: PolicyHistory, lineage: DataFrame) -> DataFrame:
     """The allowed requests that read, through a view, a column denied to them at that time.
 
     Denied sources are rare, so they are found first and only those requests are judged.
     """
     direct = lineage.where("is_direct").selectExpr(*_VIEW_AS_COLUMN, *SOURCE_COLUMN)
-    reached = named_columns(touches_of(requests, *REQUEST), direct).selectExpr(
-        *REQUEST, "privilege", "object_name AS view_name", *_SOURCE_AS_COLUMN
-    )
-    suspects = checkpoint(
-        history.entries_met(reached, select_targets(history.catalog))
-        .where("is_deny")
-        .groupBy(*REQUEST, *COLUMN)
-        .agg(F.expr("min(view_name) AS view_name"))
-    )
-    decisions = decide_at_time(
-        checkpoint(requests.select(*REQUEST, "touches").join(suspects, "request_id", "left_semi")),
-        history,
-    )
-    allowed = suspects.join(decisions.where("decision = 'allowed'"), "request_id", "left_semi")
+    sources = (
+        named_columns(log.touches, direct)
+        .groupBy("statement", "privilege", *SOURCE_COLUMN)
+        .agg(F.expr("min(object_name) AS view_name"))
+        .selectExpr("statement", "privilege", *_SOURCE_AS_COLUMN, "view_name")
+    )
+    reached = log.requests.join(lookup_table(sources), "statement")
+    met = history.entries_met(reached, select_targets(history.catalog))
+    suspects = checkpoint(met.where("is_deny").distinct())
+    suspect_log = AuditLog(suspects.select(*log.requests.columns).distinct(), log.touches)
+    passed = decide_at_time(suspect_log, history).where("decision = 'allowed'")
+    allowed = suspects.join(passed, "request_id", "left_semi")
     return allowed.selectExpr("request_id", *_COLUMN_AS_SOURCE, "principal", "ts", "view_name")
 
 
@@ -204,7 +205,7 @@ def _pair_sides(links: DataFrame, *same: str) -> DataFrame:
     on = ["link_attribute", *same]
     names = links.where("shows_names").selectExpr("object_name AS name_view", *on)
     secrets = links.where("NOT shows_names").selectExpr("object_name AS secret_view", *on)
-    return names.join(secrets, on)
+    return fan_out_join(names, measure(secrets), on)
 
 
 def linkable_pairs(policy: Policy) -> DataFrame:

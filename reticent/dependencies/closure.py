@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from reticent.access.catalog import COLUMN
 from reticent.functions.sets import as_set, as_text
-from reticent.operators.execution import checkpoint
-from reticent.operators.joins import join_groups, stack
+from reticent.operators.execution import concurrently, lookup_table, measure
+from reticent.operators.joins import stack
 from reticent.operators.ordering import first_rows
 
 FACT = ["owner", "attribute"]
@@ -28,30 +28,37 @@ class Dependencies:
         described = catalog.where("attribute_name IS NOT NULL")
         declared = described.withColumn("left_side", as_set("determined_by"))
         self.columns = described.selectExpr(*COLUMN, "object_kind", "attribute_name AS attribute")
-        self.sensitive = (
-            described.where("is_sensitive").selectExpr("attribute_name AS attribute").distinct()
+        premises = declared.selectExpr(
+            *COLUMN,
+            "attribute_name AS conclusion",
+            "size(left_side) AS n_premises",
+            "explode(left_side) AS attribute",
         )
-        self.premises = checkpoint(
-            declared.selectExpr(
-                *COLUMN,
-                "attribute_name AS conclusion",
-                "size(left_side) AS n_premises",
-                "explode(left_side) AS attribute",
-            )
+        sides = premises.selectExpr("explode(array(attribute, conclusion)) AS attribute")
+        secrets = described.where("is_sensitive").selectExpr(
+            "attribute_name AS attribute", "is_sensitive"
+        )
+        self.premises, self._sides, self._secrets = concurrently(
+            catalog.sparkSession,
+            lambda: lookup_table(premises),
+            lambda: lookup_table(sides.distinct()),
+            lambda: lookup_table(secrets.distinct()),
         )
 
     def involved(self, rows: DataFrame) -> DataFrame:
         """The rows whose `attribute` is on either side of some dependency."""
-        sides = self.premises.selectExpr("explode(array(attribute, conclusion)) AS attribute")
-        return rows.join(sides, "attribute", "left_semi")
+        return rows.join(self._sides, "attribute", "left_semi")
+
+    def only_sensitive(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._secrets, "attribute", "left_semi")
 
     def applicable(self, facts: DataFrame) -> DataFrame:
         """Each owner and dependency whose whole left side is among the owner's distinct facts."""
-        since = "max(since)" if "since" in facts.columns else "max(0)"
+        timing = [F.expr("max(since) AS since")] if "since" in facts.columns else []
         return (
             facts.join(self.premises, "attribute")
             .groupBy("owner", *COLUMN, "conclusion", "n_premises")
-            .agg(F.expr("count(1) AS n_known"), F.expr(f"{since} AS since"))
+            .agg(F.expr("count(1) AS n_known"), *timing)
             .where("n_known = n_premises")
         )
 
@@ -67,18 +74,18 @@ class Dependencies:
         Each step applies all dependencies to all owners. Owners who learn nothing are done and
         leave, so later steps carry only the few with long chains.
         """
-        since = "since" if "since" in facts.columns else "0 AS since"
-        known = self.involved(facts).selectExpr(*FACT, since, "0 AS step")
+        timing = ["since"] if "since" in facts.columns else []
+        known = self.involved(facts).selectExpr(*FACT, *timing, "0 AS step")
         learned = []
         for step in count(1):
             applied = self.applicable(known)
             applied = usable(applied) if usable else applied
-            added = applied.selectExpr("owner", "conclusion AS attribute", "since", f"{step} AS step")
-            known = checkpoint(first_rows(stack(known, added), FACT, ["since", "step"]))
-            learned.append(known.where(f"step = {step}"))
-            if learned[-1].isEmpty():
+            added = applied.selectExpr("owner", "conclusion AS attribute", *timing, f"{step} AS step")
+            state = measure(first_rows(stack(known, added), FACT, [*timing, "step"]), f"step = {step}")
+            learned.append(state.rows.where(state.condition))
+            if not state.count:
                 return stack(*learned)
-            known = known.join(learned[-1].select("owner"), "owner", "left_semi")
+            known = state.rows.join(state.lookup.select("owner"), "owner", "left_semi")
 
     def closure(self, facts: DataFrame) -> DataFrame:
         """The given and the derived facts, with the flags `is_given` and `is_sensitive`."""
@@ -86,11 +93,7 @@ class Dependencies:
             facts.selectExpr(*FACT, "true AS is_given"),
             self.derive(facts).selectExpr(*FACT, "false AS is_given"),
         )
-        secrets = self.sensitive.selectExpr("attribute", "true AS is_sensitive")
-        return join_groups(closed, secrets, ["attribute"], "left").fillna(False, ["is_sensitive"])
-
-    def only_sensitive(self, facts: DataFrame) -> DataFrame:
-        return join_groups(facts, self.sensitive, ["attribute"], "left_semi")
+        return closed.join(self._secrets, "attribute", "left").fillna(False, ["is_sensitive"])
 
 
 def summarize(closure: DataFrame) -> DataFrame:

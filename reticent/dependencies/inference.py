@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reticent.access.audit_log import AuditLog
 from reticent.access.catalog import COLUMN, named_columns, select_targets
 from reticent.access.policy import Policy
-from reticent.access.statements import Statements
 from reticent.dependencies.closure import FACT, Dependencies, summarize
 from reticent.functions.sets import as_text
-from reticent.operators.execution import checkpoint
-from reticent.operators.joins import join_groups, stack
+from reticent.operators.execution import checkpoint, lookup_table, measure
+from reticent.operators.joins import stack
 from reticent.operators.ordering import with_position
 
 _NOTHING_ASKED = {
@@ -27,16 +27,13 @@ _NOTHING_ASKED = {
 class RequestInference:
     """The attributes that logged requests ask for and determine; permissions play no part."""
 
-    def __init__(self, requests: DataFrame, dependencies: Dependencies):
+    def __init__(self, log: AuditLog, dependencies: Dependencies):
         self.dependencies = dependencies
-        self._statements = Statements(requests)
-        named = named_columns(self._statements.touches(), dependencies.columns)
+        self._requests = log.requests.withColumnRenamed("statement", "owner")
+        named = named_columns(log.touches, dependencies.columns)
         self.asked = checkpoint(named.selectExpr("statement AS owner", "attribute").distinct())
         self.closure = dependencies.closure(self.asked)
 
-    def _requests(self, *kept: str) -> DataFrame:
-        return self._statements.of_requests(*kept).withColumnRenamed("statement", "owner")
-
     def _rejected(self) -> DataFrame:
         secrets = self.closure.where("is_sensitive").groupBy("owner")
         return secrets.agg(
@@ -46,13 +43,13 @@ class RequestInference:
 
     def verdicts(self) -> DataFrame:
         """One row per request, with the summary of its closure."""
-        summaries = join_groups(self._requests(), summarize(self.closure), ["owner"], "left")
+        summaries = self._requests.join(lookup_table(summarize(self.closure)), "owner", "left")
         return summaries.fillna(_NOTHING_ASKED).drop("owner")
 
     def accepted(self) -> DataFrame:
         """The harmless requests of named principals, each with the `owner` of its attributes."""
-        requests = self._requests("principal", "ts").where("principal IS NOT NULL")
-        return join_groups(requests, self._rejected(), ["owner"], "left_anti")
+        requests = self._requests.where("principal IS NOT NULL")
+        return requests.join(lookup_table(self._rejected().select("owner")), "owner", "left_anti")
 
     def _removals_to_try(self, rejected: DataFrame) -> DataFrame:
         """The only single removals that could make each rejected set safe.
@@ -93,7 +90,7 @@ class RequestInference:
             .agg(F.expr("sort_array(collect_list(attribute)) AS attributes"))
         )
         sets = checkpoint(
-            contents.join(self._requests().groupBy("owner").count(), "owner")
+            contents.join(self._requests.groupBy("owner").count(), "owner")
             .groupBy("attributes")
             .agg(F.expr("min(owner) AS owner"), F.expr("sum(count) AS n_requests"))
         )
@@ -138,10 +135,14 @@ def derivable_by_users(policy: Policy, dependencies: Dependencies) -> DataFrame:
     """
     columns = dependencies.involved(dependencies.columns)
     allowed = policy.privileges(policy.users, select_targets(columns)).where("effect = 'ALLOW'")
-    readable = checkpoint(allowed.selectExpr("principal AS owner", *COLUMN))
-    known = readable.join(columns.where("object_kind <> 'lookup'"), COLUMN).select(*FACT).distinct()
+    declaring = dependencies.premises.selectExpr(*COLUMN, "true AS declares").distinct()
+    described = allowed.join(lookup_table(columns.join(declaring, COLUMN, "left")), COLUMN)
+    readable = measure(
+        described.selectExpr("principal AS owner", *columns.columns, "declares"), "declares"
+    )
+    known = readable.rows.where("object_kind <> 'lookup'").select(*FACT).distinct()
     derived = dependencies.derive(
-        known, lambda applied: applied.join(readable, readable.columns, "left_semi")
+        known, lambda applied: applied.join(readable.lookup, ["owner", *COLUMN], "left_semi")
     )
     return dependencies.only_sensitive(derived).selectExpr(
         "owner AS principal", "attribute AS attribute_name", "step AS rounds"

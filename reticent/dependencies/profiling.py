@@ -8,8 +8,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reticent.operators.execution import checkpoint, spread
-from reticent.operators.joins import join_groups, stack
+from reticent.operators.execution import checkpoint, measure, spread
+from reticent.operators.joins import fan_out_join, join_groups, stack
 from reticent.personnel.lookups import with_grade
 
 # The one or two columns of a left side, and the column that they are to determine.
@@ -84,8 +84,7 @@ def derivable_bonuses(
         "dept_id AS bonus_dept_id", *match, "bonus"
     )
     rivals = rules.groupBy(*match).agg(F.expr("count(1) AS n_candidates"))
-    return (
-        with_grade(release, titles, "inner")
-        .join(join_groups(rules, rivals, match), match)
-        .select("emp_id", "bonus_dept_id", "dept_name", "title", "grade", "bonus", "n_candidates")
+    candidates = measure(join_groups(rules, rivals, match))
+    return fan_out_join(with_grade(release, titles, "inner"), candidates, match).select(
+        "emp_id", "bonus_dept_id", "dept_name", "title", "grade", "bonus", "n_candidates"
     )

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reticent.access.audit_log import AuditLog
 from reticent.access.policy import Policy
 from reticent.dependencies import profiling
 from reticent.dependencies.closure import Dependencies
 from reticent.dependencies.inference import RequestInference, derivable_by_users
+from reticent.operators.execution import concurrently
 from reticent.personnel.lookups import posts, with_lookups
-from reticent.sources.tables import read_tables
+from reticent.sources.tables import read_table, read_tables
 
 _EMPLOYEES_AND_LOOKUPS = ("employees", "departments", "titles", "bonus_map")
 
@@ -24,8 +26,12 @@ HIDDEN_COLUMNS = ["salary", "bonus"]
 
 
 def _request_inference(spark: SparkSession, data_dir: str) -> RequestInference:
-    requests, catalog = read_tables(spark, data_dir, "access_requests", "object_columns")
-    return RequestInference(requests, Dependencies(catalog))
+    log, dependencies = concurrently(
+        spark,
+        lambda: AuditLog.read(spark, data_dir),
+        lambda: Dependencies(read_table(spark, data_dir, "object_columns")),
+    )
+    return RequestInference(log, dependencies)
 
 
 def fd_closure(spark: SparkSession, data_dir: str) -> DataFrame:

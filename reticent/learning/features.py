@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reticent.access.audit_log import REQUEST, AuditLog
 from reticent.access.catalog import COLUMN, named_columns
-from reticent.access.statements import Statements
 from reticent.functions.times import utc_clock
-from reticent.operators.joins import join_groups
+from reticent.operators.execution import lookup_table
+
+# The columns that the audit log must keep for `describe_requests`.
+DESCRIBED_BY = (*REQUEST, "est_rows")
 
 # The first and the last hour of the working day, in UTC.
 OFFICE_HOURS = (7, 18)
@@ -22,10 +25,9 @@ _STATEMENT_TRAITS = {
 }
 
 
-def describe_requests(requests: DataFrame, catalog: DataFrame, *kept: str) -> DataFrame:
-    """Each request once, with its `kept` columns, what it touches and when it was made."""
-    statements = Statements(requests)
-    touches = statements.touches().selectExpr(
+def describe_requests(log: AuditLog, catalog: DataFrame) -> DataFrame:
+    """The log's requests, with traits of what each touches and of when it was made."""
+    touches = log.touches.selectExpr(
         "*", "privilege = 'SELECT' AND column_name = '*' AS is_wildcard"
     )
     columns = catalog.select(*COLUMN, "object_kind", "attribute_name", "is_sensitive")
@@ -37,9 +39,8 @@ def describe_requests(requests: DataFrame, catalog: DataFrame, *kept: str) -> Da
             *(F.expr(f"bool_or({trait}) AS {name}") for name, trait in _STATEMENT_TRAITS.items()),
         )
     )
-    distinct = statements.of_requests("principal", "ts", "est_rows", *kept)
     return (
-        join_groups(distinct, traits, ["statement"], "left")
+        log.requests.join(lookup_table(traits), "statement", "left")
         .fillna({"n_columns": 0, **dict.fromkeys(_STATEMENT_TRAITS, False)})
         .withColumn("clock", utc_clock("ts"))
         .selectExpr(

@@ -7,12 +7,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reticent.access.audit_log import AuditLog
 from reticent.access.catalog import all_targets, named_targets
 from reticent.access.history import PolicyHistory
 from reticent.access.policy import Policy
 from reticent.access.requests import Authorizer, decide_at_time
 from reticent.learning.anomalies import daily_activity, rank_days
-from reticent.learning.features import describe_requests
+from reticent.learning.features import DESCRIBED_BY, describe_requests
 from reticent.learning.misuse import MisuseModel, ranking_quality
 from reticent.learning.role_mining import MIN_SHARE, MIN_USERS, mine_roles, proposal_summary
 from reticent.learning.salaries import SalaryModel, prediction_errors
@@ -56,11 +57,10 @@ def request_misuse_classifier(
     on the later verdicts, which it never saw.
     """
     store = Store(spark, out_dir)
-    requests, catalog = read_tables(spark, data_dir, "access_requests", "object_columns")
+    log = AuditLog.read(spark, data_dir, [*DESCRIBED_BY, "flagged"])
     is_training = F.col("flagged").isNotNull() & (F.col("ts") < training_ends)
-    described = checkpoint(
-        describe_requests(requests, catalog, "flagged").withColumn("is_training", is_training)
-    )
+    described = describe_requests(log, read_table(spark, data_dir, "object_columns"))
+    described = described.withColumn("is_training", is_training)
     model = MisuseModel.fit(described.where("is_training"))
     scored = model.score(described)
     later = scored.where("flagged IS NOT NULL AND NOT is_training")
@@ -84,10 +84,12 @@ def role_mining(
     `report` compares the proposal with the privileges that users have now.
     """
     policy = Policy.read(spark, data_dir)
-    touches = Authorizer(policy).exercised(read_table(spark, data_dir, "access_requests"))
+    authorizer, log = concurrently(
+        spark, lambda: Authorizer(policy), lambda: AuditLog.read(spark, data_dir, ["principal"])
+    )
     used, allowed = concurrently(
         spark,
-        lambda: checkpoint(named_targets(touches, all_targets(policy.catalog))),
+        lambda: checkpoint(named_targets(authorizer.exercised(log), all_targets(policy.catalog))),
         lambda: checkpoint(policy.privileges(policy.users).where("effect = 'ALLOW'")),
     )
     proposal = checkpoint(mine_roles(used, allowed, min_users, min_share))
@@ -102,12 +104,12 @@ def access_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     signal and the counts behind the score.
     """
     policy = Policy.read(spark, data_dir)
-    requests = read_table(spark, data_dir, "access_requests")
-    described, decided, holdings = concurrently(
+    log, history, holdings = concurrently(
         spark,
-        lambda: describe_requests(requests, policy.catalog),
-        lambda: decide_at_time(requests, PolicyHistory(policy)).select("request_id", "decision"),
+        lambda: AuditLog.read(spark, data_dir, DESCRIBED_BY),
+        lambda: PolicyHistory(policy),
         lambda: policy.hierarchy.holdings(policy.users),
     )
-    days = daily_activity(described.join(decided, "request_id"))
+    decided = AuditLog(decide_at_time(log, history), log.touches)
+    days = daily_activity(describe_requests(decided, policy.catalog))
     return rank_days(days.join(policy.users.select("principal"), "principal"), holdings)

@@ -1,17 +1,22 @@
-"""Cutting lineage, overlapping independent jobs and checking results."""
+"""Cutting lineage, sizing tables, overlapping independent jobs and checking results."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reticent.errors import VerificationError
 from reticent.sources.folders import fresh_folder, shared_folder
 
+# The largest table that is sent to every executor, by its measured and uncompressed size.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once, into the shared folder, where losing an executor cannot touch it."""
@@ -30,6 +35,60 @@ def checkpoint_as_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@dataclass(frozen=True)
+class Measured:
+    """A checkpoint, with the `count` and the size of the rows in it that meet `condition`."""
+
+    rows: DataFrame
+    condition: str
+    count: int
+    is_small: bool
+
+    @property
+    def lookup(self) -> DataFrame:
+        """Those rows as the side of a join: broadcast if they are small, else shuffled."""
+        part = self.rows.where(self.condition)
+        return F.broadcast(part) if self.is_small else part
+
+
+def _row_bytes(df: DataFrame) -> str:
+    sizes = [str(8 + 8 * len(df.columns))]
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif kind.startswith(("struct", "array", "map")):
+            sizes.append(f"coalesce(octet_length(to_json({name})), 0)")
+    return " + ".join(sizes)
+
+
+def measure(df: DataFrame, condition: str = "true") -> Measured:
+    """Checkpoint `df`, and in the same job count and size the rows that meet `condition`."""
+    counted = df.observe(
+        "size", F.expr(f"count_if({condition})"), F.expr(f"sum(if({condition}, {_row_bytes(df)}, 0))")
+    )
+    rows = checkpoint(counted)
+    # An `Observation` would wait for a listener event, and a busy application drops those.
+    metrics = counted._jdf.queryExecution().observedMetrics().apply("size")
+    may_broadcast = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    is_small = may_broadcast and (metrics.get(1) or 0) <= MAX_BROADCAST_BYTES
+    return Measured(rows, condition, metrics.get(0), is_small)
+
+
+def lookup_table(df: DataFrame) -> DataFrame:
+    """Checkpoint the side of a join; it is broadcast only if it proves small."""
+    return measure(df).lookup
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Share rows among all cores, evenly or by `keys`, ahead of a step that multiplies the work.
+
+    Adaptive execution sizes partitions by what they hold now, not by what they will become.
+    """
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps side by side, so that one's stragglers leave no cores idle."""
     inheriting = inheritable_thread_target(spark)
@@ -42,13 +101,3 @@ def require_empty(df: DataFrame, problem: str) -> None:
     """Stop the job if `df`, a table of counterexamples, has a row."""
     if not df.isEmpty():
         raise VerificationError(problem)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Share rows among all cores ahead of a step that multiplies them.
-
-    Adaptive execution sizes partitions by what they hold now, not by what they will become.
-    """
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism))

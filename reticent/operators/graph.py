@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reticent.operators.execution import checkpoint
+from reticent.operators.execution import checkpoint, measure
 from reticent.operators.joins import stack
 from reticent.operators.ordering import first_rows
 
@@ -38,18 +38,16 @@ def shortest_paths(
         start.append("array(struct(src, dst)) AS route")
         joined.append("concat(head.route, tail.route) AS route")
 
-    paths = checkpoint(edges.selectExpr(*start))
-    n_edges = n_longest = paths.count()
-    depth = 1
-    while n_longest:
-        stride = depth if n_longest <= n_edges else 1
-        heads = paths.where(f"depth = {depth}").alias("head")
-        tails = paths.where(f"depth <= {stride}").alias("tail")
-        longer = heads.join(tails, F.expr("head.dst = tail.src")).selectExpr(*joined).where(keep)
-        paths = checkpoint(first_rows(stack(paths, longer), state, ["depth"]))
+    paths = measure(edges.selectExpr(*start))
+    n_edges, depth = paths.count, 1
+    while paths.count:
+        stride = depth if paths.count <= n_edges else 1
         depth += stride
-        n_longest = paths.where(f"depth = {depth}").count()
-    return paths
+        tails = paths.rows.where(f"depth <= {stride}").alias("tail")
+        longer = tails.join(paths.lookup.alias("head"), F.expr("head.dst = tail.src"))
+        known = stack(paths.rows, longer.selectExpr(*joined).where(keep))
+        paths = measure(first_rows(known, state, ["depth"]), f"depth = {depth}")
+    return paths.rows
 
 
 def unavoidable_edges(routes: DataFrame) -> DataFrame:
@@ -69,12 +67,11 @@ def unavoidable_edges(routes: DataFrame) -> DataFrame:
         ).selectExpr("src", "dst", "struct(via AS src, dst) AS edge")
     )
     ways_in = last_steps.groupBy("src", "dst").count()
-    candidates = routes.selectExpr("src", "dst", "explode(route) AS edge")
-    candidates = checkpoint(candidates.join(ways_in, ["src", "dst"]))
-    before, after = None, candidates.count()
-    while after != before:
-        behind = candidates.selectExpr("src", "dst AS via", "edge").join(steps, "via").drop("via")
+    on_route = routes.selectExpr("src", "dst", "explode(route) AS edge")
+    n_before, candidates = None, measure(on_route.join(ways_in, ["src", "dst"]))
+    while candidates.count != n_before:
+        behind = candidates.rows.selectExpr("src", "dst AS via", "edge").join(steps, "via")
         ways_blocked = stack(last_steps, behind).groupBy("src", "dst", "edge").count()
-        candidates = checkpoint(candidates.join(ways_blocked, ways_blocked.columns, "left_semi"))
-        before, after = after, candidates.count()
-    return candidates.drop("count")
+        n_before = candidates.count
+        candidates = measure(candidates.rows.join(ways_blocked, ways_blocked.columns, "left_semi"))
+    return candidates.rows.drop("count")

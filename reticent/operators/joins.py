@@ -8,6 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reticent.operators.execution import Measured, checkpoint, measure, spread
+
+# In a many-to-many join, a task pairs at most about this many rows of one key from each side.
+TILE_ROWS = 1000
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,6 +29,35 @@ def join_groups(
     return joined.drop(*renamed.values())
 
 
+def fan_out_join(
+    left: DataFrame, right: Measured, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join whose result is far larger than its sides, such as members times grants.
+
+    Adaptive execution cannot see such skew coming, since the inputs of the hot key are small.
+    A small right side is broadcast to evenly spread left rows. Otherwise the pairs of each hot
+    key are cut into tiles, and each row is sent to its own line of tiles.
+    """
+    if right.is_small:
+        return spread(left).join(right.lookup, list(keys))
+    sides = {"left": checkpoint(left), "right": right.lookup}
+    counted = stack(*(df.selectExpr(*keys, f"1 AS _{side}") for side, df in sides.items()))
+    shapes = counted.groupBy(*keys).agg(
+        *(F.expr(f"ceil(count(_{side}) / {tile_rows}) AS _n_{side}") for side in sides)
+    )
+    shapes = measure(shapes.where("_n_left * _n_right > 1")).lookup
+    tile = [*keys, "_left", "_right"]
+
+    def tiled(own: str, other: str) -> DataFrame:
+        columns = sides[own].columns
+        shaped = sides[own].join(shapes, list(keys), "left").fillna(1, ["_n_left", "_n_right"])
+        line = f"pmod(xxhash64({', '.join(columns)}), _n_{own}) AS _{own}"
+        across = f"explode(sequence(0L, _n_{other} - 1)) AS _{other}"
+        return spread(shaped.selectExpr(*columns, line, across), *tile)
+
+    return tiled("left", "right").join(tiled("right", "left"), tile).drop("_left", "_right")
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that one lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

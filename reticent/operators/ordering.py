@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reticent.operators.execution import checkpoint
+from reticent.operators.execution import measure
 from reticent.operators.joins import join_groups
 
 # How each running aggregate combines its value inside the block with the one carried in.
@@ -68,11 +68,15 @@ def with_preceding(
         return with_preceding(whole, ["_all"], order, **aggregates).drop("_all")
     ranged = df.repartitionByRange(*keys, *order)
     # Range borders come from a sample, so block numbers are fixed before they are used twice.
-    blocks = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _block"))
+    blocks = measure(ranged.selectExpr("*", "spark_partition_id() AS _block"), "_block > 0")
     inside = {name: f"{how}({value})" for name, (how, value) in aggregates.items()}
-    running = blocks.withColumns(_over_earlier_rows(["_block", *keys], order, inside))
-    carried = F.broadcast(_carried_in(blocks, keys, aggregates))
-    return join_groups(running, carried, ["_block", *keys], "left").selectExpr(
+    running = blocks.rows.withColumns(_over_earlier_rows(["_block", *keys], order, inside))
+    if blocks.count:
+        carried = F.broadcast(_carried_in(blocks.rows, keys, aggregates))
+        running = join_groups(running, carried, ["_block", *keys], "left")
+    else:
+        running = running.selectExpr("*", *(f"NULL AS _carried_{name}" for name in aggregates))
+    return running.selectExpr(
         *df.columns,
         *(
             f"{_COMBINE[how].format(name, f'_carried_{name}')} AS {name}"
@@ -97,6 +101,9 @@ def top_n(df: DataFrame, n: int, order: Sequence[str | Column], rank: str = "ran
 
 def _extreme_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], how: str) -> DataFrame:
     fields = [*order, *(c for c in df.columns if c not in keys and c not in order)]
+    if len(fields) == 1:
+        # A bare value aggregates in a hash table, where a struct would need a sort.
+        return df.groupBy(*keys).agg(F.expr(f"{how}({fields[0]}) AS {fields[0]}")).select(df.columns)
     chosen = df.groupBy(*keys).agg(F.expr(f"{how}(struct({', '.join(fields)})) AS _row"))
     return chosen.selectExpr(*(c if c in keys else f"_row.{c}" for c in df.columns))
 

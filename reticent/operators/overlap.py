@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reticent.functions.sets import set_fingerprint
-from reticent.operators.execution import checkpoint
-from reticent.operators.joins import join_groups, stack
+from reticent.operators.execution import checkpoint, measure
+from reticent.operators.joins import fan_out_join, join_groups, stack
 from reticent.operators.ordering import with_position
 
 # An element is rare if it is in at most this many sets.
@@ -71,17 +71,17 @@ def largest_earlier_overlap(members: DataFrame, rare_degree: int = RARE_DEGREE)
     """
     leads = None
     while True:
-        members = checkpoint(_with_degree(members).where("degree > 1"))
-        pairs = _shared_elements(members.where(f"degree <= {rare_degree}"))
+        shared = measure(_with_degree(members).where("degree > 1"), f"degree > {rare_degree}")
+        pairs = _shared_elements(shared.rows.where(f"degree <= {rare_degree}"))
         found = pairs.selectExpr("a AS set_id", "a", "b", "count AS shared")
         if leads is not None:
             continued = join_groups(leads, pairs, ["a", "b"], "left").selectExpr(
                 "set_id", "a", "b", "shared + coalesce(count, 0) AS shared"
             )
             found = stack(found, continued)
-        frequent = members.where(f"degree > {rare_degree}").drop("degree")
-        if frequent.isEmpty():
+        if not shared.count:
             return found.groupBy("set_id").agg(F.expr("max(shared) AS max_overlap"))
+        frequent = shared.rows.where(shared.condition).drop("degree")
         cores = checkpoint(first_copies(frequent))
         leads = checkpoint(_leads_between_cores(found, cores))
         members = without_copies(frequent, cores).drop("size")
@@ -130,11 +130,12 @@ def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
         .where(f"n_shared * {threshold.denominator} >= ({union}) * {threshold.numerator}")
     )
     equal = copies.where("set_id = first_copy").toDF("a", "n_shared", "b")
+    pairs = stack(verified.select("a", "b", "n_shared"), equal)
+    for side, name in [("a", "one"), ("b", "other")]:
+        spelled = copies.selectExpr(f"first_copy AS {side}", f"struct(set_id, size) AS {name}")
+        pairs = fan_out_join(pairs, measure(spelled), [side])
     return (
-        stack(verified.select("a", "b", "n_shared"), equal)
-        .join(copies.selectExpr("first_copy AS a", "struct(set_id, size) AS one"), "a")
-        .join(copies.selectExpr("first_copy AS b", "struct(set_id, size) AS other"), "b")
-        .where("a <> b OR one < other")
+        pairs.where("a <> b OR one < other")
         .selectExpr("least(one, other) AS low", "greatest(one, other) AS high", "n_shared")
         .selectExpr(
             "low.set_id AS set_a",

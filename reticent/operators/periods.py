@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reticent.operators.execution import checkpoint
+from reticent.operators.execution import measure
 from reticent.operators.joins import stack
 from reticent.operators.ordering import with_preceding
 
@@ -77,14 +77,13 @@ def flags_at(
     Most keys have few periods and are simply joined. For a key with many, that would compare
     every point with every period, so its points and borders are sorted together and swept.
     """
-    periods = checkpoint(periods)
-    busy = periods.groupBy(*keys).count().where(f"count > {max_joined}").drop("count")
-    busy = checkpoint(busy)
-    if busy.isEmpty():
-        return _flags_by_join(points, periods, keys, flag)
-    on = list(keys)
-    quiet_side = (side.join(busy, on, "left_anti") for side in (points, periods))
-    busy_side = (side.join(busy, on, "left_semi") for side in (points, periods))
+    stored = measure(periods)
+    busy = measure(stored.rows.groupBy(*keys).count().where(f"count > {max_joined}"))
+    if not busy.count:
+        return _flags_by_join(points, stored.lookup, keys, flag)
+    sides = (points, stored.rows)
+    quiet_side = (side.join(busy.lookup, list(keys), "left_anti") for side in sides)
+    busy_side = (side.join(busy.lookup, list(keys), "left_semi") for side in sides)
     both = stack(_flags_by_join(*quiet_side, keys, flag), _flags_by_sweep(*busy_side, keys, flag))
     return both.select(*points.columns, flag)
 

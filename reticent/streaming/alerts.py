@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reticent.access.audit_log import AuditLog
 from reticent.access.requests import Authorizer
 from reticent.dependencies.closure import Dependencies
 from reticent.dependencies.inference import RequestInference
@@ -50,7 +51,7 @@ class BurstWatcher:
 
     def __call__(self, arrivals: DataFrame, version: int) -> None:
         counts = (
-            self._authorizer.decide(arrivals)
+            self._authorizer.decide(AuditLog.of(arrivals))
             .groupBy("principal", slot_start("ts", self._window).alias("window_start"))
             .agg(*(F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()))
         )
@@ -85,7 +86,7 @@ class SessionWatcher:
 
     def _record(self, arrivals: DataFrame, version: int) -> DataFrame:
         """Append the batch's activity and attributes per slot, and return the activity."""
-        inference = RequestInference(arrivals, self._dependencies)
+        inference = RequestInference(AuditLog.of(arrivals), self._dependencies)
         kept = checkpoint(inference.accepted().withColumn("slot", slot_start("ts", self._gap)))
         activity = kept.groupBy(*_SLOT, F.lit(version).alias("version")).agg(
             *map(F.expr, ["min(ts) AS first_ts", "max(ts) AS last_ts", "count(1) AS n_requests"])

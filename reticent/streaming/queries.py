@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reticent.access.audit_log import REQUEST, AuditLog
 from reticent.access.policy import Policy
-from reticent.access.requests import REQUEST, Authorizer
+from reticent.access.requests import Authorizer
 from reticent.dependencies.closure import Dependencies
 from reticent.linkage import pseudonyms
 from reticent.linkage.queries import MAP
@@ -43,8 +44,8 @@ def stream_authorize_requests(
     authorizer = Authorizer(Policy.read(spark, data_dir))
 
     def append_decisions(arrivals: DataFrame, version: int) -> None:
-        decided = authorizer.decide(arrivals).select("request_id", "ts", "principal", "decision")
-        store.write("decisions", decided, version)
+        decided = authorizer.decide(AuditLog.of(arrivals))
+        store.write("decisions", decided.select("request_id", "ts", "principal", "decision"), version)
 
     follow(_new_requests(spark, data_dir, pace), store, append_decisions, pace)
     return store.read_appended("decisions")

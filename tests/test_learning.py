@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import random
 from collections import defaultdict
 from datetime import date, timedelta
 from statistics import fmean, median
@@ -10,14 +9,15 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
+from reticent.access.audit_log import AuditLog
 from reticent.definitions import definition
 from reticent.learning import queries
 from reticent.learning.anomalies import SIGNALS, rank_days
-from reticent.learning.features import describe_requests
+from reticent.learning.features import DESCRIBED_BY, describe_requests
 from reticent.learning.misuse import MisuseModel
 from reticent.learning.role_mining import mine_roles
 from reticent.sources.store import Store
-from reticent.sources.tables import read_tables
+from reticent.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.support import frame, money, rows_of, run_sql, stored_rows, write_database
 
@@ -65,7 +65,8 @@ def test_misuse_is_recognized_in_later_requests_and_the_model_is_kept(spark, med
     assert quality > 0.85
     assert stored_rows(store, "report")[0][2] == pytest.approx(quality)
 
-    described = describe_requests(*read_tables(spark, medium_dir, "access_requests", "object_columns"))
+    log = AuditLog.read(spark, medium_dir, DESCRIBED_BY)
+    described = describe_requests(log, read_table(spark, medium_dir, "object_columns"))
     rescored = MisuseModel.load(store).score(described).select("request_id", "score")
     assert dict(rows_of(rescored)) == {key: score for key, _, score in rows}
 

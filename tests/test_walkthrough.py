@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import pytest
 
+from reticent.access.audit_log import AuditLog
 from reticent.access.audits import changed_privileges
 from reticent.access.history import PolicyHistory
 from reticent.access.policy import Policy
@@ -128,7 +129,8 @@ def test_requests_are_judged_by_the_policy_of_their_time(spark, policy):
         (60, "clerk", [read("titles")], "no_grant"),
     ]
     rows = [(n, at(minute), None, who, touches) for n, (minute, who, touches, _) in enumerate(cases)]
-    decided = decide_at_time(table(spark, "access_requests", rows), PolicyHistory(policy))
+    log = AuditLog.of(table(spark, "access_requests", rows))
+    decided = decide_at_time(log, PolicyHistory(policy))
     assert_same_rows(decided.select("request_id", "decision"), enumerate(case[-1] for case in cases))
 
 
@@ -168,7 +170,8 @@ def test_real_keys_link_two_releases_and_pseudonyms_do_not(spark):
 def test_department_and_title_determine_the_bonus(spark, policy):
     post = [read("employees", "dept_id"), read("employees", "title")]
     rows = [(1, at(0), None, "clerk", post), (2, at(0), None, "clerk", [*post, read("admin_map")])]
-    inference = RequestInference(table(spark, "access_requests", rows), Dependencies(policy.catalog))
+    log = AuditLog.of(table(spark, "access_requests", rows))
+    inference = RequestInference(log, Dependencies(policy.catalog))
     assert_same_rows(
         inference.verdicts().select("closure", "decision", "inferred_sensitive"),
         [("bonus,dept,grade,title", "reject", "bonus"), ("bonus,dept,emp,grade,title", "reject", "bonus")],
