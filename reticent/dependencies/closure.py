@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reticent.access.catalog import COLUMN
 from reticent.functions.sets import as_set, as_text
 from reticent.operators.execution import concurrently, lookup_table, measure
-from reticent.operators.joins import stack
+from reticent.operators.joins import join_groups, stack
 from reticent.operators.ordering import first_rows
 
 FACT = ["owner", "attribute"]
@@ -85,7 +85,7 @@ class Dependencies:
             learned.append(state.rows.where(state.condition))
             if not state.count:
                 return stack(*learned)
-            known = state.rows.join(state.lookup.select("owner"), "owner", "left_semi")
+            known = join_groups(state.rows, state.lookup.select("owner"), ["owner"], "left_semi")
 
     def closure(self, facts: DataFrame) -> DataFrame:
         """The given and the derived facts, with the flags `is_given` and `is_sensitive`."""

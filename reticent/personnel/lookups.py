@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from reticent.operators.joins import join_groups
+
 POST = ["dept_id", "title"]
 
 
+def _look_up(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Join so that a huge department or title can be split; a null matches nothing."""
+    return join_groups(rows, table.dropna(subset=key), key, how)
+
+
 def with_grade(employees: DataFrame, titles: DataFrame, how: str = "left") -> DataFrame:
     """Add the `grade` of each row's title."""
-    return employees.join(titles.withColumnRenamed("title_name", "title"), "title", how)
+    return _look_up(employees, titles.withColumnRenamed("title_name", "title"), ["title"], how)
 
 
 def with_lookups(
@@ -19,10 +26,10 @@ def with_lookups(
     bonus_map: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of the lookup tables, null where nothing matches."""
-    described = with_grade(employees, titles).join(departments, "dept_id", "left")
+    described = _look_up(with_grade(employees, titles), departments, ["dept_id"], "left")
     if bonus_map is None:
         return described
-    return described.join(bonus_map, ["dept_id", "grade"], "left")
+    return _look_up(described, bonus_map, ["dept_id", "grade"], "left")
 
 
 def bonuses(employees: DataFrame, titles: DataFrame, bonus_map: DataFrame) -> DataFrame:
