@@ -33,7 +33,7 @@ def changed_privileges(before: Policy, after: Policy) -> DataFrame:
 def unexercised_privileges(policy: Policy, exercised: DataFrame) -> DataFrame:
     """The privileges that a user has on an object that none of their `exercised` touches uses."""
     on_object = ["principal", "privilege", "object_name"]
-    allowed = policy.privileges(policy.users).where("effect = 'ALLOW'")
+    allowed = policy.allowed(policy.users)
     held = allowed.groupBy(*on_object).agg(F.expr("count(1) AS allowed_targets"))
     return held.join(exercised.select(*on_object).distinct(), on_object, "left_anti")
 

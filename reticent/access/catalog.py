@@ -45,7 +45,8 @@ def with_covering_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
         "op = 'DENY' AS is_deny",
         *(column for column in entries.columns if column.startswith("valid_")),
     )
-    return spelled.join(entries, [column for column in entries.columns if column in spelled.columns])
+    shared = [column for column in entries.columns if column in spelled.columns]
+    return spelled.join(entries, shared)
 
 
 def with_judged_column(targets: DataFrame, entries: DataFrame) -> DataFrame:

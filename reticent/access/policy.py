@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from reticent.sources.tables import read_tables
 
 EFFECT = "if(bool_or(is_deny), 'DENY', 'ALLOW') AS effect"
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Hierarchy:
@@ -144,3 +148,18 @@ class Policy:
         is needed, `among` and `targets` keep the rest from being built.
         """
         return self.held_rules(among, targets).groupBy(*ENTRY).agg(F.expr(EFFECT))
+
+    def allowed(
+        self, among: DataFrame | None = None, targets: DataFrame | None = None
+    ) -> DataFrame:
+        """Each principal and target whose effect is ALLOW."""
+        return self.privileges(among, targets).where("effect = 'ALLOW'").drop("effect")
+
+    def beside_roles(self, study: Callable[[DataFrame], T]) -> T:
+        """Run a `study` of the catalog while the roles are closed, as neither needs the other."""
+        result, _ = concurrently(
+            self.catalog.sparkSession,
+            lambda: study(self.catalog),
+            lambda: self.hierarchy.role_paths,
+        )
+        return result

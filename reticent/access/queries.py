@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from reticent.access import audits, labels, roles, views
 from reticent.access.audit_log import REQUEST, AuditLog
 from reticent.access.catalog import COLUMN, select_targets
+from reticent.access.governed import readable_parts
 from reticent.access.history import PolicyHistory, edge_periods
 from reticent.access.logs import EDGE, edges_in_force, entries_in_force
 from reticent.access.policy import Hierarchy, Policy
-from reticent.access.requests import Authorizer, decide_at_time, decide_writes, governed_extract
+from reticent.access.requests import Authorizer, decide_at_time, decide_writes
+from reticent.database import tables_and_views
 from reticent.operators.execution import checkpoint, concurrently
+from reticent.operators.joins import stack
 from reticent.operators.periods import PERIOD
-from reticent.operators.rows import append_rows
 from reticent.personnel.changes import VALUES, merge_changes
 from reticent.sources.store import Store
 from reticent.sources.tables import read_table, read_tables
@@ -150,11 +152,23 @@ def governed_read(
     """
     store = Store(spark, out_dir)
     asked = read_table(spark, data_dir, "employees").select("emp_id", *VALUES)
-    extract = governed_extract(asked, "employees", principal, Policy.read(spark, data_dir), strict)
-    if not extract.columns:
+    parts = readable_parts({"employees": asked}, principal, Policy.read(spark, data_dir), strict)
+    if not parts:
         store.withdraw("extract")
         return asked.limit(0)
-    return append_rows(asked.limit(0), store.write("extract", extract))
+    return stack(asked.limit(0), store.write("extract", parts["employees"]))
+
+
+def governed_view_read(
+    spark: SparkSession, data_dir: str, principal: str = "front_desk", view: str = "v_dept_pay"
+) -> DataFrame:
+    """Show what one principal gets from a view; columns that it may not read there are null.
+
+    Only the grants on the view count, so it can draw on columns that the principal is denied.
+    """
+    asked = tables_and_views(spark, data_dir)[view]
+    parts = readable_parts({view: asked}, principal, Policy.read(spark, data_dir))
+    return stack(asked.limit(0), *parts.values())
 
 
 def governed_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -184,7 +198,7 @@ def view_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_bypass_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the users who can read, through a view, a column that is denied to them."""
     policy = Policy.read(spark, data_dir)
-    return views.bypasses(policy, views.lineage_beside_roles(policy))
+    return views.bypasses(policy, policy.beside_roles(views.trace_lineage))
 
 
 def view_bypass_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +208,7 @@ def view_bypass_reads(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: AuditLog.read(spark, data_dir),
         lambda: PolicyHistory(policy),
-        lambda: checkpoint(views.trace_lineage(policy.catalog)),
+        lambda: views.trace_lineage(policy.catalog),
     )
     return views.bypassing_reads(log, history, lineage)
 
@@ -203,13 +217,13 @@ def sensitive_column_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count who reads each stored sensitive column directly, through views or despite a denial."""
     policy = Policy.read(spark, data_dir)
     stored = policy.catalog.where("is_sensitive AND object_kind <> 'view'")
-    return views.reader_counts(policy, views.lineage_beside_roles(policy), stored)
+    return views.reader_counts(policy, policy.beside_roles(views.trace_lineage), stored)
 
 
 def secure_view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design replacements for leaking views: per role, the columns to keep and to drop."""
     policy = Policy.read(spark, data_dir)
-    return views.secure_replacements(policy, views.lineage_beside_roles(policy))
+    return views.secure_replacements(policy, policy.beside_roles(views.trace_lineage))
 
 
 def linkable_view_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

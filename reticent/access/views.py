@@ -15,7 +15,7 @@ from reticent.access.history import PolicyHistory
 from reticent.access.policy import Policy
 from reticent.access.requests import decide_at_time
 from reticent.functions.sets import as_text, set_fingerprint
-from reticent.operators.execution import checkpoint, concurrently, lookup_table, measure
+from reticent.operators.execution import checkpoint, lookup_table, measure
 from reticent.operators.graph import shortest_paths
 from reticent.operators.joins import fan_out_join, join_groups, stack
 
@@ -50,17 +50,7 @@ def trace_lineage(catalog: DataFrame) -> DataFrame:
         .toDF(*VIEW_COLUMN, *SOURCE_COLUMN, "depth", "is_direct")
     )
     views = catalog.where("object_kind = 'view'").selectExpr(*_COLUMN_AS_VIEW)
-    return pairs.join(views, VIEW_COLUMN, "left_semi")
-
-
-def lineage_beside_roles(policy: Policy) -> DataFrame:
-    """The stored lineage of the policy's catalog, traced while its roles are being closed."""
-    lineage, _ = concurrently(
-        policy.catalog.sparkSession,
-        lambda: checkpoint(trace_lineage(policy.catalog)),
-        lambda: policy.hierarchy.role_paths,
-    )
-    return lineage
+    return checkpoint(pairs.join(views, VIEW_COLUMN, "left_semi"))
 
 
 def _column_targets(*columns: DataFrame) -> DataFrame:
@@ -214,13 +204,9 @@ def linkable_pairs(policy: Policy) -> DataFrame:
     Users who can use the same views for an attribute are counted as one audience, so a pair of
     views open to all staff is visited once and not once per user.
     """
-    columns, _ = concurrently(
-        policy.catalog.sparkSession,
-        lambda: checkpoint(_one_sided_views(policy.catalog)),
-        lambda: policy.hierarchy.role_paths,
-    )
+    columns = policy.beside_roles(lambda catalog: checkpoint(_one_sided_views(catalog)))
     link = ["object_name", "shows_names", "link_attribute"]
-    allowed = policy.privileges(policy.users, select_targets(columns)).where("effect = 'ALLOW'")
+    allowed = policy.allowed(policy.users, select_targets(columns))
     readable = checkpoint(allowed.join(columns, COLUMN))
     usable = (
         readable.where("link_attribute IS NOT NULL")

@@ -17,10 +17,15 @@ from reticent.operators.joins import join_groups, stack
 
 MIN_GROUP_SIZE = 3
 
+# The names under which guarded salary averages are published.
+PUBLISHED_AS = {"mean": "safe_avg_salary", "size": "group_size"}
+
 
 def group_totals(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The `total` and `size` of each group. Null values do not count: they hide nobody."""
-    return df.groupBy(*keys).agg(F.expr(f"sum({value}) AS total"), F.expr(f"count({value}) AS size"))
+    return df.groupBy(*keys).agg(
+        F.expr(f"sum({value}) AS total"), F.expr(f"count({value}) AS size")
+    )
 
 
 def averages(totals: DataFrame) -> DataFrame:
@@ -51,7 +56,9 @@ def guarded_averages(
     else:
         per_person = group_totals(df, [*keys, person], f"if({person} IS NULL, NULL, {value})")
         counted = per_person.groupBy(*keys).agg(
-            *map(F.expr, ["sum(total) AS total", "sum(size) AS n_rows", "count_if(size > 0) AS size"])
+            F.expr("sum(total) AS total"),
+            F.expr("sum(size) AS n_rows"),
+            F.expr("count_if(size > 0) AS size"),
         )
     mean = truncated_mean("total", "n_rows", mean_type).alias("mean")
     return hide_unless(counted.select(*keys, mean, "size"), f"size >= {k}")
@@ -80,7 +87,9 @@ def with_complementary_suppression(
     )
     status = f"""CASE WHEN size < {k} THEN 'small'
                       WHEN smallest = struct(size, {detail}) THEN 'complement' ELSE 'shown' END"""
-    labelled = groups.selectExpr("is_margin", margin, detail, f"{status} AS status", "total", "size")
+    labelled = groups.selectExpr(
+        "is_margin", margin, detail, f"{status} AS status", "total", "size"
+    )
     return hide_unless(averages(labelled), "status = 'shown'")
 
 
@@ -100,9 +109,10 @@ def noisy_totals(
     Give changed data a new `release` name, or the difference of two releases is exact. There
     is no budget across releases and the set of groups is public, so this is no formal guarantee.
     """
-    if epsilon <= 0 or bounds[0] > bounds[1]:
+    low, high = bounds
+    if epsilon <= 0 or low > high:
         raise ValueError("epsilon must be positive and bounds must be in ascending order")
-    totals = group_totals(df, keys, f"nvl2({value}, least(greatest({value}, {bounds[0]}), {bounds[1]}), NULL)")
+    totals = group_totals(df, keys, f"nvl2({value}, least(greatest({value}, {low}), {high}), NULL)")
     statistics = {"noisy_count": ("size", 1), "noisy_sum": ("total", max(map(abs, bounds)))}
     for name, (exact, sensitivity) in statistics.items():
         label = F.to_json(F.struct(F.lit(release).alias("release"), F.lit(name).alias("of"), *keys))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reticent.aggregates import attacks, cohorts, guards, sketches
-from reticent.aggregates.guards import MIN_GROUP_SIZE
+from reticent.aggregates.guards import MIN_GROUP_SIZE, PUBLISHED_AS
 from reticent.functions.money import money_from_double
 from reticent.functions.secrets import TRIAL_SECRET
 from reticent.functions.times import utc_date
@@ -20,7 +20,6 @@ from reticent.personnel.lookups import POST, with_grade
 from reticent.sources.store import Store
 from reticent.sources.tables import read_table, read_tables
 
-PUBLISHED_AS = {"mean": "safe_avg_salary", "size": "group_size"}
 SALARY_BOUNDS = (0, 200_000)
 
 
@@ -34,6 +33,15 @@ def threshold_aggregate(spark: SparkSession, data_dir: str, k: int = MIN_GROUP_S
     return guarded.withColumnsRenamed(PUBLISHED_AS)
 
 
+def guarded_department_averages(
+    spark: SparkSession, data_dir: str, k: int = MIN_GROUP_SIZE
+) -> DataFrame:
+    """Give average salary and head count per department, hiding departments under `k`."""
+    employees = read_table(spark, data_dir, "employees")
+    guarded = guards.guarded_averages(employees, ["dept_id"], "salary", k)
+    return guarded.withColumnsRenamed(PUBLISHED_AS)
+
+
 def complementary_suppression(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = MIN_GROUP_SIZE
 ) -> DataFrame:
@@ -125,7 +133,8 @@ def linear_disclosure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_restriction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refuse the cohorts that are too small, too large or overlap an earlier one too much."""
-    return cohorts.restriction_decisions(*read_tables(spark, data_dir, "cohort_members", "employees"))
+    cohort_members, employees = read_tables(spark, data_dir, "cohort_members", "employees")
+    return cohorts.restriction_decisions(cohort_members, employees)
 
 
 def similar_cohorts(
@@ -162,9 +171,9 @@ def approx_column_readers(
 
     The estimates come from the stored `reader_sketches` alone.
     """
-    tables = read_tables(spark, data_dir, "access_requests", "object_columns")
-    stored = Store(spark, out_dir).write("reader_sketches", sketches.monthly_reader_sketches(*tables))
-    return sketches.reader_estimates(stored)
+    requests, catalog = read_tables(spark, data_dir, "access_requests", "object_columns")
+    monthly = sketches.monthly_reader_sketches(requests, catalog)
+    return sketches.reader_estimates(Store(spark, out_dir).write("reader_sketches", monthly))
 
 
 def approx_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:

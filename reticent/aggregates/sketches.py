@@ -56,10 +56,10 @@ def decile_bounds(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     The quantile sketch works on doubles, which cannot hold every amount, so a second pass
     trades each estimate for the exact value that it stands for.
     """
-    shares = ", ".join(f"0.{decile}" for decile in range(1, 10))
+    shares = [decile / 10 for decile in range(1, 10)]
     sketched = df.groupBy(*keys).agg(
-        F.expr(f"count({value}) AS size"),
-        F.expr(f"percentile_approx(double({value}), array({shares}), {_QUANTILE_ACCURACY}) AS bounds"),
+        F.count(value).alias("size"),
+        F.percentile_approx(F.expr(f"double({value})"), shares, _QUANTILE_ACCURACY).alias("bounds"),
     )
     estimates = sketched.selectExpr(*keys, "size", "posexplode(bounds) AS (place, estimate)")
     values = df.selectExpr(*keys, value, f"double({value}) AS estimate")

@@ -52,8 +52,10 @@ def risk_per_subset(df: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     )
     n_subsets = 2 ** len(columns) - 1
     every_subset = df.sparkSession.range(n_subsets, numPartitions=1).toDF("left_out")
-    bits = reversed(range(len(columns)))
-    names = (f"if(getbit(left_out, {b}) = 0, '{c}', NULL)" for b, c in zip(bits, columns, strict=True))
+    names = [
+        f"if(getbit(left_out, {len(columns) - place}) = 0, '{column}', NULL)"
+        for place, column in enumerate(columns, start=1)
+    ]
     return (
         stack(classes.where(f"left_out < {n_subsets}"), every_subset)
         .groupBy("left_out")

@@ -79,7 +79,8 @@ def k_anonymize(
         "post": [F.col("title"), F.col("grade"), anything],
         "pay_band": [*bands, anything],
     }
-    release, dropped = generalize(_described_employees(spark, data_dir), hierarchies, k, max_dropped)
+    people = _described_employees(spark, data_dir)
+    release, dropped = generalize(people, hierarchies, k, max_dropped)
     release = release.withColumnRenamed("pay_band_level", "pay_level")
     published, _ = concurrently(
         spark,
@@ -103,7 +104,8 @@ def local_recoding_release(
     )
     published = _publish_anonymous(store, checkpoint(recode_locally(people, k).drop("emp_id")), k)
     report = published.groupBy("unit_level", "post_level").agg(
-        F.expr("count(1) AS employees"), F.expr("avg(salary_high - salary_low) AS mean_salary_range")
+        F.expr("count(1) AS employees"),
+        F.expr("avg(salary_high - salary_low) AS mean_salary_range"),
     )
     store.write("report", report)
     return published

@@ -25,7 +25,9 @@ NEIGHBOURHOODS = [
 RECODED_COLUMNS = {"unit": ("dept_id", "division"), "post": ("title", "grade")}
 
 
-def with_group_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
+def with_group_number(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int
+) -> DataFrame:
     """Cut the sorted rows of each key into groups of `k`, numbered from 1 as `group_no`.
 
     What is left over joins the last group. A key with fewer than `k` rows has no groups.
@@ -45,7 +47,8 @@ def microaggregate(
     return (
         with_group_number(df, keys, [value, tie_break], k)
         .withColumns({"_n": F.count("group_no").over(group), "_total": F.sum(value).over(group)})
-        .withColumns({"group_size": F.expr("nullif(_n, 0)"), "masked": truncated_mean("_total", "_n")})
+        .withColumn("group_size", F.expr("nullif(_n, 0)"))
+        .withColumn("masked", truncated_mean("_total", "_n"))
         .drop("_n", "_total")
     )
 
@@ -69,13 +72,10 @@ def _neighbourhoods(people: DataFrame, k: int) -> DataFrame:
 
 def _with_class(people: DataFrame, k: int) -> DataFrame:
     """Add a `class_id` that at least `k` people share, or null if there are fewer in all."""
-    place = ["looseness", "neighbourhood"]
     placed = checkpoint(join_groups(people, _neighbourhoods(people, k), POST))
-    grouped = checkpoint(
-        with_group_number(placed, place, ["salary", "emp_id"], k).selectExpr(
-            *people.columns, f"nvl2(group_no, struct({', '.join(place)}, group_no), NULL) AS class_id"
-        )
-    )
+    numbered = with_group_number(placed, ["looseness", "neighbourhood"], ["salary", "emp_id"], k)
+    class_id = "nvl2(group_no, struct(looseness, neighbourhood, group_no), NULL) AS class_id"
+    grouped = checkpoint(numbered.selectExpr(*people.columns, class_id))
     # Fewer than k people can remain. They join the loosest class, which has the least to lose.
     host = grouped.selectExpr("max(class_id)").scalar()
     return grouped.withColumn("class_id", F.coalesce("class_id", host))
@@ -96,7 +96,9 @@ def recode_locally(people: DataFrame, k: int) -> DataFrame:
         for pair in RECODED_COLUMNS.values()
         for column in pair
     }
-    salaries = {"salary_low": F.min("salary").over(members), "salary_high": F.max("salary").over(members)}
+    salaries = {
+        "salary_low": F.min("salary").over(members), "salary_high": F.max("salary").over(members)
+    }
     classes = _with_class(people, k).where("class_id IS NOT NULL")
     levels = classes.withColumns({**agreement, **salaries}).selectExpr(
         "*",

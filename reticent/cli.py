@@ -44,6 +44,8 @@ def _add_options(parser: argparse.ArgumentParser, query: Callable) -> None:
             parser.add_argument("--interval", help="keep running, e.g. every '1 minute'")
         elif isinstance(default, bool):
             parser.add_argument(option, action="store_true")
+        elif isinstance(default, tuple):
+            parser.add_argument(option, type=type(default[0]), nargs="+", default=default)
         else:
             parse = _moment if isinstance(default, datetime) else type(default)
             parser.add_argument(option, type=parse, default=default, help="default: %(default)s")
@@ -60,7 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    query, data_dir, out_dir = QUERIES[options.pop("query")], options.pop("data"), options.pop("out")
+    query = QUERIES[options.pop("query")]
+    data_dir, out_dir = options.pop("data"), options.pop("out")
     parameters = inspect.signature(query).parameters
     if "pace" in parameters:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))

@@ -9,38 +9,76 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reticent.access.catalog import COLUMN
 from reticent.functions.sets import as_set, as_text
 from reticent.operators.execution import concurrently, lookup_table, measure
+from reticent.operators.graph import shortest_paths
 from reticent.operators.joins import join_groups, stack
 from reticent.operators.ordering import first_rows
 
 FACT = ["owner", "attribute"]
 
+Transformation = Callable[[DataFrame], DataFrame]
+
+
+def _applicable(facts: DataFrame, premises: DataFrame) -> DataFrame:
+    timing = [F.expr("max(since) AS since")] if "since" in facts.columns else []
+    return (
+        facts.join(premises, "attribute")
+        .groupBy("owner", *COLUMN, "conclusion", "n_premises")
+        .agg(F.expr("count(1) AS n_known"), *timing)
+        .where("n_known = n_premises")
+    )
+
+
+def _with_chains(premises: DataFrame) -> DataFrame:
+    """Let each dependency also conclude what follows from its conclusion link by single link."""
+    links = premises.where("n_premises = 1").selectExpr("attribute AS src", "conclusion AS dst")
+    chains = shortest_paths(links.distinct()).selectExpr("src AS conclusion", "dst")
+    further = premises.join(chains, "conclusion").withColumn("conclusion", F.col("dst"))
+    return stack(premises, further.drop("dst")).distinct()
+
+
+def _until_stable(facts: DataFrame, apply: Transformation) -> DataFrame:
+    """The facts that repeated steps add or date earlier, each with the `step` that did so.
+
+    Owners who learn nothing in a step are done and leave, so later steps carry only a few.
+    """
+    timing = ["since"] if "since" in facts.columns else []
+    known = facts.selectExpr(*FACT, *timing, "0 AS step")
+    learned = []
+    for step in count(1):
+        added = apply(known).selectExpr("owner", "conclusion", *timing, str(step))
+        merged = first_rows(known.union(added), FACT, [*timing, "step"])
+        state = measure(merged, f"step = {step}")
+        learned.append(state.rows.where(state.condition))
+        if not state.count:
+            return stack(*learned)
+        known = join_groups(state.rows, state.lookup.select("owner"), ["owner"], "left_semi")
+
 
 class Dependencies:
     """The catalog's dependencies, each known by the column that declares it, and its secrets."""
 
     def __init__(self, catalog: DataFrame):
         described = catalog.where("attribute_name IS NOT NULL")
-        declared = described.withColumn("left_side", as_set("determined_by"))
-        self.columns = described.selectExpr(*COLUMN, "object_kind", "attribute_name AS attribute")
-        premises = declared.selectExpr(
+        described = described.withColumnRenamed("attribute_name", "attribute")
+        premises = described.withColumn("left_side", as_set("determined_by")).selectExpr(
             *COLUMN,
-            "attribute_name AS conclusion",
+            "attribute AS conclusion",
             "size(left_side) AS n_premises",
             "explode(left_side) AS attribute",
         )
         sides = premises.selectExpr("explode(array(attribute, conclusion)) AS attribute")
-        secrets = described.where("is_sensitive").selectExpr(
-            "attribute_name AS attribute", "is_sensitive"
-        )
-        self.premises, self._sides, self._secrets = concurrently(
+        secrets = described.where("is_sensitive").select("attribute", "is_sensitive")
+        self.columns = described.select(*COLUMN, "object_kind", "attribute")
+        self.premises, self._chained, self._sides, self._secrets = concurrently(
             catalog.sparkSession,
             lambda: lookup_table(premises),
+            lambda: lookup_table(_with_chains(premises)),
             lambda: lookup_table(sides.distinct()),
             lambda: lookup_table(secrets.distinct()),
         )
@@ -54,38 +92,21 @@ class Dependencies:
 
     def applicable(self, facts: DataFrame) -> DataFrame:
         """Each owner and dependency whose whole left side is among the owner's distinct facts."""
-        timing = [F.expr("max(since) AS since")] if "since" in facts.columns else []
-        return (
-            facts.join(self.premises, "attribute")
-            .groupBy("owner", *COLUMN, "conclusion", "n_premises")
-            .agg(F.expr("count(1) AS n_known"), *timing)
-            .where("n_known = n_premises")
-        )
+        return _applicable(facts, self.premises)
 
-    def derive(
-        self, facts: DataFrame, usable: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The facts that follow from the distinct `facts`, each with the `step` that adds it.
+    def derive(self, facts: DataFrame) -> DataFrame:
+        """The further facts that follow from the distinct `facts`.
 
         Facts may say `since` when they are known. A derived fact is then known since the last
-        of its premises, and appears again, or although given, whenever that proves earlier.
-        `usable` narrows down the rows of `applicable`, where not everyone has every dependency.
-
-        Each step applies all dependencies to all owners. Owners who learn nothing are done and
-        leave, so later steps carry only the few with long chains.
+        of its premises, and appears again, even if it was given, whenever that proves earlier.
+        Chains are closed beforehand in the catalog, so the facts, which are far more, take one
+        step for a chain of any length.
         """
-        timing = ["since"] if "since" in facts.columns else []
-        known = self.involved(facts).selectExpr(*FACT, *timing, "0 AS step")
-        learned = []
-        for step in count(1):
-            applied = self.applicable(known)
-            applied = usable(applied) if usable else applied
-            added = applied.selectExpr("owner", "conclusion AS attribute", *timing, f"{step} AS step")
-            state = measure(first_rows(stack(known, added), FACT, [*timing, "step"]), f"step = {step}")
-            learned.append(state.rows.where(state.condition))
-            if not state.count:
-                return stack(*learned)
-            known = join_groups(state.rows, state.lookup.select("owner"), ["owner"], "left_semi")
+        return _until_stable(self.involved(facts), lambda known: _applicable(known, self._chained))
+
+    def derive_stepwise(self, facts: DataFrame, usable: Transformation) -> DataFrame:
+        """Like `derive`, but link by link and only through the `usable` dependencies."""
+        return _until_stable(self.involved(facts), lambda known: usable(self.applicable(known)))
 
     def closure(self, facts: DataFrame) -> DataFrame:
         """The given and the derived facts, with the flags `is_given` and `is_sensitive`."""
@@ -97,9 +118,9 @@ class Dependencies:
 
 
 def summarize(closure: DataFrame) -> DataFrame:
-    """One row per owner of a `closure`: its attributes as text, and whether to reject it."""
+    """One row per owner of a `closure`, with its attributes and its secrets as text."""
 
-    def listing(condition: str, name: str):
+    def listing(condition: str, name: str) -> Column:
         return as_text(f"collect_list(if({condition}, attribute, NULL))").alias(name)
 
     return closure.groupBy("owner").agg(

@@ -77,7 +77,7 @@ class RequestInference:
             .selectExpr("struct(owner, removal_kind, removed) AS owner", "attribute")
         )
         still_there = "owner.removal_kind = 'attribute' OR object_name <> owner.removed"
-        derived = self.dependencies.derive(facts, lambda applied: applied.where(still_there))
+        derived = self.dependencies.derive_stepwise(facts, lambda rows: rows.where(still_there))
         failed = self.dependencies.only_sensitive(derived).select("owner.*")
         return trials.join(failed, trials.columns, "left_anti")
 
@@ -134,14 +134,14 @@ def derivable_by_users(policy: Policy, dependencies: Dependencies) -> DataFrame:
     A lookup table says nothing about any person by itself; it only makes a dependency usable.
     """
     columns = dependencies.involved(dependencies.columns)
-    allowed = policy.privileges(policy.users, select_targets(columns)).where("effect = 'ALLOW'")
+    allowed = policy.allowed(policy.users, select_targets(columns))
     declaring = dependencies.premises.selectExpr(*COLUMN, "true AS declares").distinct()
     described = allowed.join(lookup_table(columns.join(declaring, COLUMN, "left")), COLUMN)
     readable = measure(
         described.selectExpr("principal AS owner", *columns.columns, "declares"), "declares"
     )
     known = readable.rows.where("object_kind <> 'lookup'").select(*FACT).distinct()
-    derived = dependencies.derive(
+    derived = dependencies.derive_stepwise(
         known, lambda applied: applied.join(readable.lookup, ["owner", *COLUMN], "left_semi")
     )
     return dependencies.only_sensitive(derived).selectExpr(

@@ -26,12 +26,13 @@ def left_side_profiles(df: DataFrame, dependencies: Sequence[Dependency]) -> Dat
     for number, (left, right) in enumerate(dependencies):
         first, second = (*left, "NULL")[:2]
         tests.append(f"{number}, string({first}), string({second}), string({right})")
+    per_test = f"stack({len(tests)}, {', '.join(tests)}) AS (test, left_1, left_2, value)"
     used = dict.fromkeys(column for left, right in dependencies for column in (*left, right))
     left_names = ", ".join(f"'{','.join(left)}'" for left, _ in dependencies)
     right_names = ", ".join(f"'{right}'" for _, right in dependencies)
     return (
         spread(df.groupBy(*used).count())
-        .selectExpr(f"stack({len(tests)}, {', '.join(tests)}) AS (test, left_1, left_2, value)", "count")
+        .selectExpr(per_test, "count")
         .groupBy("test", "left_1", "left_2", "value")
         .agg(F.expr("sum(count) AS n"))
         .groupBy("test", "left_1", "left_2")

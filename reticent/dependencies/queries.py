@@ -59,7 +59,7 @@ def cumulative_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_inference_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sensitive attributes that each user can derive from everything they may read."""
     policy = Policy.read(spark, data_dir)
-    return derivable_by_users(policy, Dependencies(policy.catalog))
+    return derivable_by_users(policy, policy.beside_roles(Dependencies))
 
 
 def fd_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +77,5 @@ def fd_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fd_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the hidden bonuses from a release of department names and titles and the lookups."""
-    employees, departments, titles, bonus_map = read_tables(spark, data_dir, *_EMPLOYEES_AND_LOOKUPS)
-    return profiling.derivable_bonuses(posts(employees, departments), departments, titles, bonus_map)
+    employees, departments, *rules = read_tables(spark, data_dir, *_EMPLOYEES_AND_LOOKUPS)
+    return profiling.derivable_bonuses(posts(employees, departments), departments, *rules)

@@ -26,7 +26,7 @@ SIGNALS = {
 _VARIANCE_FLOOR = 0.1
 
 _GROUP = ["peer_basis", "peer_role", "role_set"]
-_MOMENTS = ["n_days", *(f"{moment}_{signal}" for signal in SIGNALS for moment in ("sum", "squares"))]
+_MOMENTS = ["n_days", *(f"{kind}_{signal}" for signal in SIGNALS for kind in ("sum", "squares"))]
 
 
 def daily_activity(requests: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ class MisuseModel:
 
     @classmethod
     def fit(cls, judged: DataFrame) -> MisuseModel:
-        """Train on described requests whose `flagged` is known. One-sided verdicts teach nothing."""
+        """Train on described requests with a known `flagged`. One-sided verdicts teach nothing."""
         judged = checkpoint(judged)
         records = checkpoint(
             judged.groupBy("principal").agg(

@@ -52,13 +52,15 @@ def join_matches(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def alignment_scores(people: DataFrame, key: str, orders: Mapping[str, tuple[str, str]]) -> DataFrame:
+def alignment_scores(
+    people: DataFrame, key: str, orders: Mapping[str, tuple[str, str]]
+) -> DataFrame:
     """How well lining up two sorted releases pairs their rows, for each `sort_order` in `orders`.
 
     An order names the column by which each of the two releases is sorted; `key` breaks ties.
-    All columns are ranked in one distributed sort.
+    Releases sorted alike line up perfectly. All other columns are ranked in one distributed sort.
     """
-    columns = list(dict.fromkeys(column for pair in orders.values() for column in pair))
+    columns = sorted({column for a, b in orders.values() if a != b for column in (a, b)}) or [key]
     copies = stack(
         *(people.selectExpr(key, f"'{c}' AS sorted_by", f"{c} AS by_{c}") for c in columns)
     )
@@ -66,12 +68,10 @@ def alignment_scores(people: DataFrame, key: str, orders: Mapping[str, tuple[str
     positions = ranked.groupBy(key).agg(
         *(F.expr(f"max(if(sorted_by = '{c}', position, NULL)) AS by_{c}") for c in columns)
     )
-    shifts = positions.selectExpr(
-        *(f"abs(by_{a} - by_{b}) AS `{name}`" for name, (a, b) in orders.items())
-    )
+    shifts = {name: "0" if a == b else f"abs(by_{a} - by_{b})" for name, (a, b) in orders.items()}
     totals = ", ".join(
-        f"struct('{name}' AS sort_order, count(1) AS n_rows, count_if(`{name}` = 0) AS n_correct,"
-        f" coalesce(sum(`{name}`), 0) AS total_shift)"
-        for name in orders
+        f"struct('{name}' AS sort_order, count(1) AS n_rows, count_if({shift} = 0) AS n_correct,"
+        f" coalesce(sum({shift}), 0) AS total_shift)"
+        for name, shift in shifts.items()
     )
-    return shifts.selectExpr(f"array({totals}) AS totals").selectExpr("inline(totals)")
+    return positions.selectExpr(f"array({totals}) AS totals").selectExpr("inline(totals)")

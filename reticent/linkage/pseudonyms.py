@@ -71,6 +71,5 @@ def map_problems(mapping: DataFrame, people: DataFrame) -> DataFrame:
         "same_ids": mapping.where("name_public_id = salary_public_id"),
         "shared_id": join_groups(owned, reused, ["public_id"]).select("emp_id").distinct(),
     }
-    return stack(
-        *(keys.selectExpr("emp_id", f"'{problem}' AS problem") for problem, keys in affected.items())
-    )
+    listed = [rows.selectExpr("emp_id", f"'{name}' AS problem") for name, rows in affected.items()]
+    return stack(*listed)

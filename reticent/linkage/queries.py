@@ -7,8 +7,12 @@ can tell them apart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reticent.access.catalog import select_targets
+from reticent.access.policy import Policy
 from reticent.functions.secrets import TRIAL_SECRET
+from reticent.functions.sets import as_text
 from reticent.linkage import pseudonyms, releases
 from reticent.linkage.attacks import alignment_scores, join_matches, unique_links
 from reticent.operators.execution import concurrently
@@ -90,6 +94,22 @@ def unlinkability_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_matches(parts["names"], parts["salaries"])
 
 
+def pseudonym_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the two releases on their pseudonyms, as an outsider would; a sound map gives no row."""
+    parts = releases.pseudonymized_releases(*read_tables(spark, data_dir, "employees", "admin_map"))
+    names = parts["names"].toDF("public_id", "full_name")
+    return unique_links(names, parts["salaries"].toDF("public_id", "salary"), ["public_id"])
+
+
+def pseudonym_map_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the users who can undo the pseudonyms, because they may read two columns of the map."""
+    policy = Policy.read(spark, data_dir)
+    columns = select_targets(policy.catalog.where("object_name = 'admin_map'"))
+    readers = policy.allowed(policy.users, columns).groupBy("principal")
+    listed = as_text("collect_list(column_name)").alias("map_columns")
+    return readers.agg(listed, F.expr("count(1) AS n_columns")).where("n_columns > 1")
+
+
 def linkage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the people whom department and title single out in a directory and in a pay release."""
     employees, mapping = read_tables(spark, data_dir, "employees", "admin_map")

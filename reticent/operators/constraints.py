@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reticent.operators.execution import lookup_table
 from reticent.operators.joins import join_groups
 from reticent.sources.schemas import Table
 
@@ -44,9 +45,12 @@ def count_violations(df: DataFrame, table: Table) -> DataFrame:
 
 
 def with_broken_rule(df: DataFrame, table: Table) -> DataFrame:
-    """Add `broken_rule`: the first rule that the row breaks, or null for a sound row."""
+    """Add `broken_rule`: the first rule that the row breaks, or null for a sound row.
+
+    Only the keys are shuffled, unless very many of them are repeated.
+    """
     repeated = df.groupBy(*table.key).agg(F.expr("count(1) AS _copies")).where("_copies > 1")
     cases = " ".join(f"WHEN {rule.is_broken} THEN '{rule.name}'" for rule in row_rules(table))
-    return join_groups(df, repeated, table.key, "left").selectExpr(
+    return join_groups(df, lookup_table(repeated), table.key, "left").selectExpr(
         *df.columns, f"CASE {cases} WHEN _copies > 1 THEN '{DUPLICATE_KEY}' END AS broken_rule"
     )

@@ -64,7 +64,9 @@ def _row_bytes(df: DataFrame) -> str:
 def measure(df: DataFrame, condition: str = "true") -> Measured:
     """Checkpoint `df`, and in the same job count and size the rows that meet `condition`."""
     counted = df.observe(
-        "size", F.expr(f"count_if({condition})"), F.expr(f"sum(if({condition}, {_row_bytes(df)}, 0))")
+        "size",
+        F.expr(f"count_if({condition})"),
+        F.expr(f"sum(if({condition}, {_row_bytes(df)}, 0))"),
     )
     rows = checkpoint(counted)
     # An `Observation` would wait for a listener event, and a busy application drops those.

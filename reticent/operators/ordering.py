@@ -103,7 +103,8 @@ def _extreme_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], how:
     fields = [*order, *(c for c in df.columns if c not in keys and c not in order)]
     if len(fields) == 1:
         # A bare value aggregates in a hash table, where a struct would need a sort.
-        return df.groupBy(*keys).agg(F.expr(f"{how}({fields[0]}) AS {fields[0]}")).select(df.columns)
+        extreme = F.expr(f"{how}({fields[0]}) AS {fields[0]}")
+        return df.groupBy(*keys).agg(extreme).select(*df.columns)
     chosen = df.groupBy(*keys).agg(F.expr(f"{how}(struct({', '.join(fields)})) AS _row"))
     return chosen.selectExpr(*(c if c in keys else f"_row.{c}" for c in df.columns))
 

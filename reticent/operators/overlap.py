@@ -96,18 +96,17 @@ def _similar_candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     and Yu, 2008), so no pair is missed.
     """
     ranked = with_position(_with_degree(members), ["set_id"], ["degree", "element"])
-
-    def among_rarest(needed: Fraction) -> str:
-        return f"(size - position + 1) * {needed.denominator} >= size * {needed.numerator}"
-
-    rarest = checkpoint(ranked.where(f"degree > 1 AND {among_rarest(threshold)}"))
-    smaller = rarest.where(among_rarest(2 * threshold / (1 + threshold)))
+    p, q = threshold.as_integer_ratio()
+    # If this is the rarest element that two sets share, they share at most `rest` elements.
+    starts = ranked.where("degree > 1").selectExpr(
+        "element", "struct(size, set_id, size - position + 1 AS rest) AS a"
+    )
+    larger = checkpoint(starts.where(f"a.rest * {q} >= a.size * {p}"))
+    smaller = larger.toDF("element", "b").where(f"b.rest * {p + q} >= b.size * {2 * p}")
     return (
-        rarest.selectExpr("element", "set_id AS a", "size AS size_a")
-        .join(smaller.selectExpr("element", "set_id AS b", "size AS size_b"), "element")
-        .where("size_b < size_a OR size_b = size_a AND b < a")
-        .where(f"size_b * {threshold.denominator} >= size_a * {threshold.numerator}")
-        .drop("element")
+        fan_out_join(larger, measure(smaller), ["element"])
+        .where(f"b < a AND least(a.rest, b.rest) * {p + q} >= (a.size + b.size) * {p}")
+        .selectExpr("a.set_id AS a", "b.set_id AS b", "a.size AS size_a", "b.size AS size_b")
         .distinct()
     )
 

@@ -69,13 +69,27 @@ def apply_updates(
     return update_rows(employees, assignments, ["emp_id"]).fillna(0, ["updates_applied"])
 
 
-def merge_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
-    """The employee table after all valid changes. Repeated log rows make no difference."""
-    changes = valid_changes(changes)
-    latest = changes.groupBy("emp_id").agg(
+def _latest_per_key(changes: DataFrame) -> DataFrame:
+    """Where each key was last `deleted`, and the last update (`set_<column>`) of each value."""
+    return changes.groupBy("emp_id").agg(
         F.expr(f"max(if(op = 'DELETE', {_PLACE}, NULL)) AS deleted"),
         *(_last_update(column).alias(f"set_{column}") for column in VALUES),
     )
+
+
+def without_superseded(changes: DataFrame) -> DataFrame:
+    """Those of some valid `changes` that can still take effect, whatever else may arrive."""
+    last_updates = " OR ".join(f"{_PLACE} = set_{column}.place" for column in VALUES)
+    return (
+        join_groups(changes, _latest_per_key(changes), ["emp_id"])
+        .where(f"(deleted IS NULL OR {_PLACE} >= deleted) AND (op <> 'UPDATE' OR {last_updates})")
+        .select(*changes.columns)
+    )
+
+
+def merge_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
+    """The employee table after all valid changes. Repeated log rows make no difference."""
+    changes = valid_changes(changes)
     deletes = changes.where("op = 'DELETE'").groupBy("emp_id")
     last_delete = deletes.agg(F.expr(f"max({_PLACE}) AS deleted"))
     first_insert = (
@@ -85,10 +99,12 @@ def merge_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.expr(f"min(struct({_PLACE} AS place, {', '.join(VALUES)})) AS inserted"))
     )
     rows = employees.selectExpr("*", "true AS existed").join(
-        latest.join(first_insert, "emp_id", "left"), "emp_id", "full"
+        _latest_per_key(changes).join(first_insert, "emp_id", "left"), "emp_id", "full"
     )
 
     def final_value(column: str) -> str:
+        if column == "emp_id":
+            return column
         if column not in VALUES:
             return f"if(survives, {column}, NULL)"
         update = f"set_{column}"
@@ -101,7 +117,7 @@ def merge_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     return (
         rows.selectExpr("*", "existed IS NOT NULL AND deleted IS NULL AS survives")
         .where("survives OR inserted IS NOT NULL")
-        .selectExpr(*(c if c == "emp_id" else f"{final_value(c)} AS {c}" for c in employees.columns))
+        .selectExpr(*(f"{final_value(column)} AS {column}" for column in employees.columns))
     )
 
 

@@ -16,17 +16,15 @@ from reticent.access.catalog import COLUMN, ENTRY, all_targets
 from reticent.access.logs import append_to_log, entries_in_force, revoking
 from reticent.access.policy import Policy
 from reticent.aggregates import cohorts
-from reticent.aggregates.guards import guarded_averages
-from reticent.aggregates.queries import PUBLISHED_AS
+from reticent.aggregates.guards import PUBLISHED_AS, guarded_averages
 from reticent.dependencies.closure import Dependencies
-from reticent.dependencies.profiling import derivable_bonuses
+from reticent.dependencies.queries import fd_chain_audit
 from reticent.dependencies.views import ViewInference
 from reticent.linkage import pseudonyms, releases
 from reticent.linkage.queries import MAP
 from reticent.operators.constraints import with_broken_rule
 from reticent.operators.execution import checkpoint, concurrently, require_empty
 from reticent.operators.joins import join_groups, stack
-from reticent.personnel.lookups import posts
 from reticent.sources.schemas import PERSONNEL_TABLES, TABLES
 from reticent.sources.store import Store
 from reticent.sources.tables import read_table, read_tables
@@ -35,10 +33,10 @@ RESULT = "result"
 _MONEY_COLUMNS = {"employees": "salary", "bonus_map": "bonus"}
 
 
-def _build_report(name: str, checked: DataFrame, stored: DataFrame, rejected: DataFrame) -> DataFrame:
+def _build_report(name: str, read: DataFrame, stored: DataFrame, rejected: DataFrame) -> DataFrame:
     money = f"CAST({_MONEY_COLUMNS.get(name, 'NULL')} AS decimal(28,4)) AS money"
     rows = stack(
-        checked.selectExpr("1 AS was_read"),
+        read.selectExpr("1 AS was_read"),
         rejected.selectExpr("1 AS was_rejected"),
         stored.selectExpr("1 AS was_stored", money),
     )
@@ -62,24 +60,20 @@ def build_employee_database(
     with the pseudonyms that it had already stored.
     """
     store = Store(spark, out_dir)
-    inputs = dict(zip(PERSONNEL_TABLES, read_tables(spark, data_dir, *PERSONNEL_TABLES), strict=True))
+    tables = read_tables(spark, data_dir, *PERSONNEL_TABLES)
+    inputs = dict(zip(PERSONNEL_TABLES, tables, strict=True))
+    checks = (partial(with_broken_rule, df, TABLES[name]) for name, df in inputs.items())
+    checked = dict(zip(inputs, concurrently(spark, *checks), strict=True))
+    sound = {n: df.where("broken_rule IS NULL").drop("broken_rule") for n, df in checked.items()}
+    sound["admin_map"] = pseudonyms.extended_map(sound["admin_map"], sound["employees"])
     build = store.next_version(RESULT)
 
-    def check(name: str) -> tuple[str, DataFrame]:
-        return name, checkpoint(with_broken_rule(inputs[name], TABLES[name]))
-
-    def sound(name: str) -> DataFrame:
-        return checked[name].where("broken_rule IS NULL").drop("broken_rule")
-
     def load(name: str) -> DataFrame:
-        rows = sound(name)
-        if name == "admin_map":
-            rows = pseudonyms.extended_map(rows, sound("employees"))
-        stored = store.write(f"database/{name}", rows, build)
         broken = checked[name].where("broken_rule IS NOT NULL")
-        return _build_report(name, inputs[name], stored, store.write(f"rejected/{name}", broken, build))
+        stored = store.write(f"database/{name}", sound[name], build)
+        rejected = store.write(f"rejected/{name}", broken, build)
+        return _build_report(name, inputs[name], stored, rejected)
 
-    checked = dict(concurrently(spark, *(partial(check, name) for name in inputs)))
     reports = concurrently(spark, *(partial(load, name) for name in inputs))
     return store.write(RESULT, stack(*reports), build)
 
@@ -94,26 +88,29 @@ def view_bypass_remediation(
     """
     store = Store(spark, out_dir)
     policy = Policy.read(spark, data_dir)
-    lineage = views.lineage_beside_roles(policy).where("is_direct")
+    lineage = policy.beside_roles(views.trace_lineage).where("is_direct")
     findings = store.write("findings", views.bypasses(policy, lineage))
     revoked = checkpoint(views.grants_behind(findings, policy))
 
-    repaired = policy.with_policy_log(store.write("policy_log", revoking(policy.policy_log, revoked)))
+    new_log = store.write("policy_log", revoking(policy.policy_log, revoked))
+    repaired = policy.with_policy_log(new_log)
     remaining = store.write("remaining_findings", views.bypasses(repaired, lineage))
-    require_empty(views.grants_behind(remaining, repaired), "a grant on a view still gives a bypass")
+    require_empty(views.grants_behind(remaining, repaired), "a view grant still gives a bypass")
     return store.write(RESULT, revoked.withColumnRenamed("object_name", "view_name"))
 
 
 def _table_access(policy: Policy, object_name: str, state: str) -> DataFrame:
     """Per principal with any access to an object: can it read all of it, and can it insert?"""
     columns = policy.catalog.where(F.col("object_name") == object_name)
-    allowed = policy.privileges(targets=all_targets(columns)).where("effect = 'ALLOW'")
+    allowed = policy.allowed(targets=all_targets(columns))
     counted = allowed.groupBy("principal").agg(
         F.expr("count_if(privilege = 'SELECT') AS n_readable"),
         F.expr(f"bool_or(privilege = 'INSERT') AS insert_{state}"),
     )
     return counted.withColumn("n_columns", columns.selectExpr("count(1)").scalar()).selectExpr(
-        "principal", f"n_readable > 0 AND n_readable = n_columns AS select_{state}", f"insert_{state}"
+        "principal",
+        f"n_readable > 0 AND n_readable = n_columns AS select_{state}",
+        f"insert_{state}",
     )
 
 
@@ -205,14 +202,11 @@ def dependency_inference_control(
     `policy_log`, in which a second look finds nothing to revoke. Returns the revoked entries.
     """
     store = Store(spark, out_dir)
-    catalog, log, employees, departments, *rules = read_tables(
-        spark, data_dir, "object_columns", "policy_log", "employees", "departments", "titles", "bonus_map"
-    )
-    bonuses = derivable_bonuses(posts(employees, departments), departments, *rules)
+    catalog, log = read_tables(spark, data_dir, "object_columns", "policy_log")
     inference, _ = concurrently(
         spark,
         lambda: ViewInference(catalog, Dependencies(catalog)),
-        lambda: store.write("derivable_bonuses", bonuses),
+        lambda: store.write("derivable_bonuses", fd_chain_audit(spark, data_dir)),
     )
     revoked, _ = concurrently(
         spark,

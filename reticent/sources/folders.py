@@ -6,6 +6,7 @@ import re
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +20,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not _LOCAL_MASTER.fullmatch(context.master):
+        in_use = context.getCheckpointDir()
+        if configured and not (in_use and urlsplit(configured).path.strip("./") in in_use):
+            context.setCheckpointDir(configured)
+        elif not in_use:
+            if not _LOCAL_MASTER.fullmatch(context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reticent-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="reticent-"))
     return context.getCheckpointDir()
 
 
@@ -43,6 +47,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(located)
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return not file_system.listFiles(located, True).hasNext()
+
+
 def subfolders_with(spark: SparkSession, parent: str, marker: str, prefix: str = "") -> list[str]:
     """The sorted names of the folders `<parent>/<prefix>*` that hold a file named `marker`."""
     file_system, pattern = _locate(spark, f"{parent}/{prefix}*/{marker}")

@@ -10,6 +10,7 @@ retention rules.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +34,9 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str, only: int | None = None) -> dict[int, str]:
-        """The folder of each complete version of `name`, oldest first."""
-        prefix = "v" if only is None else _prefix(only)
+    def versions(self, name: str, among: Iterable[int] | None = None) -> dict[int, str]:
+        """The folder of each complete version of `name`, or of those `among` some, oldest first."""
+        prefix = "v" if among is None else f"{{{','.join(map(_prefix, among))}}}"
         folders = subfolders_with(self.spark, self.path(name), _COMPLETE, prefix)
         return {int(f[1:].partition("-")[0]): f"{self.path(name)}/{f}" for f in folders}
 
@@ -59,7 +60,7 @@ class Store:
         if version is None:
             version, folder = self.next_version(name), None
         else:
-            folder = self.versions(name, only=version).get(version)
+            folder = self.versions(name, [version]).get(version)
         if folder is None:
             folder = f"{self.path(name)}/{_prefix(version)}{uuid.uuid4().hex[:12]}"
             writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -68,7 +69,10 @@ class Store:
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The current version of `name`, or the one asked for."""
-        folder = self.location(name) if version is None else self.versions(name, version).get(version)
+        if version is None:
+            folder = self.location(name)
+        else:
+            folder = self.versions(name, [version]).get(version)
         if folder is None:
             raise LookupError(f"{self.root} has no table named {name}")
         return self.spark.read.parquet(folder)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reticent.errors import SchemaError
 from reticent.operators.execution import concurrently
-from reticent.sources.folders import is_folder
+from reticent.sources.folders import is_empty_folder, is_folder
 from reticent.sources.schemas import TABLES
 
 # Pairs of stored and declared type that convert without loss.
@@ -51,12 +51,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a log as a stream, taking up new files as they arrive."""
+    """Follow a log under its declared schema, taking up new files as they arrive.
+
+    The files that are already there are checked against the schema first.
+    """
     path = f"{data_dir}/{name}.parquet"
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not is_empty_folder(spark, path):
+        read_table(spark, data_dir, name)
     if not is_folder(spark, path):
         # A file stream takes folders and patterns only; this pattern matches just the file.
         path = f"{data_dir}/{{{name}}}.parquet"
-    return conform(reader.parquet(path), name)
+    reader = spark.readStream.schema(", ".join(map(" ".join, TABLES[name].columns.items())))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

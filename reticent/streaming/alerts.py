@@ -13,7 +13,8 @@ from reticent.dependencies.closure import Dependencies
 from reticent.dependencies.inference import RequestInference
 from reticent.functions.sets import as_text
 from reticent.functions.times import microseconds, slot_start
-from reticent.operators.execution import checkpoint, concurrently
+from reticent.operators.execution import checkpoint, lookup_table
+from reticent.operators.joins import join_groups, stack
 from reticent.sources.store import Store
 from reticent.streaming.batches import LiveTable
 
@@ -30,11 +31,20 @@ _COUNTS = {
 }
 
 
-class BurstWatcher:
-    """Keeps `alerts`: the windows in which a principal was refused at least `refusals` times.
+def _sum_windows(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_WINDOW).agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTS))
 
-    Each batch appends its own counts per window and adds up the windows that it touched.
-    """
+
+def _sum_activity(activity: DataFrame, *keys: str) -> DataFrame:
+    return activity.groupBy(*keys).agg(
+        F.expr("min(first_ts) AS first_ts"),
+        F.expr("max(last_ts) AS last_ts"),
+        F.expr("sum(n_requests) AS n_requests"),
+    )
+
+
+class BurstWatcher:
+    """Keeps `alerts`: the windows in which a principal was refused at least `refusals` times."""
 
     def __init__(
         self,
@@ -43,10 +53,10 @@ class BurstWatcher:
         window: timedelta = BURST_WINDOW,
         refusals: int = BURST_REFUSALS,
     ):
-        self._store = store
         self._authorizer = authorizer
         self._window = window
         self._refusals = refusals
+        self._counts = LiveTable(store, "window_counts", _WINDOW)
         self.table = LiveTable(store, "alerts", _WINDOW)
 
     def __call__(self, arrivals: DataFrame, version: int) -> None:
@@ -55,14 +65,8 @@ class BurstWatcher:
             .groupBy("principal", slot_start("ts", self._window).alias("window_start"))
             .agg(*(F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()))
         )
-        touched = self._store.write("window_counts", counts, version).select(*_WINDOW)
-        alerts = checkpoint(
-            self._store.read_appended("window_counts")
-            .join(touched, _WINDOW, "left_semi")
-            .groupBy(*_WINDOW)
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTS))
-            .where(f"n_denied + n_no_grant >= {self._refusals}")
-        )
+        totals = self._counts.fold(version, checkpoint(counts), _sum_windows)
+        alerts = totals.where(f"n_denied + n_no_grant >= {self._refusals}")
         # Counts only grow, so an alert is corrected but never taken back.
         self.table.replace(version, alerts, alerts)
 
@@ -76,60 +80,60 @@ class SessionWatcher:
     """
 
     def __init__(self, store: Store, dependencies: Dependencies, gap: timedelta = SESSION_GAP):
-        self._store = store
         self._dependencies = dependencies
         self._gap = gap
-        self._table = LiveTable(store, "alerts", _SLOT)
+        self._slots = LiveTable(store, "slots", _SLOT)
+        self._alerts = LiveTable(store, "alerts", _SLOT)
 
     def alerts(self) -> DataFrame:
-        return self._table.read().drop("slot")
+        return self._alerts.read().drop("slot")
 
     def _record(self, arrivals: DataFrame, version: int) -> DataFrame:
-        """Append the batch's activity and attributes per slot, and return the activity."""
+        """Update the touched slots, each a row of activity and a row per attribute asked for."""
         inference = RequestInference(AuditLog.of(arrivals), self._dependencies)
         kept = checkpoint(inference.accepted().withColumn("slot", slot_start("ts", self._gap)))
-        activity = kept.groupBy(*_SLOT, F.lit(version).alias("version")).agg(
-            *map(F.expr, ["min(ts) AS first_ts", "max(ts) AS last_ts", "count(1) AS n_requests"])
+        asked = lookup_table(self._dependencies.involved(inference.asked))
+        rows = stack(
+            kept.selectExpr(*_SLOT, "ts AS first_ts", "ts AS last_ts", "1L AS n_requests"),
+            kept.join(asked, "owner").select(*_SLOT, "attribute"),
         )
-        asked = kept.join(self._dependencies.involved(inference.asked), "owner")
-        asked = asked.select(*_SLOT, "attribute").distinct()
-        stored, _ = concurrently(
-            self._store.spark,
-            lambda: self._store.write("slot_activity", activity, version),
-            lambda: self._store.write("slot_attributes", asked, version),
-        )
-        return stored
-
-    def _slots_of_changed_sessions(self, activity: DataFrame, version: int) -> DataFrame:
-        """All activity of the sessions that this batch added to; a `session` is its first slot."""
-        principals = activity.select("principal").distinct()
-        slots = self._store.read_appended("slot_activity").join(principals, "principal", "left_semi")
-        in_time = Window.partitionBy("principal").orderBy("first_ts", "version")
-        last_before = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        return self._slots.fold(version, rows, lambda df: _sum_activity(df, *_SLOT, "attribute"))
+
+    def _changed_sessions(self, slots: DataFrame, touched: DataFrame) -> DataFrame:
+        """All `slots` of the sessions with a `touched` one, with the session as `owner`."""
+        principals = touched.select("principal").distinct()
+        in_time = Window.partitionBy("principal").orderBy("slot")
+        session = Window.partitionBy("principal", "start")
         continues = f"unix_micros(first_ts) - unix_micros(last_before) < {microseconds(self._gap)}"
         return (
-            slots.withColumn("last_before", last_before)
-            .withColumn("session", F.expr(f"max(if({continues}, NULL, slot))").over(in_time))
-            .withColumn("latest", F.max("version").over(Window.partitionBy("principal", "session")))
-            .where(f"latest = {version}")
-            .selectExpr(*activity.columns, "struct(principal, session AS slot) AS owner")
+            join_groups(slots, principals, ["principal"], "left_semi")
+            .join(touched.selectExpr(*_SLOT, "true AS is_touched"), _SLOT, "left")
+            .withColumn("last_before", F.lag("last_ts").over(in_time))
+            .withColumn("start", F.expr(f"max(if({continues}, NULL, slot))").over(in_time))
+            .withColumn("changed", F.max("is_touched").over(session))
+            .where("changed")
+            .selectExpr(*slots.columns, "struct(principal, start AS slot) AS owner")
         )
 
     def __call__(self, arrivals: DataFrame, version: int) -> None:
-        activity = self._record(arrivals, version)
-        slots = checkpoint(self._slots_of_changed_sessions(activity, version))
-        asked = self._store.read_appended("slot_attributes").join(slots, _SLOT)
+        touched = self._record(arrivals, version).where("attribute IS NULL")
+        state = self._slots.read(version)
+        activity = state.where("attribute IS NULL").drop("attribute")
+        slots = checkpoint(self._changed_sessions(activity, touched))
+        asked = state.where("attribute IS NOT NULL").join(slots, _SLOT)
         derived = self._dependencies.derive(asked.select("owner", "attribute").distinct())
         secrets = (
             self._dependencies.only_sensitive(derived)
             .groupBy("owner")
             .agg(as_text("collect_list(attribute)").alias("inferred_sensitive"))
         )
-        sessions = slots.groupBy("owner").agg(
-            F.expr("min(first_ts) AS session_start"),
-            F.expr("max(last_ts) AS session_end"),
-            F.expr("sum(n_requests) AS n_requests"),
+        sessions = _sum_activity(slots.join(secrets, "owner"), "owner", "inferred_sensitive")
+        alerts = sessions.selectExpr(
+            "owner.*",
+            "first_ts AS session_start",
+            "last_ts AS session_end",
+            "n_requests",
+            "inferred_sensitive",
         )
-        alerts = sessions.join(secrets, "owner").select("owner.*", "*").drop("owner")
         # Clearing every slot also removes the alerts of sessions that have now been joined.
-        self._table.replace(version, slots, alerts)
+        self._alerts.replace(version, slots, alerts)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reticent.operators.joins import join_groups, stack
 from reticent.sources.store import Store
 
-ARRIVALS = "arrivals"
+_ARRIVALS = "arrivals"
 
 
 @dataclass(frozen=True)
@@ -35,10 +35,10 @@ def follow(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if store.versions(ARRIVALS, only=version):
+        if store.versions(_ARRIVALS, [version]):
             # The state store commits only when the batch is consumed, also on a repeat.
             batch.write.format("noop").mode("append").save()
-        on_batch(store.write(ARRIVALS, batch, version), version)
+        on_batch(store.write(_ARRIVALS, batch, version), version)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
@@ -84,11 +84,23 @@ class LiveTable:
             self._store.write(self._snapshots, self.read(version), version)
         return stored.where("NOT _clears").select(*rows.columns)
 
+    def fold(
+        self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Merge `rows` into what earlier batches left under their keys; return those keys' rows."""
+        keys = rows.select(*self._key).distinct()
+        if version > 1:
+            rows = stack(rows, join_groups(self.read(version - 1), keys, self._key, "left_semi"))
+        return self.replace(version, keys, combine(rows))
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch `version`."""
-        limit = float("inf") if version is None else version
-        base = max((v for v in self._store.versions(self._snapshots) if v <= limit), default=-1)
-        folders = [f for v, f in self._store.versions(self._changes).items() if base < v <= limit]
+        if version is None:
+            version = max(self._store.versions(self._changes), default=0)
+        # Reaches back to the snapshot before, in case the one that is due is still being written.
+        recent = range(max(version - self._snapshot_every, 0), version + 1)
+        base = max(self._store.versions(self._snapshots, recent), default=-1)
+        folders = [f for v, f in self._store.versions(self._changes, recent).items() if v > base]
         if not folders:
             return self._store.read(self._snapshots, base)
         changes = self._store.spark.read.parquet(*folders)

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reticent.aggregates.guards import MIN_GROUP_SIZE, averages, group_totals, hide_unless
-from reticent.aggregates.queries import PUBLISHED_AS
+from reticent.aggregates.guards import (
+    MIN_GROUP_SIZE,
+    PUBLISHED_AS,
+    averages,
+    group_totals,
+    hide_unless,
+)
 from reticent.operators.execution import concurrently
 from reticent.operators.joins import stack
-from reticent.personnel.changes import merge_changes
+from reticent.personnel.changes import merge_changes, without_superseded
 from reticent.sources.store import Store
-from reticent.streaming.batches import ARRIVALS, LiveTable
+from reticent.streaming.batches import LiveTable
 
 AVERAGES = "public/department_averages"
 _TOTALS = "restricted/department_totals"
@@ -25,27 +30,26 @@ class EmployeeKeeper:
     """Keeps `employees` current and appends invalid changes to `quarantine`.
 
     A late change can alter the effect of those after it, so each touched key is merged again
-    from its original row and all of its changes so far.
+    from its original row and those of its changes that can still matter.
     """
 
     def __init__(self, store: Store, employees: DataFrame):
         self._store = store
+        self._deciding = LiveTable(store, "deciding_changes", ["emp_id"])
         self.table = LiveTable(store, "employees", ["emp_id"])
         self.original = self.table.start_from(employees)
 
     def __call__(self, arrivals: DataFrame, version: int) -> DataFrame:
         """Merge one batch and return the new rows of the keys that it touched."""
-        keys = _changed_keys(arrivals)
-        merged = merge_changes(
-            self.original.join(keys, "emp_id", "left_semi"),
-            self._store.read_appended(ARRIVALS).join(keys, "emp_id", "left_semi"),
-        )
-        stored, _ = concurrently(
+        valid = arrivals.where("verdict = 'valid'").drop("logged_at", "principal", "verdict")
+        deciding, _ = concurrently(
             self._store.spark,
-            lambda: self.table.replace(version, keys, merged),
+            lambda: self._deciding.fold(version, valid, without_superseded),
             lambda: self._store.write("quarantine", arrivals.where("verdict <> 'valid'"), version),
         )
-        return stored
+        keys = _changed_keys(arrivals)
+        merged = merge_changes(self.original.join(keys, "emp_id", "left_semi"), deciding)
+        return self.table.replace(version, keys, merged)
 
 
 class AverageKeeper:
@@ -73,5 +77,6 @@ class AverageKeeper:
             F.expr("sum(total) AS total"), F.expr("sum(size) AS size")
         )
         totals = self._store.write(_TOTALS, totals.where("size > 0"), version)
-        guarded = hide_unless(averages(totals), f"size >= {self._k}").select("dept_id", *PUBLISHED_AS)
-        self._store.write(AVERAGES, guarded.withColumnsRenamed(PUBLISHED_AS), version)
+        guarded = hide_unless(averages(totals), f"size >= {self._k}")
+        published = guarded.select("dept_id", *PUBLISHED_AS).withColumnsRenamed(PUBLISHED_AS)
+        self._store.write(AVERAGES, published, version)

@@ -85,6 +85,5 @@ class ReaderKeeper:
         holdings = policy.hierarchy.holdings(policy.users)
         affected = holdings.join(changed.distinct(), "holder", "left_semi")
         affected = checkpoint(affected.select("principal").distinct())
-        privileges = policy.privileges(affected, select_targets(self._catalog.where("is_sensitive")))
-        allowed = privileges.where("effect = 'ALLOW'").select("principal", *COLUMN)
-        self.table.replace(version, affected, allowed)
+        allowed = policy.allowed(affected, select_targets(self._catalog.where("is_sensitive")))
+        self.table.replace(version, affected, allowed.select("principal", *COLUMN))

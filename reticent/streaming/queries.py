@@ -45,7 +45,8 @@ def stream_authorize_requests(
 
     def append_decisions(arrivals: DataFrame, version: int) -> None:
         decided = authorizer.decide(AuditLog.of(arrivals))
-        store.write("decisions", decided.select("request_id", "ts", "principal", "decision"), version)
+        decisions = decided.select("request_id", "ts", "principal", "decision")
+        store.write("decisions", decisions, version)
 
     follow(_new_requests(spark, data_dir, pace), store, append_decisions, pace)
     return store.read_appended("decisions")

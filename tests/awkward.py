@@ -69,7 +69,9 @@ def _personnel(draw: _Draws) -> dict:
     for _ in range(16):
         people = set(draw.sample([*keys[:30], 900], draw.randint(1, 16)))
         cohorts += [people ^ set(draw.sample(keys[:30], draw.randint(0, 2))) for _ in range(4)]
-    members = [(n, key) for n, people in enumerate(draw.sample(cohorts, len(cohorts))) for key in people]
+    members = [
+        (n, key) for n, people in enumerate(draw.sample(cohorts, len(cohorts))) for key in people
+    ]
     members += [(n, 0) for n in range(50)]
     return {
         "employees": [
@@ -88,7 +90,11 @@ def _personnel(draw: _Draws) -> dict:
         "admin_map": [(key, draw.choice(ids), draw.choice(ids)) for key in range(3, 85)]
         + [(0, "twice", "twice")],
         "departments": [
-            (key, draw.choice(["Stores", "Stores", "stores", "d" * 51, None]), draw.choice(["N", "*", None]))
+            (
+                key,
+                draw.choice(["Stores", "Stores", "stores", "d" * 51, None]),
+                draw.choice(["N", "*", None]),
+            )
             for key in [1, 2, 3, 4, 5, -7, 8]
         ],
         "titles": [("Clerk", "A"), ("clerk", "B"), ("Chief", None), ("", "AB"), ("x" * 51, "A")],
@@ -119,37 +125,40 @@ def _catalog(draw: _Draws) -> list[tuple]:
             attribute = draw.choice([*ATTRIBUTES, *secrets, "full_name", None])
             has_sources = kind == "view" or draw.random() < 0.1
             determined = draw.random() < (0.9 if kind == "lookup" else 0.1)
-            rows.append(
-                (
-                    name,
-                    column,
-                    "table" if draw.random() < 0.05 else kind,
-                    attribute,
-                    True if attribute in [*SECRETS, None] and draw.random() < 0.8 else draw.choice([False, None]),
-                    [source() for _ in range(draw.randint(0, 3))] if has_sources else None,
-                    draw.choices([*ATTRIBUTES, None], k=draw.choice([1, 2, 2, 3])) if determined else None,
-                )
-            )
+            listed_as = "table" if draw.random() < 0.05 else kind
+            is_secret = attribute in [*SECRETS, None] and draw.random() < 0.8
+            marked = True if is_secret else draw.choice([False, None])
+            sources = [source() for _ in range(draw.randint(0, 3))] if has_sources else None
+            left_side = None
+            if determined:
+                left_side = draw.choices([*ATTRIBUTES, None], k=draw.choice([1, 2, 2, 3]))
+            rows.append((name, column, listed_as, attribute, marked, sources, left_side))
     return rows
 
 
 def _access(draw: _Draws) -> dict:
     catalog = _catalog(draw)
+    columns = [*catalog, *catalog[:5] * 2, ("gone", "title"), ("ledger", "lost")]
 
     def target(wildcards: float):
         privilege = draw.choice(PRIVILEGES)
-        name, column = draw.choice([*catalog, *catalog[:5] * 2, ("gone", "title"), ("ledger", "lost")])[:2]
+        name, column = draw.choice(columns)[:2]
         if privilege == "CREATE VIEW" or draw.random() < wildcards:
             name = "*"
-        return privilege, name, "*" if draw.random() < (0.4 if privilege == "SELECT" else 0.9) else column
+        is_whole = draw.random() < (0.4 if privilege == "SELECT" else 0.9)
+        return privilege, name, "*" if is_whole else column
 
     def touch():
         fields = [None if draw.random() < 0.01 else field for field in target(0.02)]
         return None if draw.random() < 0.01 else tuple(fields)
 
+    def touches():
+        return [touch() for _ in range(draw.choice([0, 1, 1, 1, 1, 2, 5]))]
+
     everyone = [*USERS, *ROLES, "ghost"]
     memberships = [
-        (draw.choice(everyone), draw.choice([*ROLES, *ROLES[:3], "user1", "ghost"])) for _ in range(60)
+        (draw.choice(everyone), draw.choice([*ROLES, *ROLES[:3], "user1", "ghost"]))
+        for _ in range(60)
     ] + [("roster_leads", "roster_writers")] * 3
     entries = [(draw.choice([*everyone, *ROLES]), *target(0.04)) for _ in range(150)]
     entry_ops = ["GRANT"] * 40 + ["DENY"] * 3 + ["REVOKE"] * 5 + ["DROP_OBJECT", "grant"]
@@ -163,7 +172,11 @@ def _access(draw: _Draws) -> dict:
         "object_columns": catalog,
         "membership_log": draw.as_log(
             [
-                (draw.moment(), draw.choice(["ADD"] * 6 + ["DROP", "DROP", "add"]), *draw.choice(memberships))
+                (
+                    draw.moment(),
+                    draw.choice(["ADD"] * 6 + ["DROP", "DROP", "add"]),
+                    *draw.choice(memberships),
+                )
                 for _ in range(160)
             ]
         ),
@@ -177,7 +190,7 @@ def _access(draw: _Draws) -> dict:
                     draw.moment(),
                     NEW_YEAR,
                     draw.choice([*USERS, *["svc_reporting"] * 8, "role1", "ghost", None]),
-                    None if draw.random() < 0.02 else [touch() for _ in range(draw.choice([0, 1, 1, 1, 1, 2, 5]))],
+                    None if draw.random() < 0.02 else touches(),
                     draw.choice([0, 1, 7, -3, 2**63 - 1, None]),
                     None,
                     draw.choice([True, False, None]),
@@ -189,11 +202,18 @@ def _access(draw: _Draws) -> dict:
 
 
 def _customers(draw: _Draws) -> dict:
-    balances = [None, float("nan"), float("inf"), 1e14, -1e300, 0.00005, -0.00015, 2.00025, -7.5, 1e13]
+    balances = [
+        None, float("nan"), float("inf"), 1e14, -1e300, 0.00005, -0.00015, 2.00025, -7.5, 1e13
+    ]
     return {
         "nation": [(0, "North"), (1, "South"), (2, "South")],
         "customer": [
-            (key, draw.choice([0, 1, 2, 9, None]), draw.choice(balances), draw.choice(["A", "a", None]))
+            (
+                key,
+                draw.choice([0, 1, 2, 9, None]),
+                draw.choice(balances),
+                draw.choice(["A", "a", None]),
+            )
             for key in range(120)
         ],
     }
@@ -201,4 +221,9 @@ def _customers(draw: _Draws) -> dict:
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     draw = _Draws(seed)
-    return {**_personnel(draw), **_access(draw), **_customers(draw)}
+    tables = {**_personnel(draw), **_access(draw), **_customers(draw)}
+    tables["object_columns"] += [
+        ("v_dept_pay", name, "view") for name in ("avg_salary", "group_size")
+    ]
+    tables["policy_log"] += [(-1, NEW_YEAR, "GRANT", "front_desk", "SELECT", "v_dept_pay", "*")]
+    return tables

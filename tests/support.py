@@ -116,9 +116,9 @@ def stopping_at(path_end: str) -> Iterator[None]:
         stored = write(store, name, df, version)
         if store.path(name).endswith(path_end) and store.location(name) != before:
             Path(store.location(name), "_SUCCESS").unlink()
-            raise RuntimeError("stopped by the test")
+            raise RuntimeError("stopped here")
         return stored
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped here"):
         patch.setattr(Store, "write", interrupted)
         yield

@@ -24,7 +24,9 @@ def test_options_reach_the_query_and_the_output_is_stored(small_dir, tmp_path, c
 
 
 def test_a_time_without_zone_is_utc():
-    options = cli.build_parser().parse_args(["privilege_diff", "--data", ".", "--since", "2025-01-01"])
+    options = cli.build_parser().parse_args(
+        ["privilege_diff", "--data", ".", "--since", "2025-01-01"]
+    )
     assert options.since == at(0)
 
 

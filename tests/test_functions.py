@@ -70,7 +70,9 @@ def test_fingerprints_tell_sets_apart_and_can_lose_an_element(spark):
     sets = {"a": [1, 2, 3], "b": [3, 1, 2], "c": [1, 2], "d": [0, 1, 2]}
     df = frame(spark, [(n, x) for n, xs in sets.items() for x in xs], "name string, x bigint")
     prints = df.groupBy("name").agg(set_fingerprint("x").alias("whole"))
-    found = {row[0]: row[1:] for row in rows_of(prints.select("*", fingerprint_without("whole", "3L")))}
+    found = {
+        row[0]: row[1:] for row in rows_of(prints.select("*", fingerprint_without("whole", "3L")))
+    }
     assert found["a"][0] == found["b"][0] != found["d"][0]
     assert found["a"][1] == found["c"][0]
 

@@ -23,7 +23,9 @@ from tests.support import frame, money, rows_of, run_sql, stored_rows, write_dat
 
 
 def area_under_roc(scored: list[tuple[float, bool]]) -> float:
-    positives, negatives = ([s for s, label in scored if label == wanted] for wanted in (True, False))
+    positives, negatives = (
+        [s for s, label in scored if label == wanted] for wanted in (True, False)
+    )
     return fmean((p > n) + (p == n) / 2 for p in positives for n in negatives)
 
 
@@ -60,7 +62,9 @@ def test_misuse_is_recognized_in_later_requests_and_the_model_is_kept(spark, med
     rows = rows_of(queries.request_misuse_classifier(spark, medium_dir, tmp_path))
     verdicts = dict(rows_of(run_sql(medium_dir, "SELECT request_id, flagged FROM access_requests")))
     assert sorted(row[0] for row in rows) == sorted(verdicts)
-    quality = area_under_roc([(score, verdicts[key]) for key, training, score in rows if not training])
+    quality = area_under_roc(
+        [(score, verdicts[key]) for key, training, score in rows if not training]
+    )
     store = Store(spark, tmp_path)
     assert quality > 0.85
     assert stored_rows(store, "report")[0][2] == pytest.approx(quality)
@@ -163,5 +167,7 @@ def test_a_day_is_unusual_only_among_its_own_peers(spark):
     )
     held = [(user, role, 1) for user, role in teams.items()]
     ranked = rank_days(days, frame(spark, held, "principal string, holder string, depth int"))
-    unusual = ranked.where("score > 0").select("anomaly_rank", "principal", "request_date", "main_signal")
+    unusual = ranked.where("score > 0").select(
+        "anomaly_rank", "principal", "request_date", "main_signal"
+    )
     assert rows_of(unusual) == [(1, "clerk3", date(2025, 1, 1) + timedelta(days=4), "n_at_night")]

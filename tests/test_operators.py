@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reticent.operators.constraints import with_broken_rule
+from reticent.operators.execution import MAX_BROADCAST_BYTES, measure
 from reticent.operators.graph import shortest_paths, unavoidable_edges
+from reticent.operators.joins import fan_out_join
 from reticent.operators.linear import determined_unknowns
 from reticent.operators.ordering import with_position, with_preceding
 from reticent.operators.overlap import largest_earlier_overlap, similar_pairs
@@ -24,7 +27,11 @@ from tests.support import assert_same_rows, at, frame, money, rows_of, table
 def test_running_aggregates_carry_a_hot_group_across_blocks(scattered):
     draw = random.Random(1)
     rows = [
-        (draw.choice(["hot"] * 12 + [None] * 5 + list("abcdz")), n, draw.choice([None, *range(-9, 9)]))
+        (
+            draw.choice(["hot"] * 12 + [None] * 5 + list("abcdz")),
+            n,
+            draw.choice([None, *range(-9, 9)]),
+        )
         for n in range(600)
     ]
     df = frame(scattered, rows, "key string, n bigint, x bigint")
@@ -47,6 +54,32 @@ def test_no_task_ranks_a_whole_table(scattered):
     assert len({task for *_, task in rows}) > 2
 
 
+def test_only_a_table_measured_as_small_is_broadcast(spark):
+    wide = spark.range(40).selectExpr(
+        "id", f"array(repeat('x', {MAX_BROADCAST_BYTES // 32})) AS text"
+    )
+    few, whole = measure(wide, "id < 3"), measure(wide)
+    assert (few.count, few.is_small, whole.count, whole.is_small) == (3, True, 40, False)
+    assert few.rows.count() == 40 and few.lookup.count() == 3
+
+
+def test_the_pairs_of_a_hot_key_are_tiled_over_many_tasks(scattered):
+    left = [("hot", n) for n in range(200)] + [("tall", n) for n in range(30)] + [
+        ("a", 0), (None, 0)
+    ] * 2
+    right = [("hot", n) for n in range(90)] + [("tall", 0), ("a", 1), ("b", 1), (None, 0)]
+    joined = fan_out_join(
+        frame(scattered, left, "key string, x bigint"),
+        measure(frame(scattered, right, "key string, y bigint")),
+        ["key"],
+        tile_rows=10,
+    )
+    rows = rows_of(joined.selectExpr("*", "spark_partition_id()"))
+    expected = [(a, x, y) for a, x in left for b, y in right if a == b and a is not None]
+    assert Counter(row[:3] for row in rows) == Counter(expected)
+    assert max(Counter(row[3] for row in rows).values()) < len(rows) / 4
+
+
 def _graph(spark, edges):
     return frame(spark, edges, "src bigint, dst bigint")
 
@@ -95,10 +128,14 @@ def test_flags_are_the_same_by_join_and_by_sweep(scattered, max_joined):
         start = draw.randrange(200)
         end = None if draw.random() < 0.03 else at(start + draw.randint(1, 6))
         periods.append((draw.choice("aaaaaaaabc"), draw.random() < 0.3, at(start), end))
-    points = [(n, draw.choice(["a", "a", "b", "d", None]), at(draw.randrange(210))) for n in range(400)]
+    points = [
+        (n, draw.choice(["a", "a", "b", "d", None]), at(draw.randrange(210))) for n in range(400)
+    ]
     result = flags_at(
         frame(scattered, points, "n bigint, key string, ts timestamp"),
-        frame(scattered, periods, "key string, flag boolean, valid_from timestamp, valid_to timestamp"),
+        frame(
+            scattered, periods, "key string, flag boolean, valid_from timestamp, valid_to timestamp"
+        ),
         ["key"],
         "flag",
         max_joined,
@@ -107,7 +144,9 @@ def test_flags_are_the_same_by_join_and_by_sweep(scattered, max_joined):
     def open_flags(key, ts):
         return {f for k, f, start, end in periods if k == key and start <= ts < (end or at(999))}
 
-    expected = {(n, key, ts, flag) for n, key, ts in points for flag in open_flags(key, ts) or [None]}
+    expected = {
+        (n, key, ts, flag) for n, key, ts in points for flag in open_flags(key, ts) or [None]
+    }
     assert set(rows_of(result)) == expected
 
 
@@ -121,7 +160,9 @@ def _sets_with_hot_elements(seed: int) -> dict[int, set[int]]:
 
 
 def _members(spark, sets):
-    return frame(spark, [(n, x) for n, xs in sets.items() for x in xs], "set_id bigint, element bigint")
+    return frame(
+        spark, [(n, x) for n, xs in sets.items() for x in xs], "set_id bigint, element bigint"
+    )
 
 
 @pytest.mark.parametrize("rare_degree", [2, 32])
@@ -177,5 +218,9 @@ def test_each_row_gets_its_first_broken_rule(spark):
         ((4, "d" * 101, pay), "long_name"),
         ((5, "e", pay, None, " " * 51), "long_title"),
     ]
-    checked = with_broken_rule(table(spark, "employees", [row for row, _ in cases]), TABLES["employees"])
-    assert_same_rows(checked.select("full_name", "broken_rule"), [(row[1], rule) for row, rule in cases])
+    checked = with_broken_rule(
+        table(spark, "employees", [row for row, _ in cases]), TABLES["employees"]
+    )
+    assert_same_rows(
+        checked.select("full_name", "broken_rule"), [(row[1], rule) for row, rule in cases]
+    )

@@ -87,7 +87,9 @@ def test_randomized_releases_link_only_through_the_map(small_dir, review):
 
 def test_the_new_policy_locks_the_map_away(review):
     entries = entries_in_force(review.stores["randomized_release"].read("policy_log"))
-    in_force = rows_of(entries.where("principal = 'all_staff'").select("op", "privilege", "object_name"))
+    in_force = rows_of(
+        entries.where("principal = 'all_staff'").select("op", "privilege", "object_name")
+    )
     assert set(in_force) >= {
         ("DENY", "SELECT", "admin_map"),
         ("DENY", "CREATE VIEW", "*"),

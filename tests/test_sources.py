@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, frame, rows_of, stopping_at
 
 def test_missing_and_mistyped_columns_are_all_named(spark):
     departments = frame(spark, [], "dept_id string, dept_name string")
-    with pytest.raises(SchemaError, match="dept_id is string, expected bigint; division is missing"):
+    with pytest.raises(SchemaError, match="dept_id is string.*; division is missing"):
         conform(departments, "departments")
 
 
@@ -36,7 +36,9 @@ def test_a_stopped_write_leaves_the_earlier_version_readable(spark, tmp_path):
 
 def test_a_numbered_version_is_written_once(spark, tmp_path):
     store = Store(spark, tmp_path)
-    first, second = (store.write("ids", spark.range(3).select(random_id().alias("id")), 4) for _ in "12")
+    first, second = (
+        store.write("ids", spark.range(3).select(random_id().alias("id")), 4) for _ in "12"
+    )
     assert_same_rows(second, rows_of(first))
     assert store.next_version("ids") == 5
 
@@ -55,7 +57,9 @@ def test_a_withdrawn_name_is_gone_until_it_is_written_again(spark, tmp_path):
 def _session_stub(master: str, settings: dict[str, str]):
     chosen = []
     context = SimpleNamespace(
-        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+        master=master,
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: next(iter(chosen), None),
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 

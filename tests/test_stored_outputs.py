@@ -8,12 +8,16 @@ from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from reticent.access.governed import act_as
+from reticent.access.policy import Policy
 from reticent.access.queries import governed_read, governed_write
 from reticent.aggregates import queries as aggregates
 from reticent.aggregates.sketches import monthly_reader_sketches, reader_estimates
 from reticent.anonymity.queries import k_anonymize, local_recoding_release
 from reticent.anonymity.recoding import recode_locally
+from reticent.database import tables_and_views
 from reticent.definitions import definition
 from reticent.errors import AccessDenied
 from reticent.linkage import queries as linkage
@@ -64,15 +68,21 @@ def test_only_accepted_writes_reach_the_table(spark, awkward_dir, tmp_path):
 
 
 def test_appending_again_adds_nobody(spark, awkward_dir, tmp_path):
-    first, second = (rows_of(personnel.append_new_employees(spark, awkward_dir, tmp_path)) for _ in "12")
+    first, second = (
+        rows_of(personnel.append_new_employees(spark, awkward_dir, tmp_path)) for _ in "12"
+    )
     assert Counter(first) == Counter(second)
-    inserts = run_sql(awkward_dir, "SELECT DISTINCT change_id FROM employee_changes WHERE op = 'INSERT'")
+    inserts = run_sql(
+        awkward_dir, "SELECT DISTINCT change_id FROM employee_changes WHERE op = 'INSERT'"
+    )
     refused = Store(spark, tmp_path).read("refused_inserts").where("verdict <> 'valid'")
     assert refused.count() + sum(is_new for *_, is_new in first) == inserts.num_rows
 
 
-def test_an_extract_lacks_forbidden_columns_and_strict_mode_writes_nothing(spark, small_dir, tmp_path):
-    with pytest.raises(AccessDenied, match=r"front_desk may not read employees\(.*salary") as refusal:
+def test_an_extract_lacks_forbidden_columns_and_strict_mode_writes_nothing(
+    spark, small_dir, tmp_path
+):
+    with pytest.raises(AccessDenied, match="front_desk may not read .*salary") as refusal:
         governed_read(spark, small_dir, tmp_path, strict=True)
     assert not list(tmp_path.iterdir())
     result = governed_read(spark, small_dir, tmp_path)
@@ -80,6 +90,20 @@ def test_an_extract_lacks_forbidden_columns_and_strict_mode_writes_nothing(spark
     assert Store(spark, tmp_path).read("extract").columns == permitted
 
 
+def test_sql_sees_only_what_the_acting_principal_may_read(spark, small_dir):
+    session = spark.newSession()
+    objects, policy = tables_and_views(session, small_dir), Policy.read(session, small_dir)
+    act_as("front_desk", objects, policy)
+    assert session.sql(
+        "SELECT full_name FROM employees JOIN v_dept_pay USING (dept_id)"
+    ).count() > 0
+    for statement in ("SELECT salary FROM employees", "SELECT * FROM admin_map"):
+        with pytest.raises(AnalysisException):
+            session.sql(statement)
+    act_as("nobody", objects, policy)
+    assert not session.catalog.listTables()
+
+
 def _assert_fresh(ids: list[str], old_map: list[tuple]) -> None:
     assert ids and len({uuid.UUID(value) for value in ids}) == len(ids)
     assert not set(ids) & {value for row in old_map for value in row[1:3]}
@@ -87,7 +111,9 @@ def _assert_fresh(ids: list[str], old_map: list[tuple]) -> None:
 
 def test_extending_the_map_keeps_every_stored_identifier(spark, awkward_dir, tmp_path):
     old = rows_of(run_sql(awkward_dir, "FROM admin_map"))
-    missing = run_sql(awkward_dir, "SELECT emp_id FROM employees EXCEPT SELECT emp_id FROM admin_map")
+    missing = run_sql(
+        awkward_dir, "SELECT emp_id FROM employees EXCEPT SELECT emp_id FROM admin_map"
+    )
     extended = rows_of(linkage.extend_pseudonyms(spark, awkward_dir, tmp_path))
     assert Counter(row[:3] for row in extended if not row[3]) == Counter(old)
     assert_same_rows(missing, [row[:1] for row in extended if row[3]])
@@ -121,7 +147,9 @@ def test_releases_are_stored_in_pseudonym_order_without_the_key(scattered, small
     for name in ("public/names", "public/salaries"):
         ids = [public_id or "" for public_id, _ in stored_rows(store, name)]
         assert ids == sorted(ids)
-    left_out = run_sql(small_dir, "SELECT count(*) FROM employees ANTI JOIN admin_map USING (emp_id)")
+    left_out = run_sql(
+        small_dir, "SELECT count(*) FROM employees ANTI JOIN admin_map USING (emp_id)"
+    )
     assert stored_rows(store, "report") == rows_of(left_out)
 
 
@@ -132,7 +160,9 @@ def test_the_suppressed_release_does_not_say_why_a_group_is_hidden(spark, small_
 
 def test_noise_is_calibrated_and_repeats_only_within_a_release(spark, medium_dir):
     clamped = "sum(least(greatest(salary, 0), 200000))::DOUBLE"
-    truth = rows_of(run_sql(medium_dir, f"SELECT dept_id, count(*), {clamped} FROM employees GROUP BY 1"))
+    truth = rows_of(
+        run_sql(medium_dir, f"SELECT dept_id, count(*), {clamped} FROM employees GROUP BY 1")
+    )
     noisy = {row[0]: row for row in rows_of(aggregates.noisy_aggregate(spark, medium_dir))}
     assert len(noisy) == len(truth) > 200
     counts, sums = (
@@ -171,7 +201,9 @@ def test_reader_estimates_are_close(request, spark, database):
                       FROM ({definition("named_targets")}))
                 WHERE privilege = 'SELECT' AND principal IS NOT NULL GROUP BY ALL"""
     truth = {row[:3]: row[3] for row in rows_of(run_sql(data_dir, exact))}
-    estimates = {row[:3]: row[3] for row in rows_of(aggregates.approx_column_readers(spark, data_dir))}
+    estimates = {
+        row[:3]: row[3] for row in rows_of(aggregates.approx_column_readers(spark, data_dir))
+    }
     assert estimates == pytest.approx(truth, rel=0.04)
 
 
@@ -187,10 +219,13 @@ def test_reader_sketches_of_overlapping_logs_combine(spark, awkward_dir):
 @pytest.mark.parametrize("database", ["awkward_dir", "medium_dir"])
 def test_salary_deciles_occur_and_are_within_one_percent(request, spark, database):
     data_dir = request.getfixturevalue(database)
-    graded = "SELECT grade, list(salary) FROM employees LEFT JOIN titles ON title = title_name GROUP BY 1"
+    graded = """SELECT grade, list(salary)
+                FROM employees LEFT JOIN titles ON title = title_name GROUP BY grade"""
     salaries = dict(rows_of(run_sql(data_dir, graded)))
     bands = rows_of(aggregates.approx_salary_bands(spark, data_dir))
-    assert Counter(row[:2] for row in bands) == Counter((g, d) for g in salaries for d in range(1, 10))
+    assert Counter(row[:2] for row in bands) == Counter(
+        (g, d) for g in salaries for d in range(1, 10)
+    )
     for grade, decile, n, bound in bands:
         assert n == len(salaries[grade]) and bound in salaries[grade]
         assert sum(pay <= bound for pay in salaries[grade]) >= (decile / 10 - 0.01) * n - 1

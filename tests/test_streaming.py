@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reticent.sources.store import Store
+from reticent.sources.tables import stream_table
 from reticent.streaming import queries
 from reticent.streaming.batches import LiveTable, Pace
 from reticent.streaming.employees import AVERAGES
@@ -31,7 +32,7 @@ ONE_FILE_PER_BATCH = Pace(files_per_batch=1)
 STREAMS = {
     "stream_authorize_requests": (["access_requests"], "decisions"),
     "stream_refusal_bursts": (["access_requests"], "alerts/changes"),
-    "stream_session_inference": (["access_requests"], "slot_attributes"),
+    "stream_session_inference": (["access_requests"], "slots/changes"),
     "stream_policy_state": (["policy_log"], "entries/changes"),
     "stream_sensitive_readers": (["policy_log", "membership_log"], "arrivals"),
     "stream_employee_merge": (["employee_changes"], "quarantine"),
@@ -78,7 +79,9 @@ def test_batches_late_rows_and_a_stop_change_nothing(spark, awkward_dir, tmp_pat
         assert store.read_appended(AVERAGES).where("group_size < 3").isEmpty()
     if name == "stream_employee_merge":
         verdicts = rows_of(defined_result(awkward_dir, "validate_employee_changes"))
-        quarantined = store.read_appended("quarantine").select("change_id", "op", "emp_id", "verdict")
+        quarantined = store.read_appended("quarantine").select(
+            "change_id", "op", "emp_id", "verdict"
+        )
         assert_same_rows(quarantined, [row for row in verdicts if row[3] != "valid"])
 
 
@@ -87,7 +90,9 @@ def test_assigned_pseudonyms_are_never_redrawn(spark, awkward_dir, tmp_path):
     maps = []
     for part in range(3):
         feed.deliver(part)
-        maps.append(rows_of(queries.stream_pseudonym_assignment(spark, feed.data_dir, tmp_path / "out")))
+        maps.append(
+            rows_of(queries.stream_pseudonym_assignment(spark, feed.data_dir, tmp_path / "out"))
+        )
     assert set(maps[0]) < set(maps[1]) < set(maps[2])
 
     original = rows_of(run_sql(awkward_dir, "SELECT *, false FROM admin_map"))
@@ -127,6 +132,11 @@ def test_a_log_in_a_single_file_is_one_batch(spark, small_dir):
     assert_same_rows(queries.stream_policy_state(spark, small_dir), expected)
 
 
+def test_a_stream_can_wait_for_its_first_file(spark, tmp_path):
+    (tmp_path / "policy_log.parquet").mkdir()
+    assert stream_table(spark, str(tmp_path), "policy_log").isStreaming
+
+
 def test_a_live_table_reads_the_same_across_snapshots(spark, tmp_path):
     live = LiveTable(Store(spark, tmp_path), "pairs", ["key"], snapshot_every=2)
     columns = "key string, n bigint"

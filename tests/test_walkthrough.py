@@ -95,7 +95,9 @@ def employees(spark, head_count: int = 12):
 @pytest.fixture(scope="module")
 def policy(spark):
     def log(name, rows):
-        return table(spark, name, [(seq, at(minute), *row) for seq, (minute, *row) in enumerate(rows)])
+        return table(
+            spark, name, [(seq, at(minute), *row) for seq, (minute, *row) in enumerate(rows)]
+        )
 
     principals = [(name, "user") for name in USERS] + [(name, "role") for name in ROLES]
     return Policy.of(
@@ -128,10 +130,14 @@ def test_requests_are_judged_by_the_policy_of_their_time(spark, policy):
         (55, "clerk", [read("titles"), read("bonus_map"), read("departments")], "no_grant"),
         (60, "clerk", [read("titles")], "no_grant"),
     ]
-    rows = [(n, at(minute), None, who, touches) for n, (minute, who, touches, _) in enumerate(cases)]
+    rows = [
+        (n, at(minute), None, who, touches) for n, (minute, who, touches, _) in enumerate(cases)
+    ]
     log = AuditLog.of(table(spark, "access_requests", rows))
     decided = decide_at_time(log, PolicyHistory(policy))
-    assert_same_rows(decided.select("request_id", "decision"), enumerate(case[-1] for case in cases))
+    assert_same_rows(
+        decided.select("request_id", "decision"), enumerate(case[-1] for case in cases)
+    )
 
 
 def test_a_view_bypasses_a_denial_until_it_is_revoked(policy):
@@ -174,7 +180,10 @@ def test_department_and_title_determine_the_bonus(spark, policy):
     inference = RequestInference(log, Dependencies(policy.catalog))
     assert_same_rows(
         inference.verdicts().select("closure", "decision", "inferred_sensitive"),
-        [("bonus,dept,grade,title", "reject", "bonus"), ("bonus,dept,emp,grade,title", "reject", "bonus")],
+        [
+            ("bonus,dept,grade,title", "reject", "bonus"),
+            ("bonus,dept,emp,grade,title", "reject", "bonus"),
+        ],
     )
     # With the key at hand, leaving the department out does not help: the key brings it back.
     assert_same_rows(
@@ -198,7 +207,9 @@ def test_the_lookup_chain_yields_the_confidential_bonuses(spark):
 
 def test_two_averages_reveal_a_salary_even_when_both_pass_the_size_rule(spark):
     cohorts = {1: [9, 10], 2: [10], 3: [9, 10, 11, 12], 4: [10, 11, 12]}
-    listed = table(spark, "cohort_members", [(n, key) for n, keys in cohorts.items() for key in keys])
+    listed = table(
+        spark, "cohort_members", [(n, key) for n, keys in cohorts.items() for key in keys]
+    )
     members = members_of(listed, employees(spark))
     assert_same_rows(
         cell_averages(members).drop("dept_id"),
