@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from reticent.access.catalog import ENTRY, TARGET, with_covering_entries
 from reticent.access.logs import DROPS_OBJECT, EDGE, SETS_EDGE, SETS_ENTRY, between_declared
 from reticent.access.policy import Policy
-from reticent.operators.execution import checkpoint, concurrently, lookup_table, measure
+from reticent.operators.execution import Measured, checkpoint, concurrently, measure
 from reticent.operators.graph import shortest_paths
 from reticent.operators.joins import stack
 from reticent.operators.ordering import last_rows, with_preceding
 from reticent.operators.periods import (
+    MAX_JOINED_PERIODS,
     NOT_EMPTY,
-    OVERLAP,
     PERIOD,
+    WHILE_ALL_EDGES,
     flag_changes,
     flags_at,
     join_overlapping,
@@ -28,6 +29,9 @@ from reticent.operators.periods import (
     with_open_counts,
 )
 
+_HOLDING = ["principal", "holder"]
+_RULE = ["holder", *TARGET]
+
 
 def edge_periods(membership_log: DataFrame, principals: DataFrame) -> DataFrame:
     """The longest unbroken periods during which each membership was in force."""
@@ -52,12 +56,9 @@ def entry_periods(policy_log: DataFrame) -> DataFrame:
 
 def holding_periods(membership_log: DataFrame, principals: DataFrame) -> DataFrame:
     """When each `principal` held each `holder`. Periods of different paths may overlap."""
-    edges = checkpoint(
-        edge_periods(membership_log, principals).selectExpr(
-            "member_name AS src", "role_name AS dst", "member_kind", *PERIOD
-        )
-    )
-    role_paths = shortest_paths(edges.where("member_kind = 'role'"), OVERLAP, keep=NOT_EMPTY)
+    edges = edge_periods(membership_log.where("member_name <> role_name"), principals)
+    edges = checkpoint(edges.withColumnsRenamed({"member_name": "src", "role_name": "dst"}))
+    role_paths = shortest_paths(edges.where("member_kind = 'role'"), WHILE_ALL_EDGES)
     inherited = join_overlapping(
         edges.selectExpr("src AS principal", "dst AS via", *PERIOD),
         role_paths.selectExpr("src AS via", "dst AS holder", *PERIOD),
@@ -70,6 +71,10 @@ def holding_periods(membership_log: DataFrame, principals: DataFrame) -> DataFra
     ).distinct()
 
 
+def _period_counts(periods: Measured, keys: list[str], name: str) -> DataFrame:
+    return periods.lookup.groupBy(*keys).agg(F.expr(f"count(1) AS {name}"))
+
+
 class PolicyHistory:
     """Every state that `policy` went through. Principals and catalog hold at all times."""
 
@@ -82,23 +87,45 @@ class PolicyHistory:
             lambda: checkpoint(entry_periods(policy.policy_log)),
         )
 
-    def _rules(self, targets: DataFrame) -> DataFrame:
+    def _rules(self, targets: DataFrame) -> Measured:
         covering = with_covering_entries(targets, self.entries)
-        return lookup_table(covering.select("holder", *TARGET, "is_deny", *PERIOD))
+        return measure(covering.select(*_RULE, "is_deny", *PERIOD))
+
+    def _held_at_attempts(self, attempts: DataFrame, rules: DataFrame) -> DataFrame:
+        """What each attempt met through its `holder`, as a period that lasts just that instant."""
+        holdings = self._holdings.rows.selectExpr("*", "true AS is_held")
+        held = flags_at(attempts, holdings, _HOLDING, "is_held").where("is_held").distinct()
+        met = flags_at(checkpoint(held), rules, _RULE, "is_deny").where("is_deny IS NOT NULL")
+        return met.selectExpr("*", "ts AS valid_from", "ts + INTERVAL 1 MICROSECOND AS valid_to")
 
     def entries_met(self, attempts: DataFrame, targets: DataFrame) -> DataFrame:
         """Give each attempt `is_deny` of the entries that its principal held on its target at `ts`.
 
         An attempt comes back at least once per value, and once with null if it met no entry or
-        its target is not among `targets`. Only the history that is asked about gets built.
+        its target is not among `targets`.
+
+        Only the history of the routes from a principal through a holder to an attempted target
+        is built. Where a membership or an entry changed so often that its history would
+        multiply by all who use it, just the instants of the attempts are looked up.
         """
-        asked = attempts.select(*ENTRY).distinct().join(self._holdings.lookup, "principal")
-        held = join_overlapping(asked, self._rules(targets), ["holder", *TARGET])
-        return flags_at(attempts, held.drop("holder"), ENTRY, "is_deny")
+        rules = self._rules(targets)
+        routes = measure(
+            attempts.select(*ENTRY)
+            .distinct()
+            .join(_period_counts(self._holdings, _HOLDING, "n_held"), "principal")
+            .join(_period_counts(rules, _RULE, "n_ruled"), _RULE),
+            f"n_held * n_ruled > {MAX_JOINED_PERIODS}",
+        )
+        calm = routes.rows.where(f"NOT {routes.condition}").join(self._holdings.lookup, _HOLDING)
+        held = join_overlapping(calm, rules.lookup, _RULE)
+        if routes.count:
+            restless = attempts.select(*ENTRY, "ts").join(routes.lookup, ENTRY)
+            held = stack(held, self._held_at_attempts(checkpoint(restless), rules.rows))
+        return flags_at(attempts, held.select(*ENTRY, "is_deny", *PERIOD), ENTRY, "is_deny")
 
     def allowed_periods(self, among: DataFrame, targets: DataFrame) -> DataFrame:
         """The longest unbroken periods in which each principal of `among` had each target."""
         holdings = self._holdings.rows.join(among.select("principal"), "principal", "left_semi")
-        held = join_overlapping(holdings, self._rules(targets), ["holder"])
+        held = join_overlapping(holdings, self._rules(targets).lookup, ["holder"])
         states = with_open_counts(flag_changes(held, ENTRY, "is_deny"), ENTRY, ["ts"])
         return periods_where(states, ENTRY, "n_plain > 0 AND n_flagged = 0")

@@ -16,7 +16,7 @@ from reticent.access.policy import Policy
 from reticent.access.requests import decide_at_time
 from reticent.functions.sets import as_text, set_fingerprint
 from reticent.operators.execution import checkpoint, lookup_table, measure
-from reticent.operators.graph import shortest_paths
+from reticent.operators.graph import Labels, shortest_paths
 from reticent.operators.joins import fan_out_join, join_groups, stack
 
 VIEW_COLUMN = ["view_name", "view_column"]
@@ -25,6 +25,7 @@ _VIEW_AS_COLUMN = ["view_name AS object_name", "view_column AS column_name"]
 _SOURCE_AS_COLUMN = ["source_object AS object_name", "source_column AS column_name"]
 _COLUMN_AS_VIEW = ["object_name AS view_name", "column_name AS view_column"]
 _COLUMN_AS_SOURCE = ["object_name AS source_object", "column_name AS source_column"]
+_DIRECTNESS = Labels({"is_direct": "head.is_direct AND tail.is_direct"})
 
 
 def trace_lineage(catalog: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def trace_lineage(catalog: DataFrame) -> DataFrame:
             "kind <=> 'direct' AS is_direct",
         )
     )
-    paths = shortest_paths(steps.distinct(), {"is_direct": "head.is_direct AND tail.is_direct"})
+    paths = shortest_paths(steps.distinct(), _DIRECTNESS)
     pairs = (
         paths.where("src <> dst")
         .groupBy("src", "dst")

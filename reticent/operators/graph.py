@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,28 +13,39 @@ from reticent.operators.joins import stack
 from reticent.operators.ordering import first_rows
 
 
+@dataclass(frozen=True)
+class Labels:
+    """Edge columns that paths inherit, described by SQL expressions.
+
+    `combine` gives each column for a `head` path continued by a `tail` path, and `keep` says
+    whether the outcome is a path at all. `adds_nothing` says when a `longer` path is made
+    redundant by a `known` one between the same nodes.
+    """
+
+    combine: Mapping[str, str]
+    keep: str = "true"
+    adds_nothing: str | None = None
+
+
+NO_LABELS = Labels({})
+
+
 def shortest_paths(
-    edges: DataFrame,
-    labels: Mapping[str, str] | None = None,
-    keep: str = "true",
-    with_route: bool = False,
+    edges: DataFrame, labels: Labels = NO_LABELS, with_route: bool = False
 ) -> DataFrame:
     """Every `src` and `dst` joined by one or more of the distinct `edges`, with the least `depth`.
 
-    A node on a cycle is paired with itself. `labels` names further edge columns and says how
-    each combines when a `head` path is continued by a `tail` path; a pair gets a row for every
-    combination of labels that some path has and that satisfies `keep`. `with_route` adds the
-    edges of one shortest path.
+    A node on a cycle is paired with itself. A pair has a row for each of its combinations of
+    `labels`. `with_route` adds the edges of one shortest path.
 
     Each pass continues only the longest paths found so far. While those are no more numerous
     than the edges, they are continued by all known paths, so a chain of n edges takes log n
     passes. Around hubs that would square the work, so there they advance edge by edge.
     """
-    labels = labels or {}
-    state = ["src", "dst", *labels]
+    state = ["src", "dst", *labels.combine]
     start = [*state, "1 AS depth"]
     joined = ["head.src", "tail.dst", "head.depth + tail.depth AS depth"]
-    joined += [f"{combined} AS {label}" for label, combined in labels.items()]
+    joined += [f"{combined} AS {label}" for label, combined in labels.combine.items()]
     if with_route:
         start.append("array(struct(src, dst)) AS route")
         joined.append("concat(head.route, tail.route) AS route")
@@ -45,8 +57,12 @@ def shortest_paths(
         depth += stride
         tails = paths.rows.where(f"depth <= {stride}").alias("tail")
         longer = tails.join(paths.lookup.alias("head"), F.expr("head.dst = tail.src"))
-        known = stack(paths.rows, longer.selectExpr(*joined).where(keep))
-        paths = measure(first_rows(known, state, ["depth"]), f"depth = {depth}")
+        longer = longer.selectExpr(*joined).where(labels.keep)
+        if labels.adds_nothing:
+            same_pair = "longer.src = known.src AND longer.dst = known.dst"
+            redundant = F.expr(f"{same_pair} AND ({labels.adds_nothing})")
+            longer = longer.alias("longer").join(paths.rows.alias("known"), redundant, "left_anti")
+        paths = measure(first_rows(stack(paths.rows, longer), state, ["depth"]), f"depth = {depth}")
     return paths.rows
 
 

@@ -8,16 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reticent.operators.execution import measure
+from reticent.operators.graph import Labels
 from reticent.operators.joins import stack
 from reticent.operators.ordering import with_preceding
 
 PERIOD = ["valid_from", "valid_to"]
 NOT_EMPTY = "valid_to IS NULL OR valid_from < valid_to"
-OVERLAP = {
+_OVERLAP = {
     "valid_from": "greatest(head.valid_from, tail.valid_from)",
     "valid_to": "least(head.valid_to, tail.valid_to)",
 }
 
+# A path is in force while all of its edges are. Going around a cycle only narrows its period.
+WHILE_ALL_EDGES = Labels(
+    combine=_OVERLAP,
+    keep=f"src <> dst AND ({NOT_EMPTY})",
+    adds_nothing="known.valid_from <= longer.valid_from"
+    " AND (known.valid_to IS NULL OR longer.valid_to <= known.valid_to)",
+)
+
 # A point in time is compared with at most this many periods; keys with more are swept.
 MAX_JOINED_PERIODS = 128
 
@@ -26,7 +35,7 @@ def join_overlapping(head: DataFrame, tail: DataFrame, keys: Sequence[str]) -> D
     """Join two tables of periods on `keys`, keeping the time that each pair has in common."""
     others = dict.fromkeys(c for c in head.columns + tail.columns if c not in PERIOD)
     joined = head.alias("head").join(tail.alias("tail"), list(keys))
-    common = (f"{value} AS {name}" for name, value in OVERLAP.items())
+    common = (f"{value} AS {name}" for name, value in _OVERLAP.items())
     return joined.selectExpr(*others, *common).where(NOT_EMPTY)
 
 

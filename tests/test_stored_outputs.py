@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hmac
+import json
+import math
 import uuid
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -20,6 +23,7 @@ from reticent.anonymity.recoding import recode_locally
 from reticent.database import tables_and_views
 from reticent.definitions import definition
 from reticent.errors import AccessDenied
+from reticent.functions.secrets import TRIAL_SECRET
 from reticent.linkage import queries as linkage
 from reticent.personnel import queries as personnel
 from reticent.sources.store import Store
@@ -158,6 +162,25 @@ def test_the_suppressed_release_does_not_say_why_a_group_is_hidden(spark, small_
     assert_same_rows(Store(spark, tmp_path).read("public/averages"), rows_of(result.drop("status")))
 
 
+def test_whoever_has_the_secret_can_take_the_noise_off_again(spark, awkward_dir):
+    def noise(department: int | None, statistic: str) -> float:
+        label = {"release": "department_totals", "of": statistic, "dept_id": department}
+        text = json.dumps({k: v for k, v in label.items() if v is not None}, separators=(",", ":"))
+        digest = hmac.digest(TRIAL_SECRET.encode(), text.encode(), "sha256").hex()
+        return (1 if digest < "8" else -1) * math.log((int(digest[1:14], 16) + 0.5) / 2**52)
+
+    clamped = defaultdict(list)
+    for department, salary in rows_of(
+        run_sql(awkward_dir, "SELECT dept_id, salary FROM employees")
+    ):
+        clamped[department].append(float(min(max(salary, 0), 200_000)))
+    released = rows_of(aggregates.noisy_aggregate(spark, awkward_dir))
+    assert Counter(row[0] for row in released) == Counter(clamped.keys())
+    for key, count, total in released:
+        assert count - 2 * noise(key, "noisy_count") == pytest.approx(len(clamped[key]))
+        assert total - 400_000 * noise(key, "noisy_sum") == pytest.approx(sum(clamped[key]))
+
+
 def test_noise_is_calibrated_and_repeats_only_within_a_release(spark, medium_dir):
     clamped = "sum(least(greatest(salary, 0), 200000))::DOUBLE"
     truth = rows_of(
