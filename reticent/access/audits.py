@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,18 @@ from reticent.operators.execution import checkpoint, concurrently
 from reticent.operators.joins import join_groups, stack
 
 
-def changed_privileges(before: Policy, after: Policy) -> DataFrame:
-    """The targets that a principal is allowed under exactly one of two policies."""
-    old, new = concurrently(after.catalog.sparkSession, before.held_rules, after.held_rules)
+def changed_privileges(policy: Policy, since: datetime) -> DataFrame:
+    """The targets that a principal is allowed either now or at `since`, but not at both."""
+    earlier = policy.at(since)
+    new, _ = concurrently(
+        policy.catalog.sparkSession, policy.held_rules, lambda: earlier.hierarchy.role_paths
+    )
+    old = earlier.held_rules(targets=policy.bundles.targets)
     both = stack(
         old.selectExpr(*ENTRY, "is_deny AS denied_before"),
         new.selectExpr(*ENTRY, "is_deny AS denied_after"),
     )
-    return (
+    return policy.bundles.spell_out(
         both.groupBy(*ENTRY)
         .agg(
             F.expr("bool_or(denied_before) <=> false AS had"),
@@ -34,7 +40,7 @@ def unexercised_privileges(policy: Policy, exercised: DataFrame) -> DataFrame:
     """The privileges that a user has on an object that none of their `exercised` touches uses."""
     on_object = ["principal", "privilege", "object_name"]
     allowed = policy.allowed(policy.users)
-    held = allowed.groupBy(*on_object).agg(F.expr("count(1) AS allowed_targets"))
+    held = allowed.groupBy(*on_object).agg(F.expr("sum(n_targets) AS allowed_targets"))
     return held.join(exercised.select(*on_object).distinct(), on_object, "left_anti")
 
 
@@ -64,16 +70,15 @@ def overridden_grants(policy: Policy) -> DataFrame:
     holdings = checkpoint(holdings)
     denials = holdings.join(rules.lookup.where("is_deny"), "holder")
     grants = rules.lookup.where("NOT is_deny").selectExpr("holder AS granted_to", *TARGET)
-    return (
-        denials.selectExpr(*ENTRY, "holder AS denied_to")
+    conflicts = checkpoint(
+        denials.selectExpr(*ENTRY, "n_targets", "holder AS denied_to")
         .join(holdings.selectExpr("principal", "holder AS granted_to"), "principal")
         .join(grants, ["granted_to", *TARGET], "left_semi")
-        .groupBy("granted_to", "denied_to", "privilege", "object_name")
-        .agg(
-            F.expr("count(DISTINCT principal) AS n_users"),
-            F.expr("count(DISTINCT column_name) AS n_targets"),
-        )
     )
+    pair = ["granted_to", "denied_to", "privilege", "object_name"]
+    users = conflicts.groupBy(*pair).agg(F.expr("count(DISTINCT principal) AS n_users"))
+    bundles = conflicts.drop("principal").distinct()
+    return users.join(bundles.groupBy(*pair).agg(F.expr("sum(n_targets) AS n_targets")), pair)
 
 
 def repeated_grants(entries: DataFrame, hierarchy: Hierarchy) -> DataFrame:

@@ -49,22 +49,6 @@ def with_covering_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
     return spelled.join(entries, shared)
 
 
-def with_judged_column(targets: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add `judged_column`: the target's own column if an entry names it, else `*`.
-
-    The columns of an object that no entry singles out always share one fate, so a single check
-    of `*` against the entries on the whole object settles all of them.
-    """
-    singled_out = with_covering_entries(targets, entries.where("column_name <> '*'"))
-    own = singled_out.selectExpr(*TARGET, "column_name AS judged_column").distinct()
-    return targets.join(own, TARGET, "left").fillna("*", ["judged_column"])
-
-
-def as_judged(targets: DataFrame) -> DataFrame:
-    """Put each row's `judged_column` in the place of its column."""
-    return targets.drop("column_name").withColumnRenamed("judged_column", "column_name")
-
-
 def touches_of(requests: DataFrame, *kept: str) -> DataFrame:
     """One row per touch of each request. A request without touches gets one, all null."""
     return requests.selectExpr(*kept, "inline_outer(touches)")

@@ -81,14 +81,15 @@ class PolicyHistory:
     def __init__(self, policy: Policy):
         hierarchy = policy.hierarchy
         self.catalog = policy.catalog
-        self._holdings, self.entries = concurrently(
+        self._holdings, self._entries, self.bundles = concurrently(
             policy.catalog.sparkSession,
             lambda: measure(holding_periods(hierarchy.membership_log, hierarchy.principals)),
             lambda: checkpoint(entry_periods(policy.policy_log)),
+            lambda: policy.bundles,
         )
 
     def _rules(self, targets: DataFrame) -> Measured:
-        covering = with_covering_entries(targets, self.entries)
+        covering = with_covering_entries(targets, self._entries)
         return measure(covering.select(*_RULE, "is_deny", *PERIOD))
 
     def _held_at_attempts(self, attempts: DataFrame, rules: DataFrame) -> DataFrame:

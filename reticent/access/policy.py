@@ -11,7 +11,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reticent.access.catalog import ENTRY, TARGET, all_targets, with_covering_entries
+from reticent.access.bundles import Bundles
+from reticent.access.catalog import with_covering_entries
 from reticent.access.logs import edges_in_force, entries_in_force
 from reticent.operators.execution import Measured, checkpoint, concurrently, measure
 from reticent.operators.graph import shortest_paths
@@ -114,9 +115,13 @@ class Policy:
     def entries(self) -> DataFrame:
         return entries_in_force(self.policy_log)
 
-    def rules(self, targets: DataFrame | None = None) -> DataFrame:
-        """One row per target, of `targets` or of the whole catalog, and entry that covers it."""
-        targets = all_targets(self.catalog) if targets is None else targets
+    @cached_property
+    def bundles(self) -> Bundles:
+        """Bundles by every row of the log, so that they also hold for all earlier states."""
+        return Bundles(self.catalog, self.policy_log)
+
+    def rules(self, targets: DataFrame) -> DataFrame:
+        """One row per target and entry that covers it."""
         return with_covering_entries(targets, self.entries)
 
     def holdings_and_rules(
@@ -124,12 +129,16 @@ class Policy:
     ) -> tuple[DataFrame, Measured]:
         """The two halves of every access question, worked out side by side.
 
-        Wildcards are expanded once per entry, before a role's entries multiply by its members.
+        Without `targets` the rules are about the whole catalog, in `bundles`. Wildcards are
+        expanded once per entry, before a role's entries multiply by its members.
         """
+
+        def measured_rules() -> Measured:
+            asked = self.bundles.targets if targets is None else targets
+            return measure(self.rules(asked).select("holder", *asked.columns, "is_deny"))
+
         holdings, rules = concurrently(
-            self.catalog.sparkSession,
-            lambda: self.hierarchy.holdings(among),
-            lambda: measure(self.rules(targets).select("holder", *TARGET, "is_deny")),
+            self.catalog.sparkSession, lambda: self.hierarchy.holdings(among), measured_rules
         )
         return holdings, rules
 
@@ -144,15 +153,17 @@ class Policy:
     ) -> DataFrame:
         """The `effect`, ALLOW or DENY, per principal and target; no row means no access.
 
-        The full table has a row for every user and every column open to them. Where only part
-        is needed, `among` and `targets` keep the rest from being built.
+        `among` and `targets` keep what is not needed from being built. Without `targets` the
+        rows are about `bundles`, which can spell them out.
         """
-        return self.held_rules(among, targets).groupBy(*ENTRY).agg(F.expr(EFFECT))
+        held = self.held_rules(among, targets)
+        keys = held.drop("holder", "depth", "is_deny").columns
+        return held.groupBy(*keys).agg(F.expr(EFFECT))
 
     def allowed(
         self, among: DataFrame | None = None, targets: DataFrame | None = None
     ) -> DataFrame:
-        """Each principal and target whose effect is ALLOW."""
+        """The `privileges` whose effect is ALLOW."""
         return self.privileges(among, targets).where("effect = 'ALLOW'").drop("effect")
 
     def beside_roles(self, study: Callable[[DataFrame], T]) -> T:

@@ -68,13 +68,13 @@ def equivalent_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out what each user and role is allowed and denied, through all that it inherits."""
-    return Policy.read(spark, data_dir).privileges()
+    policy = Policy.read(spark, data_dir)
+    return policy.bundles.spell_out(policy.privileges())
 
 
 def privilege_diff(spark: SparkSession, data_dir: str, since: datetime = LAST_REVIEW) -> DataFrame:
     """List the privileges that each principal has gained or lost `since` an earlier review."""
-    policy = Policy.read(spark, data_dir)
-    return audits.changed_privileges(policy.at(since), policy)
+    return audits.changed_privileges(Policy.read(spark, data_dir), since)
 
 
 def unused_privileges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,18 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reticent.access.audit_log import AuditLog
-from reticent.access.catalog import (
-    ENTRY,
-    TARGET,
-    all_targets,
-    as_judged,
-    named_targets,
-    with_covering_entries,
-    with_judged_column,
-)
+from reticent.access.catalog import ENTRY, TARGET, all_targets
 from reticent.access.history import PolicyHistory
 from reticent.access.policy import Policy
-from reticent.operators.execution import checkpoint, concurrently, lookup_table
+from reticent.operators.execution import lookup_table
 
 _ASKED = ["principal", "statement"]
 
@@ -34,15 +26,6 @@ def _decision(granted: str = "allowed", lacks_grant: str = "bool_or(is_deny IS N
     )
 
 
-def _checks(log: AuditLog, judged_targets: DataFrame) -> DataFrame:
-    """The few checks that each statement must pass, and the `n_targets` that each stands for.
-
-    A touch that names nothing becomes a check with a null column, which nobody passes.
-    """
-    named = named_targets(log.touches, judged_targets, "left").distinct()
-    return as_judged(named).groupBy("statement", *TARGET).agg(F.expr("count(1) AS n_targets"))
-
-
 class Authorizer:
     """Judges requests by one state of the policy, which is prepared once for any number of them.
 
@@ -51,23 +34,17 @@ class Authorizer:
     """
 
     def __init__(self, policy: Policy):
-        def targets_and_rules() -> tuple[DataFrame, DataFrame]:
-            entries = checkpoint(policy.entries)
-            targets = checkpoint(with_judged_column(all_targets(policy.catalog), entries))
-            rules = with_covering_entries(as_judged(targets).distinct(), entries)
-            return targets, lookup_table(rules.select("holder", *TARGET, "is_deny"))
-
-        self._holdings, (self._targets, self._rules) = concurrently(
-            policy.catalog.sparkSession,
-            lambda: lookup_table(policy.hierarchy.holdings().drop("depth")),
-            targets_and_rules,
-        )
+        holdings, rules = policy.holdings_and_rules()
+        self._holdings = lookup_table(holdings.drop("depth"))
+        self._rules = rules.lookup.drop("n_targets")
+        self._bundles = policy.bundles
 
     def _verdicts(self, log: AuditLog) -> DataFrame:
         """The decision on each principal's statement, unless it meets no entry at all."""
-        # A statement has about as many checks as touches, and those fit in one row.
+        touched = self._bundles.touched(log.touches, "statement")
+        # A statement reaches into about as many bundles as it has touches, which fit in one row.
         n_checks = F.count("*").over(Window.partitionBy("statement"))
-        checks = lookup_table(_checks(log, self._targets).withColumn("n_checks", n_checks))
+        checks = lookup_table(touched.withColumn("n_checks", n_checks))
         return (
             log.requests.select(*_ASKED)
             .distinct()
@@ -96,9 +73,8 @@ class Authorizer:
 
 def decide_at_time(log: AuditLog, history: PolicyHistory) -> DataFrame:
     """The log's requests, each with its `decision` under the policy in force at its `ts`."""
-    targets = checkpoint(with_judged_column(all_targets(history.catalog), history.entries))
-    attempts = log.requests.join(lookup_table(_checks(log, targets)), "statement")
-    met = history.entries_met(attempts, as_judged(targets).distinct())
+    checks = lookup_table(history.bundles.touched(log.touches, "statement"))
+    met = history.entries_met(log.requests.join(checks, "statement"), history.bundles.targets)
     return met.groupBy(*log.requests.columns).agg(_decision())
 
 

@@ -29,13 +29,16 @@ def roles_with_equal_access(policy: Policy) -> DataFrame:
     profiles = checkpoint(
         policy.privileges(policy.roles)
         .groupBy(F.expr("principal AS role_name"))
-        .agg(set_fingerprint(*TARGET, "effect").alias("profile"))
+        .agg(
+            set_fingerprint(*TARGET, "effect").alias("profile"),
+            F.expr("sum(n_targets) AS n_targets"),
+        )
     )
     groups = profiles.groupBy("profile").agg(
         F.expr("min(role_name) AS group_name"), F.expr("count(1) AS group_size")
     )
     return join_groups(profiles, groups.where("group_size > 1"), ["profile"]).selectExpr(
-        "role_name", "group_name", "group_size", "profile.size AS n_targets"
+        "role_name", "group_name", "group_size", "n_targets"
     )
 
 
@@ -61,7 +64,8 @@ def edge_impact(policy: Policy) -> DataFrame:
     holdings, rules = policy.holdings_and_rules(policy.users)
     counts = [F.expr("count_if(NOT is_deny) AS grants"), F.expr("count_if(is_deny) AS denials")]
     lost = checkpoint(_roles_lost(policy.hierarchy))
-    gone = checkpoint(fan_out_join(lost, rules, ["holder"]).groupBy("edge", *ENTRY).agg(*counts))
+    lost_rules = fan_out_join(lost, rules, ["holder"])
+    gone = checkpoint(lost_rules.groupBy("edge", *ENTRY, "n_targets").agg(*counts))
     at_stake = gone.select(*ENTRY).distinct().join(holdings, "principal")
     held = at_stake.join(rules.lookup, ["holder", *TARGET]).groupBy(*ENTRY).agg(*counts)
     outcomes = stack(
@@ -71,6 +75,7 @@ def edge_impact(policy: Policy) -> DataFrame:
         .join(held.alias("held"), ENTRY)
         .selectExpr(
             "edge",
+            "n_targets",
             "held.denials = 0 AND gone.grants = held.grants AS is_lost",
             "held.denials > 0 AND gone.denials = held.denials AND gone.grants < held.grants"
             " AS is_gained",
@@ -78,6 +83,6 @@ def edge_impact(policy: Policy) -> DataFrame:
     )
     return outcomes.groupBy(F.expr("edge.src AS member_name"), F.expr("edge.dst AS role_name")).agg(
         F.expr("count_if(is_cut_off) AS users_cut_off"),
-        F.expr("count_if(is_lost) AS privileges_lost"),
-        F.expr("count_if(is_gained) AS privileges_gained"),
+        F.expr("sum(if(is_lost, n_targets, 0)) AS privileges_lost"),
+        F.expr("sum(if(is_gained, n_targets, 0)) AS privileges_gained"),
     )

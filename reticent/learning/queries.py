@@ -90,7 +90,7 @@ def role_mining(
     used, allowed = concurrently(
         spark,
         lambda: checkpoint(named_targets(authorizer.exercised(log), all_targets(policy.catalog))),
-        lambda: checkpoint(policy.allowed(policy.users)),
+        lambda: checkpoint(policy.bundles.spell_out(policy.allowed(policy.users))),
     )
     proposal = checkpoint(mine_roles(used, allowed, min_users, min_share))
     Store(spark, out_dir).write("report", proposal_summary(proposal, allowed))

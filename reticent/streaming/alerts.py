@@ -65,7 +65,7 @@ class BurstWatcher:
             .groupBy("principal", slot_start("ts", self._window).alias("window_start"))
             .agg(*(F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()))
         )
-        totals = self._counts.fold(version, checkpoint(counts), _sum_windows)
+        totals = self._counts.fold(version, counts, _sum_windows)
         alerts = totals.where(f"n_denied + n_no_grant >= {self._refusals}")
         # Counts only grow, so an alert is corrected but never taken back.
         self.table.replace(version, alerts, alerts)

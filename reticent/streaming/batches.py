@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reticent.operators.execution import checkpoint
 from reticent.operators.joins import join_groups, stack
 from reticent.sources.store import Store
 
@@ -88,10 +89,12 @@ class LiveTable:
         self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Merge `rows` into what earlier batches left under their keys; return those keys' rows."""
+        rows = checkpoint(combine(rows))
         keys = rows.select(*self._key).distinct()
         if version > 1:
-            rows = stack(rows, join_groups(self.read(version - 1), keys, self._key, "left_semi"))
-        return self.replace(version, keys, combine(rows))
+            earlier = join_groups(self.read(version - 1), keys, self._key, "left_semi")
+            rows = combine(stack(rows, earlier))
+        return self.replace(version, keys, rows)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch `version`."""

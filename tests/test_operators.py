@@ -184,7 +184,7 @@ def test_similar_pairs_misses_none(spark, threshold):
     assert_same_rows(similar_pairs(_members(spark, sets), threshold), expected)
 
 
-@pytest.mark.parametrize("max_task_terms", [15, 10_000])
+@pytest.mark.parametrize("max_task_terms", [0, 15, 10_000])
 def test_determined_unknowns_in_tasks_and_across_the_cluster(spark, max_task_terms):
     draw = random.Random(9)
     terms, expected = [], set()

@@ -155,7 +155,7 @@ def test_a_composite_role_passes_its_loss_on_to_its_members(policy):
         [("lead", 0), ("leads", 1), ("readers", 2), ("writers", 2)],
     )
     assert_same_rows(
-        changed_privileges(before, policy.at(at(30))),
+        changed_privileges(policy.at(at(30)), since=at(25)),
         [(name, *INSERT, "lost", "NONE") for name in ("lead", "leads")],
     )
 
