@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reticent.access.catalog import TARGET, all_targets, named_targets, with_covering_entries
+from reticent.access.catalog import TARGET, all_targets, named_targets, with_spellings
 from reticent.operators.execution import measure
 from reticent.operators.joins import fan_out_join
 
@@ -26,7 +26,9 @@ class Bundles:
 
     def __init__(self, catalog: DataFrame, entries: DataFrame):
         targets = all_targets(catalog)
-        named = with_covering_entries(targets, entries.where("column_name <> '*'"))
+        spelling = ["privilege", "entry_object", "entry_column"]
+        on_columns = entries.where("column_name <> '*'").select(*TARGET).distinct().toDF(*spelling)
+        named = with_spellings(targets).where("entry_column <> '*'").join(on_columns, spelling)
         own = named.selectExpr(*TARGET, "column_name AS bundle").distinct()
         self._members = measure(targets.join(own, TARGET, "left").fillna("*", ["bundle"]))
 

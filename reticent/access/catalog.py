@@ -27,16 +27,23 @@ def all_targets(catalog: DataFrame) -> DataFrame:
     )
 
 
-def with_covering_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Pair each row's target with the entries that cover it.
+def with_spellings(rows: DataFrame) -> DataFrame:
+    """Add each `entry_object` and `entry_column` by which an entry can cover the row's target.
 
-    Adds the entry's `holder`, `entry_object`, `entry_column` and `is_deny`. Rows that already
-    name a `holder` meet that holder's entries only. A target can be written in at most four
-    ways, so listing those turns wildcard matching into an equi-join.
+    There are at most four, so listing them turns wildcard matching into an equi-join.
     """
-    spelled = rows.selectExpr(
+    return rows.selectExpr(
         "*", "explode(array_distinct(array(object_name, '*'))) AS entry_object"
     ).selectExpr("*", "explode(array_distinct(array(column_name, '*'))) AS entry_column")
+
+
+def with_covering_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair each row's target with the entries that cover it.
+
+    Adds the entry's `holder`, `entry_object`, `entry_column` and `is_deny`, and its period if it
+    has one. Rows that already name a `holder` meet that holder's entries only.
+    """
+    spelled = with_spellings(rows)
     entries = entries.selectExpr(
         "principal AS holder",
         "privilege",

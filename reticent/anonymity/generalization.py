@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reticent.operators.execution import checkpoint, spread
+from reticent.operators.execution import checkpoint, lookup_table, spread
 from reticent.operators.joins import join_groups
 
 # For each released column, its text at every level, from the finest to the coarsest.
@@ -16,12 +16,12 @@ Hierarchies = Mapping[str, Sequence[Column]]
 
 
 def _least_levels(
-    ladders: DataFrame, k: int, max_dropped: Fraction
+    counted: DataFrame, k: int, max_dropped: Fraction
 ) -> tuple[dict[str, int] | None, int]:
     """The best choice of levels, if any qualifies, and the number of rows that it drops."""
-    names = ladders.columns
+    names = counted.drop("count").columns
     level_columns = [f"{name}_level" for name in names]
-    choices = spread(ladders.groupBy(*names).count())
+    choices = spread(counted)
     for name in names:
         others = [column for column in choices.columns if column != name]
         choices = choices.selectExpr(*others, f"posexplode({name}) AS ({name}_level, {name})")
@@ -41,23 +41,25 @@ def _least_levels(
 
 
 def generalize(
-    df: DataFrame, hierarchies: Hierarchies, k: int, max_dropped: Fraction
+    df: DataFrame, key: str, hierarchies: Hierarchies, k: int, max_dropped: Fraction
 ) -> tuple[DataFrame, int]:
-    """The `k`-anonymous release at the least generalization, and the number of rows dropped.
+    """Each `key` with its record at the least `k`-anonymous levels, and the number dropped.
 
     A choice of levels qualifies if it leaves at most the share `max_dropped` of the rows in
     classes under `k`. The lowest sum of levels wins, then the fewest dropped rows, then the
     finest last column, and so on backward. Each column comes with its `<name>_level`. If no
-    choice qualifies, the release is empty.
+    choice qualifies, no row is kept.
     """
-    ladders = checkpoint(df.select(*(F.array(*at).alias(name) for name, at in hierarchies.items())))
-    levels, n_dropped = _least_levels(ladders, k, max_dropped)
+    ladders = df.select(key, *(F.array(*at).alias(name) for name, at in hierarchies.items()))
+    counted = checkpoint(ladders.groupBy(*hierarchies).count())
+    levels, n_dropped = _least_levels(counted, k, max_dropped)
     chosen = levels or dict.fromkeys(hierarchies, 0)
-    release = ladders.selectExpr(
-        *(f"{name}[{level}] AS {name}" for name, level in chosen.items()),
-        *(f"{level} AS {name}_level" for name, level in chosen.items()),
+    values = [f"{name}[{level}] AS {name}" for name, level in chosen.items()]
+    records = ladders.selectExpr(
+        key, *values, *(f"{n} AS {name}_level" for name, n in chosen.items())
     )
     if levels is None:
-        return release.limit(0), n_dropped
-    small = release.groupBy(*hierarchies).count().where(f"count < {k}")
-    return join_groups(release, small, list(hierarchies), "left_anti"), n_dropped
+        return records.limit(0), n_dropped
+    classes = counted.groupBy(*map(F.expr, values)).agg(F.expr("sum(count) AS size"))
+    small = lookup_table(classes.where(f"size < {k}"))
+    return join_groups(records, small, list(hierarchies), "left_anti"), n_dropped

@@ -25,15 +25,15 @@ def _described_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_lookups(*read_tables(spark, data_dir, "employees", "departments", "titles"))
 
 
-def _publish_anonymous(store: Store, release: DataFrame, k: int) -> DataFrame:
-    """Store `public/records`, sorted so that position links nothing, and check what was stored."""
-    name = "public/records"
-    published = store.write(name, release.orderBy(*release.columns))
-    try:
-        require_empty(small_classes(published, published.columns, k), f"a class is under {k} rows")
-    except Exception:
-        store.withdraw(name)
-        raise
+def _publish_anonymous(store: Store, records: DataFrame, k: int) -> DataFrame:
+    """Store `public/records` without keys, sorted so that position links nothing, and check it.
+
+    The key orders only rows that are otherwise equal, which lets a huge class span many files.
+    """
+    shown = records.drop("emp_id").columns
+    with store.withdrawn_on_error("public/records"):
+        published = store.write("public/records", records.orderBy(*shown, "emp_id").select(*shown))
+        require_empty(small_classes(published, shown, k), f"a class has fewer than {k} rows")
     return published
 
 
@@ -80,7 +80,7 @@ def k_anonymize(
         "pay_band": [*bands, anything],
     }
     people = _described_employees(spark, data_dir)
-    release, dropped = generalize(people, hierarchies, k, max_dropped)
+    release, dropped = generalize(people, "emp_id", hierarchies, k, max_dropped)
     release = release.withColumnRenamed("pay_band_level", "pay_level")
     published, _ = concurrently(
         spark,
@@ -102,7 +102,7 @@ def local_recoding_release(
     people = _described_employees(spark, data_dir).select(
         "emp_id", *POST, "division", "grade", "salary"
     )
-    published = _publish_anonymous(store, checkpoint(recode_locally(people, k).drop("emp_id")), k)
+    published = _publish_anonymous(store, checkpoint(recode_locally(people, k)), k)
     report = published.groupBy("unit_level", "post_level").agg(
         F.expr("count(1) AS employees"),
         F.expr("avg(salary_high - salary_low) AS mean_salary_range"),

@@ -57,8 +57,10 @@ def discover(df: DataFrame, visible: Sequence[str], hidden: Sequence[str]) -> Da
     candidates = [(left, c) for left in left_sides for c in (*visible, *hidden) if c not in left]
     names = ", ".join(f"('{','.join(left)}', '{right}')" for left, right in candidates)
     every_candidate = df.sparkSession.sql(f"VALUES {names}").toDF("lhs", "rhs")
+    # Tested apart, so that a hidden column with many values does not swell the other tests.
+    families = [[c for c in candidates if c[1] in rights] for rights in (visible, *zip(hidden))]
     scores = checkpoint(
-        stack(left_side_profiles(df, candidates), every_candidate)
+        stack(*(left_side_profiles(df, family) for family in families if family), every_candidate)
         .groupBy("lhs", "rhs")
         .agg(
             F.expr("count(n_rows) AS n_groups"),

@@ -80,7 +80,7 @@ def pseudonymized_release(
     """
     store = Store(spark, out_dir)
     employees, mapping = read_tables(spark, data_dir, "employees", "admin_map")
-    ordered = releases.in_pseudonym_order(releases.pseudonymized_releases(employees, mapping))
+    ordered = releases.sorted_releases(employees, mapping)
     left_out = pseudonyms.unmapped(employees, mapping).selectExpr("count(1) AS employees_left_out")
     published, _ = concurrently(
         spark, lambda: releases.publish(store, ordered), lambda: store.write("report", left_out)

@@ -16,6 +16,7 @@ RELEASES = {
     "names": ("name_public_id", "full_name"),
     "salaries": ("salary_public_id", "salary"),
 }
+PUBLIC_NAMES = {name: f"public/{name}" for name in RELEASES}
 
 
 def split_releases(employees: DataFrame) -> dict[str, DataFrame]:
@@ -29,27 +30,29 @@ def pseudonymized_releases(employees: DataFrame, mapping: DataFrame) -> dict[str
     return {name: mapped.select(*columns) for name, columns in RELEASES.items()}
 
 
-def in_pseudonym_order(releases: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Sort each release by its own columns, so that a row's position says nothing about it."""
-    return {name: release.orderBy(*RELEASES[name]) for name, release in releases.items()}
+def sorted_releases(employees: DataFrame, mapping: DataFrame) -> dict[str, DataFrame]:
+    """The same, each sorted by its own columns, so that a row's position says nothing about it.
+
+    The key orders only rows that are otherwise equal, which lets many of those span several files.
+    """
+    mapped = employees.join(mapping, "emp_id")
+    return {
+        name: mapped.orderBy(*columns, "emp_id").select(*columns)
+        for name, columns in RELEASES.items()
+    }
 
 
 def publish(store: Store, releases: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace `public/<name>` for each release and return what a reader now finds there."""
 
     def replace(name: str) -> DataFrame:
-        store.write(f"public/{name}", releases[name])
-        return store.read(f"public/{name}")
+        store.write(PUBLIC_NAMES[name], releases[name])
+        return store.read(PUBLIC_NAMES[name])
 
     published = concurrently(store.spark, *(partial(replace, name) for name in releases))
     return dict(zip(releases, published, strict=True))
 
 
-def withdraw(store: Store) -> None:
-    for name in RELEASES:
-        store.withdraw(f"public/{name}")
-
-
 def side_by_side(releases: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all pseudonymized releases, with `release_name` and `public_id`."""
     return stack(

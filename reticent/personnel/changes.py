@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reticent.operators.constraints import row_rules
+from reticent.operators.execution import lookup_table
 from reticent.operators.joins import join_groups, stack
 from reticent.operators.ordering import first_rows, with_preceding
-from reticent.operators.rows import update_rows
+from reticent.operators.rows import append_rows, update_rows
 from reticent.sources.schemas import TABLES
 
 VALUES = ("full_name", "salary", "dept_id", "title")
@@ -87,38 +88,31 @@ def without_superseded(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
-    """The employee table after all valid changes. Repeated log rows make no difference."""
-    changes = valid_changes(changes)
-    deletes = changes.where("op = 'DELETE'").groupBy("emp_id")
-    last_delete = deletes.agg(F.expr(f"max({_PLACE}) AS deleted"))
-    first_insert = (
-        join_groups(changes.where("op = 'INSERT'"), last_delete, ["emp_id"], "left")
-        .where(f"deleted IS NULL OR {_PLACE} > deleted")
-        .groupBy("emp_id")
-        .agg(F.expr(f"min(struct({_PLACE} AS place, {', '.join(VALUES)})) AS inserted"))
-    )
-    rows = employees.selectExpr("*", "true AS existed").join(
-        _latest_per_key(changes).join(first_insert, "emp_id", "left"), "emp_id", "full"
+def _created_rows(employees: DataFrame, changes: DataFrame, latest: DataFrame) -> DataFrame:
+    """The first insert of each key that is free after its last delete, with later updates."""
+    inserts = changes.where("op = 'INSERT'").select("emp_id", *ORDER, *VALUES)
+    standing = join_groups(inserts, latest.select("emp_id", "deleted"), ["emp_id"])
+    first = first_rows(standing.where(f"deleted IS NULL OR {_PLACE} > deleted"), ["emp_id"], ORDER)
+    taken = employees.select("emp_id").join(latest.where("deleted IS NULL"), "emp_id", "left_semi")
+    return (
+        first.join(taken, "emp_id", "left_anti")
+        .join(latest.drop("deleted"), "emp_id")
+        .selectExpr(
+            "emp_id", *(f"if(set_{c}.place > {_PLACE}, set_{c}.value, {c}) AS {c}" for c in VALUES)
+        )
     )
 
-    def final_value(column: str) -> str:
-        if column == "emp_id":
-            return column
-        if column not in VALUES:
-            return f"if(survives, {column}, NULL)"
-        update = f"set_{column}"
-        return (
-            f"CASE WHEN survives THEN if({update} IS NULL, {column}, {update}.value)"
-            f" WHEN {update}.place > inserted.place THEN {update}.value"
-            f" ELSE inserted.{column} END"
-        )
 
-    return (
-        rows.selectExpr("*", "existed IS NOT NULL AND deleted IS NULL AS survives")
-        .where("survives OR inserted IS NOT NULL")
-        .selectExpr(*(f"{final_value(column)} AS {column}" for column in employees.columns))
-    )
+def merge_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
+    """The employee table after all valid changes. Repeated log rows make no difference.
+
+    When the changes touch few keys, the table itself is not shuffled.
+    """
+    changes = valid_changes(changes)
+    latest = lookup_table(_latest_per_key(changes))
+    assignments = latest.withColumnsRenamed({f"set_{column}": column for column in VALUES})
+    survivors = update_rows(employees, assignments, ["emp_id"]).where("deleted IS NULL")
+    return append_rows(survivors.drop("deleted"), _created_rows(employees, changes, latest))
 
 
 def refused_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:

@@ -180,11 +180,16 @@ def randomized_release(
         lambda: store.write(MAP, pseudonyms.random_map(people), edition),
         lambda: store.write("policy_log", _locking_map_away(log, audience), edition),
     )
-    releases.withdraw(store)
-    ordered = releases.in_pseudonym_order(releases.pseudonymized_releases(employees, mapping))
-    published = releases.side_by_side(releases.publish(store, ordered))
-    repeated = published.groupBy("public_id").count().where("count > 1")
-    require_empty(repeated, "the releases share an identifier")
+    require_empty(
+        pseudonyms.unmapped(employees, mapping), "employees joined since the map was drawn"
+    )
+    for name in releases.PUBLIC_NAMES.values():
+        store.withdraw(name)
+    with store.withdrawn_on_error(*releases.PUBLIC_NAMES.values()):
+        parts = releases.publish(store, releases.sorted_releases(employees, mapping))
+        published = releases.side_by_side(parts)
+        repeated = published.groupBy("public_id").count().where("count > 1")
+        require_empty(repeated, "the releases share an identifier")
     return store.write(RESULT, published, edition)
 
 

@@ -10,7 +10,8 @@ retention rules.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,3 +87,13 @@ class Store:
         if self.exists(name):
             folder = f"{self.path(name)}/{_prefix(self.next_version(name))}{_WITHDRAWN}"
             create_marker(self.spark, f"{folder}/{_COMPLETE}")
+
+    @contextmanager
+    def withdrawn_on_error(self, *names: str) -> Iterator[None]:
+        """Leave none of `names` published if writing or verifying them fails."""
+        try:
+            yield
+        except Exception:
+            for name in names:
+                self.withdraw(name)
+            raise

@@ -5,8 +5,16 @@ import os
 import pytest
 
 from reticent.session import build_session
+from reticent.sources.store import Store
 from tests.awkward import awkward_tables
-from tests.support import write_database
+from tests.support import stoppable, write_database
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_stores():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "write", stoppable(Store.write))
+        yield
 
 
 @pytest.fixture(scope="session")

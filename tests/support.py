@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
@@ -103,22 +103,31 @@ def stored_rows(store: Store, name: str) -> list[tuple]:
     return [row for file in files for row in rows_of(pq.read_table(file))]
 
 
-@contextmanager
-def stopping_at(path_end: str) -> Iterator[None]:
-    """Expect the job inside to die while it writes the table whose path ends in `path_end`.
+_stops: set[str] = set()
+
 
-    The rows are on disk by then, but the write is not marked complete.
-    """
-    write = Store.write
+def stoppable(write: Callable) -> Callable:
+    """Wrap `Store.write` so that it obeys `stopping_at`."""
 
     def interrupted(store, name, df, version=None):
+        if store.path(name) not in _stops:
+            return write(store, name, df, version)
         before = store.location(name)
         stored = write(store, name, df, version)
-        if store.path(name).endswith(path_end) and store.location(name) != before:
+        if store.location(name) != before:
             Path(store.location(name), "_SUCCESS").unlink()
             raise RuntimeError("stopped here")
         return stored
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped here"):
-        patch.setattr(Store, "write", interrupted)
-        yield
+    return interrupted
+
+
+@contextmanager
+def stopping_at(table_path: Path | str) -> Iterator[None]:
+    """Expect the job inside to die while it writes a table: rows on disk, but not complete."""
+    _stops.add(str(table_path))
+    try:
+        with pytest.raises(Exception, match="stopped here"):
+            yield
+    finally:
+        _stops.remove(str(table_path))

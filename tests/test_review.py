@@ -29,10 +29,10 @@ from tests.support import (
 def review(spark, small_dir, tmp_path_factory):
     out_dir = tmp_path_factory.mktemp("review")
     stores = {job.__name__: Store(spark, out_dir / "run-000001" / job.__name__) for job in STAGES}
-    with stopping_at("build_employee_database/result"):
+    with stopping_at(stores["build_employee_database"].path("result")):
         security_review_run(spark, small_dir, out_dir)
     built_map = stored_rows(stores["build_employee_database"], "database/admin_map")
-    with stopping_at("randomized_release/public/salaries"):
+    with stopping_at(stores["randomized_release"].path("public/salaries")):
         security_review_run(spark, small_dir, out_dir)
     drawn_map = stored_rows(stores["randomized_release"], "restricted/admin_map")
     summary = rows_of(security_review_run(spark, small_dir, out_dir))
@@ -56,9 +56,9 @@ def test_stored_pseudonyms_survive_a_stop(review):
 def test_a_fresh_review_uses_nothing_from_the_last(spark, small_dir, tmp_path):
     maps = []
     for run, fresh in [("run-000001", False), ("run-000002", True)]:
-        with stopping_at("build_employee_database/result"):
-            security_review_run(spark, small_dir, tmp_path, fresh)
         store = Store(spark, tmp_path / run / "build_employee_database")
+        with stopping_at(store.path("result")):
+            security_review_run(spark, small_dir, tmp_path, fresh)
         maps.append(set(stored_rows(store, "database/admin_map")))
     assert len(maps[0]) == len(maps[1]) and maps[0] != maps[1]
 

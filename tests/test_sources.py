@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from reticent.errors import SchemaError
+from reticent.errors import SchemaError, VerificationError
 from reticent.functions.secrets import random_id
+from reticent.operators.execution import require_empty
 from reticent.sources.folders import shared_folder
 from reticent.sources.store import Store
 from reticent.sources.tables import conform
@@ -26,7 +27,7 @@ def test_narrow_integers_are_widened_and_other_columns_dropped(spark):
 def test_a_stopped_write_leaves_the_earlier_version_readable(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.write("numbers", spark.range(2))
-    with stopping_at("numbers"):
+    with stopping_at(tmp_path / "numbers"):
         store.write("numbers", spark.range(5, 9))
     assert_same_rows(store.read("numbers"), [(0,), (1,)])
     store.write("numbers", spark.range(7, 8))
@@ -54,6 +55,13 @@ def test_a_withdrawn_name_is_gone_until_it_is_written_again(spark, tmp_path):
     assert_same_rows(store.read("view"), [(3,)])
 
 
+def test_a_release_that_fails_its_check_is_withdrawn(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    with pytest.raises(VerificationError), store.withdrawn_on_error("release"):
+        require_empty(store.write("release", spark.range(1)), "leak")
+    assert not store.exists("release")
+
+
 def _session_stub(master: str, settings: dict[str, str]):
     chosen = []
     context = SimpleNamespace(

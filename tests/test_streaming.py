@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -36,7 +37,7 @@ STREAMS = {
     "stream_policy_state": (["policy_log"], "entries/changes"),
     "stream_sensitive_readers": (["policy_log", "membership_log"], "arrivals"),
     "stream_employee_merge": (["employee_changes"], "quarantine"),
-    "stream_guarded_averages": (["employee_changes"], "department_totals"),
+    "stream_guarded_averages": (["employee_changes"], "restricted/department_totals"),
 }
 
 
@@ -55,34 +56,51 @@ class Feed:
             pq.write_table(rows[part::3], folder / f"{part}.parquet")
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_batches_late_rows_and_a_stop_change_nothing(spark, awkward_dir, tmp_path, name):
-    logs, fatal_write = STREAMS[name]
-    feed = Feed(awkward_dir, tmp_path / "data", logs)
+@pytest.fixture(scope="module")
+def resumed(spark, awkward_dir, tmp_path_factory):
+    """The final rows and the store of each stream, after a stop during its second batch."""
+
+    def feed_stop_and_resume(name: str, folder: Path):
+        logs, fatal_write = STREAMS[name]
+        feed = Feed(awkward_dir, folder / "data", logs)
 
-    def run():
-        return getattr(queries, name)(spark, feed.data_dir, tmp_path / "out", ONE_FILE_PER_BATCH)
+        def run():
+            return getattr(queries, name)(spark, feed.data_dir, folder / "out", ONE_FILE_PER_BATCH)
 
-    feed.deliver(0)
-    run()
-    feed.deliver(1)
-    with stopping_at(fatal_write):
+        feed.deliver(0)
         run()
-    feed.deliver(2)
-    result, expected = run().toArrow(), defined_result(awkward_dir, name)
+        feed.deliver(1)
+        with stopping_at(folder / "out" / fatal_write):
+            run()
+        feed.deliver(2)
+        return run().toArrow(), Store(spark, folder / "out")
+
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        yield {
+            name: pool.submit(feed_stop_and_resume, name, tmp_path_factory.mktemp(name))
+            for name in STREAMS
+        }
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_batches_late_rows_and_a_stop_change_nothing(awkward_dir, resumed, name):
+    result, _ = resumed[name].result()
+    expected = defined_result(awkward_dir, name)
     assert expected.num_rows > 0 and result.column_names == expected.column_names
     assert_same_rows(result, rows_of(expected))
 
-    store = Store(spark, tmp_path / "out")
-    if name == "stream_guarded_averages":
-        assert len(store.versions(AVERAGES)) == 3
-        assert store.read_appended(AVERAGES).where("group_size < 3").isEmpty()
-    if name == "stream_employee_merge":
-        verdicts = rows_of(defined_result(awkward_dir, "validate_employee_changes"))
-        quarantined = store.read_appended("quarantine").select(
-            "change_id", "op", "emp_id", "verdict"
-        )
-        assert_same_rows(quarantined, [row for row in verdicts if row[3] != "valid"])
+
+def test_no_published_version_shows_a_small_group(resumed):
+    _, store = resumed["stream_guarded_averages"].result()
+    assert len(store.versions(AVERAGES)) == 3
+    assert store.read_appended(AVERAGES).where("group_size < 3").isEmpty()
+
+
+def test_each_invalid_change_is_quarantined_once(awkward_dir, resumed):
+    _, store = resumed["stream_employee_merge"].result()
+    verdicts = rows_of(defined_result(awkward_dir, "validate_employee_changes"))
+    quarantined = store.read_appended("quarantine").select("change_id", "op", "emp_id", "verdict")
+    assert_same_rows(quarantined, [row for row in verdicts if row[3] != "valid"])
 
 
 def test_assigned_pseudonyms_are_never_redrawn(spark, awkward_dir, tmp_path):
