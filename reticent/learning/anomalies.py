@@ -12,8 +12,8 @@ from reticent.operators.ordering import first_rows, with_position
 
 MIN_PEERS = 5
 
-# What is counted per user and day. Counts are compared on a logarithmic scale.
-SIGNALS = {
+# What is counted per user and day.
+COUNTS = {
     "n_requests": "count(1)",
     "n_refused": "count_if(decision <> 'allowed')",
     "n_sensitive": "count_if(reads_secrets)",
@@ -22,17 +22,28 @@ SIGNALS = {
     "rows_asked": "sum(double(greatest(est_rows, 0)))",
 }
 
-# Added to each variance, so that one odd request among very regular peers is no alarm yet.
-_VARIANCE_FLOOR = 0.1
+# What is compared. Only one signal grows with the number of requests, so a busy service account
+# stands out once and not in everything. Shares are damped, so one odd request is no alarm yet.
+SIGNALS = {
+    "volume": "log1p(n_requests)",
+    "refusals": "n_refused / (n_requests + 4)",
+    "secrets": "n_sensitive / (n_requests + 4)",
+    "wildcards": "n_wildcard / (n_requests + 4)",
+    "night_work": "n_at_night / (n_requests + 4)",
+    "bulk": "log1p(rows_asked / n_requests)",
+}
+
+# Added to each variance, since very regular peers have none.
+_VARIANCE_FLOOR = 0.005
 
 _GROUP = ["peer_basis", "peer_role", "role_set"]
 _MOMENTS = ["n_days", *(f"{kind}_{signal}" for signal in SIGNALS for kind in ("sum", "squares"))]
 
 
 def daily_activity(requests: DataFrame) -> DataFrame:
-    """The `SIGNALS` per principal and UTC day, from described requests with their `decision`."""
+    """The `COUNTS` per principal and UTC day, from described requests with their `decision`."""
     return requests.groupBy("principal", F.expr("date(clock) AS request_date")).agg(
-        *(F.expr(f"{count} AS {signal}") for signal, count in SIGNALS.items())
+        *(F.expr(f"{count} AS {name}") for name, count in COUNTS.items())
     )
 
 
@@ -58,8 +69,8 @@ def _peer_moments(days: DataFrame, holdings: DataFrame, min_peers: int) -> DataF
     own = checkpoint(
         days.groupBy("principal").agg(
             F.expr("count(1) AS n_days"),
-            *(F.expr(f"sum(log1p({signal})) AS sum_{signal}") for signal in SIGNALS),
-            *(F.expr(f"sum(pow(log1p({signal}), 2)) AS squares_{signal}") for signal in SIGNALS),
+            *(F.expr(f"sum({x}) AS sum_{signal}") for signal, x in SIGNALS.items()),
+            *(F.expr(f"sum(pow({x}, 2)) AS squares_{signal}") for signal, x in SIGNALS.items()),
         )
     )
     members = checkpoint(own.join(_peer_groups(own, holdings), "principal"))
@@ -82,30 +93,31 @@ def _excess(signal: str) -> str:
     """By how many of the peers' standard deviations a day lies above their mean; 0 if below."""
     mean = f"try_divide(sum_{signal}, n_days)"
     variance = f"try_divide(squares_{signal}, n_days) - pow({mean}, 2) + {_VARIANCE_FLOOR}"
-    return f"greatest((log1p({signal}) - {mean}) / sqrt({variance}), 0)"
+    return f"greatest(({SIGNALS[signal]} - {mean}) / sqrt({variance}), 0)"
 
 
 def rank_days(days: DataFrame, holdings: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
     """Score and rank each day of `daily_activity`, the most unusual first.
 
-    The score is the length of the vector of excesses, and `main_signal` names the largest.
+    Excesses add up with diminishing returns, so a day that is odd in several ways outranks one
+    that is extreme in a single way. `main_signal` names the largest.
     """
     days = checkpoint(days)
     excesses = days.join(_peer_moments(days, holdings, min_peers), "principal").selectExpr(
         "*", *(f"{_excess(signal)} AS excess_{signal}" for signal in SIGNALS)
     )
-    length = " + ".join(f"pow(excess_{signal}, 2)" for signal in SIGNALS)
+    total = " + ".join(f"log1p(pow(excess_{signal}, 2))" for signal in SIGNALS)
     named = ", ".join(f"struct(excess_{s} AS excess, '{s}' AS signal)" for s in SIGNALS)
     scored = excesses.selectExpr(
         "principal",
         "request_date",
         # Six decimals keep the order of floating-point sums from deciding ties.
-        f"round(sqrt({length}), 6) AS score",
+        f"round({total}, 6) AS score",
         f"if(score > 0, greatest({named}).signal, NULL) AS main_signal",
         "peer_basis",
         "peer_role",
         "n_peers",
-        *SIGNALS,
+        *COUNTS,
     )
     order = [F.desc("score"), "principal", "request_date"]
     return with_position(scored, [], order, "anomaly_rank").select("anomaly_rank", *scored.columns)

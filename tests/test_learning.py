@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date
 from statistics import fmean, median
 
 import pytest
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reticent.access.audit_log import AuditLog
 from reticent.definitions import definition
 from reticent.learning import queries
-from reticent.learning.anomalies import SIGNALS, rank_days
+from reticent.learning.anomalies import COUNTS, rank_days
 from reticent.learning.features import DESCRIBED_BY, describe_requests
 from reticent.learning.misuse import MisuseModel
 from reticent.learning.role_mining import mine_roles
@@ -162,7 +162,7 @@ def test_a_day_is_unusual_only_among_its_own_peers(spark):
     days = frame(spark, rows, "principal string, day int, n_at_night bigint").withColumns(
         {
             "request_date": F.expr("date_add(DATE '2025-01-01', day)"),
-            **{signal: F.lit(9) for signal in SIGNALS if signal != "n_at_night"},
+            **{name: F.lit(9) for name in COUNTS if name != "n_at_night"},
         }
     )
     held = [(user, role, 1) for user, role in teams.items()]
@@ -170,4 +170,4 @@ def test_a_day_is_unusual_only_among_its_own_peers(spark):
     unusual = ranked.where("score > 0").select(
         "anomaly_rank", "principal", "request_date", "main_signal"
     )
-    assert rows_of(unusual) == [(1, "clerk3", date(2025, 1, 1) + timedelta(days=4), "n_at_night")]
+    assert rows_of(unusual) == [(1, "clerk3", date(2025, 1, 5), "night_work")]
