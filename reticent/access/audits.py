@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reticent.access.catalog import COLUMN, ENTRY, TARGET, with_covering_entries
+from reticent.access.catalog import COLUMN, ENTRY, SPELLING, TARGET, as_rules, with_spellings
 from reticent.access.policy import EFFECT, Hierarchy, Policy
-from reticent.operators.execution import checkpoint, concurrently
-from reticent.operators.joins import join_groups, stack
+from reticent.operators.execution import checkpoint, concurrently, measure
+from reticent.operators.joins import fan_out_join, join_groups, join_through, stack
 
 
 def changed_privileges(policy: Policy, since: datetime) -> DataFrame:
@@ -63,18 +64,21 @@ def deciding_holders(held_rules: DataFrame) -> DataFrame:
 def overridden_grants(policy: Policy) -> DataFrame:
     """Per granted and denied holder, privilege and object: the users and targets in conflict.
 
-    The search starts from each user's denials and looks only at that user's own roles, so the
-    many holders with entries on a popular column are never paired with each other.
+    The search starts from each user's denials, so the many holders with entries on a popular
+    column are never paired with each other.
     """
     holdings, rules = policy.holdings_and_rules(policy.users)
-    holdings = checkpoint(holdings)
-    denials = holdings.join(rules.lookup.where("is_deny"), "holder")
-    grants = rules.lookup.where("NOT is_deny").selectExpr("holder AS granted_to", *TARGET)
-    conflicts = checkpoint(
-        denials.selectExpr(*ENTRY, "n_targets", "holder AS denied_to")
-        .join(holdings.selectExpr("principal", "holder AS granted_to"), "principal")
-        .join(grants, ["granted_to", *TARGET], "left_semi")
+    holdings, grants, denials = concurrently(
+        holdings.sparkSession,
+        partial(measure, holdings.drop("depth")),
+        partial(measure, rules.rows.where("NOT is_deny").select("holder", *TARGET)),
+        partial(measure, rules.rows.where("is_deny").drop("is_deny")),
     )
+    denied = fan_out_join(holdings.rows, denials, ["holder"]).withColumnRenamed(
+        "holder", "denied_to"
+    )
+    conflicts = join_through(denied, holdings, grants, "holder")
+    conflicts = checkpoint(conflicts.withColumnRenamed("holder", "granted_to"))
     pair = ["granted_to", "denied_to", "privilege", "object_name"]
     users = conflicts.groupBy(*pair).agg(F.expr("count(DISTINCT principal) AS n_users"))
     bundles = conflicts.drop("principal").distinct()
@@ -85,11 +89,12 @@ def repeated_grants(entries: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     """The grants whose principal also holds an equal or wider one."""
     holdings, grants = concurrently(
         entries.sparkSession,
-        hierarchy.holdings,
-        lambda: checkpoint(entries.where("op = 'GRANT'")),
+        lambda: measure(hierarchy.holdings()),
+        lambda: measure(as_rules(entries.where("op = 'GRANT'"))),
     )
+    own = grants.rows.select("holder", *SPELLING).toDF(*ENTRY)
     return (
-        with_covering_entries(grants.select(*ENTRY).join(holdings, "principal"), grants)
+        join_through(with_spellings(own), holdings, grants, "holder")
         .where("holder <> principal OR entry_object <> object_name OR entry_column <> column_name")
         .groupBy(*ENTRY)
         .agg(F.expr("count(1) AS n_covering"), F.expr("min(holder) AS covered_by"))

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reticent.access.catalog import TARGET, all_targets, named_targets, with_spellings
+from reticent.access.catalog import SPELLING, TARGET, all_targets, named_targets, with_spellings
 from reticent.operators.execution import measure
 from reticent.operators.joins import fan_out_join
 
 _BUNDLE = ["privilege", "object_name", "bundle"]
 
 
-def _count_per_bundle(members: DataFrame, *keys: str) -> DataFrame:
-    counted = members.groupBy(*keys, *_BUNDLE).agg(F.expr("count(1) AS n_targets"))
+def _count_per_bundle(members: DataFrame, name: str, *keys: str) -> DataFrame:
+    counted = members.groupBy(*keys, *_BUNDLE).agg(F.expr(f"count(1) AS {name}"))
     return counted.withColumnRenamed("bundle", "column_name")
 
 
@@ -26,23 +26,23 @@ class Bundles:
 
     def __init__(self, catalog: DataFrame, entries: DataFrame):
         targets = all_targets(catalog)
-        spelling = ["privilege", "entry_object", "entry_column"]
-        on_columns = entries.where("column_name <> '*'").select(*TARGET).distinct().toDF(*spelling)
-        named = with_spellings(targets).where("entry_column <> '*'").join(on_columns, spelling)
+        on_columns = entries.where("column_name <> '*'").select(*TARGET).distinct().toDF(*SPELLING)
+        named = with_spellings(targets).where("entry_column <> '*'").join(on_columns, SPELLING)
         own = named.selectExpr(*TARGET, "column_name AS bundle").distinct()
         self._members = measure(targets.join(own, TARGET, "left").fillna("*", ["bundle"]))
 
     @property
     def targets(self) -> DataFrame:
         """One target per bundle, with the `n_targets` that it stands for."""
-        return _count_per_bundle(self._members.rows)
+        return _count_per_bundle(self._members.rows, "n_targets")
 
     def touched(self, touches: DataFrame, key: str) -> DataFrame:
-        """Per `key`, the bundles that its touches reach into, with the `n_targets` named there.
+        """Per `key`, the bundles that its touches reach into, with `n_named` targets in each.
 
         A touch that names nothing gives a null column, which no entry covers.
         """
-        return _count_per_bundle(named_targets(touches, self._members.rows, "left").distinct(), key)
+        named = named_targets(touches, self._members.rows, "left").distinct()
+        return _count_per_bundle(named, "n_named", key)
 
     def spell_out(self, rows: DataFrame) -> DataFrame:
         """Repeat each row about a bundle for every target in it."""

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from reticent.operators.joins import stack
+from reticent.operators.periods import PERIOD
 
 COLUMN = ["object_name", "column_name"]
 TARGET = ["privilege", *COLUMN]
 ENTRY = ["principal", *TARGET]
+SPELLING = ["privilege", "entry_object", "entry_column"]
 
 
 def select_targets(columns: DataFrame) -> DataFrame:
@@ -37,23 +39,21 @@ def with_spellings(rows: DataFrame) -> DataFrame:
     ).selectExpr("*", "explode(array_distinct(array(column_name, '*'))) AS entry_column")
 
 
-def with_covering_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Pair each row's target with the entries that cover it.
-
-    Adds the entry's `holder`, `entry_object`, `entry_column` and `is_deny`, and its period if it
-    has one. Rows that already name a `holder` meet that holder's entries only.
-    """
-    spelled = with_spellings(rows)
-    entries = entries.selectExpr(
+def as_rules(entries: DataFrame) -> DataFrame:
+    """Each entry as its `holder`, its spelling and `is_deny`, with its period if it has one."""
+    return entries.selectExpr(
         "principal AS holder",
         "privilege",
         "object_name AS entry_object",
         "column_name AS entry_column",
         "op = 'DENY' AS is_deny",
-        *(column for column in entries.columns if column.startswith("valid_")),
+        *(column for column in PERIOD if column in entries.columns),
     )
-    shared = [column for column in entries.columns if column in spelled.columns]
-    return spelled.join(entries, shared)
+
+
+def with_covering_entries(targets: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair each target with the entries that cover it, `as_rules`."""
+    return with_spellings(targets).join(as_rules(entries), SPELLING)
 
 
 def touches_of(requests: DataFrame, *kept: str) -> DataFrame:

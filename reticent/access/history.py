@@ -15,7 +15,7 @@ from reticent.access.logs import DROPS_OBJECT, EDGE, SETS_EDGE, SETS_ENTRY, betw
 from reticent.access.policy import Policy
 from reticent.operators.execution import Measured, checkpoint, concurrently, measure
 from reticent.operators.graph import shortest_paths
-from reticent.operators.joins import stack
+from reticent.operators.joins import join_through, stack
 from reticent.operators.ordering import last_rows, with_preceding
 from reticent.operators.periods import (
     MAX_JOINED_PERIODS,
@@ -71,8 +71,8 @@ def holding_periods(membership_log: DataFrame, principals: DataFrame) -> DataFra
     ).distinct()
 
 
-def _period_counts(periods: Measured, keys: list[str], name: str) -> DataFrame:
-    return periods.lookup.groupBy(*keys).agg(F.expr(f"count(1) AS {name}"))
+def _period_counts(periods: Measured, keys: list[str], name: str) -> Measured:
+    return measure(periods.rows.groupBy(*keys).agg(F.expr(f"count(1) AS {name}")))
 
 
 class PolicyHistory:
@@ -110,11 +110,13 @@ class PolicyHistory:
         multiply by all who use it, just the instants of the attempts are looked up.
         """
         rules = self._rules(targets)
+        links = concurrently(
+            attempts.sparkSession,
+            lambda: _period_counts(self._holdings, _HOLDING, "n_held"),
+            lambda: _period_counts(rules, _RULE, "n_ruled"),
+        )
         routes = measure(
-            attempts.select(*ENTRY)
-            .distinct()
-            .join(_period_counts(self._holdings, _HOLDING, "n_held"), "principal")
-            .join(_period_counts(rules, _RULE, "n_ruled"), _RULE),
+            join_through(attempts.select(*ENTRY).distinct(), *links, "holder"),
             f"n_held * n_ruled > {MAX_JOINED_PERIODS}",
         )
         calm = routes.rows.where(f"NOT {routes.condition}").join(self._holdings.lookup, _HOLDING)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reticent.functions.sets import as_set
-from reticent.operators.execution import checkpoint, concurrently
-from reticent.operators.joins import join_groups, stack
+from reticent.operators.execution import checkpoint, concurrently, measure
+from reticent.operators.joins import fan_out_join, join_groups, stack
 from reticent.operators.ordering import first_rows
 
 
@@ -51,8 +51,12 @@ def visibility_counts(rows: DataFrame, readers: DataFrame) -> DataFrame:
     offers = clearances.selectExpr("*", "explode(array_append(granted, NULL)) AS compartment")
     levels = labels.groupBy("label_level").agg(F.expr("sum(n_rows) AS n_at_level"))
     filed = stack(_under_rarest_compartment(labels, offers), levels)
+    # In a struct, null joins with null.
+    offers, filed = (
+        side.withColumn("compartment", F.struct("compartment")) for side in (offers, filed)
+    )
     counts = (
-        join_groups(offers, filed, ["compartment"])
+        fan_out_join(offers, measure(filed), ["compartment"])
         .where("label_level <= clearance")
         .groupBy(*clearance)
         .agg(

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reticent.access.audit_log import AuditLog
-from reticent.access.catalog import ENTRY, TARGET, all_targets
+from reticent.access.catalog import ENTRY, all_targets
 from reticent.access.history import PolicyHistory
 from reticent.access.policy import Policy
-from reticent.operators.execution import lookup_table
+from reticent.operators.execution import lookup_table, measure
+from reticent.operators.joins import join_through
 
 _ASKED = ["principal", "statement"]
 
@@ -34,9 +35,8 @@ class Authorizer:
     """
 
     def __init__(self, policy: Policy):
-        holdings, rules = policy.holdings_and_rules()
-        self._holdings = lookup_table(holdings.drop("depth"))
-        self._rules = rules.lookup.drop("n_targets")
+        holdings, self._rules = policy.holdings_and_rules()
+        self._holdings = measure(holdings.drop("depth"))
         self._bundles = policy.bundles
 
     def _verdicts(self, log: AuditLog) -> DataFrame:
@@ -45,18 +45,15 @@ class Authorizer:
         # A statement reaches into about as many bundles as it has touches, which fit in one row.
         n_checks = F.count("*").over(Window.partitionBy("statement"))
         checks = lookup_table(touched.withColumn("n_checks", n_checks))
+        asked = log.requests.select(*_ASKED).distinct().join(checks, "statement")
         return (
-            log.requests.select(*_ASKED)
-            .distinct()
-            .join(checks, "statement")
-            .join(self._holdings, "principal")
-            .join(self._rules, ["holder", *TARGET])
-            .groupBy(*_ASKED, "n_checks", *TARGET, "n_targets")
+            join_through(asked, self._holdings, self._rules, "holder")
+            .groupBy(*asked.columns)
             .agg(F.expr("bool_or(is_deny) AS is_deny"))
             .groupBy(*_ASKED)
             .agg(
                 _decision(lacks_grant="count(1) < max(n_checks)"),
-                F.expr("sum(if(is_deny, n_targets, 0)) AS denied_targets"),
+                F.expr("sum(if(is_deny, n_named, 0)) AS denied_targets"),
             )
         )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from reticent.access.catalog import ENTRY, TARGET
 from reticent.access.policy import Hierarchy, Policy
 from reticent.functions.sets import set_fingerprint
-from reticent.operators.execution import checkpoint
+from reticent.operators.execution import checkpoint, concurrently, measure
 from reticent.operators.graph import unavoidable_edges
-from reticent.operators.joins import fan_out_join, join_groups, stack
+from reticent.operators.joins import fan_out_join, join_groups, join_through, stack
 
 
 def cycles(hierarchy: Hierarchy) -> DataFrame:
@@ -63,11 +64,15 @@ def edge_impact(policy: Policy) -> DataFrame:
     policy = replace(policy, hierarchy=replace(policy.hierarchy, with_routes=True))
     holdings, rules = policy.holdings_and_rules(policy.users)
     counts = [F.expr("count_if(NOT is_deny) AS grants"), F.expr("count_if(is_deny) AS denials")]
-    lost = checkpoint(_roles_lost(policy.hierarchy))
+    holdings, lost = concurrently(
+        holdings.sparkSession,
+        partial(measure, holdings),
+        lambda: checkpoint(_roles_lost(policy.hierarchy)),
+    )
     lost_rules = fan_out_join(lost, rules, ["holder"])
     gone = checkpoint(lost_rules.groupBy("edge", *ENTRY, "n_targets").agg(*counts))
-    at_stake = gone.select(*ENTRY).distinct().join(holdings, "principal")
-    held = at_stake.join(rules.lookup, ["holder", *TARGET]).groupBy(*ENTRY).agg(*counts)
+    at_stake = gone.select(*ENTRY).distinct()
+    held = join_through(at_stake, holdings, rules, "holder").groupBy(*ENTRY).agg(*counts)
     outcomes = stack(
         policy.hierarchy.edges.where("kind = 'role'").selectExpr("struct(src, dst) AS edge"),
         lost.selectExpr("edge", "holder = edge.dst AS is_cut_off"),

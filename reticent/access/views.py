@@ -15,9 +15,9 @@ from reticent.access.history import PolicyHistory
 from reticent.access.policy import Policy
 from reticent.access.requests import decide_at_time
 from reticent.functions.sets import as_text, set_fingerprint
-from reticent.operators.execution import checkpoint, lookup_table, measure
+from reticent.operators.execution import checkpoint, concurrently, lookup_table, measure
 from reticent.operators.graph import Labels, shortest_paths
-from reticent.operators.joins import fan_out_join, join_groups, stack
+from reticent.operators.joins import fan_out_join, join_groups, join_through, stack
 
 VIEW_COLUMN = ["view_name", "view_column"]
 SOURCE_COLUMN = ["source_object", "source_column"]
@@ -98,9 +98,11 @@ def grants_behind(findings: DataFrame, policy: Policy) -> DataFrame:
     exposed = findings.selectExpr("principal", *_VIEW_AS_COLUMN).distinct()
     views = select_targets(policy.catalog.where("object_kind = 'view'"))
     grants = policy.rules(views).where("NOT is_deny AND entry_object <> '*'")
+    links = concurrently(
+        findings.sparkSession, lambda: measure(policy.hierarchy.holdings()), lambda: measure(grants)
+    )
     return (
-        exposed.join(policy.hierarchy.holdings(), "principal")
-        .join(grants, ["holder", *COLUMN])
+        join_through(exposed, *links, "holder")
         .groupBy("holder", "entry_object", "entry_column")
         .agg(F.expr("count(DISTINCT principal)"))
         .toDF("principal", *COLUMN, "users_exposed")

@@ -9,28 +9,69 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reticent.access.catalog import COLUMN
 from reticent.functions.sets import as_set, as_text
-from reticent.operators.execution import concurrently, lookup_table, measure
+from reticent.operators.execution import checkpoint, concurrently, lookup_table, measure
 from reticent.operators.graph import shortest_paths
 from reticent.operators.joins import join_groups, stack
 from reticent.operators.ordering import first_rows
 
 FACT = ["owner", "attribute"]
 
+# An attribute is common if it is a premise of more dependencies than this.
+COMMON_USES = 32
+
 Transformation = Callable[[DataFrame], DataFrame]
 
 
-def _applicable(facts: DataFrame, premises: DataFrame) -> DataFrame:
-    timing = [F.expr("max(since) AS since")] if "since" in facts.columns else []
+class _Rules:
+    """Dependencies as one row per premise, ready to be matched against facts.
+
+    An attribute such as a person's key can be a premise of very many dependencies and known to
+    very many owners. Such a premise `is_deferred`: it is checked only for the owners who have all
+    the other premises of a dependency, instead of pairing all owners with all dependencies.
+    """
+
+    def __init__(self, premises: DataFrame):
+        self._deferred, self._leading = concurrently(
+            premises.sparkSession,
+            lambda: measure(premises.where("is_deferred")),
+            lambda: lookup_table(premises.where("NOT is_deferred")),
+        )
+
+    def applicable(self, facts: DataFrame) -> DataFrame:
+        match = ["owner", *COLUMN, "conclusion", "n_premises"]
+        tally = [F.expr("sum(n_known) AS n_known")]
+        tally += [F.expr("max(since) AS since")] if "since" in facts.columns else []
+        facts = facts.selectExpr("*", "1L AS n_known")
+        led = facts.join(self._leading, "attribute").groupBy(*match, "n_leading").agg(*tally)
+        led = led.where("n_known = n_leading")
+        if not self._deferred.count:
+            return led
+        rest = led.select(*match).join(self._deferred.lookup, match[1:]).join(facts, FACT)
+        return stack(led, rest).groupBy(*match).agg(*tally).where("n_known = n_premises")
+
+
+def _premises(described: DataFrame) -> DataFrame:
+    """One row per declared dependency and attribute on its left side."""
+    premises = described.withColumn("left_side", as_set("determined_by")).selectExpr(
+        *COLUMN,
+        "attribute AS conclusion",
+        "size(left_side) AS n_premises",
+        "explode(left_side) AS attribute",
+    )
+    uses = premises.groupBy("attribute").agg(F.expr("count(1) AS n_uses"))
+    # A left side fits in one row, so this window is small. Its rarest premise always leads.
+    left_side = Window.partitionBy(*COLUMN)
+    is_rarest = F.row_number().over(left_side.orderBy("n_uses", "attribute")) == 1
     return (
-        facts.join(premises, "attribute")
-        .groupBy("owner", *COLUMN, "conclusion", "n_premises")
-        .agg(F.expr("count(1) AS n_known"), *timing)
-        .where("n_known = n_premises")
+        join_groups(premises, uses, ["attribute"])
+        .withColumn("is_deferred", (F.col("n_uses") > COMMON_USES) & ~is_rarest)
+        .withColumn("n_leading", F.expr("count_if(NOT is_deferred)").over(left_side))
+        .drop("n_uses")
     )
 
 
@@ -66,19 +107,14 @@ class Dependencies:
     def __init__(self, catalog: DataFrame):
         described = catalog.where("attribute_name IS NOT NULL")
         described = described.withColumnRenamed("attribute_name", "attribute")
-        premises = described.withColumn("left_side", as_set("determined_by")).selectExpr(
-            *COLUMN,
-            "attribute AS conclusion",
-            "size(left_side) AS n_premises",
-            "explode(left_side) AS attribute",
-        )
-        sides = premises.selectExpr("explode(array(attribute, conclusion)) AS attribute")
-        secrets = described.where("is_sensitive").select("attribute", "is_sensitive")
         self.columns = described.select(*COLUMN, "object_kind", "attribute")
-        self.premises, self._chained, self._sides, self._secrets = concurrently(
+        self.premises = checkpoint(_premises(described))
+        sides = self.premises.selectExpr("explode(array(attribute, conclusion)) AS attribute")
+        secrets = described.where("is_sensitive").select("attribute", "is_sensitive")
+        self._declared, self._chained, self._sides, self._secrets = concurrently(
             catalog.sparkSession,
-            lambda: lookup_table(premises),
-            lambda: lookup_table(_with_chains(premises)),
+            lambda: _Rules(self.premises),
+            lambda: _Rules(_with_chains(self.premises)),
             lambda: lookup_table(sides.distinct()),
             lambda: lookup_table(secrets.distinct()),
         )
@@ -92,7 +128,7 @@ class Dependencies:
 
     def applicable(self, facts: DataFrame) -> DataFrame:
         """Each owner and dependency whose whole left side is among the owner's distinct facts."""
-        return _applicable(facts, self.premises)
+        return self._declared.applicable(facts)
 
     def derive(self, facts: DataFrame) -> DataFrame:
         """The further facts that follow from the distinct `facts`.
@@ -102,7 +138,7 @@ class Dependencies:
         Chains are closed beforehand in the catalog, so the facts, which are far more, take one
         step for a chain of any length.
         """
-        return _until_stable(self.involved(facts), lambda known: _applicable(known, self._chained))
+        return _until_stable(self.involved(facts), self._chained.applicable)
 
     def derive_stepwise(self, facts: DataFrame, usable: Transformation) -> DataFrame:
         """Like `derive`, but link by link and only through the `usable` dependencies."""

@@ -13,6 +13,9 @@ from reticent.operators.execution import Measured, checkpoint, measure, spread
 # In a many-to-many join, a task pairs at most about this many rows of one key from each side.
 TILE_ROWS = 1000
 
+# Up to this many links of a key are simply all tried.
+FEW_LINKS = 64
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -58,6 +61,37 @@ def fan_out_join(
     return tiled("left", "right").join(tiled("right", "left"), tile).drop("_left", "_right")
 
 
+def join_through(
+    pairs: DataFrame, left: Measured, right: Measured, via: str, few_links: int = FEW_LINKS
+) -> DataFrame:
+    """Give each pair every `via` that `left` links to its one end and `right` to its other.
+
+    The ends are the columns that each table shares with `pairs`. An example is the roles that a
+    user holds and that have an entry on a column. Trying all roles of a service account for each
+    of its columns is quadratic, and so is trying all holders of a popular column for each of its
+    users. So each pair is searched from the end that has fewer links.
+    """
+
+    def end(links: Measured) -> list[str]:
+        return [column for column in links.rows.columns if column in pairs.columns]
+
+    def degrees(links: Measured, name: str) -> DataFrame:
+        return links.rows.groupBy(*end(links)).agg(F.expr(f"count(1) AS {name}"))
+
+    def search(rows: DataFrame, start: Measured, other: Measured) -> DataFrame:
+        return rows.join(start.lookup, end(start)).join(other.lookup, [via, *end(other)])
+
+    busy = measure(degrees(left, "_n_left").where(f"_n_left > {few_links}"))
+    if not busy.count:
+        return search(pairs, left, right)
+    sized = pairs.join(busy.lookup, end(left), "left").fillna(0, ["_n_left"])
+    sized = checkpoint(sized.join(measure(degrees(right, "_n_right")).lookup, end(right)))
+    return stack(
+        search(sized.where("_n_left <= _n_right"), left, right),
+        search(sized.where("_n_left > _n_right"), right, left),
+    ).drop("_n_left", "_n_right")
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that one lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

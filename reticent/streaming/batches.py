@@ -88,7 +88,10 @@ class LiveTable:
     def fold(
         self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Merge `rows` into what earlier batches left under their keys; return those keys' rows."""
+        """Merge `rows` into what earlier batches left under their keys; return those keys' rows.
+
+        A key of which `combine` keeps none of the new rows is neither touched nor returned.
+        """
         rows = checkpoint(combine(rows))
         keys = rows.select(*self._key).distinct()
         if version > 1:

@@ -22,10 +22,6 @@ AVERAGES = "public/department_averages"
 _TOTALS = "restricted/department_totals"
 
 
-def _changed_keys(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("verdict = 'valid'").select("emp_id").distinct()
-
-
 class EmployeeKeeper:
     """Keeps `employees` current and appends invalid changes to `quarantine`.
 
@@ -39,17 +35,17 @@ class EmployeeKeeper:
         self.table = LiveTable(store, "employees", ["emp_id"])
         self.original = self.table.start_from(employees)
 
-    def __call__(self, arrivals: DataFrame, version: int) -> DataFrame:
-        """Merge one batch and return the new rows of the keys that it touched."""
+    def __call__(self, arrivals: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+        """Merge one batch; return the keys that it may have changed, and their new rows."""
         valid = arrivals.where("verdict = 'valid'").drop("logged_at", "principal", "verdict")
         deciding, _ = concurrently(
             self._store.spark,
             lambda: self._deciding.fold(version, valid, without_superseded),
             lambda: self._store.write("quarantine", arrivals.where("verdict <> 'valid'"), version),
         )
-        keys = _changed_keys(arrivals)
+        keys = deciding.select("emp_id").distinct()
         merged = merge_changes(self.original.join(keys, "emp_id", "left_semi"), deciding)
-        return self.table.replace(version, keys, merged)
+        return keys, self.table.replace(version, keys, merged)
 
 
 class AverageKeeper:
@@ -65,9 +61,8 @@ class AverageKeeper:
         store.write(_TOTALS, group_totals(self._employees.original, ["dept_id"], "salary"), 0)
 
     def __call__(self, arrivals: DataFrame, version: int) -> None:
-        before = self._employees.table.read(version - 1)
-        before = before.join(_changed_keys(arrivals), "emp_id", "left_semi")
-        after = self._employees(arrivals, version)
+        keys, after = self._employees(arrivals, version)
+        before = self._employees.table.read(version - 1).join(keys, "emp_id", "left_semi")
         movements = stack(
             self._store.read(_TOTALS, version - 1),
             before.selectExpr("dept_id", "-salary AS total", "-1 AS size"),

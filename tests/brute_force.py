@@ -51,3 +51,14 @@ def replay_changes(employees: list[dict], changes: list[dict]) -> tuple[dict, di
         elif key in table:
             table[key].update(written)
     return table, refused
+
+
+def known_since(facts: dict[str, int], dependencies: list[tuple[list[str], str]]) -> dict[str, int]:
+    """The earliest time at which each attribute is given or follows from others."""
+    known = dict(facts)
+    for _ in dependencies:
+        for left_side, conclusion in dependencies:
+            if all(premise in known for premise in left_side):
+                since = max(known[premise] for premise in left_side)
+                known[conclusion] = min(since, known.get(conclusion, since))
+    return known

@@ -6,8 +6,18 @@ import random
 
 import pytest
 
+from reticent.dependencies.closure import Dependencies
 from reticent.registry import QUERIES
-from tests.support import assert_same_rows, at, defined_result, rows_of, write_database
+from tests.brute_force import known_since
+from tests.support import (
+    assert_same_rows,
+    at,
+    defined_result,
+    frame,
+    rows_of,
+    table,
+    write_database,
+)
 
 USERS = [("ann", "user"), ("bo", "user")]
 SECRET = ("ledger", "pay", "table", "pay", True)
@@ -75,6 +85,33 @@ def deep_dir(tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize("name", ["view_bypass_audit", "role_edge_impact", "fd_decision"])
+@pytest.mark.parametrize("name", ["view_bypass_remediation", "role_edge_impact", "fd_decision"])
 def test_chains_of_any_length(spark, deep_dir, name):
     _assert_as_defined(spark, deep_dir, name)
+
+
+def test_an_attribute_that_is_a_premise_of_most_dependencies(spark):
+    draw = random.Random(2)
+    names = [f"a{n}" for n in range(40)]
+    dependencies = [
+        (draw.sample(names, draw.randint(0, 2)) + ["key", "year"][: draw.randint(1, 2)], name)
+        for name in draw.choices([*names, "year"], k=90)
+    ] + [([draw.choice(names)], name) for name in draw.choices([*names, "key"], k=10)]
+    catalog = [
+        (f"rule{n}", "c", "lookup", conclusion, False, None, left_side)
+        for n, (left_side, conclusion) in enumerate(dependencies)
+    ]
+    owners = [
+        {name: draw.randrange(50) for name in draw.choices([*names, *["key", "year"] * 8], k=6)}
+        for _ in range(30)
+    ]
+    rows = [(n, *fact) for n, facts in enumerate(owners) for fact in facts.items()]
+    derived = Dependencies(table(spark, "object_columns", catalog)).derive(
+        frame(spark, rows, "owner bigint, attribute string, since bigint")
+    )
+    expected = [
+        (n, *fact)
+        for n, facts in enumerate(owners)
+        for fact in known_since(facts, dependencies).items() - facts.items()
+    ]
+    assert_same_rows(derived.groupBy("owner", "attribute").min("since"), expected)

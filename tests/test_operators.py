@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reticent.operators.constraints import with_broken_rule
 from reticent.operators.execution import MAX_BROADCAST_BYTES, measure
 from reticent.operators.graph import shortest_paths, unavoidable_edges
-from reticent.operators.joins import fan_out_join
+from reticent.operators.joins import fan_out_join, join_through
 from reticent.operators.linear import determined_unknowns
 from reticent.operators.ordering import with_position, with_preceding
 from reticent.operators.overlap import largest_earlier_overlap, similar_pairs
@@ -80,6 +80,27 @@ def test_the_pairs_of_a_hot_key_are_tiled_over_many_tasks(scattered):
     assert max(Counter(row[3] for row in rows).values()) < len(rows) / 4
 
 
+@pytest.mark.parametrize("few_links", [2, 1000])
+def test_common_links_are_found_from_either_end(scattered, few_links):
+    draw = random.Random(10)
+
+    def skewed_rows() -> set[tuple[int, int]]:
+        return {(int(draw.paretovariate(1)), draw.randrange(20)) for _ in range(120)}
+
+    pairs, left, right = skewed_rows(), skewed_rows(), skewed_rows()
+    found = join_through(
+        frame(scattered, pairs, "a bigint, b bigint"),
+        measure(frame(scattered, left, "a bigint, via bigint")),
+        measure(frame(scattered, right, "b bigint, via bigint")),
+        "via",
+        few_links,
+    )
+    expected = [
+        (a, b, v) for a, b in pairs for v in range(20) if (a, v) in left and (b, v) in right
+    ]
+    assert_same_rows(found.select("a", "b", "via"), expected)
+
+
 def _graph(spark, edges):
     return frame(spark, edges, "src bigint, dst bigint")
 
