@@ -121,10 +121,10 @@ class Dependencies:
 
     def involved(self, rows: DataFrame) -> DataFrame:
         """The rows whose `attribute` is on either side of some dependency."""
-        return rows.join(self._sides, "attribute", "left_semi")
+        return join_groups(rows, self._sides, ["attribute"], "left_semi")
 
     def only_sensitive(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._secrets, "attribute", "left_semi")
+        return join_groups(rows, self._secrets, ["attribute"], "left_semi")
 
     def applicable(self, facts: DataFrame) -> DataFrame:
         """Each owner and dependency whose whole left side is among the owner's distinct facts."""

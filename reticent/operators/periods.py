@@ -86,7 +86,7 @@ def flags_at(
     Most keys have few periods and are simply joined. For a key with many, that would compare
     every point with every period, so its points and borders are sorted together and swept.
     """
-    stored = measure(periods)
+    stored = measure(periods.dropna(subset=list(keys)))
     busy = measure(stored.rows.groupBy(*keys).count().where(f"count > {max_joined}"))
     if not busy.count:
         return _flags_by_join(points, stored.lookup, keys, flag)
@@ -100,7 +100,8 @@ def flags_at(
 def _flags_by_join(
     points: DataFrame, periods: DataFrame, keys: Sequence[str], flag: str
 ) -> DataFrame:
-    same_key = " AND ".join(f"point.{key} = period.{key}" for key in keys)
+    # Null-safe keys, as in `join_groups`, so that a hot key can be split.
+    same_key = " AND ".join(f"point.{key} <=> period.{key}" for key in keys)
     is_open = F.expr(f"{same_key} AND valid_from <= ts AND (valid_to IS NULL OR ts < valid_to)")
     joined = points.alias("point").join(periods.alias("period"), is_open, "left")
     return joined.select("point.*", flag)

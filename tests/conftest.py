@@ -22,6 +22,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         # An odd offset, so that nothing passes only because the session happens to be in UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
