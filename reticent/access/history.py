@@ -29,6 +29,7 @@ from reticent.operators.periods import (
     with_open_counts,
 )
 
+_ALWAYS = "TIMESTAMP '0001-01-01'"
 _HOLDING = ["principal", "holder"]
 _RULE = ["holder", *TARGET]
 
@@ -67,7 +68,7 @@ def holding_periods(membership_log: DataFrame, principals: DataFrame) -> DataFra
     return stack(
         edges.selectExpr("src AS principal", "dst AS holder", *PERIOD),
         inherited.drop("via"),
-        principals.selectExpr("principal", "principal AS holder"),
+        principals.selectExpr("principal", "principal AS holder", f"{_ALWAYS} AS valid_from"),
     ).distinct()
 
 

@@ -1,4 +1,4 @@
-"""Half-open periods of time, from `valid_from` up to `valid_to`; a null end is open."""
+"""Half-open periods of time, from `valid_from` up to `valid_to`; a null `valid_to` is open."""
 
 from __future__ import annotations
 

@@ -35,7 +35,7 @@ def _assert_as_defined(spark, data_dir: str, name: str) -> None:
 
 @pytest.fixture(scope="module")
 def restless_dir(tmp_path_factory) -> str:
-    """A membership, a link between two roles and an entry that each change hundreds of times."""
+    """Memberships and entries, of users and of roles, that each change hundreds of times."""
     draw = random.Random(1)
 
     def moments():
@@ -46,6 +46,7 @@ def restless_dir(tmp_path_factory) -> str:
         memberships += [(ts, draw.choice(["ADD", "DROP"]), *edge) for ts in moments()]
     ops = ["GRANT", "GRANT", "GRANT", "DENY", "REVOKE", "DROP_OBJECT"]
     entries = [(ts, draw.choice(ops), "staff", "SELECT", "ledger", "*") for ts in moments()]
+    entries += [(ts, draw.choice(ops[2:5]), "bo", "SELECT", "ledger", "pay") for ts in moments()]
     entries.append((at(2000), "GRANT", "ann", "SELECT", "*", "*"))
     touches = [("SELECT", "ledger", "pay")]
     requests = [(ts, ts, draw.choice(["ann", "bo"]), touches) for ts in moments()]
