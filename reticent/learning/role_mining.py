@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reticent.access.catalog import ENTRY, TARGET
-from reticent.operators.execution import checkpoint
+from reticent.operators.execution import checkpoint, lookup_table, measure
 from reticent.operators.joins import join_groups, stack
 from reticent.operators.ordering import with_position
 
@@ -30,34 +30,29 @@ _TIER_RATIO = 8
 _MIN_PROGRESS = 0.05
 
 
-def _ranked_rights(needs: DataFrame, allowed: DataFrame, min_users: int) -> DataFrame:
-    """The allowed targets that enough users need, with `is_needed`, their `tier` and a `rank`."""
-    demand = needs.groupBy(*TARGET).count().where(f"count >= {min_users}")
-    rights = allowed.select(*ENTRY).join(needs.selectExpr("*", "true AS is_needed"), ENTRY, "left")
-    return join_groups(rights, demand, TARGET).selectExpr(
-        *ENTRY,
-        "is_needed IS NOT NULL AS is_needed",
-        f"floor(log({_TIER_RATIO}, count)) AS tier",
-        f"struct(-count AS rarity, {', '.join(TARGET)}) AS rank",
-    )
+def _ranked_targets(rights: DataFrame, min_users: int) -> DataFrame:
+    """The targets that enough users need, with their `tier` and their `rank` by demand."""
+    demand = rights.where("is_needed").groupBy(*TARGET).count().where(f"count >= {min_users}")
+    ranked = with_position(checkpoint(demand), [], [F.desc("count"), *TARGET], "rank")
+    return ranked.selectExpr(*TARGET, "rank", f"floor(log({_TIER_RATIO}, count)) AS tier")
 
 
-def _with_candidacy(rights: DataFrame, step: int) -> DataFrame:
-    """Add the `role` that the right's principal points at in its tier; drop those with no need."""
+def _with_seed(rights: DataFrame) -> DataFrame:
+    """Add `seed`, the rank that the right's principal points at in its tier, if at any."""
     choices = rights.where("is_needed").groupBy("principal", "tier")
-    chosen = choices.agg(F.expr(f"struct({step} AS step, min(rank) AS seed) AS role"))
-    return join_groups(rights, chosen, ["principal", "tier"])
+    return join_groups(rights, choices.agg(F.expr("min(rank) AS seed")), ["principal", "tier"])
 
 
 def _permissions(candidacies: DataFrame, min_users: int, min_share: float) -> DataFrame:
-    votes = candidacies.groupBy("role", "rank").agg(
+    """The `rank` of each target in the role around each `seed`."""
+    votes = candidacies.groupBy("seed", "rank").agg(
         F.expr("count(1) AS n_allowed"), F.expr("count_if(is_needed) AS n_needing")
     )
-    sizes = votes.where(f"rank = role.seed AND n_needing >= {min_users}")
+    sizes = votes.where(f"rank = seed AND n_needing >= {min_users}")
     return (
-        votes.join(sizes.selectExpr("role", "n_allowed AS n_candidates"), "role")
+        votes.join(sizes.selectExpr("seed", "n_allowed AS n_candidates"), "seed")
         .where(f"n_allowed = n_candidates AND n_needing >= {min_share} * n_candidates")
-        .select("role", "rank")
+        .select("seed", "rank")
     )
 
 
@@ -70,32 +65,41 @@ def mine_roles(
     'direct' grant for a need too rare to earn one. A role takes `min_users` candidates, and each
     of its permissions is needed by at least the share `min_share` of them.
     """
-    needs = checkpoint(used.select(*ENTRY).distinct().join(allowed, ENTRY, "left_semi"))
-    enough = _MIN_PROGRESS * needs.count()
-    rights = _ranked_rights(needs, allowed, min_users)
+    marked = stack(allowed.selectExpr(*ENTRY, "1 AS has"), used.selectExpr(*ENTRY, "1 AS uses"))
+    merged = marked.groupBy(*ENTRY).agg(
+        F.expr("count(has) > 0 AS is_allowed"), F.expr("count(uses) > 0 AS is_needed")
+    )
+    needs = measure(merged.where("is_allowed"), "is_needed")
+    targets = lookup_table(_ranked_targets(needs.rows, min_users))
+    rights = needs.rows.join(targets, TARGET).select("principal", "rank", "tier", "is_needed")
     granted = []
     for step in count(1):
-        candidacies = checkpoint(_with_candidacy(checkpoint(rights), step))
-        permissions = _permissions(candidacies, min_users, min_share)
-        offers = checkpoint(candidacies.join(permissions, ["role", "rank"]).drop("rank"))
-        fits = offers.groupBy("principal", "role").agg(F.expr("avg(int(is_needed)) AS fit"))
+        candidacies = checkpoint(_with_seed(checkpoint(rights)))
+        permissions = lookup_table(_permissions(candidacies, min_users, min_share))
+        offers = candidacies.join(permissions, ["seed", "rank"])
+        fits = offers.groupBy("principal", "seed").agg(F.expr("avg(int(is_needed)) AS fit"))
         members = fits.where(F.col("fit") >= _MIN_FIT)
-        granted.append(checkpoint(join_groups(offers, members, ["principal", "role"], "left_semi")))
-        if granted[-1].where("is_needed").count() <= enough:
+        taken = measure(join_groups(offers, members, ["principal", "seed"]), "is_needed")
+        granted.append(taken.rows.selectExpr("principal", "rank", "seed", f"{step} AS step"))
+        if taken.count <= _MIN_PROGRESS * needs.count:
             break
         # A need that was pointed at and found no role is not pointed at again.
-        rights = candidacies.where("rank <> role.seed").drop("role")
-        rights = rights.join(granted[-1], ENTRY, "left_anti")
-    return _as_proposal(stack(*granted), needs)
-
-
-def _as_proposal(granted: DataFrame, needs: DataFrame) -> DataFrame:
-    numbers = with_position(granted.select("role").distinct(), [], ["role"])
-    named = granted.join(numbers.selectExpr("role", "'role_' || position AS role_name"), "role")
+        rights = candidacies.where("rank <> seed").drop("seed")
+        rights = rights.join(taken.rows, ["principal", "rank"], "left_anti")
+    return _as_proposal(stack(*granted), targets, needs.rows.where("is_needed"))
+
+
+def _as_proposal(granted: DataFrame, targets: DataFrame, needs: DataFrame) -> DataFrame:
+    role = ["step", "seed"]
+    numbers = with_position(checkpoint(granted.select(*role).distinct()), [], role)
+    names = lookup_table(numbers.selectExpr(*role, "'role_' || position AS role_name"))
+    members = granted.select(*role, "principal").distinct().join(names, role)
+    permissions = granted.select(*role, "rank").distinct().join(names, role).join(targets, "rank")
+    direct = needs.join(granted.join(targets, "rank"), ENTRY, "left_anti")
     return stack(
-        named.selectExpr("'member' AS entry_kind", "role_name", "principal").distinct(),
-        named.selectExpr("'permission' AS entry_kind", "role_name", *TARGET).distinct(),
-        needs.join(granted, ENTRY, "left_anti").selectExpr("'direct' AS entry_kind", *ENTRY),
+        members.selectExpr("'member' AS entry_kind", "role_name", "principal"),
+        permissions.selectExpr("'permission' AS entry_kind", "role_name", *TARGET),
+        direct.selectExpr("'direct' AS entry_kind", *ENTRY),
     )
 
 

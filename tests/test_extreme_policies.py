@@ -76,17 +76,24 @@ def deep_dir(tmp_path_factory) -> str:
         catalog.append((f"v{n}", "pay", "view", None, False, [source]))
         catalog.append((f"codes{n}", "c", "lookup", f"a{n + 1}", False, None, [f"a{n}"]))
     entries = [("DENY", f"r{depth}", "ledger"), ("GRANT", "r30", f"v{depth - 1}")]
+    requests = [
+        (at(1), at(1), user, [("SELECT", name, "*")])
+        for user in ("ann", "bo")
+        for name in ("start", "ledger", f"v{depth - 1}")
+    ]
     return write_database(
         tmp_path_factory.mktemp("deep"),
         db_principals=USERS + [(f"r{n}", "role") for n in range(depth + 1)],
         object_columns=catalog,
         membership_log=_numbered([(at(0), "ADD", *edge) for edge in edges]),
         policy_log=_numbered([(at(0), op, who, "SELECT", on, "*") for op, who, on in entries]),
-        access_requests=[(1, at(1), at(1), "ann", [("SELECT", "start", "*")])],
+        access_requests=_numbered(requests),
     )
 
 
-@pytest.mark.parametrize("name", ["view_bypass_remediation", "role_edge_impact", "fd_decision"])
+@pytest.mark.parametrize(
+    "name", ["view_bypass_remediation", "authorize_requests", "role_edge_impact", "fd_decision"]
+)
 def test_chains_of_any_length(spark, deep_dir, name):
     _assert_as_defined(spark, deep_dir, name)
 
