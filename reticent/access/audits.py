@@ -40,7 +40,7 @@ def changed_privileges(policy: Policy, since: datetime) -> DataFrame:
 def unexercised_privileges(policy: Policy, exercised: DataFrame) -> DataFrame:
     """The privileges that a user has on an object that none of their `exercised` touches uses."""
     on_object = ["principal", "privilege", "object_name"]
-    allowed = policy.allowed(policy.users)
+    allowed = policy.bundled_privileges(policy.users).where("effect = 'ALLOW'")
     held = allowed.groupBy(*on_object).agg(F.expr("sum(n_targets) AS allowed_targets"))
     return held.join(exercised.select(*on_object).distinct(), on_object, "left_anti")
 
@@ -74,9 +74,8 @@ def overridden_grants(policy: Policy) -> DataFrame:
         partial(measure, rules.rows.where("NOT is_deny").select("holder", *TARGET)),
         partial(measure, rules.rows.where("is_deny").drop("is_deny")),
     )
-    denied = fan_out_join(holdings.rows, denials, ["holder"]).withColumnRenamed(
-        "holder", "denied_to"
-    )
+    denied = fan_out_join(holdings.rows, denials, ["holder"])
+    denied = denied.withColumnRenamed("holder", "denied_to")
     conflicts = join_through(denied, holdings, grants, "holder")
     conflicts = checkpoint(conflicts.withColumnRenamed("holder", "granted_to"))
     pair = ["granted_to", "denied_to", "privilege", "object_name"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reticent.access.bundles import Bundles
-from reticent.access.catalog import with_covering_entries
+from reticent.access.catalog import ENTRY, with_covering_entries
 from reticent.access.logs import edges_in_force, entries_in_force
 from reticent.operators.execution import Measured, checkpoint, concurrently, measure
 from reticent.operators.graph import shortest_paths
@@ -145,20 +145,24 @@ class Policy:
     def held_rules(
         self, among: DataFrame | None = None, targets: DataFrame | None = None
     ) -> DataFrame:
-        """One row per principal, target and covering entry that the principal holds."""
+        """The join of `holdings_and_rules`: each principal with each rule that it holds."""
         return fan_out_join(*self.holdings_and_rules(among, targets), ["holder"])
 
+    def bundled_privileges(self, among: DataFrame | None = None) -> DataFrame:
+        """The `effect` per principal and bundle of `n_targets` targets."""
+        return self.held_rules(among).groupBy(*ENTRY, "n_targets").agg(F.expr(EFFECT))
+
     def privileges(
         self, among: DataFrame | None = None, targets: DataFrame | None = None
     ) -> DataFrame:
         """The `effect`, ALLOW or DENY, per principal and target; no row means no access.
 
-        `among` and `targets` keep what is not needed from being built. Without `targets` the
-        rows are about `bundles`, which can spell them out.
+        The full table has a row for every principal and every column open to it. Where only part
+        is needed, `among` and `targets` keep the rest from being built.
         """
-        held = self.held_rules(among, targets)
-        keys = held.drop("holder", "depth", "is_deny").columns
-        return held.groupBy(*keys).agg(F.expr(EFFECT))
+        if targets is None:
+            return self.bundles.spell_out(self.bundled_privileges(among))
+        return self.held_rules(among, targets).groupBy(*ENTRY).agg(F.expr(EFFECT))
 
     def allowed(
         self, among: DataFrame | None = None, targets: DataFrame | None = None

@@ -28,7 +28,7 @@ def cycles(hierarchy: Hierarchy) -> DataFrame:
 def roles_with_equal_access(policy: Policy) -> DataFrame:
     """Group the roles whose effective privileges are the same, by a fingerprint of them."""
     profiles = checkpoint(
-        policy.privileges(policy.roles)
+        policy.bundled_privileges(policy.roles)
         .groupBy(F.expr("principal AS role_name"))
         .agg(
             set_fingerprint(*TARGET, "effect").alias("profile"),

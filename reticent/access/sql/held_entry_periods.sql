@@ -1,7 +1,8 @@
 -- When each principal held each covering entry; an open period ends at infinity.
 -- uses: membership_history, targets
 WITH RECURSIVE held(principal, holder, since, until) AS (
-    SELECT principal, principal, '-infinity'::TIMESTAMPTZ, 'infinity'::TIMESTAMPTZ FROM db_principals
+    SELECT principal, principal, '-infinity'::TIMESTAMPTZ, 'infinity'::TIMESTAMPTZ
+    FROM db_principals
     UNION
     SELECT principal, role_name, greatest(since, valid_from), least(until, valid_to)
     FROM held JOIN membership_history ON member_name = holder

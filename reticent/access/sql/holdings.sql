@@ -2,4 +2,5 @@
 -- uses: role_closure
 SELECT principal, kind, principal AS holder, 0 AS depth FROM db_principals
 UNION ALL
-SELECT principal, kind, role_name, depth FROM db_principals JOIN role_closure ON member_name = principal
+SELECT principal, kind, role_name, depth FROM db_principals
+JOIN role_closure ON member_name = principal

@@ -6,11 +6,13 @@ WITH links AS (
     FROM object_columns WHERE object_kind = 'view'
     WINDOW whole AS (PARTITION BY object_name)
 ), pairs AS (
-    SELECT n.object_name AS name_view, s.object_name AS secret_view, attribute_name AS link_attribute
+    SELECT n.object_name AS name_view, s.object_name AS secret_view,
+           attribute_name AS link_attribute
     FROM links n JOIN links s USING (attribute_name)
     WHERE n.has_name AND NOT n.has_secret AND s.has_secret AND NOT s.has_name
 ), readable AS (
-    SELECT principal, object_name, list(attribute_name) AS attributes, bool_or(is_sensitive) AS secret
+    SELECT principal, object_name, list(attribute_name) AS attributes,
+           bool_or(is_sensitive) AS secret
     FROM column_access WHERE kind = 'user' AND effect = 'ALLOW' AND object_kind = 'view'
     GROUP BY ALL
 )

@@ -6,7 +6,8 @@ WITH readable AS (
     FROM column_access a WHERE kind = 'role' AND effect = 'ALLOW'
 )
 SELECT principal AS role_name, object_name AS view_name,
-       coalesce(string_agg(column_name, ',' ORDER BY column_name) FILTER (NOT leaks), '') AS keep_columns,
+       coalesce(string_agg(column_name, ',' ORDER BY column_name) FILTER (NOT leaks), '')
+           AS keep_columns,
        string_agg(column_name, ',' ORDER BY column_name) FILTER (leaks) AS drop_columns
 FROM readable
 GROUP BY ALL

@@ -9,7 +9,8 @@ WITH relevant AS (
     FROM relevant
 ), states AS (
     SELECT principal, object_name, column_name, ts,
-           coalesce(NOT bool_or(is_deny) FILTER (held_from <= ts AND ts < held_to), false) AS can_read
+           coalesce(NOT bool_or(is_deny) FILTER (held_from <= ts AND ts < held_to), false)
+               AS can_read
     FROM instants JOIN relevant USING (principal, object_name, column_name)
     WHERE isfinite(ts)
     GROUP BY principal, object_name, column_name, ts

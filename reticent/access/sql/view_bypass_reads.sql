@@ -1,5 +1,6 @@
 -- uses: authorize_requests_at_time, named_targets, view_lineage_closure, held_entry_periods
-SELECT n.request_id, l.source_object, l.source_column, n.principal, n.ts, min(l.view_name) AS view_name
+SELECT n.request_id, l.source_object, l.source_column, n.principal, n.ts,
+       min(l.view_name) AS view_name
 FROM named_targets n
 JOIN authorize_requests_at_time a ON a.request_id = n.request_id AND a.decision = 'allowed'
 JOIN view_lineage_closure l ON l.view_name = n.object_name AND l.view_column = n.column_name

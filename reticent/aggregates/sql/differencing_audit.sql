@@ -4,7 +4,8 @@ WITH cells AS (
     FROM cohort_people GROUP BY ALL
 )
 SELECT a.cohort_id AS including_cohort, b.cohort_id AS excluding_cohort,
-       (list_sum(a.people) - list_sum(b.people))::BIGINT AS emp_id, a.dept_id, a.n AS including_size,
+       (list_sum(a.people) - list_sum(b.people))::BIGINT AS emp_id, a.dept_id,
+       a.n AS including_size,
        ((a.mean * a.n - b.mean * b.n)::DECIMAL(30, 0) * 0.0001)::DECIMAL(38, 4) AS inferred_salary,
        ((a.n + b.n) * 0.0001)::DECIMAL(19, 4) AS error_bound,
        b.n >= 3 AS passes_size_rule

@@ -11,7 +11,8 @@ WITH staff AS (
     WINDOW so_far AS (PARTITION BY dept_id ORDER BY hire_date)
 )
 SELECT emp_id, dept_id, hire_date, n - 1 AS size_before,
-       ((total // n * n - (total - units) // (n - 1) * (n - 1))::DECIMAL(30, 0) * 0.0001)::DECIMAL(38, 4)
+       ((total // n * n - (total - units) // (n - 1) * (n - 1))::DECIMAL(30,
+           0) * 0.0001)::DECIMAL(38, 4)
            AS inferred_salary
 FROM running
 WHERE same_day = 1 AND n > 3

@@ -1,7 +1,9 @@
 WITH cells AS (
     SELECT dept_id, title, count(*) AS n,
-           count(*) FILTER (emp_id % 2 = 0) AS n_even, sum(if(emp_id % 2 = 0, salary, 0)) AS even_pay,
-           count(*) FILTER (emp_id % 2 <> 0) AS n_odd, sum(if(emp_id % 2 <> 0, salary, 0)) AS odd_pay
+           count(*) FILTER (emp_id % 2 = 0) AS n_even,
+           sum(if(emp_id % 2 = 0, salary, 0)) AS even_pay,
+           count(*) FILTER (emp_id % 2 <> 0) AS n_odd,
+           sum(if(emp_id % 2 <> 0, salary, 0)) AS odd_pay
     FROM employees GROUP BY ALL
 ), asked AS (
     SELECT dept_id, title, n, even_pay + odd_pay AS true_total, sum(n) OVER () AS everyone,

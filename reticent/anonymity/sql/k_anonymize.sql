@@ -6,7 +6,8 @@ WITH generalized AS (
     FROM described_employees, range(3) a(u), range(3) b(p),
          (VALUES (0, 1000), (1, 10000), (2, 50000), (3, NULL)) c(pay_level, width)
 ), sized AS (
-    SELECT *, count(*) OVER (PARTITION BY unit_level, post_level, pay_level, unit, post, pay_band) AS n
+    SELECT *, count(*) OVER (PARTITION BY unit_level, post_level, pay_level, unit, post, pay_band)
+        AS n
     FROM generalized
 ), best AS (
     SELECT unit_level, post_level, pay_level FROM sized

@@ -1,6 +1,7 @@
 -- uses: salary_units
 WITH grouped AS (
-    SELECT *, nullif(least((row_number() OVER (PARTITION BY dept_id ORDER BY salary, emp_id) + 2) // 3,
+    SELECT *, nullif(least((row_number() OVER (PARTITION BY dept_id ORDER BY salary,
+           emp_id) + 2) // 3,
                            count(*) OVER (PARTITION BY dept_id) // 3), 0) AS group_no
     FROM salary_units
 )

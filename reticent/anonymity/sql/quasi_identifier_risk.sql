@@ -5,7 +5,8 @@ WITH subsets AS (
     FROM range(1, 32) r(bits)
 ), classes AS (
     SELECT bits, count(*) AS n,
-           list_filter([dept_id::VARCHAR, division, grade, floor(floor(salary) / 1000)::VARCHAR, title],
+           list_filter([dept_id::VARCHAR, division, grade, floor(floor(salary) / 1000)::VARCHAR,
+               title],
                        lambda c, i: (bits >> (i - 1)) & 1 = 1) AS shown
     FROM described_employees, subsets GROUP BY bits, shown
 )

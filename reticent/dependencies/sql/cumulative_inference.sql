@@ -9,7 +9,8 @@ WITH RECURSIVE accepted AS (
     WHERE attr IN (SELECT unnest(lhs) FROM declared_dependencies)
     GROUP BY ALL
 ), growing(principal, n_requests, known) AS (
-    SELECT DISTINCT principal, n_requests, list(attr) OVER (PARTITION BY principal ORDER BY n_requests)
+    SELECT DISTINCT principal, n_requests,
+           list(attr) OVER (PARTITION BY principal ORDER BY n_requests)
     FROM news
     UNION ALL
     SELECT principal, n_requests, any_value(known) || list(DISTINCT rhs)

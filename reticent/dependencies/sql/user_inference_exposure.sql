@@ -2,7 +2,8 @@
 WITH RECURSIVE readable AS (
     FROM column_access WHERE kind = 'user' AND effect = 'ALLOW' AND attribute_name IS NOT NULL
 ), usable AS (
-    SELECT principal, lhs, rhs FROM readable JOIN declared_dependencies USING (object_name, column_name)
+    SELECT principal, lhs, rhs FROM readable
+    JOIN declared_dependencies USING (object_name, column_name)
 ), growing(principal, known, added, step) AS (
     SELECT principal, list(DISTINCT attribute_name), []::VARCHAR[], 0
     FROM readable WHERE object_kind <> 'lookup' GROUP BY principal
@@ -13,4 +14,5 @@ WITH RECURSIVE readable AS (
     GROUP BY principal, known, step
 )
 SELECT principal, attr AS attribute_name, step AS rounds
-FROM (SELECT principal, unnest(added) AS attr, step FROM growing) JOIN sensitive_attributes USING (attr)
+FROM (SELECT principal, unnest(added) AS attr, step FROM growing)
+JOIN sensitive_attributes USING (attr)

@@ -7,6 +7,8 @@ WITH key_bytes AS (
     FROM key_bytes
 )
 SELECT emp_id,
-       sha256(outer_pad || unhex(sha256(inner_pad || encode('name:0:' || emp_id)))) AS name_public_id,
-       sha256(outer_pad || unhex(sha256(inner_pad || encode('salary:0:' || emp_id)))) AS salary_public_id
+       sha256(outer_pad || unhex(sha256(inner_pad || encode('name:0:' || emp_id))))
+           AS name_public_id,
+       sha256(outer_pad || unhex(sha256(inner_pad || encode('salary:0:' || emp_id))))
+           AS salary_public_id
 FROM employees, pads

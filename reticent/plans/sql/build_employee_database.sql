@@ -22,7 +22,8 @@ WITH checked_employees AS (
     SELECT 'bonus_map', true, dept_id IS NOT NULL AND grade IS NOT NULL AND length(grade) <= 1
            AND count(*) OVER (PARTITION BY dept_id, grade) = 1, bonus FROM bonus_map
 )
-SELECT table_name, count(*) FILTER (was_read) AS rows_read, count(*) FILTER (NOT sound) AS rows_rejected,
+SELECT table_name, count(*) FILTER (was_read) AS rows_read,
+       count(*) FILTER (NOT sound) AS rows_rejected,
        count(*) FILTER (NOT was_read) AS rows_added, count(*) FILTER (sound) AS rows_stored,
        sum(amount) FILTER (sound) AS money_total
 FROM (SELECT unnest(['employees', 'admin_map', 'departments', 'titles', 'bonus_map']) AS table_name)

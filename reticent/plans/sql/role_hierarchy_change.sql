@@ -5,7 +5,8 @@ WITH RECURSIVE held(principal, holder, is_after) AS (
     SELECT principal, role_name, is_after FROM held JOIN membership_state ON member_name = holder
     WHERE NOT (is_after AND member_name = 'roster_leads' AND role_name = 'roster_writers')
 ), allowed AS (
-    SELECT principal, is_after, privilege, column_name FROM held JOIN covering_entries USING (holder)
+    SELECT principal, is_after, privilege, column_name
+    FROM held JOIN covering_entries USING (holder)
     WHERE object_name = 'employees' GROUP BY ALL HAVING bool_and(op = 'GRANT')
 ), needed AS (
     SELECT greatest(count(*), 1) FROM object_columns WHERE object_name = 'employees'
