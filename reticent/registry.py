@@ -18,16 +18,16 @@ from reticent.plans import jobs, review
 from reticent.streaming import queries as streaming
 
 _MODULES = (
-    review,
-    jobs,
     personnel,
-    access,
-    linkage,
-    dependencies,
     aggregates,
     anonymity,
+    linkage,
+    access,
+    dependencies,
     streaming,
     learning,
+    jobs,
+    review,
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
