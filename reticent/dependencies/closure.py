@@ -94,7 +94,7 @@ def _until_stable(facts: DataFrame, apply: Transformation) -> DataFrame:
     for step in count(1):
         added = apply(known).selectExpr("owner", "conclusion", *timing, str(step))
         merged = first_rows(known.union(added), FACT, [*timing, "step"])
-        state = measure(merged, f"step = {step}")
+        state = measure(merged, f"step = {step}", step)
         learned.append(state.rows.where(state.condition))
         if not state.count:
             return stack(*learned)

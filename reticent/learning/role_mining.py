@@ -74,7 +74,7 @@ def mine_roles(
     rights = needs.rows.join(targets, TARGET).select("principal", "rank", "tier", "is_needed")
     granted = []
     for step in count(1):
-        candidacies = checkpoint(_with_seed(checkpoint(rights)))
+        candidacies = measure(_with_seed(checkpoint(rights)), step=step).rows
         permissions = lookup_table(_permissions(candidacies, min_users, min_share))
         offers = candidacies.join(permissions, ["seed", "rank"])
         fits = offers.groupBy("principal", "seed").agg(F.expr("avg(int(is_needed)) AS fit"))

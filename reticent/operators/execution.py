@@ -17,6 +17,9 @@ from reticent.sources.folders import fresh_folder, shared_folder
 # The largest table that is sent to every executor, by its measured and uncompressed size.
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# How many passes a loop may take before its size estimate is reset; see `checkpoint_as_table`.
+_STEPS_PER_TABLE = 6
+
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once, into the shared folder, where losing an executor cannot touch it."""
@@ -27,8 +30,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def checkpoint_as_table(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, as Parquet: later scans prune columns and Spark knows the true size.
 
-    A plain checkpoint inherits the size estimate of its plan, and in a long loop of
-    self-joins that estimate grows until it is slow to compute.
+    A plain checkpoint inherits the size estimate of its plan. Each self-join squares that
+    estimate, so in a long loop it grows until the planner stalls on the arithmetic.
     """
     folder = fresh_folder(df.sparkSession)
     df.write.parquet(folder)
@@ -61,14 +64,19 @@ def _row_bytes(df: DataFrame) -> str:
     return " + ".join(sizes)
 
 
-def measure(df: DataFrame, condition: str = "true") -> Measured:
-    """Checkpoint `df`, and in the same job count and size the rows that meet `condition`."""
+def measure(df: DataFrame, condition: str = "true", step: int = 1) -> Measured:
+    """Checkpoint `df`, and in the same job count and size the rows that meet `condition`.
+
+    A loop passes its `step`, and every few steps the rows are also made a table.
+    """
     counted = df.observe(
         "size",
         F.expr(f"count_if({condition})"),
         F.expr(f"sum(if({condition}, {_row_bytes(df)}, 0))"),
     )
     rows = checkpoint(counted)
+    if step % _STEPS_PER_TABLE == 0:
+        rows = checkpoint_as_table(rows)
     # An `Observation` would wait for a listener event, and a busy application drops those.
     metrics = counted._jdf.queryExecution().observedMetrics().apply("size")
     may_broadcast = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"

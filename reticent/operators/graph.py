@@ -51,8 +51,9 @@ def shortest_paths(
         joined.append("concat(head.route, tail.route) AS route")
 
     paths = measure(edges.selectExpr(*start))
-    n_edges, depth = paths.count, 1
+    n_edges, depth, step = paths.count, 1, 0
     while paths.count:
+        step += 1
         stride = depth if paths.count <= n_edges else 1
         depth += stride
         tails = paths.rows.where(f"depth <= {stride}").alias("tail")
@@ -62,7 +63,8 @@ def shortest_paths(
             same_pair = "longer.src = known.src AND longer.dst = known.dst"
             redundant = F.expr(f"{same_pair} AND ({labels.adds_nothing})")
             longer = longer.alias("longer").join(paths.rows.alias("known"), redundant, "left_anti")
-        paths = measure(first_rows(stack(paths.rows, longer), state, ["depth"]), f"depth = {depth}")
+        shortest = first_rows(stack(paths.rows, longer), state, ["depth"])
+        paths = measure(shortest, f"depth = {depth}", step)
     return paths.rows
 
 

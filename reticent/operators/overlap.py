@@ -7,6 +7,7 @@ element is in a third of them. The functions here pair sets around rare elements
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,8 +71,8 @@ def largest_earlier_overlap(members: DataFrame, rare_degree: int = RARE_DEGREE)
     whatever the remaining sets `a` and `b` have in common.
     """
     leads = None
-    while True:
-        shared = measure(_with_degree(members).where("degree > 1"), f"degree > {rare_degree}")
+    for step in count(1):
+        shared = measure(_with_degree(members).where("degree > 1"), f"degree > {rare_degree}", step)
         pairs = _shared_elements(shared.rows.where(f"degree <= {rare_degree}"))
         found = pairs.selectExpr("a AS set_id", "a", "b", "count AS shared")
         if leads is not None:

@@ -123,3 +123,12 @@ def test_an_attribute_that_is_a_premise_of_most_dependencies(spark):
         for fact in known_since(facts, dependencies).items() - facts.items()
     ]
     assert_same_rows(derived.groupBy("owner", "attribute").min("since"), expected)
+
+
+def test_a_long_chain_whose_links_all_need_a_common_attribute(spark):
+    catalog = [
+        (f"codes{n}", "c", "lookup", f"a{n + 1}", False, None, ["key", f"a{n}"]) for n in range(34)
+    ]
+    facts = frame(spark, [(1, "key"), (1, "a0"), (2, "a0")], "owner bigint, attribute string")
+    derived = Dependencies(table(spark, "object_columns", catalog)).derive(facts)
+    assert_same_rows(derived, [(1, f"a{step}", step) for step in range(1, 35)])

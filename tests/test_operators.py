@@ -115,6 +115,10 @@ def _random_edges(seed: int, nodes: int, edges: int) -> set[tuple[int, int]]:
     [
         pytest.param({(n, (n + 1) % 130) for n in range(130)}, id="long cycle"),
         pytest.param({edge for n in range(1, 30) for edge in [(0, n), (n, 0), (n, -n)]}, id="hub"),
+        pytest.param(
+            {(-n, 0) for n in range(1, 40)} | {(max(n - 8, 0), n) for n in range(1, 240)},
+            id="long chains behind a hub",
+        ),
         pytest.param(_random_edges(3, 40, 55), id="random"),
     ],
 )
