@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reticent.errors import VerificationError
-from reticent.sources.folders import fresh_folder, shared_folder
+from reticent.sources.folders import fresh_folder, scratch_folder, shared_folder
 
 # The largest table that is sent to every executor, by its measured and uncompressed size.
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-# How many passes a loop may take before its size estimate is reset; see `checkpoint_as_table`.
+# How many passes a loop may take before its size estimate is reset; see `_with_true_size`.
 _STEPS_PER_TABLE = 6
 
 
@@ -27,15 +27,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _through_table(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def checkpoint_as_table(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, as Parquet: later scans prune columns and Spark knows the true size.
+    """Like `checkpoint`, as Parquet: it is compressed, and later scans prune columns."""
+    return _through_table(df, fresh_folder(df.sparkSession))
+
+
+def _with_true_size(df: DataFrame) -> DataFrame:
+    """Checkpoint `df` by way of a short-lived table, from which Spark learns its size.
 
     A plain checkpoint inherits the size estimate of its plan. Each self-join squares that
     estimate, so in a long loop it grows until the planner stalls on the arithmetic.
     """
-    folder = fresh_folder(df.sparkSession)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    with scratch_folder(df.sparkSession) as folder:
+        return checkpoint(_through_table(df, folder))
 
 
 @dataclass(frozen=True)
@@ -67,7 +76,7 @@ def _row_bytes(df: DataFrame) -> str:
 def measure(df: DataFrame, condition: str = "true", step: int = 1) -> Measured:
     """Checkpoint `df`, and in the same job count and size the rows that meet `condition`.
 
-    A loop passes its `step`, and every few steps the rows are also made a table.
+    A loop passes its `step`, and every few steps the size estimate of the rows is reset.
     """
     counted = df.observe(
         "size",
@@ -76,7 +85,7 @@ def measure(df: DataFrame, condition: str = "true", step: int = 1) -> Measured:
     )
     rows = checkpoint(counted)
     if step % _STEPS_PER_TABLE == 0:
-        rows = checkpoint_as_table(rows)
+        rows = _with_true_size(rows)
     # An `Observation` would wait for a listener event, and a busy application drops those.
     metrics = counted._jdf.queryExecution().observedMetrics().apply("size")
     may_broadcast = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
@@ -89,14 +98,18 @@ def lookup_table(df: DataFrame) -> DataFrame:
     return measure(df).lookup
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep all cores busy."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Share rows among all cores, evenly or by `keys`, ahead of a step that multiplies the work.
 
     Adaptive execution sizes partitions by what they hold now, not by what they will become.
     """
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -6,6 +6,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
@@ -42,6 +44,23 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A `fresh_folder` that is removed again when the block ends."""
+    folder = fresh_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, located = _locate(spark, folder)
+        file_system.delete(located, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute URI that names the file system on which Spark finds it."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.isDirectory(located)
