@@ -31,6 +31,10 @@ class Ragged:
         values = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].view(dtype)
         return Ragged(values, (bounds - bounds[0]) // values.itemsize)
 
+    @staticmethod
+    def from_matrix(matrix: np.ndarray) -> Ragged:
+        return Ragged(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+
     def to_binary(self) -> pa.Array:
         offsets = (self.bounds * self.values.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.values)]
@@ -54,6 +58,11 @@ class Ragged:
         """The row that each value belongs to."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def part(self, first: int, end: int) -> Ragged:
+        """The rows from `first` to before `end`."""
+        bounds = self.bounds[first : end + 1]
+        return Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def cut(self, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
         """New rows copied from stretches of `values`."""
         return Ragged(self.values[ranges(starts, lengths)], bounds_of(lengths))

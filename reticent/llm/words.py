@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,9 @@ from reticent.llm.arrays import Ragged, span_hashes, translate
 _NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _ALPHANUMERIC = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
 
+# Shares are damped as if every text had so many more plain letters, to spare very short ones.
+_PRIOR_BYTES = 60
+
 
 @dataclass(frozen=True)
 class Words:
@@ -55,3 +59,14 @@ def split_at_punctuation(texts: Ragged) -> Words:
 def lower_case(column: pa.Array) -> Ragged:
     """A column of UTF-8 texts with the letters of every script in lower case."""
     return Ragged.from_binary(pc.utf8_lower(column.cast(pa.large_string())))
+
+
+def byte_mask(data: np.ndarray, characters: str) -> np.ndarray:
+    """Which bytes are one of the ASCII `characters`."""
+    return translate(data, bytes(chr(byte) in characters for byte in range(256))).view(bool)
+
+
+def byte_shares(texts: Ragged, kinds: Sequence[str]) -> np.ndarray:
+    """A row for each text with the share of its bytes that are of each kind of character."""
+    counts = [texts.count(byte_mask(texts.values, kind)) for kind in kinds]
+    return np.column_stack(counts) / (texts.lengths[:, None] + _PRIOR_BYTES)
