@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reticent.llm.chosen_path import ChosenPathJoin
+from reticent.llm.cotraining import cotrain
+from reticent.llm.decontamination import flag_contamination
 from reticent.llm.packing import pack_documents
+from reticent.llm.pivot_search import build_index
+from reticent.llm.suffix_sort import remove_repeated_windows
+from reticent.llm.suffix_trees import remove_repeats
 from reticent.llm.token_counts import chars_within_budget, prefix_token_counts
 from reticent.llm.tokenizer import tokenizer_file
+from reticent.llm.toxicity import train_toxicity
 from reticent.llm.warc import write_archive
 from reticent.sources.folders import fresh_folder
 
@@ -17,6 +24,28 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product in 64ths."""
+    in_64ths = "transform(embedding, x -> if(abs(x) < double('inf'), floor(64 * double(x)), NULL))"
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.selectExpr("vec_id", f"{in_64ths} AS embedding")
+    return build_index(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, by both views and by each, and the verdict."""
+    docs = corpus_table(spark, data_dir, "documents")
+    scored = cotrain(docs, corpus_table(spark, data_dir, "labels")).score(docs)
+    return scored.select("doc_id", "keep", "quality_score", "content_score", "metadata_score")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds a benchmark item, which one, and how closely."""
+    docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    flagged = flag_contamination(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "item_id", "similarity")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum."""
     pieces = pack_documents(corpus_table(spark, data_dir, "documents"), tokenizer_file())
@@ -26,6 +55,22 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 20 words that have occurred before."""
+    kept = F.regexp_replace(F.col("kept_bytes").cast("string"), r"\s{2,}|[\t-\r]", " ")
+    blanks = "octet_length(kept) - octet_length(replace(kept, ' '))"
+    return (
+        remove_repeats(corpus_table(spark, data_dir, "documents"), min_words=20)
+        .select("doc_id", "n_removed", F.trim(kept).alias("kept"))
+        .selectExpr(
+            "doc_id",
+            f"n_removed + {blanks} + int(kept != '') AS n_words",
+            "n_removed",
+            "sha2(kept, 256) AS kept_sha256",
+        )
+    )
+
+
 def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive every page, then report what the records say when they are read back."""
     pages = corpus_table(spark, data_dir, "pages")
@@ -33,6 +78,31 @@ def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None =
     return archive.read(archive.index).drop("url", "payload")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, linked by a shingle similarity of 0.85 or more."""
+    return ChosenPathJoin(threshold=0.85).classes(corpus_table(spark, data_dir, "documents"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur more than once."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return remove_repeated_windows(docs, window=400).selectExpr(
+        "doc_id",
+        "n_removed + length(kept_bytes) AS n_bytes",
+        "n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never sees the labels of a fifth of them."""
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = train_toxicity(docs, labels.where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
     """Each document's size in tokens, whether it exceeds `limit`, and where to cut it if so."""
     counts = prefix_token_counts(corpus_table(spark, data_dir, "documents"), tokenizer_file())
