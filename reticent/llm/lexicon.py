@@ -19,11 +19,14 @@ FOLDS = 4
 LOOK_ALIKES, _MEANT = "013457@$", "oieastas"
 
 # Besides whole words, their beginnings of so many bytes are terms, which covers inflections.
-_STEM_BYTES = (4, 6, 8)
+_STEM_BYTES = (4, 5, 6, 7)
 
 # Every term starts as if it had been seen in so many average documents.
 _PRIOR_DOCS = 3
 
+# A text votes fully for a term that it uses once in so many words, and up to twice if repeatedly.
+_NOTICED_WITHIN = 500
+
 MIN_STRENGTH = 0.3
 
 _FILTER_BITS = 22
@@ -73,23 +76,29 @@ class Lexicon:
         return found
 
 
+def _count_votes(batch: pa.RecordBatch) -> dict:
+    """Per term and fold, the `total` votes of the texts that hold it, and those of `toxic` ones."""
+    words = plain_words(lower_case(batch["text"]))
+    terms, sizes = _terms(words), np.diff(words.bounds)
+    rows = np.repeat(np.arange(len(batch)), sizes * terms.shape[1])
+    uses = pa.table({"term": terms.ravel().view(np.int64), "row": rows})
+    uses = uses.group_by(["term", "row"], use_threads=False).aggregate([([], "count_all")])
+    rows, times = uses["row"].to_numpy(), uses["count_all"].to_numpy()
+    weight = np.minimum(np.sqrt(times), 2) * np.minimum(times * _NOTICED_WITHIN / sizes[rows], 1)
+    # Votes are multiples of a power of two, so they add up exactly in any order.
+    votes, folds = np.round(64 * weight) / 64, batch["fold"].take(rows)
+    toxic = votes * batch["label"].to_numpy()[rows]
+    summed = (
+        pa.table({"term": uses["term"], "fold": folds, "toxic": toxic, "total": votes})
+        .group_by(["term", "fold"], use_threads=False)
+        .aggregate([("toxic", "sum"), ("total", "sum")])
+    )
+    return {name.removesuffix("_sum"): summed[name].to_numpy() for name in summed.column_names}
+
+
 def learn_lexicon(training: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
     """The `max_terms` strongest terms of the `text` of rows with a `label` and a `fold`."""
-
-    def count_terms(batch: pa.RecordBatch) -> dict:
-        words = plain_words(lower_case(batch["text"]))
-        terms = _terms(words)
-        held = Ragged(terms.ravel().view(np.int64), words.bounds * terms.shape[1]).distinct()
-        rows = batch.select(["fold", "label"]).take(held.rows)
-        counts = (
-            pa.table(rows.append_column("term", pa.array(held.values)))
-            .group_by(["term", "fold"], use_threads=False)
-            .aggregate([("label", "sum"), ("label", "count")])
-            .rename_columns({"label_sum": "toxic", "label_count": "total"})
-        )
-        return {name: counts[name].to_numpy() for name in counts.column_names}
-
-    counts = map_portions(training, count_terms, "term long, fold int, toxic double, total long")
+    counts = map_portions(training, _count_votes, "term long, fold int, toxic double, total double")
     strengths = []
     for fold in range(FOLDS + 1):
         toxic, total = (F.expr(f"sum(if(fold = {fold}, 0, {n}))") for n in ("toxic", "total"))

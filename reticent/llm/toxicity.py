@@ -29,7 +29,7 @@ _SECOND_PERSON = (
 _NEAR_WORDS = 5
 
 # Lexicon hits are counted above each of these strengths.
-_TIERS = (0, 0.55, 0.75)
+_TIERS = (0, 0.55, 0.75, 0.9)
 
 # Rates are damped as if every text had so many more harmless words.
 _PRIOR_WORDS = 10
@@ -41,6 +41,7 @@ FEATURES = (
     "any_term_density",
     "fair_term_density",
     "strong_term_density",
+    "certain_term_density",
     "second_person_density",
     "addressed_term_density",
     "disguised_word_rate",
@@ -183,8 +184,15 @@ def train_toxicity(
         .sortWithinPartitions("doc_id")
     )
     growing, calibrating = ("fold != 0", "fold = 0") if len(cells) == 4 else ("true", "true")
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=128, seed=0)
-    grown = booster.setMinInstancesPerNode(total // 1000 + 2).fit(described.where(growing))
+    grown = GBTClassifier(
+        maxIter=trees,
+        maxDepth=depth,
+        stepSize=0.3,
+        maxBins=128,
+        minInstancesPerNode=total // 1000 + 2,
+        featureSubsetStrategy="0.6",
+        seed=0,
+    ).fit(described.where(growing))
     held_out = _with_raw_score(described.where(calibrating), grown)
     calibration = IsotonicRegression(featuresCol="raw").fit(held_out)
     return ToxicityModel(base_rate, lexicon, grown, calibration)
