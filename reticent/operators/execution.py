@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,6 +21,8 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 # How many passes a loop may take before its size estimate is reset; see `_with_true_size`.
 _STEPS_PER_TABLE = 6
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once, into the shared folder, where losing an executor cannot touch it."""
@@ -76,7 +79,7 @@ def _row_bytes(df: DataFrame) -> str:
 def measure(df: DataFrame, condition: str = "true", step: int = 1) -> Measured:
     """Checkpoint `df`, and in the same job count and size the rows that meet `condition`.
 
-    A loop passes its `step`, and every few steps the size estimate of the rows is reset.
+    A loop passes its `step`, and every few steps, and at step 0, the size estimate is reset.
     """
     counted = df.observe(
         "size",
@@ -120,6 +123,21 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a step's shuffle files as soon as its result is stored.
+
+    Otherwise they stay until the next garbage collection, and those of several steps add up.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def require_empty(df: DataFrame, problem: str) -> None:
     """Stop the job if `df`, a table of counterexamples, has a row."""
     if not df.isEmpty():

@@ -13,6 +13,9 @@ from reticent.operators.execution import Measured, checkpoint, measure, spread
 # In a many-to-many join, a task pairs at most about this many rows of one key from each side.
 TILE_ROWS = 1000
 
+# A join that gives each row at most this many partners is not worth a shuffle to even it out.
+_FEW_ROWS = 4
+
 # Up to this many links of a key are simply all tried.
 FEW_LINKS = 64
 
@@ -38,11 +41,14 @@ def fan_out_join(
     """An inner join whose result is far larger than its sides, such as members times grants.
 
     Adaptive execution cannot see such skew coming, since the inputs of the hot key are small.
-    A small right side is broadcast to evenly spread left rows. Otherwise the pairs of each hot
-    key are cut into tiles, and each row is sent to its own line of tiles.
+    A small right side is broadcast, and the left rows are spread first if it can multiply them.
+    Otherwise the pairs of each hot key are cut into tiles, and each row is sent to its own line
+    of tiles.
     """
     if right.is_small:
-        return spread(left).join(right.lookup, list(keys))
+        fan_outs = right.rows.where(right.condition).groupBy(*keys).agg(F.expr("count(1) AS _n"))
+        multiplies = right.count > _FEW_ROWS and not fan_outs.where(f"_n > {_FEW_ROWS}").isEmpty()
+        return (spread(left) if multiplies else left).join(right.lookup, list(keys))
     sides = {"left": checkpoint(left), "right": right.lookup}
     counted = stack(*(df.selectExpr(*keys, f"1 AS _{side}") for side, df in sides.items()))
     shapes = counted.groupBy(*keys).agg(
