@@ -5,6 +5,7 @@ into tiers of demand, which are mined side by side. In each pass every user poin
 widely shared need in the tier that no role covers yet. Those who point at the same one are the
 candidates for a new role, which gets every target that enough of them need and all of them may
 have today. A user is in one group per tier and pass, so users are never compared in pairs.
+Mining goes on until no need is left to point at.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reticent.access.catalog import ENTRY, TARGET
-from reticent.operators.execution import checkpoint, lookup_table, measure
+from reticent.operators.execution import Measured, checkpoint, lookup_table, measure
 from reticent.operators.joins import join_groups, stack
 from reticent.operators.ordering import with_position
 
@@ -26,8 +27,6 @@ MIN_SHARE = 0.5
 _MIN_FIT = 1 / 3
 # Demand within a tier differs by at most this factor.
 _TIER_RATIO = 8
-# Mining ends with the first pass that covers no more than this share of all needs.
-_MIN_PROGRESS = 0.05
 
 
 def _ranked_targets(rights: DataFrame, min_users: int) -> DataFrame:
@@ -37,9 +36,17 @@ def _ranked_targets(rights: DataFrame, min_users: int) -> DataFrame:
     return ranked.selectExpr(*TARGET, "rank", f"floor(log({_TIER_RATIO}, count)) AS tier")
 
 
+def _with_open_needs(rights: DataFrame, min_users: int, step: int) -> Measured:
+    """Add and count `is_open`: a need that enough users still have for a role to form around it."""
+    shared = rights.where("is_needed").groupBy("rank").count().where(f"count >= {min_users}")
+    marked = rights.join(lookup_table(shared), "rank", "left")
+    is_open = "is_needed AND count IS NOT NULL AS is_open"
+    return measure(marked.selectExpr(*rights.columns, is_open), "is_open", step)
+
+
 def _with_seed(rights: DataFrame) -> DataFrame:
     """Add `seed`, the rank that the right's principal points at in its tier, if at any."""
-    choices = rights.where("is_needed").groupBy("principal", "tier")
+    choices = rights.where("is_open").groupBy("principal", "tier")
     return join_groups(rights, choices.agg(F.expr("min(rank) AS seed")), ["principal", "tier"])
 
 
@@ -71,21 +78,22 @@ def mine_roles(
     )
     needs = measure(merged.where("is_allowed"), "is_needed")
     targets = lookup_table(_ranked_targets(needs.rows, min_users))
-    rights = needs.rows.join(targets, TARGET).select("principal", "rank", "tier", "is_needed")
-    granted = []
+    ranked = needs.rows.join(targets, TARGET).select("principal", "rank", "tier", "is_needed")
+    rights, granted = measure(ranked.selectExpr("*", "is_needed AS is_open")), []
     for step in count(1):
-        candidacies = measure(_with_seed(checkpoint(rights)), step=step).rows
+        candidacies = checkpoint(_with_seed(rights.rows))
         permissions = lookup_table(_permissions(candidacies, min_users, min_share))
         offers = candidacies.join(permissions, ["seed", "rank"])
         fits = offers.groupBy("principal", "seed").agg(F.expr("avg(int(is_needed)) AS fit"))
         members = fits.where(F.col("fit") >= _MIN_FIT)
         taken = measure(join_groups(offers, members, ["principal", "seed"]), "is_needed")
         granted.append(taken.rows.selectExpr("principal", "rank", "seed", f"{step} AS step"))
-        if taken.count <= _MIN_PROGRESS * needs.count:
-            break
         # A need that was pointed at and found no role is not pointed at again.
-        rights = candidacies.where("rank <> seed").drop("seed")
-        rights = rights.join(taken.rows, ["principal", "rank"], "left_anti")
+        left = candidacies.where("rank <> seed").drop("seed", "is_open")
+        left = checkpoint(left.join(taken.rows, ["principal", "rank"], "left_anti"))
+        rights = _with_open_needs(left, min_users, step)
+        if not rights.count:
+            break
     return _as_proposal(stack(*granted), targets, needs.rows.where("is_needed"))
 
 

@@ -18,6 +18,10 @@ FACTORS = {"grade": 2.0, "division": 0.5, "title": 0.5, "dept_id": 0.3}
 # Each effect is drawn toward none as if this many people with no error were in its group.
 _PRIOR_PEOPLE = 1.5
 
+# A logarithm that also takes zero and negative salaries, and its inverse.
+_SIGNED_LOG = "sign(salary) * log1p(abs(salary))"
+_FROM_SIGNED_LOG = "coalesce(sign(log_prediction) * expm1(abs(log_prediction)), 0)"
+
 
 @dataclass(frozen=True)
 class SalaryModel:
@@ -32,8 +36,7 @@ class SalaryModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> SalaryModel:
-        paid = training.where("salary > 0").selectExpr(*FACTORS, "ln(salary) AS log_salary")
-        paid = checkpoint(paid)
+        paid = checkpoint(training.selectExpr(*FACTORS, f"{_SIGNED_LOG} AS log_salary"))
         model = cls(paid.selectExpr("avg(log_salary)").first()[0])
         for column, limit in FACTORS.items():
             error = f"least(greatest(log_salary - log_prediction, {-limit}), {limit})"
@@ -53,7 +56,7 @@ class SalaryModel:
     def predict(self, people: DataFrame) -> DataFrame:
         """Add `predicted_salary`. Unseen values have no effect; an untrained model predicts 0."""
         return self._with_log_prediction(people).selectExpr(
-            *people.columns, "coalesce(exp(log_prediction), 0) AS predicted_salary"
+            *people.columns, f"{_FROM_SIGNED_LOG} AS predicted_salary"
         )
 
 

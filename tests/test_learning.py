@@ -58,6 +58,16 @@ def test_without_training_rows_the_prediction_is_zero(spark, tmp_path):
     assert rows_of(queries.salary_inference_model(spark, data_dir)) == [(5, True, 9, 0.0)]
 
 
+def test_zero_and_negative_salaries_count_in_the_fit(spark, tmp_path):
+    def predicted_beside(salary: int) -> float:
+        staff = [(1, "a", money(1000)), (2, "b", money(1000)), (3, "c", money(salary))]
+        data_dir = write_database(tmp_path / str(salary), employees=staff)
+        return queries.salary_inference_model(spark, data_dir).first().predicted_salary
+
+    negative, zero, equal = map(predicted_beside, (-1000, 0, 1000))
+    assert negative < zero < equal == pytest.approx(1000)
+
+
 def test_misuse_is_recognized_in_later_requests_and_the_model_is_kept(spark, medium_dir, tmp_path):
     rows = rows_of(queries.request_misuse_classifier(spark, medium_dir, tmp_path))
     verdicts = dict(rows_of(run_sql(medium_dir, "SELECT request_id, flagged FROM access_requests")))
@@ -141,6 +151,15 @@ def test_planted_roles_are_found_where_everyone_may_do_everything(spark):
     assert _granted(proposal) == set(used)
 
 
+def test_mining_goes_on_after_a_pass_that_covers_little(spark):
+    used = [(f"user{n}", "SELECT", f"team{n % 4}", f"c{c}") for n in range(60) for c in range(30)]
+    used += [(f"user{n}", "SELECT", "canteen", "menu") for n in range(60)]
+    columns = "principal string, privilege string, object_name string, column_name string"
+    proposal = rows_of(mine_roles(frame(spark, used, columns), frame(spark, used, columns)))
+    assert len({row[1] for row in proposal}) == 5 and "direct" not in {row[0] for row in proposal}
+    assert _granted(proposal) == set(used)
+
+
 def test_days_with_flagged_requests_rank_high_without_seeing_the_verdicts(spark, medium_dir):
     ranked = queries.access_anomaly_scores(spark, medium_dir).orderBy("anomaly_rank").collect()
     days = """SELECT principal, ts::DATE, bool_or(flagged) FROM access_requests
