@@ -13,6 +13,12 @@ ENTRY = ["principal", *TARGET]
 SPELLING = ["privilege", "entry_object", "entry_column"]
 
 
+def view_rows(catalog: DataFrame) -> DataFrame:
+    """All rows of the views, which are the objects that any row calls one."""
+    views = catalog.where("object_kind = 'view'").select("object_name")
+    return catalog.join(views, "object_name", "left_semi")
+
+
 def select_targets(columns: DataFrame) -> DataFrame:
     """The SELECT target of each of some catalogued columns."""
     return columns.selectExpr("'SELECT' AS privilege", *COLUMN)

@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from reticent.access.catalog import ENTRY, TARGET, with_covering_entries
 from reticent.access.logs import DROPS_OBJECT, EDGE, SETS_EDGE, SETS_ENTRY, between_declared
 from reticent.access.policy import Policy
-from reticent.operators.execution import Measured, checkpoint, concurrently, measure
-from reticent.operators.graph import shortest_paths
+from reticent.operators.execution import Measured, checkpoint, concurrently, lookup_table, measure
 from reticent.operators.joins import join_through, stack
 from reticent.operators.ordering import last_rows, with_preceding
 from reticent.operators.periods import (
     MAX_JOINED_PERIODS,
     NOT_EMPTY,
     PERIOD,
-    WHILE_ALL_EDGES,
+    as_tail,
+    fan_out_overlapping,
     flag_changes,
     flags_at,
     join_overlapping,
     periods_where,
+    reachable_periods,
     with_open_counts,
 )
 
@@ -55,50 +56,55 @@ def entry_periods(policy_log: DataFrame) -> DataFrame:
     )
 
 
-def holding_periods(membership_log: DataFrame, principals: DataFrame) -> DataFrame:
-    """When each `principal` held each `holder`. Periods of different paths may overlap."""
-    edges = edge_periods(membership_log.where("member_name <> role_name"), principals)
-    edges = checkpoint(edges.withColumnsRenamed({"member_name": "src", "role_name": "dst"}))
-    role_paths = shortest_paths(edges.where("member_kind = 'role'"), WHILE_ALL_EDGES)
-    inherited = join_overlapping(
-        edges.selectExpr("src AS principal", "dst AS via", *PERIOD),
-        role_paths.selectExpr("src AS via", "dst AS holder", *PERIOD),
-        ["via"],
-    )
-    return stack(
-        edges.selectExpr("src AS principal", "dst AS holder", *PERIOD),
-        inherited.drop("via"),
-        principals.selectExpr("principal", "principal AS holder", f"{_ALWAYS} AS valid_from"),
-    ).distinct()
-
-
 def _period_counts(periods: Measured, keys: list[str], name: str) -> Measured:
     return measure(periods.rows.groupBy(*keys).agg(F.expr(f"count(1) AS {name}")))
 
 
+def _held_at_attempts(attempts: DataFrame, holdings: DataFrame, rules: DataFrame) -> DataFrame:
+    """What each attempt met through its `holder`, as a period that lasts just that instant."""
+    holdings = holdings.selectExpr("*", "true AS is_held")
+    held = flags_at(attempts, holdings, _HOLDING, "is_held").where("is_held").distinct()
+    met = flags_at(checkpoint(held), rules, _RULE, "is_deny").where("is_deny IS NOT NULL")
+    return met.selectExpr("*", "ts AS valid_from", "ts + INTERVAL 1 MICROSECOND AS valid_to")
+
+
 class PolicyHistory:
     """Every state that `policy` went through. Principals and catalog hold at all times."""
 
     def __init__(self, policy: Policy):
-        hierarchy = policy.hierarchy
         self.catalog = policy.catalog
-        self._holdings, self._entries, self.bundles = concurrently(
+        self._principals = policy.hierarchy.principals
+
+        def memberships() -> tuple[DataFrame, DataFrame]:
+            log = policy.hierarchy.membership_log.where("member_name <> role_name")
+            edges = checkpoint(edge_periods(log, self._principals))
+            nesting = edges.where("member_kind = 'role'").select(*EDGE, *PERIOD)
+            return edges, reachable_periods(nesting.toDF("src", "dst", *PERIOD))
+
+        (self._edges, self._role_periods), self._entries, self.bundles = concurrently(
             policy.catalog.sparkSession,
-            lambda: measure(holding_periods(hierarchy.membership_log, hierarchy.principals)),
+            memberships,
             lambda: checkpoint(entry_periods(policy.policy_log)),
             lambda: policy.bundles,
         )
 
-    def _rules(self, targets: DataFrame) -> Measured:
-        covering = with_covering_entries(targets, self._entries)
-        return measure(covering.select(*_RULE, "is_deny", *PERIOD))
+    def _rules(self, targets: DataFrame) -> DataFrame:
+        return with_covering_entries(targets, self._entries).select(*_RULE, "is_deny", *PERIOD)
+
+    def _holdings(self, among: DataFrame, rules: DataFrame) -> DataFrame:
+        """When each `principal` of `among` held each `holder` of some `rules`.
 
-    def _held_at_attempts(self, attempts: DataFrame, rules: DataFrame) -> DataFrame:
-        """What each attempt met through its `holder`, as a period that lasts just that instant."""
-        holdings = self._holdings.rows.selectExpr("*", "true AS is_held")
-        held = flags_at(attempts, holdings, _HOLDING, "is_held").where("is_held").distinct()
-        met = flags_at(checkpoint(held), rules, _RULE, "is_deny").where("is_deny IS NOT NULL")
-        return met.selectExpr("*", "ts AS valid_from", "ts + INTERVAL 1 MICROSECOND AS valid_to")
+        Periods that come from different memberships of the principal may overlap.
+        """
+        asked = self._principals.join(among, "principal", "left_semi").select("principal")
+        holders = lookup_table(rules.select("holder").distinct())
+        direct = self._edges.select(*EDGE, *PERIOD).toDF(*_HOLDING, *PERIOD)
+        direct = direct.join(asked, "principal", "left_semi")
+        onward = self._role_periods.toDF("via", "holder", *PERIOD).join(holders, "holder")
+        own = asked.selectExpr("principal", "principal AS holder", f"{_ALWAYS} AS valid_from")
+        first_steps = direct.withColumnRenamed("holder", "via")
+        inherited = fan_out_overlapping(first_steps, as_tail(onward), ["via"]).drop("via")
+        return stack(stack(direct, own).join(holders, "holder"), inherited).distinct()
 
     def entries_met(self, attempts: DataFrame, targets: DataFrame) -> DataFrame:
         """Give each attempt `is_deny` of the entries that its principal held on its target at `ts`.
@@ -110,26 +116,30 @@ class PolicyHistory:
         is built. Where a membership or an entry changed so often that its history would
         multiply by all who use it, just the instants of the attempts are looked up.
         """
-        rules = self._rules(targets)
+        rules, asked = concurrently(
+            attempts.sparkSession,
+            lambda: measure(self._rules(targets)),
+            lambda: checkpoint(attempts.select(*ENTRY).distinct()),
+        )
+        holdings = measure(self._holdings(asked.select("principal").distinct(), rules.rows))
         links = concurrently(
             attempts.sparkSession,
-            lambda: _period_counts(self._holdings, _HOLDING, "n_held"),
+            lambda: _period_counts(holdings, _HOLDING, "n_held"),
             lambda: _period_counts(rules, _RULE, "n_ruled"),
         )
         routes = measure(
-            join_through(attempts.select(*ENTRY).distinct(), *links, "holder"),
-            f"n_held * n_ruled > {MAX_JOINED_PERIODS}",
+            join_through(asked, *links, "holder"), f"n_held * n_ruled > {MAX_JOINED_PERIODS}"
         )
-        calm = routes.rows.where(f"NOT {routes.condition}").join(self._holdings.lookup, _HOLDING)
+        calm = routes.rows.where(f"NOT {routes.condition}").join(holdings.lookup, _HOLDING)
         held = join_overlapping(calm, rules.lookup, _RULE)
         if routes.count:
             restless = attempts.select(*ENTRY, "ts").join(routes.lookup, ENTRY)
-            held = stack(held, self._held_at_attempts(checkpoint(restless), rules.rows))
+            held = stack(held, _held_at_attempts(checkpoint(restless), holdings.rows, rules.rows))
         return flags_at(attempts, held.select(*ENTRY, "is_deny", *PERIOD), ENTRY, "is_deny")
 
     def allowed_periods(self, among: DataFrame, targets: DataFrame) -> DataFrame:
         """The longest unbroken periods in which each principal of `among` had each target."""
-        holdings = self._holdings.rows.join(among.select("principal"), "principal", "left_semi")
-        held = join_overlapping(holdings, self._rules(targets).lookup, ["holder"])
+        rules = as_tail(self._rules(targets))
+        held = fan_out_overlapping(self._holdings(among, rules.rows), rules, ["holder"])
         states = with_open_counts(flag_changes(held, ENTRY, "is_deny"), ENTRY, ["ts"])
         return periods_where(states, ENTRY, "n_plain > 0 AND n_flagged = 0")

@@ -31,7 +31,6 @@ class Hierarchy:
 
     principals: DataFrame
     membership_log: DataFrame
-    with_routes: bool = False
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -42,12 +41,12 @@ class Hierarchy:
         )
 
     @cached_property
-    def role_paths(self) -> DataFrame:
+    def role_paths(self) -> Measured:
         """The shortest paths between roles.
 
         Nobody is a member of a user, so the many users stay out of the iteration.
         """
-        return shortest_paths(self.edges.where("kind = 'role'"), with_route=self.with_routes)
+        return measure(shortest_paths(self.edges.where("kind = 'role'")))
 
     def holdings(self, among: DataFrame | None = None) -> DataFrame:
         """Each `principal` with each `holder` of its entries: its roles, and itself at `depth` 0.
@@ -59,11 +58,12 @@ class Hierarchy:
             among = self.principals
         else:
             direct = direct.join(among.select("principal"), "principal", "left_semi")
-        onward = self.role_paths.selectExpr("src AS via", "dst AS holder", "depth + 1 AS depth")
+        first_steps = direct.selectExpr("principal", "holder AS src")
+        onward = fan_out_join(first_steps, self.role_paths, ["src"])
         routes = stack(
             among.selectExpr("principal", "principal AS holder", "0 AS depth"),
             direct,
-            direct.selectExpr("principal", "holder AS via").join(onward, "via").drop("via"),
+            onward.selectExpr("principal", "dst AS holder", "depth + 1 AS depth"),
         )
         return routes.groupBy("principal", "holder").agg(F.expr("min(depth) AS depth"))
 
@@ -124,21 +124,22 @@ class Policy:
         """One row per target and entry that covers it."""
         return with_covering_entries(targets, self.entries)
 
-    def holdings_and_rules(
-        self, among: DataFrame | None = None, targets: DataFrame | None = None
-    ) -> tuple[DataFrame, Measured]:
-        """The two halves of every access question, worked out side by side.
+    def measured_rules(self, targets: DataFrame | None = None) -> Measured:
+        """The `rules` by `holder`. Without `targets` they are about the whole catalog, in bundles.
 
-        Without `targets` the rules are about the whole catalog, in `bundles`. Wildcards are
-        expanded once per entry, before a role's entries multiply by its members.
+        Wildcards are expanded once per entry, before a role's entries multiply by its members.
         """
+        asked = self.bundles.targets if targets is None else targets
+        return measure(self.rules(asked).select("holder", *asked.columns, "is_deny"))
 
-        def measured_rules() -> Measured:
-            asked = self.bundles.targets if targets is None else targets
-            return measure(self.rules(asked).select("holder", *asked.columns, "is_deny"))
-
+    def holdings_and_rules(
+        self, among: DataFrame | None = None, targets: DataFrame | None = None
+    ) -> tuple[DataFrame, Measured]:
+        """The two halves of every access question, worked out side by side."""
         holdings, rules = concurrently(
-            self.catalog.sparkSession, lambda: self.hierarchy.holdings(among), measured_rules
+            self.catalog.sparkSession,
+            lambda: self.hierarchy.holdings(among),
+            lambda: self.measured_rules(targets),
         )
         return holdings, rules
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +9,24 @@ from reticent.access.catalog import ENTRY, TARGET
 from reticent.access.policy import Hierarchy, Policy
 from reticent.functions.sets import set_fingerprint
 from reticent.operators.execution import checkpoint, concurrently, measure
-from reticent.operators.graph import unavoidable_edges
+from reticent.operators.graph import reach_and_bridges, strong_components
 from reticent.operators.joins import fan_out_join, join_groups, join_through, stack
 
 
 def cycles(hierarchy: Hierarchy) -> DataFrame:
     """Each role that reaches itself, with the smallest name and the size of its group."""
-    paths = hierarchy.role_paths
-    mutual = paths.join(paths.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
-    return mutual.groupBy(F.expr("src AS role_name")).agg(
-        F.expr("min(dst) AS cycle_name"), F.expr("count(1) AS cycle_size")
+    nesting = hierarchy.edges.where("kind = 'role'")
+    members = strong_components(nesting)
+    groups = members.groupBy("component").agg(
+        F.expr("min(node) AS cycle_name"), F.expr("count(1) AS cycle_size")
+    )
+    loops = nesting.where("src = dst")
+    looped = stack(
+        join_groups(members, groups.where("cycle_size > 1"), ["component"]),
+        loops.selectExpr("src AS node", "src AS cycle_name", "1L AS cycle_size"),
+    )
+    return looped.groupBy(F.expr("node AS role_name")).agg(
+        F.expr("min(cycle_name) AS cycle_name"), F.expr("max(cycle_size) AS cycle_size")
     )
 
 
@@ -43,16 +48,24 @@ def roles_with_equal_access(policy: Policy) -> DataFrame:
     )
 
 
-def _roles_lost(hierarchy: Hierarchy) -> DataFrame:
-    """Each `edge` between roles, user and `holder` that the user reaches only across it."""
-    direct = hierarchy.edges.where("kind = 'user'").selectExpr("src AS principal", "dst AS src")
-    onward = hierarchy.role_paths.where("src <> dst").select("src", "dst")
-    ways = stack(direct.join(onward, "src"), direct.withColumnRenamed("src", "dst"))
-    ways_cut = direct.join(unavoidable_edges(hierarchy.role_paths), "src")
-    n_ways = ways.groupBy("principal", "dst").count()
-    n_cut = ways_cut.groupBy("edge", "principal", "dst").count()
-    all_cut = n_cut.join(n_ways, n_ways.columns, "left_semi")
-    return all_cut.selectExpr("edge", "principal", "dst AS holder")
+def _held_and_lost(policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """Each user's `holder`s, and each `edge` between roles that is their only way to one of them.
+
+    The search starts only from the roles that some user holds directly.
+    """
+    edges = policy.hierarchy.edges
+    direct = edges.where("kind = 'user'").selectExpr("src AS principal", "dst AS start")
+    starts = direct.select("start").distinct()
+    reached, cut = reach_and_bridges(starts, edges.where("kind = 'role'"))
+    ways = fan_out_join(direct, measure(reached), ["start"]).groupBy("principal", "node").count()
+    ways = checkpoint(ways)
+    ways_cut = fan_out_join(cut, measure(direct), ["start"]).groupBy("edge", "principal", "node")
+    lost = ways_cut.count().join(ways, ways.columns, "left_semi")
+    held = stack(ways, policy.users.selectExpr("principal", "principal AS node"))
+    return (
+        held.selectExpr("principal", "node AS holder"),
+        checkpoint(lost.selectExpr("edge", "principal", "node AS holder")),
+    )
 
 
 def edge_impact(policy: Policy) -> DataFrame:
@@ -61,18 +74,14 @@ def edge_impact(policy: Policy) -> DataFrame:
     All removals are judged together. For each user and target the covering grants and denials
     are counted once; a removal matters where it takes away all of one kind.
     """
-    policy = replace(policy, hierarchy=replace(policy.hierarchy, with_routes=True))
-    holdings, rules = policy.holdings_and_rules(policy.users)
-    counts = [F.expr("count_if(NOT is_deny) AS grants"), F.expr("count_if(is_deny) AS denials")]
-    holdings, lost = concurrently(
-        holdings.sparkSession,
-        partial(measure, holdings),
-        lambda: checkpoint(_roles_lost(policy.hierarchy)),
+    (holdings, lost), rules = concurrently(
+        policy.catalog.sparkSession, lambda: _held_and_lost(policy), policy.measured_rules
     )
+    counts = [F.expr("count_if(NOT is_deny) AS grants"), F.expr("count_if(is_deny) AS denials")]
     lost_rules = fan_out_join(lost, rules, ["holder"])
     gone = checkpoint(lost_rules.groupBy("edge", *ENTRY, "n_targets").agg(*counts))
     at_stake = gone.select(*ENTRY).distinct()
-    held = join_through(at_stake, holdings, rules, "holder").groupBy(*ENTRY).agg(*counts)
+    held = join_through(at_stake, measure(holdings), rules, "holder").groupBy(*ENTRY).agg(*counts)
     outcomes = stack(
         policy.hierarchy.edges.where("kind = 'role'").selectExpr("struct(src, dst) AS edge"),
         lost.selectExpr("edge", "holder = edge.dst AS is_cut_off"),

@@ -6,7 +6,7 @@ very column that is denied to them. These audits follow the lineage declared in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reticent.access.audit_log import AuditLog
@@ -16,7 +16,7 @@ from reticent.access.policy import Policy
 from reticent.access.requests import decide_at_time
 from reticent.functions.sets import as_text, set_fingerprint
 from reticent.operators.execution import checkpoint, concurrently, lookup_table, measure
-from reticent.operators.graph import Labels, shortest_paths
+from reticent.operators.graph import shortest_paths
 from reticent.operators.joins import fan_out_join, join_groups, join_through, stack
 
 VIEW_COLUMN = ["view_name", "view_column"]
@@ -25,7 +25,8 @@ _VIEW_AS_COLUMN = ["view_name AS object_name", "view_column AS column_name"]
 _SOURCE_AS_COLUMN = ["source_object AS object_name", "source_column AS column_name"]
 _COLUMN_AS_VIEW = ["object_name AS view_name", "column_name AS view_column"]
 _COLUMN_AS_SOURCE = ["object_name AS source_object", "column_name AS source_column"]
-_DIRECTNESS = Labels({"is_direct": "head.is_direct AND tail.is_direct"})
+_LINK = ["object_name", "shows_names", "link_attribute"]
+_DIRECTNESS = {"is_direct": "head.is_direct AND tail.is_direct"}
 
 
 def trace_lineage(catalog: DataFrame) -> DataFrame:
@@ -90,6 +91,13 @@ def bypasses(policy: Policy, lineage: DataFrame) -> DataFrame:
     return _bypasses_in(checkpoint(policy.privileges(policy.users, targets)), lineage)
 
 
+def direct_bypasses(policy: Policy, chosen: Column) -> DataFrame:
+    """The `bypasses` that pass a value on unchanged, in the views that `chosen` picks by name."""
+    lineage = policy.beside_roles(trace_lineage).where("is_direct")
+    named = lineage.withColumn("object_name", F.col("view_name"))
+    return bypasses(policy, named.where(chosen).drop("object_name"))
+
+
 def grants_behind(findings: DataFrame, policy: Policy) -> DataFrame:
     """The grants on views that open the `bypasses` in `findings`, with their `users_exposed`.
 
@@ -201,6 +209,25 @@ def _pair_sides(links: DataFrame, *same: str) -> DataFrame:
     return fan_out_join(names, measure(secrets), on)
 
 
+def _usable_links(policy: Policy, columns: DataFrame) -> DataFrame:
+    """Each user, view and attribute that they can read there beside a name or a secret."""
+    allowed = policy.allowed(policy.users, select_targets(columns))
+    readable = checkpoint(allowed.join(columns, COLUMN))
+    return (
+        readable.where("link_attribute IS NOT NULL")
+        .join(readable.where("is_name OR is_secret"), ["principal", "object_name"], "left_semi")
+        .select("principal", *_LINK)
+        .distinct()
+    )
+
+
+def linking_users(policy: Policy) -> DataFrame:
+    """Each user and view of secrets, with each attribute by which they can join it to names."""
+    usable = checkpoint(_usable_links(policy, checkpoint(_one_sided_views(policy.catalog))))
+    to_names = usable.where("shows_names").select("principal", "link_attribute").distinct()
+    return usable.where("NOT shows_names").join(to_names, to_names.columns)
+
+
 def linkable_pairs(policy: Policy) -> DataFrame:
     """Each view of names, view of secrets and attribute in both, with the users who can join them.
 
@@ -208,15 +235,7 @@ def linkable_pairs(policy: Policy) -> DataFrame:
     views open to all staff is visited once and not once per user.
     """
     columns = policy.beside_roles(lambda catalog: checkpoint(_one_sided_views(catalog)))
-    link = ["object_name", "shows_names", "link_attribute"]
-    allowed = policy.allowed(policy.users, select_targets(columns))
-    readable = checkpoint(allowed.join(columns, COLUMN))
-    usable = (
-        readable.where("link_attribute IS NOT NULL")
-        .join(readable.where("is_name OR is_secret"), ["principal", "object_name"], "left_semi")
-        .select("principal", *link)
-        .distinct()
-    )
+    usable = _usable_links(policy, columns)
     audiences = (
         usable.groupBy("principal", "link_attribute")
         .agg(set_fingerprint("object_name").alias("views"))
@@ -226,7 +245,7 @@ def linkable_pairs(policy: Policy) -> DataFrame:
     counted = usable.join(audiences, ["principal", "link_attribute"])
     pairs = stack(
         _pair_sides(checkpoint(counted), "principal", "n_users"),
-        _pair_sides(columns.select(*link).distinct()),
+        _pair_sides(columns.select(*_LINK).distinct()),
     )
     return pairs.groupBy("name_view", "secret_view", "link_attribute").agg(
         F.expr("coalesce(sum(n_users), 0) AS n_users")

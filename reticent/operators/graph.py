@@ -3,54 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reticent.operators.execution import checkpoint, measure
-from reticent.operators.joins import stack
+from reticent.operators.execution import Measured, checkpoint, measure
+from reticent.operators.joins import fan_out_join, stack
 from reticent.operators.ordering import first_rows
 
 
-@dataclass(frozen=True)
-class Labels:
-    """Edge columns that paths inherit, described by SQL expressions.
-
-    `combine` gives each column for a `head` path continued by a `tail` path, and `keep` says
-    whether the outcome is a path at all. `adds_nothing` says when a `longer` path is made
-    redundant by a `known` one between the same nodes.
-    """
-
-    combine: Mapping[str, str]
-    keep: str = "true"
-    adds_nothing: str | None = None
-
-
-NO_LABELS = Labels({})
-
-
-def shortest_paths(
-    edges: DataFrame, labels: Labels = NO_LABELS, with_route: bool = False
-) -> DataFrame:
+def shortest_paths(edges: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
     """Every `src` and `dst` joined by one or more of the distinct `edges`, with the least `depth`.
 
-    A node on a cycle is paired with itself. A pair has a row for each of its combinations of
-    `labels`. `with_route` adds the edges of one shortest path.
+    A node on a cycle is paired with itself. `labels` are edge columns that paths inherit, each
+    with its value for a `head` path continued by a `tail` path. A pair has a row for each of its
+    combinations of labels.
 
     Each pass continues only the longest paths found so far. While those are no more numerous
     than the edges, they are continued by all known paths, so a chain of n edges takes log n
     passes. Around hubs that would square the work, so there they advance edge by edge.
     """
-    state = ["src", "dst", *labels.combine]
-    start = [*state, "1 AS depth"]
+    labels = labels or {}
+    state = ["src", "dst", *labels]
     joined = ["head.src", "tail.dst", "head.depth + tail.depth AS depth"]
-    joined += [f"{combined} AS {label}" for label, combined in labels.combine.items()]
-    if with_route:
-        start.append("array(struct(src, dst)) AS route")
-        joined.append("concat(head.route, tail.route) AS route")
+    joined += [f"{combined} AS {label}" for label, combined in labels.items()]
 
-    paths = measure(edges.selectExpr(*start))
+    paths = measure(edges.selectExpr(*state, "1 AS depth"))
     n_edges, depth, step = paths.count, 1, 0
     while paths.count:
         step += 1
@@ -58,38 +37,155 @@ def shortest_paths(
         depth += stride
         tails = paths.rows.where(f"depth <= {stride}").alias("tail")
         longer = tails.join(paths.lookup.alias("head"), F.expr("head.dst = tail.src"))
-        longer = longer.selectExpr(*joined).where(labels.keep)
-        if labels.adds_nothing:
-            same_pair = "longer.src = known.src AND longer.dst = known.dst"
-            redundant = F.expr(f"{same_pair} AND ({labels.adds_nothing})")
-            longer = longer.alias("longer").join(paths.rows.alias("known"), redundant, "left_anti")
-        shortest = first_rows(stack(paths.rows, longer), state, ["depth"])
+        shortest = first_rows(stack(paths.rows, longer.selectExpr(*joined)), state, ["depth"])
         paths = measure(shortest, f"depth = {depth}", step)
     return paths.rows
 
 
-def unavoidable_edges(routes: DataFrame) -> DataFrame:
-    """For each `src` and other `dst`, every `edge` that lies on all paths between them.
+def _with_shortcuts(edges: DataFrame) -> Measured:
+    """The edges between different nodes, and shortcuts of `length` 2, 4, 8 and so on.
 
-    `routes` is a result of `shortest_paths` with routes. Only the edges of the known route can
-    be unavoidable. One stays a candidate as long as every last step into `dst` is that edge or
-    starts where that edge is a candidate too; the others are struck out until none is left to
-    strike. This spares closing the graph once per edge.
+    Shortcuts follow one chosen edge out of every node, so there are log n for each. With them a
+    search gets along a chain or around a ring in log n passes, and no closure is needed.
     """
-    routes = routes.where("src <> dst")
-    steps = routes.where("depth = 1").selectExpr("src AS via", "dst")
-    last_steps = checkpoint(
+    steps = measure(edges.where("src <> dst").selectExpr("src", "dst", "1L AS length"))
+    jumps = measure(first_rows(steps.rows, ["src"], ["dst"]))
+    links, n_nodes = [steps.rows], jumps.count
+    for step in range(1, n_nodes.bit_length()):
+        onward = jumps.lookup.selectExpr("src AS dst", "dst AS beyond")
+        doubled = jumps.rows.join(onward, "dst").selectExpr("src", "beyond", "2 * length")
+        jumps = measure(doubled.toDF("src", "dst", "length").where("src <> dst"), step=step)
+        if not jumps.count:
+            break
+        links.append(jumps.rows)
+    return measure(first_rows(stack(*links), ["src", "dst"], ["length"]))
+
+
+def _least_reachable(links: DataFrame, draw: int) -> DataFrame:
+    """Each `node` with the first, in a random order, of the nodes `ahead` of it and `behind` it."""
+    both_ways = measure(
         stack(
-            steps.selectExpr("via AS src", "via", "dst"),
-            routes.selectExpr("src", "dst AS via").join(steps, "via"),
-        ).selectExpr("src", "dst", "struct(via AS src, dst) AS edge")
+            links.selectExpr("true AS forward", "src AS node", "dst AS other"),
+            links.selectExpr("false AS forward", "dst AS node", "src AS other"),
+        )
+    )
+    nodes = both_ways.rows.select("node").distinct()
+    labels = measure(
+        nodes.selectExpr(
+            "explode(array(true, false)) AS forward",
+            "node",
+            f"struct(xxhash64({draw}, node), node) AS label",
+        )
+    )
+    for step in count(1):
+        news = labels.lookup.selectExpr("forward", "node AS other", "label")
+        offers = stack(
+            labels.rows.selectExpr("forward", "node", "label", "label AS before"),
+            both_ways.rows.join(news, ["forward", "other"]),
+        )
+        least = offers.groupBy("forward", "node").agg(
+            F.expr("min(label) AS label"), F.expr("min(label) < min(before) AS is_new")
+        )
+        labels = measure(least, "is_new", step)
+        if not labels.count:
+            return labels.rows.groupBy("node").agg(
+                F.expr("min(if(forward, label.node, NULL)) AS ahead"),
+                F.expr("min(if(forward, NULL, label.node)) AS behind"),
+            )
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """`node` and `component`, one of the nodes that it reaches and that reach it.
+
+    Nodes without a row are components of their own. A node with the same label ahead and behind
+    is in that label's component. Nodes whose labels differ share no component, so the links
+    between them go, and the rest is labelled again in another random order.
+    """
+    links, found = _with_shortcuts(edges), []
+    for draw in count(1):
+        labels = checkpoint(_least_reachable(links.rows, draw))
+        found.append(labels.where("ahead = behind").selectExpr("node", "ahead AS component"))
+        unsettled = labels.where("ahead <> behind")
+        inside = links.rows.join(unsettled.withColumnRenamed("node", "src"), "src").join(
+            unsettled.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"], "left_semi"
+        )
+        links = measure(inside.select("src", "dst"), step=0)
+        if not links.count:
+            return stack(*found)
+
+
+def _depths_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `start` with each `node` that it reaches, itself included, and the least `depth`."""
+    links = _with_shortcuts(edges)
+    known = measure(starts.selectExpr("start", "start AS node", "0L AS depth"))
+    for step in count(1):
+        if not known.count:
+            return known.rows.select("start", "node", "depth")
+        newest = known.rows.where(known.condition).withColumnRenamed("node", "src")
+        offers = stack(
+            known.rows.selectExpr("start", "node", "depth", "depth AS before"),
+            fan_out_join(newest, links, ["src"]).selectExpr(
+                "start", "dst AS node", "depth + length AS depth"
+            ),
+        )
+        least = offers.groupBy("start", "node").agg(
+            F.expr("min(depth) AS depth"), F.expr("NOT min(depth) <=> min(before) AS is_new")
+        )
+        known = measure(least, "is_new", step)
+
+
+def _ancestors(trees: DataFrame) -> DataFrame:
+    """Each `node` of the tree of each `start` with itself and all nodes `above` it, by doubling."""
+    above = trees.selectExpr("start", "node", "node AS above", "depth")
+    jumps = measure(trees.where("parent IS NOT NULL").selectExpr("start", "node", "parent AS via"))
+    for step in count(1):
+        if not jumps.count:
+            return above
+        lower = jumps.lookup.withColumnsRenamed({"node": "lower", "via": "node"})
+        further = above.join(lower, ["start", "node"]).withColumn("node", F.col("lower"))
+        above = measure(stack(above, further.drop("lower")), step=step).rows
+        doubled = jumps.rows.join(lower, ["start", "node"])
+        jumps = measure(doubled.selectExpr("start", "lower AS node", "via"), step=step)
+
+
+def reach_and_bridges(starts: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `node`s that each distinct `start` reaches, and each `edge` on all paths to such a node.
+
+    A pair of start and node keeps one `parent`: at first the step before it on a shortest path.
+    Each pass moves it up to the nearest common ancestor of all the node's predecessors, until the
+    trees are those of the dominators (Cooper, Harvey and Kennedy 2001). An edge is a bridge if it
+    is the only way into its end from outside what that end dominates.
+    """
+    reached = _depths_from(starts, edges)
+    steps = measure(edges.where("src <> dst").selectExpr("src AS node", "dst"))
+    ways_in = checkpoint(fan_out_join(reached, steps, ["node"]).where("dst <> start"))
+    nearest = first_rows(ways_in, ["start", "dst"], ["depth"])
+    parents = nearest.selectExpr("start", "dst AS node", "node AS parent")
+    while True:
+        above = _ancestors(checkpoint(reached.join(parents, ["start", "node"], "left")))
+        voters = stack(
+            ways_in.drop("depth"),
+            parents.selectExpr("start", "parent AS node", "node AS dst", "parent AS before"),
+        )
+        polls = voters.groupBy("start", "dst").agg(
+            F.expr("count(1) AS count"), F.expr("max(before) AS before")
+        )
+        votes = voters.join(above, ["start", "node"]).groupBy("start", "dst", "above", "depth")
+        common = votes.count().join(polls, ["start", "dst", "count"])
+        deepest = common.groupBy("start", F.expr("dst AS node"), "before").agg(
+            F.expr("max_by(above, depth) AS parent")
+        )
+        moved = measure(deepest, "parent <> before", step=0)
+        if not moved.count:
+            break
+        parents = moved.rows.drop("before")
+
+    dominated = above.selectExpr("start", "node", "above AS dst")
+    bridges = (
+        ways_in.join(dominated, ["start", "node", "dst"], "left_anti")
+        .groupBy("start", "dst")
+        .agg(F.expr("struct(min(node) AS src, dst) AS edge"), F.expr("count(1) AS n_ways"))
+        .where("n_ways = 1")
     )
-    ways_in = last_steps.groupBy("src", "dst").count()
-    on_route = routes.selectExpr("src", "dst", "explode(route) AS edge")
-    n_before, candidates = None, measure(on_route.join(ways_in, ["src", "dst"]))
-    while candidates.count != n_before:
-        behind = candidates.rows.selectExpr("src", "dst AS via", "edge").join(steps, "via")
-        ways_blocked = stack(last_steps, behind).groupBy("src", "dst", "edge").count()
-        n_before = candidates.count
-        candidates = measure(candidates.rows.join(ways_blocked, ways_blocked.columns, "left_semi"))
-    return candidates.rows.drop("count")
+    cut = dominated.join(bridges, ["start", "dst"])
+    return reached.drop("depth"), cut.select("start", "node", "edge")

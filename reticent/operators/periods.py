@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reticent.operators.execution import measure
-from reticent.operators.graph import Labels
-from reticent.operators.joins import stack
-from reticent.operators.ordering import with_preceding
+from reticent.operators.execution import Measured, measure
+from reticent.operators.joins import fan_out_join, stack
+from reticent.operators.ordering import first_rows, with_preceding
 
 PERIOD = ["valid_from", "valid_to"]
 NOT_EMPTY = "valid_to IS NULL OR valid_from < valid_to"
@@ -19,14 +19,6 @@ _OVERLAP = {
     "valid_to": "least(head.valid_to, tail.valid_to)",
 }
 
-# A path is in force while all of its edges are. Going around a cycle only narrows its period.
-WHILE_ALL_EDGES = Labels(
-    combine=_OVERLAP,
-    keep=f"src <> dst AND ({NOT_EMPTY})",
-    adds_nothing="known.valid_from <= longer.valid_from"
-    " AND (known.valid_to IS NULL OR longer.valid_to <= known.valid_to)",
-)
-
 # A point in time is compared with at most this many periods; keys with more are swept.
 MAX_JOINED_PERIODS = 128
 
@@ -39,6 +31,71 @@ def join_overlapping(head: DataFrame, tail: DataFrame, keys: Sequence[str]) -> D
     return joined.selectExpr(*others, *common).where(NOT_EMPTY)
 
 
+def as_tail(periods: DataFrame, step: int = 1) -> Measured:
+    """Store periods as the right side of `fan_out_overlapping`."""
+    return measure(periods.withColumnsRenamed({name: f"tail_{name}" for name in PERIOD}), step=step)
+
+
+def fan_out_overlapping(head: DataFrame, tail: Measured, keys: Sequence[str]) -> DataFrame:
+    """Like `join_overlapping`, for keys that have many rows on both sides."""
+    common = {
+        "valid_from": F.greatest("valid_from", "tail_valid_from"),
+        "valid_to": F.least("valid_to", "tail_valid_to"),
+    }
+    joined = fan_out_join(head, tail, keys).withColumns(common)
+    return joined.drop("tail_valid_from", "tail_valid_to").where(NOT_EMPTY)
+
+
+def _united(known: DataFrame, found: DataFrame) -> DataFrame:
+    """The longest unbroken periods of each `src` and `dst`; `is_new` unless `known` has them."""
+    order = Window.partitionBy("src", "dst").orderBy("valid_from")
+    end = F.expr(f"coalesce(unix_micros(valid_to), {2**63 - 1})")
+    reach = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.unix_micros("valid_from") <= reach, None).otherwise(F.col("valid_from"))
+    known_end = F.max(F.when(F.expr("is_known AND valid_from = since"), end))
+    return (
+        stack(known.selectExpr("src", "dst", *PERIOD, "true AS is_known"), found)
+        .withColumn("opens", opens)
+        .withColumn("since", F.max("opens").over(order))
+        .groupBy("src", "dst", "since")
+        .agg(F.max_by("valid_to", end), ~known_end.eqNullSafe(F.max(end)))
+        .toDF("src", "dst", *PERIOD, "is_new")
+    )
+
+
+def reachable_periods(edges: DataFrame) -> DataFrame:
+    """The longest unbroken periods in which a path of `edges` led from `src` to another `dst`.
+
+    Periods are united after every pass, so a pair has as few rows as its history allows, however
+    many paths join it. Paths first follow the longest-lived edge out of each node in doubling
+    jumps. That takes them around a large cycle in few passes, and covers most of what other
+    paths could add. After that, only what is new is continued, along edges and jumps alike.
+    """
+
+    def continued(paths: DataFrame, links: Measured) -> DataFrame:
+        heads = paths.selectExpr("src", "dst AS via", *PERIOD)
+        return fan_out_overlapping(heads, links, ["via"]).drop("via")
+
+    edges = edges.where("src <> dst").select("src", "dst", *PERIOD)
+    ranked = edges.selectExpr("*", "-unix_micros(valid_to) AS ending")
+    jump = first_rows(ranked, ["src"], ["ending", "valid_from"]).drop("ending")
+    paths, steps = measure(edges), count(1)
+    links = [as_tail(edges.withColumnRenamed("src", "via"))]
+    while paths.count:
+        step = next(steps)
+        links.append(as_tail(jump.withColumnRenamed("src", "via"), step))
+        found = continued(paths.rows, links[-1]).where("src <> dst")
+        paths = measure(_united(paths.rows, found), "is_new", step)
+        stored = links[-1].rows.select("via", "dst", "tail_valid_from", "tail_valid_to")
+        jump = continued(stored.toDF("src", "dst", *PERIOD), links[-1])
+    found, all_links = continued(paths.rows, links[0]), measure(stack(*(n.rows for n in links)))
+    for step in steps:
+        paths = measure(_united(paths.rows, found.where("src <> dst")), "is_new", step)
+        if not paths.count:
+            return paths.rows.drop("is_new")
+        found = continued(paths.rows.where("is_new"), all_links)
+
+
 def periods_where(states: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
     """The longest unbroken periods during which `condition` holds.
 

@@ -98,6 +98,38 @@ def test_chains_of_any_length(spark, deep_dir, name):
     _assert_as_defined(spark, deep_dir, name)
 
 
+def _ring(folder, size: int) -> str:
+    """One user in a ring of roles, of which the farthest may read a secret from minute 5 on."""
+    edges = [("ann", "r0"), *((f"r{n}", f"r{(n + 1) % size}") for n in range(size))]
+    touches = [("SELECT", "ledger", "pay")]
+    return write_database(
+        folder,
+        db_principals=USERS + [(f"r{n}", "role") for n in range(size)],
+        object_columns=[SECRET],
+        membership_log=_numbered(
+            [(at(0), "ADD", *edge) for edge in edges]
+            + [(at(10), "DROP", "r7", "r8"), (at(20), "ADD", "r7", "r8")]
+        ),
+        policy_log=[(0, at(5), "GRANT", f"r{size - 1}", "SELECT", "ledger", "*")],
+        access_requests=[(n, at(n), at(n), "ann", touches) for n in (4, 5, 10, 20)],
+    )
+
+
+def test_a_ring_of_two_thousand_roles(spark, tmp_path):
+    data_dir, roles = _ring(tmp_path, 2000), [f"r{n}" for n in range(2000)]
+    assert_same_rows(QUERIES["role_cycles"](spark, data_dir), [(r, "r0", 2000) for r in roles])
+    impact = [(member, role, 1, 1, 0) for member, role in zip(roles, roles[1:])]
+    assert_same_rows(
+        QUERIES["role_edge_impact"](spark, data_dir), [*impact, ("r1999", "r0", 0, 0, 0)]
+    )
+
+
+def test_the_history_of_a_large_ring_that_was_broken_for_a_while(spark, tmp_path):
+    decided = QUERIES["authorize_requests_at_time"](spark, _ring(tmp_path, 400))
+    expected = [(4, "no_grant"), (5, "allowed"), (10, "no_grant"), (20, "allowed")]
+    assert_same_rows(decided.select("request_id", "decision"), expected)
+
+
 def test_an_attribute_that_is_a_premise_of_most_dependencies(spark):
     draw = random.Random(2)
     names = [f"a{n}" for n in range(40)]
