@@ -6,20 +6,32 @@ element is in a third of them. The functions here pair sets around rare elements
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import count
+from functools import partial
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reticent.functions.sets import set_fingerprint
-from reticent.operators.execution import checkpoint, measure
+from reticent.operators.execution import checkpoint, measure, spread
 from reticent.operators.joins import fan_out_join, join_groups, stack
 from reticent.operators.ordering import with_position
 
+# Tasks receive this module's functions as code, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # An element is rare if it is in at most this many sets.
 RARE_DEGREE = 32
 
+# A task compares two blocks of so many sets, over as many elements at a time.
+BLOCK_SETS = 1024
+
 
 def first_copies(members: DataFrame) -> DataFrame:
     """Each `set_id` with its `size` and `first_copy`, the lowest id of a set equal to it."""
@@ -60,34 +72,91 @@ def _leads_between_cores(leads: DataFrame, cores: DataFrame) -> DataFrame:
     return best.agg(F.expr("max(shared) AS shared"))
 
 
-def largest_earlier_overlap(members: DataFrame, rare_degree: int = RARE_DEGREE) -> DataFrame:
+def _tile_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Sorted rows in short pieces, each of one tile and of either its elements or its leads."""
+    for batch in batches:
+        keys = np.column_stack([batch[name] for name in ("block_a", "block_b", "is_lead")])
+        opens = np.diff(keys, axis=0, prepend=-1).any(axis=1)
+        opens[::BLOCK_SETS] = True
+        for start, end in pairwise([*np.flatnonzero(opens), len(batch)]):
+            yield tuple(keys[start, :2]), batch[start:end]
+
+
+def _holders(slots: pa.Array, block_sets: int) -> np.ndarray:
+    """A row for each element with a one for each set of the block that holds it."""
+    matrix = np.zeros((len(slots), block_sets), np.float32)
+    matrix[slots.value_parent_indices(), slots.flatten()] = 1
+    return matrix
+
+
+def _compare_tiles(block_sets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count what the sets of two blocks share; pass on one maximum per set and per lead."""
+    for (block_a, block_b), parts in groupby(_tile_parts(batches), lambda part: part[0]):
+        common = np.zeros((block_sets, block_sets))
+        for _, part in parts:
+            if part["is_lead"][0].as_py():
+                extra = common[part["slots_a"].flatten(), part["slots_b"].flatten()]
+                shared = part["shared"].to_numpy() + extra.astype(np.int64)
+                none = pa.nulls(len(part), pa.int64())
+                yield pa.record_batch({"set_id": part["set_id"], "place": none, "shared": shared})
+            else:
+                a, b = (_holders(part[side], block_sets) for side in ("slots_a", "slots_b"))
+                common += a.T @ b
+        best = (np.tril(common, -1) if block_a == block_b else common).max(axis=1).astype(np.int64)
+        slots = np.flatnonzero(best)
+        none, places = pa.nulls(len(slots), pa.int64()), block_a * block_sets + slots
+        yield pa.record_batch({"set_id": none, "place": places, "shared": best[slots]})
+
+
+def _overlaps_by_tiles(members: DataFrame, leads: DataFrame, block_sets: int) -> DataFrame:
+    """Each set's most `shared` elements with an earlier one, and the completed `leads`.
+
+    Sets are numbered into blocks, and blocks meet in a tile for each element that both have. The
+    overlaps of a tile exist only as a matrix inside its task.
+    """
+    numbered = with_position(members.select("set_id").distinct(), [], ["set_id"])
+    places = measure(numbered.selectExpr("set_id", "position - 1 AS place")).lookup
+    block, slot = f"place div {block_sets}", f"int(place % {block_sets})"
+    held = members.join(places, "set_id").groupBy("element", F.expr(block))
+    earlier = measure(held.agg(F.collect_list(F.expr(slot))).toDF("element", "block_b", "slots_b"))
+    later = earlier.rows.toDF("element", "block_a", "slots_a")
+    elements = fan_out_join(later, earlier, ["element"]).where("block_a >= block_b")
+    located = places.selectExpr("set_id", block, f"array({slot})")
+    for side in "ab":
+        leads = leads.join(located.toDF(side, f"block_{side}", f"slots_{side}"), side).drop(side)
+    tiles = stack(elements.selectExpr("*", "0 AS is_lead"), leads.selectExpr("*", "1 AS is_lead"))
+    return (
+        spread(tiles.drop("element"), "block_a", "block_b")
+        .sortWithinPartitions("block_a", "block_b", "is_lead")
+        .mapInArrow(partial(_compare_tiles, block_sets), "set_id long, place long, shared long")
+        .join(places.toDF("placed", "place"), "place", "left")
+        .selectExpr("coalesce(set_id, placed) AS set_id", "shared")
+    )
+
+
+def largest_earlier_overlap(
+    members: DataFrame, rare_degree: int = RARE_DEGREE, block_sets: int = BLOCK_SETS
+) -> DataFrame:
     """`max_overlap`: the most elements that a set shares with one of lower id, if it shares any.
 
-    Sets are paired around rare elements. What is left of a set, its *core* of frequent
-    elements, tends to equal many other cores, and equal cores count as one set. That makes
-    their elements rare, so the same steps apply again until nothing is left.
+    Sets are paired around rare elements, which gives fewer than `rare_degree` pairs per row. What
+    is left of a set, its *core* of frequent elements, tends to equal many other cores, and equal
+    cores count as one. The distinct cores are compared in tiles, where the work may be quadratic
+    but is spread over tasks, and no pair is shuffled or stored.
 
-    A *lead* says that `set_id` has an earlier partner with which it has `shared` elements, plus
-    whatever the remaining sets `a` and `b` have in common.
+    A *lead* says that `set_id` has an earlier partner with which it has `shared` rare elements,
+    plus whatever the cores `a` and `b` have in common.
     """
-    leads = None
-    for step in count(1):
-        shared = measure(_with_degree(members).where("degree > 1"), f"degree > {rare_degree}", step)
-        pairs = _shared_elements(shared.rows.where(f"degree <= {rare_degree}"))
-        found = pairs.selectExpr("a AS set_id", "a", "b", "count AS shared")
-        if leads is not None:
-            continued = join_groups(leads, pairs, ["a", "b"], "left").selectExpr(
-                "set_id", "a", "b", "shared + coalesce(count, 0) AS shared"
-            )
-            found = stack(found, continued)
-        if not shared.count:
-            return found.groupBy("set_id").agg(F.expr("max(shared) AS max_overlap"))
+    shared = measure(_with_degree(members).where("degree > 1"), f"degree > {rare_degree}")
+    pairs = _shared_elements(shared.rows.where(f"degree <= {rare_degree}"))
+    leads = pairs.selectExpr("a AS set_id", "a", "b", "count AS shared")
+    if shared.count:
         frequent = shared.rows.where(shared.condition).drop("degree")
         cores = checkpoint(first_copies(frequent))
-        leads = checkpoint(_leads_between_cores(found, cores))
-        members = without_copies(frequent, cores).drop("size")
-        # Where no two cores are equal, only a higher bar makes progress.
-        rare_degree *= 2
+        leads = checkpoint(_leads_between_cores(leads, cores))
+        distinct = without_copies(frequent, cores).drop("size")
+        leads = stack(leads, _overlaps_by_tiles(distinct, leads, block_sets))
+    return leads.groupBy("set_id").agg(F.expr("max(shared) AS max_overlap"))
 
 
 def _similar_candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
