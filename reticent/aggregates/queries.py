@@ -15,6 +15,7 @@ from reticent.functions.secrets import TRIAL_SECRET
 from reticent.functions.times import utc_date
 from reticent.operators.execution import checkpoint
 from reticent.operators.overlap import similar_pairs
+from reticent.operators.strips import MAX_STRIP_CELLS
 from reticent.personnel.changes import new_hires
 from reticent.personnel.lookups import POST, with_grade
 from reticent.sources.store import Store
@@ -126,9 +127,30 @@ def differencing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.Differencing(_members(spark, data_dir)).recovered_salaries()
 
 
-def linear_disclosure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find everyone whose salary follows from any combination of size-guarded cohort averages."""
-    return cohorts.linearly_disclosed(_members(spark, data_dir))
+def linear_disclosure_audit(
+    spark: SparkSession, data_dir: str, max_cells: int = MAX_STRIP_CELLS
+) -> DataFrame:
+    """Find everyone whose salary follows from any combination of size-guarded cohort averages.
+
+    `max_cells` bounds the cohorts times people that one task works on, and not the result.
+    """
+    return cohorts.CellSums(_members(spark, data_dir)).disclosed(max_cells)
+
+
+def audited_cohort_release(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_cells: int = MAX_STRIP_CELLS
+) -> DataFrame:
+    """Answer cohort averages in order, refusing each that would let somebody's salary be solved.
+
+    A cohort's members in one department are 'too_small' under three, 'discloses' if their total
+    and the totals answered before would isolate one person, and 'answered' otherwise. Decisions
+    never look at salaries, so a refusal gives none away. Only the answers are published, as
+    `public/cohort_averages`.
+    """
+    decided = checkpoint(cohorts.audited_averages(_members(spark, data_dir), max_cells=max_cells))
+    answers = decided.where("decision = 'answered'").drop("decision")
+    Store(spark, out_dir).write("public/cohort_averages", answers)
+    return decided
 
 
 def query_restriction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from fractions import Fraction
 
 
@@ -33,6 +33,17 @@ def determined_by_sums(sums: Collection[Collection[int]]) -> set[int]:
     return {support[0] for support in supports if len(support) == 1}
 
 
+def refused_in_turn(sums: Sequence[Collection[int]]) -> list[int]:
+    """The places of the sums that would determine an unknown, with the earlier accepted ones."""
+    accepted, refused = [], []
+    for place, members in enumerate(sums):
+        if determined_by_sums([*accepted, members]):
+            refused.append(place)
+        else:
+            accepted.append(members)
+    return refused
+
+
 def replay_changes(employees: list[dict], changes: list[dict]) -> tuple[dict, dict]:
     """The table by key after applying `judged_changes` in turn, and why some were refused."""
     table = {row["emp_id"]: dict(row) for row in employees}
