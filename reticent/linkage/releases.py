@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reticent.operators.execution import concurrently
+from reticent.linkage import pseudonyms
+from reticent.operators.execution import concurrently, require_empty
 from reticent.operators.joins import stack
 from reticent.sources.store import Store
 
@@ -16,7 +17,7 @@ RELEASES = {
     "names": ("name_public_id", "full_name"),
     "salaries": ("salary_public_id", "salary"),
 }
-PUBLIC_NAMES = {name: f"public/{name}" for name in RELEASES}
+MAP = "restricted/admin_map"
 
 
 def split_releases(employees: DataFrame) -> dict[str, DataFrame]:
@@ -42,17 +43,57 @@ def sorted_releases(employees: DataFrame, mapping: DataFrame) -> dict[str, DataF
     }
 
 
+def _place(name: str, is_keyed: bool) -> str:
+    return f"restricted/keyed/{name}" if is_keyed else f"public/{name}"
+
+
 def publish(store: Store, releases: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace `public/<name>` for each release and return what a reader now finds there."""
+    """Replace each release by name and return what a reader now finds under that name.
+
+    Withdrawing a release leaves its files. So one that holds the real key never enters `public/`,
+    but is stored as `restricted/keyed/<name>`.
+    """
 
     def replace(name: str) -> DataFrame:
-        store.write(PUBLIC_NAMES[name], releases[name])
-        return store.read(PUBLIC_NAMES[name])
+        is_keyed = "emp_id" in releases[name].columns
+        store.withdraw(_place(name, not is_keyed))
+        store.write(_place(name, is_keyed), releases[name])
+        return store.read(_place(name, is_keyed))
 
     published = concurrently(store.spark, *(partial(replace, name) for name in releases))
     return dict(zip(releases, published, strict=True))
 
 
+def store_fresh_map(
+    store: Store, employees: DataFrame, old_map: DataFrame, edition: int
+) -> DataFrame:
+    """Draw new pseudonyms for everyone, unless this `edition` of the map is already stored."""
+    people = stack(old_map.select("emp_id"), pseudonyms.unmapped(employees, old_map))
+    mapping = store.write(MAP, pseudonyms.random_map(people), edition)
+    require_empty(pseudonyms.unmapped(employees, mapping), "people joined since the map was drawn")
+    return mapping
+
+
+def publish_unlinkable(
+    store: Store, employees: DataFrame, mapping: DataFrame, titles: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Withdraw both releases, publish them under `mapping`, and return them `side_by_side`.
+
+    They go by their `titles`, if given. Nothing stays published if they share an identifier.
+    """
+    titles = {name: titles[name] if titles else name for name in RELEASES}
+    places = [_place(title, is_keyed) for title in titles.values() for is_keyed in (True, False)]
+    for place in places:
+        store.withdraw(place)
+    with store.withdrawn_on_error(*places):
+        parts = sorted_releases(employees, mapping)
+        stored = publish(store, {titles[name]: rows for name, rows in parts.items()})
+        published = side_by_side({name: stored[title] for name, title in titles.items()})
+        repeated = published.groupBy("public_id").count().where("count > 1")
+        require_empty(repeated, "the releases share an identifier")
+    return published
+
+
 def side_by_side(releases: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all pseudonymized releases, with `release_name` and `public_id`."""
     return stack(

@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
@@ -78,6 +78,26 @@ def subfolders_with(spark: SparkSession, parent: str, marker: str, prefix: str =
     return sorted(found.getPath().getParent().getName() for found in markers)
 
 
+def subfolders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """What follows `prefix` in the names directly under `parent` that begin with it."""
+    file_system, pattern = _locate(spark, f"{parent}/{prefix}*")
+    names = (found.getPath().getName() for found in file_system.globStatus(pattern) or [])
+    return sorted(name.removeprefix(prefix) for name in names)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that must not exist yet."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it exists."""
     file_system, located = _locate(spark, path)

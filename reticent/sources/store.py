@@ -9,15 +9,23 @@ retention rules.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reticent.sources.folders import create_marker, fresh_folder, subfolders_with
+from reticent.sources.folders import (
+    create_marker,
+    fresh_folder,
+    read_text,
+    subfolders_with,
+    write_text,
+)
 
 _COMPLETE = "_SUCCESS"
+_NOTE = "note.json"
 _WITHDRAWN = "withdrawn"
 
 
@@ -44,15 +52,21 @@ class Store:
     def next_version(self, name: str) -> int:
         return max(self.versions(name), default=-1) + 1
 
-    def location(self, name: str) -> str | None:
-        """Where the current version lies; None if there is none or it was withdrawn."""
-        latest = max(self.versions(name).values(), default=None)
+    def location(self, name: str, version: int | None = None) -> str | None:
+        """Where a version lies, by default the current one; None if it is missing or withdrawn."""
+        among = None if version is None else [version]
+        latest = max(self.versions(name, among).values(), default=None)
         return None if latest is None or latest.endswith(_WITHDRAWN) else latest
 
     def exists(self, name: str) -> bool:
         return self.location(name) is not None
 
-    def write(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
+    def _new_folder(self, name: str, version: int) -> str:
+        return f"{self.path(name)}/{_prefix(version)}{uuid.uuid4().hex[:12]}"
+
+    def write(
+        self, name: str, df: DataFrame, version: int | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         """Store `df` as the next version of `name` and return the stored rows.
 
         A `version` that is asked for by number is written once. If it is already complete it
@@ -61,19 +75,16 @@ class Store:
         if version is None:
             version, folder = self.next_version(name), None
         else:
-            folder = self.versions(name, [version]).get(version)
+            folder = self.location(name, version)
         if folder is None:
-            folder = f"{self.path(name)}/{_prefix(version)}{uuid.uuid4().hex[:12]}"
+            folder = self._new_folder(name, version)
             writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(folder)
+            writer.parquet(folder, partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The current version of `name`, or the one asked for."""
-        if version is None:
-            folder = self.location(name)
-        else:
-            folder = self.versions(name, [version]).get(version)
+        folder = self.location(name, version)
         if folder is None:
             raise LookupError(f"{self.root} has no table named {name}")
         return self.spark.read.parquet(folder)
@@ -82,6 +93,18 @@ class Store:
         """All versions together, for a table to which each write appends."""
         return self.spark.read.parquet(*self.versions(name).values())
 
+    def write_note(self, name: str, note: dict, version: int) -> None:
+        """Store a small JSON document as a version of `name`, unless that is already complete."""
+        if not self.versions(name, [version]):
+            folder = self._new_folder(name, version)
+            write_text(self.spark, f"{folder}/{_NOTE}", json.dumps(note))
+            create_marker(self.spark, f"{folder}/{_COMPLETE}")
+
+    def read_note(self, name: str, version: int | None = None) -> dict | None:
+        """The current document of `name`, or the one asked for; None if there is none."""
+        folder = self.location(name, version)
+        return folder and json.loads(read_text(self.spark, f"{folder}/{_NOTE}"))
+
     def withdraw(self, name: str) -> None:
         """Make `name` unreadable until it is written again, as dropping a view does."""
         if self.exists(name):

@@ -48,6 +48,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return concurrently(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
+def files_digest(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest of the paths, sizes and times of some tables' files, none of which is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load([f"{data_dir}/{name}.parquet" for name in names])
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -16,12 +16,13 @@ from reticent.functions.times import microseconds, slot_start
 from reticent.operators.execution import checkpoint, lookup_table
 from reticent.operators.joins import join_groups, stack
 from reticent.sources.store import Store
-from reticent.streaming.batches import LiveTable
+from reticent.streaming.live import LiveTable
 
 BURST_WINDOW = timedelta(minutes=10)
 BURST_REFUSALS = 5
 SESSION_GAP = timedelta(minutes=30)
 
+_DAY = microseconds(timedelta(days=1))
 _WINDOW = ["principal", "window_start"]
 _SLOT = ["principal", "slot"]
 _COUNTS = {
@@ -31,6 +32,11 @@ _COUNTS = {
 }
 
 
+def _day(moment: str, shift: int = 0) -> str:
+    """The number of the UTC day of `moment` plus `shift` microseconds."""
+    return f"(unix_micros({moment}) + {shift}) div {_DAY}"
+
+
 def _sum_windows(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_WINDOW).agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTS))
 
@@ -56,8 +62,8 @@ class BurstWatcher:
         self._authorizer = authorizer
         self._window = window
         self._refusals = refusals
-        self._counts = LiveTable(store, "window_counts", _WINDOW)
-        self.table = LiveTable(store, "alerts", _WINDOW)
+        self._counts = LiveTable(store, "window_counts", _WINDOW, [_day("window_start")])
+        self.table = LiveTable(store, "alerts", _WINDOW, [_day("window_start")])
 
     def __call__(self, arrivals: DataFrame, version: int) -> None:
         counts = (
@@ -76,14 +82,14 @@ class SessionWatcher:
 
     Requests are summed into slots as long as the session gap, within which no session can end.
     Sessions are then runs of slots, so even a service that never pauses has only as many rows
-    as the calendar has slots.
+    as the calendar has slots. A batch reads only the days that its sessions extend over.
     """
 
     def __init__(self, store: Store, dependencies: Dependencies, gap: timedelta = SESSION_GAP):
         self._dependencies = dependencies
         self._gap = gap
-        self._slots = LiveTable(store, "slots", _SLOT)
-        self._alerts = LiveTable(store, "alerts", _SLOT)
+        self._slots = LiveTable(store, "slots", _SLOT, [_day("slot")])
+        self._alerts = LiveTable(store, "alerts", _SLOT, [_day("slot")])
 
     def alerts(self) -> DataFrame:
         return self._alerts.read().drop("slot")
@@ -115,11 +121,30 @@ class SessionWatcher:
             .selectExpr(*slots.columns, "struct(principal, start AS slot) AS owner")
         )
 
+    def _days_around(self, slots: DataFrame) -> set[int]:
+        """The days of `slots` and of the slots next to them."""
+        days = ", ".join(_day("slot", side * microseconds(self._gap)) for side in (-1, 0, 1))
+        return {row[0] for row in slots.selectExpr(f"explode(array({days}))").distinct().collect()}
+
+    def _whole_sessions(self, touched: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+        """The state of enough days, and the changed sessions, once none runs off those days."""
+        days, reach = self._days_around(touched), 1
+        while True:
+            listed = F.lit(sorted(days)).cast("array<bigint>")
+            numbers = touched.sparkSession.range(1).select(F.explode(listed).alias("day"))
+            starts = numbers.selectExpr(f"timestamp_micros(day * {_DAY}) AS slot")
+            state = self._slots.filed_with(starts, version).where(F.expr(_day("slot")).isin(days))
+            activity = state.where("attribute IS NULL").drop("attribute")
+            slots = checkpoint(self._changed_sessions(activity, touched))
+            missing = self._days_around(slots) - days
+            if not missing:
+                return state, slots
+            days |= {day + offset for day in missing for offset in range(1 - reach, reach)}
+            reach *= 2
+
     def __call__(self, arrivals: DataFrame, version: int) -> None:
         touched = self._record(arrivals, version).where("attribute IS NULL")
-        state = self._slots.read(version)
-        activity = state.where("attribute IS NULL").drop("attribute")
-        slots = checkpoint(self._changed_sessions(activity, touched))
+        state, slots = self._whole_sessions(touched, version)
         asked = state.where("attribute IS NOT NULL").join(slots, _SLOT)
         derived = self._dependencies.derive(asked.select("owner", "attribute").distinct())
         secrets = (

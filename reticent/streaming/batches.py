@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reticent.operators.execution import checkpoint
-from reticent.operators.joins import join_groups, stack
+from reticent.operators.rows import no_rows
 from reticent.sources.store import Store
 
 _ARRIVALS = "arrivals"
@@ -31,7 +29,8 @@ def follow(
     A batch is first stored as a version of `arrivals`. That runs the stateful part only once,
     and hands `on_batch` an ordinary table, on which adaptive execution can split hot keys.
     After a stop Spark repeats the unfinished batch; `on_batch` must write under the version it
-    is given, so that whatever it had completed stays and the rest is made up.
+    is given, so that whatever it had completed stays and the rest is made up. A stream that
+    ends before anything has arrived gets an empty batch 0, which stores its starting state.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -53,68 +52,5 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-class LiveTable:
-    """A stored table in which each batch replaces all rows of some values of `key`.
-
-    A batch writes only the keys that it touched and their new rows. Every so many batches the
-    changes are folded into a snapshot, so a reader never has more than that many to apply.
-    """
-
-    def __init__(self, store: Store, name: str, key: Sequence[str], snapshot_every: int = 16):
-        self._store = store
-        self._key = list(key)
-        self._snapshot_every = snapshot_every
-        self._snapshots = f"{name}/snapshots"
-        self._changes = f"{name}/changes"
-
-    def start_from(self, rows: DataFrame) -> DataFrame:
-        """Store the rows that precede the first batch, unless they are stored; return them."""
-        return self._store.write(self._snapshots, rows, version=0)
-
-    def replace(self, version: int, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Let `rows` be all that the table has for `keys`, and return them as stored."""
-        change = stack(
-            rows.selectExpr("*", "false AS _clears"), keys.selectExpr(*self._key, "true AS _clears")
-        )
-        stored = self._store.write(
-            self._changes, change.selectExpr("*", f"{version}L AS _version"), version
-        )
-        if version % self._snapshot_every == 0:
-            self._store.write(self._snapshots, self.read(version), version)
-        return stored.where("NOT _clears").select(*rows.columns)
-
-    def fold(
-        self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Merge `rows` into what earlier batches left under their keys; return those keys' rows.
-
-        A key of which `combine` keeps none of the new rows is neither touched nor returned.
-        """
-        rows = checkpoint(combine(rows))
-        keys = rows.select(*self._key).distinct()
-        if version > 1:
-            earlier = join_groups(self.read(version - 1), keys, self._key, "left_semi")
-            rows = combine(stack(rows, earlier))
-        return self.replace(version, keys, rows)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after batch `version`."""
-        if version is None:
-            version = max(self._store.versions(self._changes), default=0)
-        # Reaches back to the snapshot before, in case the one that is due is still being written.
-        recent = range(max(version - self._snapshot_every, 0), version + 1)
-        base = max(self._store.versions(self._snapshots, recent), default=-1)
-        folders = [f for v, f in self._store.versions(self._changes, recent).items() if v > base]
-        if not folders:
-            return self._store.read(self._snapshots, base)
-        changes = self._store.spark.read.parquet(*folders)
-        rows = changes.where("NOT _clears").drop("_clears")
-        if base >= 0:
-            rows = stack(rows, self._store.read(self._snapshots, base))
-        elif len(folders) == 1:
-            return rows.drop("_version")
-        cleared = changes.where("_clears").groupBy(*self._key).agg(F.expr("max(_version) AS _last"))
-        current = join_groups(rows, cleared, self._key, "left").where("_version <=> _last")
-        return current.drop("_version", "_last")
+    if not store.versions(_ARRIVALS, [1]):
+        on_batch(no_rows(store.spark, stream.schema), 0)

@@ -16,7 +16,7 @@ from reticent.operators.execution import concurrently
 from reticent.operators.joins import stack
 from reticent.personnel.changes import merge_changes, without_superseded
 from reticent.sources.store import Store
-from reticent.streaming.batches import LiveTable
+from reticent.streaming.live import LiveTable
 
 AVERAGES = "public/department_averages"
 _TOTALS = "restricted/department_totals"
@@ -44,7 +44,7 @@ class EmployeeKeeper:
             lambda: self._store.write("quarantine", arrivals.where("verdict <> 'valid'"), version),
         )
         keys = deciding.select("emp_id").distinct()
-        merged = merge_changes(self.original.join(keys, "emp_id", "left_semi"), deciding)
+        merged = merge_changes(self.table.matching(keys, 0), deciding)
         return keys, self.table.replace(version, keys, merged)
 
 
@@ -62,9 +62,9 @@ class AverageKeeper:
 
     def __call__(self, arrivals: DataFrame, version: int) -> None:
         keys, after = self._employees(arrivals, version)
-        before = self._employees.table.read(version - 1).join(keys, "emp_id", "left_semi")
+        before = self._employees.table.matching(keys, version - 1)
         movements = stack(
-            self._store.read(_TOTALS, version - 1),
+            self._store.read(_TOTALS, max(version - 1, 0)),
             before.selectExpr("dept_id", "-salary AS total", "-1 AS size"),
             after.selectExpr("dept_id", "salary AS total", "1 AS size"),
         )

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reticent.access.catalog import COLUMN, ENTRY, select_targets
+from reticent.access.catalog import COLUMN, ENTRY, select_targets, with_covering_entries
 from reticent.access.logs import (
     DROPS_OBJECT,
     EDGE,
     LOG_ORDER,
     SETS_EDGE,
     SETS_ENTRY,
+    between_declared,
     entries_in_force,
 )
-from reticent.access.policy import Policy
-from reticent.operators.execution import checkpoint
-from reticent.operators.joins import stack
+from reticent.access.policy import EFFECT
+from reticent.operators.execution import checkpoint, concurrently, measure
+from reticent.operators.graph import shortest_paths
+from reticent.operators.joins import fan_out_join, stack
 from reticent.operators.ordering import last_rows
 from reticent.sources.store import Store
-from reticent.streaming.batches import LiveTable
+from reticent.streaming.live import LiveTable
 
 _SUBJECT = [*ENTRY, *EDGE]
+_INHERITED = "inherited_roles"
 
 
 def deciding_rows(policy_log: DataFrame, membership_log: DataFrame | None = None) -> DataFrame:
@@ -40,28 +46,69 @@ def deciding_rows(policy_log: DataFrame, membership_log: DataFrame | None = None
     return last_rows(rows, _SUBJECT, LOG_ORDER)
 
 
-class _FoldedLogs:
-    """The stored copy of `deciding_rows`, in which other subjects can be looked up."""
+class EntryKeeper:
+    """Keeps `entries`, the grants and denials in force, filed by the column `filed_by`.
 
-    def __init__(self, store: Store):
-        self._table = LiveTable(store, "deciding_rows", _SUBJECT)
+    The deciding rows are filed by object, so that a drop finds the entries that it ends.
+    """
 
-    def after(self, arrivals: DataFrame, version: int) -> DataFrame:
-        self._table.replace(version, arrivals, arrivals)
-        return self._table.read(version)
+    def __init__(self, store: Store, filed_by: str = "object_name"):
+        self._deciding = LiveTable(store, "deciding_rows", ENTRY, ["object_name"])
+        self.table = LiveTable(store, "entries", ENTRY, [filed_by])
 
+    def __call__(self, arrivals: DataFrame, version: int) -> DataFrame:
+        """Apply one batch; return the entries that it may have changed."""
+        self._deciding.replace(version, arrivals, arrivals)
+        rows = self._deciding.matching(arrivals.select("object_name").distinct(), version)
+        dropped = rows.join(arrivals.where(DROPS_OBJECT), "object_name", "left_semi")
+        touched = stack(arrivals, dropped).where(SETS_ENTRY)
+        in_force = entries_in_force(stack(touched, rows.where(DROPS_OBJECT)))
+        self.table.replace(version, touched, in_force)
+        return touched
 
-class EntryKeeper:
-    """Keeps `entries`, the grants and denials in force, one touched object at a time."""
 
-    def __init__(self, store: Store):
-        self._logs = _FoldedLogs(store)
-        self.table = LiveTable(store, "entries", ["object_name"])
+class _MembershipKeeper:
+    """Keeps the memberships in force, filed from both ends, and what each role inherits."""
+
+    def __init__(self, store: Store, principals: DataFrame):
+        self._principals = principals
+        self._nesting = LiveTable(store, "nested_roles", EDGE)
+        self._roles_of = LiveTable(store, "roles_of_users", EDGE, ["member_name"])
+        self._users_of = LiveTable(store, "users_of_roles", EDGE, ["role_name"])
+        self._store = store
 
     def __call__(self, arrivals: DataFrame, version: int) -> None:
-        objects = arrivals.select("object_name").distinct()
-        rows = self._logs.after(arrivals, version).join(objects, "object_name", "left_semi")
-        self.table.replace(version, objects, entries_in_force(rows))
+        declared = measure(between_declared(arrivals, self._principals), "member_kind = 'role'")
+
+        def record(table: LiveTable, kind: str) -> None:
+            of_kind = declared.rows.where(f"member_kind = '{kind}'")
+            table.replace(version, of_kind, of_kind.where("op = 'ADD'").select(*EDGE))
+
+        tables = {self._nesting: "role", self._roles_of: "user", self._users_of: "user"}
+        concurrently(self._store.spark, *(partial(record, *item) for item in tables.items()))
+        if declared.count or not self._store.exists(_INHERITED):
+            paths = shortest_paths(self._nesting.read(version).toDF("src", "dst"))
+            self._store.write(_INHERITED, paths.select("src", "dst").toDF(*EDGE), version)
+
+    def users_holding(self, holders: DataFrame, version: int) -> DataFrame:
+        """The users who are one of `holders` or hold one, as `principal`."""
+        roles = holders.toDF("role_name")
+        heirs = self._store.read(_INHERITED).join(roles, "role_name", "left_semi")
+        roles = checkpoint(stack(roles, heirs.selectExpr("member_name AS role_name")).distinct())
+        members = self._users_of.matching(roles, version).selectExpr("member_name AS principal")
+        users = self._principals.where("kind = 'user'")
+        return stack(members, holders.join(users, "principal", "left_semi")).distinct()
+
+    def holdings(self, users: DataFrame, version: int) -> DataFrame:
+        """Each of `users` with each `holder` of its entries: itself and all its roles."""
+        edges = self._roles_of.matching(users.toDF("member_name"), version)
+        direct = edges.toDF("principal", "via")
+        onward = direct.join(self._store.read(_INHERITED).toDF("via", "holder"), "via")
+        return stack(
+            users.selectExpr("principal", "principal AS holder"),
+            direct.toDF("principal", "holder"),
+            onward.drop("via"),
+        ).distinct()
 
 
 class ReaderKeeper:
@@ -69,21 +116,29 @@ class ReaderKeeper:
 
     A user is affected if they now hold a principal whose entries or memberships changed. That
     includes everyone who lost a role, for they still hold the member of the first removed link.
+    The roles are closed again only by a batch that changes a link between two of them.
     """
 
     def __init__(self, store: Store, principals: DataFrame, catalog: DataFrame):
-        self._principals = principals
-        self._catalog = catalog
-        self._logs = _FoldedLogs(store)
+        self._targets = checkpoint(select_targets(catalog.where("is_sensitive")))
+        self._entries = EntryKeeper(store, filed_by="principal")
+        self._memberships = _MembershipKeeper(store, principals)
         self.table = LiveTable(store, "readers", ["principal"])
 
     def __call__(self, arrivals: DataFrame, version: int) -> None:
-        rows = self._logs.after(arrivals, version)
-        policy = Policy.of(self._principals, rows, rows, self._catalog)
-        dropped = rows.join(arrivals.where(DROPS_OBJECT), "object_name", "left_semi")
-        changed = stack(arrivals, dropped).selectExpr("coalesce(principal, member_name) AS holder")
-        holdings = policy.hierarchy.holdings(policy.users)
-        affected = holdings.join(changed.distinct(), "holder", "left_semi")
-        affected = checkpoint(affected.select("principal").distinct())
-        allowed = policy.allowed(affected, select_targets(self._catalog.where("is_sensitive")))
-        self.table.replace(version, affected, allowed.select("principal", *COLUMN))
+        moves = arrivals.where(SETS_EDGE)
+        touched, _ = concurrently(
+            arrivals.sparkSession,
+            lambda: self._entries(arrivals.where(f"NOT {SETS_EDGE}"), version),
+            lambda: self._memberships(moves, version),
+        )
+        ruling = with_covering_entries(self._targets, touched).selectExpr("holder AS principal")
+        changed = checkpoint(stack(ruling, moves.selectExpr("member_name AS principal")).distinct())
+        affected = checkpoint(self._memberships.users_holding(changed, version))
+        holdings = checkpoint(self._memberships.holdings(affected, version))
+        holders = holdings.selectExpr("holder AS principal").distinct()
+        entries = self._entries.table.matching(holders, version)
+        rules = measure(with_covering_entries(self._targets, entries))
+        effects = fan_out_join(holdings, rules, ["holder"]).groupBy("principal", *COLUMN)
+        allowed = effects.agg(F.expr(EFFECT)).where("effect = 'ALLOW'").drop("effect")
+        self.table.replace(version, affected, allowed)

@@ -14,7 +14,7 @@ from reticent.access.policy import Policy
 from reticent.access.requests import Authorizer
 from reticent.dependencies.closure import Dependencies
 from reticent.linkage import pseudonyms
-from reticent.linkage.queries import MAP
+from reticent.linkage.releases import MAP
 from reticent.personnel.changes import valid_changes, with_verdict
 from reticent.sources.store import Store
 from reticent.sources.tables import read_table, read_tables, stream_table

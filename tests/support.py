@@ -103,17 +103,36 @@ def stored_rows(store: Store, name: str) -> list[tuple]:
     return [row for file in files for row in rows_of(pq.read_table(file))]
 
 
+_UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+
+
+def assert_scalable(df: DataFrame) -> None:
+    """The plan pairs no table with all of another, and calls Python on no single rows."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in _UNSCALABLE if operator in plan]
+
+
+def checking_plan(action: Callable, frame_of: Callable[..., DataFrame]) -> Callable:
+    """Wrap a method that stores a frame, whose plan would otherwise vanish behind a scan."""
+
+    def checked(owner, *args, **options):
+        assert_scalable(frame_of(owner))
+        return action(owner, *args, **options)
+
+    return checked
+
+
 _stops: set[str] = set()
 
 
 def stoppable(write: Callable) -> Callable:
     """Wrap `Store.write` so that it obeys `stopping_at`."""
 
-    def interrupted(store, name, df, version=None):
+    def interrupted(store, name, *args, **options):
         if store.path(name) not in _stops:
-            return write(store, name, df, version)
+            return write(store, name, *args, **options)
         before = store.location(name)
-        stored = write(store, name, df, version)
+        stored = write(store, name, *args, **options)
         if store.location(name) != before:
             Path(store.location(name), "_SUCCESS").unlink()
             raise RuntimeError("stopped here")

@@ -5,16 +5,19 @@ from __future__ import annotations
 import shutil
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
 
+from reticent.definitions import definition
 from reticent.sources.store import Store
-from reticent.sources.tables import stream_table
-from reticent.streaming import queries
-from reticent.streaming.batches import LiveTable, Pace
+from reticent.streaming import live, queries
+from reticent.streaming.batches import Pace
 from reticent.streaming.employees import AVERAGES
+from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -122,7 +125,8 @@ def test_assigned_pseudonyms_are_never_redrawn(spark, awkward_dir, tmp_path):
     assert len({uuid.UUID(value) for row in added for value in row[1:3]}) == 2 * len(added)
 
 
-def test_a_late_request_joins_two_sessions(spark, tmp_path):
+def _session_feed(spark, tmp_path):
+    """A function that delivers one clerk's requests, by minute and column, and gets the alerts."""
     catalog = [
         ("staff", "dept", "table", "dept"),
         ("staff", "grade", "table", "grade"),
@@ -138,6 +142,11 @@ def test_a_late_request_joins_two_sessions(spark, tmp_path):
         pq.write_table(arrow_table("access_requests", rows), log / f"{requests[0][0]}.parquet")
         return queries.stream_session_inference(spark, data_dir, tmp_path / "out")
 
+    return alerts_after
+
+
+def test_a_late_request_joins_two_sessions(spark, tmp_path):
+    alerts_after = _session_feed(spark, tmp_path)
     assert_same_rows(
         alerts_after((0, "dept"), (29, "grade"), (59, "dept"), (70, "grade"), (100, "dept")),
         [("clerk", at(0), at(29), 2, "bonus"), ("clerk", at(59), at(70), 2, "bonus")],
@@ -150,18 +159,90 @@ def test_a_log_in_a_single_file_is_one_batch(spark, small_dir):
     assert_same_rows(queries.stream_policy_state(spark, small_dir), expected)
 
 
-def test_a_stream_can_wait_for_its_first_file(spark, tmp_path):
-    (tmp_path / "policy_log.parquet").mkdir()
-    assert stream_table(spark, str(tmp_path), "policy_log").isStreaming
+def test_before_the_first_file_each_stream_has_its_starting_state(spark, tmp_path):
+    followed = {name: logs for name, (logs, _) in STREAMS.items()}
+    followed["stream_pseudonym_assignment"] = ["employee_changes"]
+
+    def compare(name: str, logs: list[str]) -> None:
+        tables = awkward_tables(seed=1) | dict.fromkeys(logs, [])
+        source = write_database(tmp_path / name / "source", **tables)
+        data_dir = Feed(source, tmp_path / name / "data", logs).data_dir
+        for log in logs:
+            Path(data_dir, f"{log}.parquet").mkdir()
+        statement = definition(name) if name in STREAMS else "SELECT *, false FROM admin_map"
+        expected = run_sql(source, statement)
+        result = getattr(queries, name)(spark, data_dir).toArrow()
+        assert result.schema.types == expected.schema.types
+        assert_same_rows(result, rows_of(expected))
+
+    with ThreadPoolExecutor(len(followed)) as pool:
+        list(pool.map(compare, followed, followed.values()))
 
 
-def test_a_live_table_reads_the_same_across_snapshots(spark, tmp_path):
-    live = LiveTable(Store(spark, tmp_path), "pairs", ["key"], snapshot_every=2)
+def test_a_stream_survives_a_stop_while_it_compacts(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "MAX_LAYERS", 1)
+    feed = Feed(awkward_dir, tmp_path / "data", ["policy_log"])
+    for part in range(3):
+        feed.deliver(part)
+    run = partial(queries.stream_policy_state, spark, feed.data_dir, tmp_path, ONE_FILE_PER_BATCH)
+    with stopping_at(tmp_path / "entries" / "snapshots"):
+        run()
+    assert_same_rows(run(), rows_of(defined_result(awkward_dir, "stream_policy_state")))
+    assert list(Store(spark, tmp_path).versions("entries/snapshots")) == [2, 3]
+
+
+def test_roles_are_closed_again_only_when_a_link_between_them_changes(spark, tmp_path):
+    source = write_database(
+        tmp_path / "source",
+        db_principals=[("ann", "user"), ("bo", "user"), ("team", "role"), ("staff", "role")],
+        object_columns=[("ledger", "pay", "table", "pay", True)],
+        policy_log=[(1, at(0), "GRANT", "staff", "SELECT", "ledger", "*")],
+        membership_log=[
+            (1, at(0), "ADD", "team", "staff"),
+            (2, at(1), "ADD", "bo", "team"),
+            (3, at(2), "DROP", "team", "staff"),
+            (4, at(0), "ADD", "ann", "staff"),
+        ],
+    )
+    feed = Feed(source, tmp_path / "data", ["membership_log"])
+    for part, readers in enumerate([["ann"], ["ann", "bo"], ["ann"]]):
+        feed.deliver(part)
+        found = queries.stream_sensitive_readers(spark, feed.data_dir, tmp_path / "out")
+        assert_same_rows(found, [(reader, "ledger", "pay") for reader in readers])
+    assert list(Store(spark, tmp_path / "out").versions("inherited_roles")) == [1, 3]
+
+
+def test_a_session_is_followed_back_over_many_days(spark, tmp_path):
+    alerts_after = _session_feed(spark, tmp_path)
+    assert alerts_after((0, "dept"), *((n, "other") for n in range(25, 7000, 25))).isEmpty()
+    assert_same_rows(alerts_after((7000, "grade")), [("clerk", at(0), at(7000), 281, "bonus")])
+
+
+def test_a_batch_of_one_row_touches_only_its_own_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "MAX_LAYERS", 2)
+    table = live.LiveTable(Store(spark, tmp_path), "totals", ["key"])
+    state = spark.range(50_000).selectExpr("id AS key", "1L AS n")
+    everything = set(table.start_from(state).inputFiles())
+    row = frame(spark, [(7, 1)], "key bigint, n bigint")
+    own = set(table.filed_with(row, 0).inputFiles())
+    assert len(own) == 1 and len(everything) >= 8
+    # The other partitions are ruined on purpose, so that any read of them would fail.
+    for uri in everything - own:
+        Path(urlsplit(uri).path).write_text("unreadable")
+    for version in (1, 2, 3):
+        folded = table.fold(version, row, lambda df: df.groupBy("key").sum("n").toDF("key", "n"))
+        assert_same_rows(folded, [(7, 1 + version)])
+    assert len(list(tmp_path.glob("totals/snapshots/v*2-*/_partition=*"))) == 1
+
+
+def test_a_live_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "MAX_LAYERS", 2)
+    table = live.LiveTable(Store(spark, tmp_path), "pairs", ["key"])
     columns = "key string, n bigint"
-    live.start_from(frame(spark, [("a", 0), ("b", 0), (None, 0)], columns))
+    table.start_from(frame(spark, [("a", 0), ("b", 0), (None, 0)], columns))
     batches = [(["a"], [("a", 1), ("a", 2)]), (["b", "c"], [("c", 3)]), ([None, "a"], [(None, 4)])]
     for version, (keys, rows) in enumerate(batches, start=1):
-        live.replace(version, frame(spark, zip(keys), "key string"), frame(spark, rows, columns))
-    assert_same_rows(live.read(1), [("a", 1), ("a", 2), ("b", 0), (None, 0)])
-    assert_same_rows(live.read(2), [("a", 1), ("a", 2), ("c", 3), (None, 0)])
-    assert_same_rows(live.read(), [("c", 3), (None, 4)])
+        table.replace(version, frame(spark, zip(keys), "key string"), frame(spark, rows, columns))
+    assert_same_rows(table.read(1), [("a", 1), ("a", 2), ("b", 0), (None, 0)])
+    assert_same_rows(table.read(2), [("a", 1), ("a", 2), ("c", 3), (None, 0)])
+    assert_same_rows(table.read(), [("c", 3), (None, 4)])
