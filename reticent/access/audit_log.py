@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reticent.access.catalog import touches_of
-from reticent.operators.execution import checkpoint, concurrently
+from reticent.operators.execution import checkpoint, checkpoint_as_table, concurrently
 from reticent.sources.tables import read_table
 
 REQUEST = ("request_id", "principal", "ts")
@@ -30,17 +30,23 @@ class AuditLog:
     touches: DataFrame
 
     @classmethod
-    def of(cls, requests: DataFrame, kept: Sequence[str] = REQUEST) -> AuditLog:
-        """Keep the distinct combinations of statement and `kept` columns, which drops repeats."""
-        statements = requests.select("touches").distinct().selectExpr(_STATEMENT, "touches")
+    def of(
+        cls,
+        requests: DataFrame,
+        kept: Sequence[str] = REQUEST,
+        keep: Callable[[DataFrame], DataFrame] = checkpoint,
+    ) -> AuditLog:
+        """`keep` the distinct combinations of statement and `kept` columns, which drops repeats."""
+        statements = requests.selectExpr(_STATEMENT, "touches").dropDuplicates(["statement"])
         return cls(
             *concurrently(
                 requests.sparkSession,
-                lambda: checkpoint(requests.selectExpr(*kept, _STATEMENT).distinct()),
+                lambda: keep(requests.selectExpr(*kept, _STATEMENT).distinct()),
                 lambda: checkpoint(touches_of(statements, "statement")),
             )
         )
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, kept: Sequence[str] = REQUEST) -> AuditLog:
-        return cls.of(read_table(spark, data_dir, "access_requests"), kept)
+        """The whole log, with its narrow rows as a compressed table whose scans prune columns."""
+        return cls.of(read_table(spark, data_dir, "access_requests"), kept, checkpoint_as_table)

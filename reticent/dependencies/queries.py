@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reticent.access.audit_log import AuditLog
+from reticent.access.audit_log import REQUEST, AuditLog
 from reticent.access.policy import Policy
 from reticent.dependencies import profiling
 from reticent.dependencies.closure import Dependencies
@@ -25,10 +27,12 @@ VISIBLE_COLUMNS = ["dept_id", "dept_name", "division", "grade", "title"]
 HIDDEN_COLUMNS = ["salary", "bonus"]
 
 
-def _request_inference(spark: SparkSession, data_dir: str) -> RequestInference:
+def _request_inference(
+    spark: SparkSession, data_dir: str, kept: Sequence[str] = ("request_id",)
+) -> RequestInference:
     log, dependencies = concurrently(
         spark,
-        lambda: AuditLog.read(spark, data_dir),
+        lambda: AuditLog.read(spark, data_dir, kept),
         lambda: Dependencies(read_table(spark, data_dir, "object_columns")),
     )
     return RequestInference(log, dependencies)
@@ -53,7 +57,7 @@ def fd_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when a principal's separately harmless requests first add up to a secret."""
-    return _request_inference(spark, data_dir).first_disclosures()
+    return _request_inference(spark, data_dir, REQUEST).first_disclosures()
 
 
 def user_inference_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
