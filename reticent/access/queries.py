@@ -159,13 +159,16 @@ def governed_read(
 
 
 def governed_view_read(
-    spark: SparkSession, data_dir: str, principal: str = "front_desk", view: str = "v_dept_pay"
+    spark: SparkSession, data_dir: str, principal: str = "front_desk", view: str = "v_staff_names"
 ) -> DataFrame:
     """Show what one principal gets from a view; columns that it may not read there are null.
 
     Only the grants on the view count, so it can draw on columns that the principal is denied.
     """
-    asked = tables_and_views(spark, data_dir)[view]
+    served = tables_and_views(spark, data_dir)
+    if view not in served:
+        raise LookupError(f"{view} has no definition here; choose one of {', '.join(served)}")
+    asked = served[view]
     parts = readable_parts({view: asked}, principal, Policy.read(spark, data_dir))
     return stack(asked.limit(0), *parts.values())
 

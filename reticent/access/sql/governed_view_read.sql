@@ -1,11 +1,10 @@
--- uses: column_access, guarded_department_averages
+-- uses: column_access
 WITH permitted AS (
     SELECT column_name FROM column_access
-    WHERE principal = 'front_desk' AND object_name = 'v_dept_pay' AND effect = 'ALLOW'
-      AND column_name IN ('dept_id', 'avg_salary', 'group_size')
+    WHERE principal = 'front_desk' AND object_name = 'v_staff_names' AND effect = 'ALLOW'
+      AND column_name IN ('full_name', 'emp_id')
 )
-SELECT CASE WHEN 'dept_id' IN (FROM permitted) THEN dept_id END AS dept_id,
-       CASE WHEN 'avg_salary' IN (FROM permitted) THEN safe_avg_salary END AS avg_salary,
-       CASE WHEN 'group_size' IN (FROM permitted) THEN group_size END AS group_size
-FROM guarded_department_averages
+SELECT CASE WHEN 'full_name' IN (FROM permitted) THEN full_name END AS full_name,
+       CASE WHEN 'emp_id' IN (FROM permitted) THEN emp_id END AS emp_id
+FROM employees
 WHERE EXISTS (FROM permitted)

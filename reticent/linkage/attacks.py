@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reticent.operators.joins import stack
+from reticent.operators.execution import checkpoint
+from reticent.operators.joins import join_groups, stack
 from reticent.operators.ordering import with_position
 
 
@@ -30,6 +31,14 @@ def unique_links(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
     return _rows_with_unique(a, on).join(_rows_with_unique(b, on), list(on))
 
 
+def shared_rows(releases: DataFrame, release: str, on: str) -> DataFrame:
+    """The rows whose value of `on` is in another `release` too, with their `n_candidates` there."""
+    counts = checkpoint(releases.dropna(subset=[on]).groupBy(on, release).count())
+    totals = counts.groupBy(on).agg(F.expr("sum(count) AS total"))
+    shared = counts.join(totals, on).selectExpr(on, release, "total - count AS n_candidates")
+    return join_groups(releases, shared.where("n_candidates > 0"), [on, release])
+
+
 def _value_counts(release: DataFrame, side: str) -> DataFrame:
     as_text = release.selectExpr(*(f"string({column}) AS {column}" for column in release.columns))
     values = as_text.unpivot([], release.columns, f"{side}_column", "value")

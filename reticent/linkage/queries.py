@@ -14,15 +14,14 @@ from reticent.access.policy import Policy
 from reticent.functions.secrets import TRIAL_SECRET
 from reticent.functions.sets import as_text
 from reticent.linkage import pseudonyms, releases
-from reticent.linkage.attacks import alignment_scores, join_matches, unique_links
+from reticent.linkage.attacks import alignment_scores, join_matches, shared_rows, unique_links
+from reticent.linkage.releases import MAP
 from reticent.operators.execution import concurrently
 from reticent.personnel.changes import merge_changes
 from reticent.personnel.lookups import POST
 from reticent.sources.store import Store
 from reticent.sources.tables import read_table, read_tables
 
-MAP = "restricted/admin_map"
-
 # The column by which the names release and the salaries release are sorted, per attack.
 SORT_ORDERS = {
     "emp_id": ("emp_id", "emp_id"),
@@ -95,10 +94,13 @@ def unlinkability_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the two releases on their pseudonyms, as an outsider would; a sound map gives no row."""
+    """Join the two releases on their pseudonyms, as an outsider would; a sound map gives no row.
+
+    Every name and salary that the join reaches is listed once, with its number of candidates in
+    the other release, so a much-reused pseudonym does not multiply rows.
+    """
     parts = releases.pseudonymized_releases(*read_tables(spark, data_dir, "employees", "admin_map"))
-    names = parts["names"].toDF("public_id", "full_name")
-    return unique_links(names, parts["salaries"].toDF("public_id", "salary"), ["public_id"])
+    return shared_rows(releases.side_by_side(parts), "release_name", "public_id")
 
 
 def pseudonym_map_readers(spark: SparkSession, data_dir: str) -> DataFrame:

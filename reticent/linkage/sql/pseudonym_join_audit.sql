@@ -1,8 +1,9 @@
-WITH people AS (
-    SELECT *, count(*) OVER (PARTITION BY name_public_id) AS n_names,
-           count(*) OVER (PARTITION BY salary_public_id) AS n_salaries
-    FROM employees JOIN admin_map USING (emp_id)
-)
-SELECT n.name_public_id AS public_id, n.full_name, s.salary
+WITH people AS (SELECT * FROM employees JOIN admin_map USING (emp_id))
+SELECT 'names' AS release_name, n.name_public_id AS public_id, n.full_name,
+       CAST(NULL AS DECIMAL(19, 4)) AS salary, count(*) AS n_candidates
 FROM people n JOIN people s ON n.name_public_id = s.salary_public_id
-WHERE n.n_names = 1 AND s.n_salaries = 1
+GROUP BY n.emp_id, n.name_public_id, n.full_name
+UNION ALL
+SELECT 'salaries', s.salary_public_id, NULL, s.salary, count(*)
+FROM people n JOIN people s ON n.name_public_id = s.salary_public_id
+GROUP BY s.emp_id, s.salary_public_id, s.salary

@@ -223,7 +223,13 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     draw = _Draws(seed)
     tables = {**_personnel(draw), **_access(draw), **_customers(draw)}
     tables["object_columns"] += [
-        ("v_dept_pay", name, "view") for name in ("avg_salary", "group_size")
+        ("v_staff_names", "full_name", "view", "full_name"),
+        ("v_anon_pay", "salary", "view", "pay", True, [("v_staff_names", "full_name", "direct")]),
+        ("v_dept_pay", "avg_salary", "view"),
+        ("v_report", "total", "view", None, None, [("v_anon_pay", "salary", "aggregate")]),
+    ]
+    grants = [("front_desk", "v_staff_names"), ("role1", "v_anon_pay"), ("all_staff", "v_dept_pay")]
+    tables["policy_log"] += [
+        (-n, NEW_YEAR, "GRANT", who, "SELECT", view, "*") for n, (who, view) in enumerate(grants, 1)
     ]
-    tables["policy_log"] += [(-1, NEW_YEAR, "GRANT", "front_desk", "SELECT", "v_dept_pay", "*")]
     return tables
