@@ -8,7 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reticent.access.catalog import COLUMN, ENTRY, SPELLING, TARGET, as_rules, with_spellings
+from reticent.access.catalog import (
+    COLUMN,
+    ENTRY,
+    SPELLING,
+    TARGET,
+    as_rules,
+    with_covering_entries,
+    with_spellings,
+)
 from reticent.access.policy import EFFECT, Hierarchy, Policy
 from reticent.operators.execution import checkpoint, concurrently, measure
 from reticent.operators.joins import fan_out_join, join_groups, join_through, stack
@@ -45,6 +53,38 @@ def unexercised_privileges(policy: Policy, exercised: DataFrame) -> DataFrame:
     return held.join(exercised.select(*on_object).distinct(), on_object, "left_anti")
 
 
+def _held_and_covering(policy: Policy, bundles: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each of `grants` with each `member` who holds it and has one of `bundles` that it covers."""
+    links = concurrently(
+        grants.sparkSession,
+        lambda: measure(policy.hierarchy.holdings().drop("depth")),
+        lambda: measure(with_covering_entries(policy.bundles.targets.select(*TARGET), grants)),
+    )
+    found = join_through(bundles.select(*ENTRY), *links, "holder")
+    return found.select("principal", "holder", *SPELLING).distinct().toDF("member", *ENTRY)
+
+
+def unused_grants(policy: Policy, exercised: DataFrame) -> DataFrame:
+    """The grants in force that cover no `exercised` touch of any principal who holds them."""
+    grants = checkpoint(policy.entries.where("op = 'GRANT'"))
+    used = _held_and_covering(policy, policy.bundles.touched(exercised, "principal"), grants)
+    return grants.join(used.select(*ENTRY).distinct(), ENTRY, "left_anti")
+
+
+def revocation_impact(before: Policy, after: Policy, revoked: DataFrame) -> DataFrame:
+    """Each `revoked` grant with the users who held it, and those who lose something it covered."""
+    had = before.bundled_privileges(before.users).where("effect = 'ALLOW'")
+    lost = had.join(after.allowed(after.users, before.bundles.targets), ENTRY, "left_anti")
+    losing = _held_and_covering(before, lost, revoked).groupBy(*ENTRY).count()
+    holding = before.hierarchy.holdings(before.users).groupBy("holder").count()
+    return (
+        revoked.join(holding.toDF("principal", "users_holding"), "principal", "left")
+        .join(losing.withColumnRenamed("count", "users_losing"), ENTRY, "left")
+        .select(*ENTRY, "users_holding", "users_losing")
+        .fillna(0)
+    )
+
+
 def deciding_holders(held_rules: DataFrame) -> DataFrame:
     """Each effect with the nearest holder (`origin`, `depth`) whose entry decides it."""
     holders = held_rules.groupBy(*ENTRY, "holder", "depth").agg(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reticent.access.catalog import ENTRY
+from reticent.operators.execution import checkpoint
 from reticent.operators.joins import join_groups, stack
 from reticent.operators.ordering import last_rows
 
@@ -44,19 +45,29 @@ def edges_in_force(membership_log: DataFrame, principals: DataFrame) -> DataFram
     return between_declared(latest, principals).select(*EDGE, "member_kind", "seq", "ts")
 
 
-def append_to_log(log: DataFrame, rows: DataFrame) -> DataFrame:
-    """`log` and `rows`, which get a later `ts` and higher `seq` numbers than any in the log.
+def append_to_log(log: DataFrame, *steps: DataFrame) -> DataFrame:
+    """`log` and the rows of `steps`, each step later than all before it, under unused numbers.
 
-    The new numbers are unique but not consecutive, so no task waits for another to count.
-    Store the result before using it.
+    The new `seq` numbers are unique but not consecutive, so no task waits for another to count.
     """
     last_seq = log.selectExpr("coalesce(max(seq), 0)").scalar()
-    later = log.selectExpr("coalesce(max(ts) + INTERVAL 1 SECOND, current_timestamp())").scalar()
-    numbered = {"seq": last_seq + F.expr("monotonically_increasing_id() + 1"), "ts": later}
-    return stack(log, rows.withColumns(numbered).select(*log.columns))
-
-
-def revoking(policy_log: DataFrame, grants: DataFrame) -> DataFrame:
-    """The policy log with a REVOKE for each SELECT entry in `grants`."""
-    revokes = grants.selectExpr("*", "'REVOKE' AS op", "'SELECT' AS privilege")
-    return append_to_log(policy_log, revokes)
+    latest = log.selectExpr("coalesce(max(ts), current_timestamp())").scalar()
+    content = [column for column in log.columns if column not in LOG_ORDER]
+    rows = stack(*(step.selectExpr(*content, f"{n} AS step") for n, step in enumerate(steps, 1)))
+    numbered = {
+        "seq": last_seq + F.expr("monotonically_increasing_id() + 1"),
+        "ts": latest + F.expr("step * INTERVAL 1 SECOND"),
+    }
+    return stack(log, checkpoint(rows.withColumns(numbered).select(*log.columns)))
+
+
+def revokes(grants: DataFrame) -> DataFrame:
+    """A REVOKE for each entry in `grants`, which are for SELECT unless they say otherwise."""
+    default = [] if "privilege" in grants.columns else ["'SELECT' AS privilege"]
+    return grants.drop("op").selectExpr("*", "'REVOKE' AS op", *default)
+
+
+def dropping(objects: DataFrame) -> DataFrame:
+    """A DROP_OBJECT for each `object_name` in `objects`."""
+    unused = (f"'*' AS {column}" for column in ENTRY if column != "object_name")
+    return objects.select("object_name").distinct().selectExpr("*", "'DROP_OBJECT' AS op", *unused)

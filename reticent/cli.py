@@ -42,6 +42,8 @@ def _add_options(parser: argparse.ArgumentParser, query: Callable) -> None:
         elif name == "pace":
             parser.add_argument("--files-per-batch", type=int)
             parser.add_argument("--interval", help="keep running, e.g. every '1 minute'")
+        elif default is None:
+            parser.add_argument(option)
         elif isinstance(default, bool):
             parser.add_argument(option, action="store_true")
         elif isinstance(default, tuple):

@@ -11,17 +11,21 @@ from reticent.operators.joins import join_groups, stack
 
 
 class ViewInference:
-    """The closure of every view. A view is rejected if that adds a sensitive attribute."""
+    """The closure of every view in `catalog`. It is `rejected` if that adds a secret."""
 
     def __init__(self, catalog: DataFrame, dependencies: Dependencies):
         self._dependencies = dependencies
         views = catalog.where("object_kind = 'view'")
         self._views = views.selectExpr("object_name AS owner").distinct()
-        shown = dependencies.columns.selectExpr("object_name AS owner", "attribute").distinct()
+        shown = catalog.select("object_name", "attribute_name").dropna().distinct().toDF(*FACT)
         self._shown = checkpoint(join_groups(shown, self._views, ["owner"], "left_semi"))
         self._closure = checkpoint(dependencies.closure(self._shown))
         self._rejected = self._closure.where("is_sensitive AND NOT is_given").select("owner")
 
+    @property
+    def rejected(self) -> DataFrame:
+        return self._rejected.distinct().toDF("object_name")
+
     def decisions(self) -> DataFrame:
         """One row per view, with its attributes, its closure and its `decision`."""
         rejected = self._rejected.selectExpr("owner", "'reject' AS decision").distinct()
@@ -45,7 +49,7 @@ class ViewInference:
 
         `cause` is 'view' for the former and 'link' for those that are only the latter.
         """
-        on_views = grants.join(self._rejected.toDF("object_name"), "object_name", "left_semi")
+        on_views = grants.join(self.rejected, "object_name", "left_semi")
         readers = on_views.selectExpr("principal", "object_name AS owner")
         links = readers.join(self._first_links(), "owner")
         on_links = grants.join(links, ["principal", "object_name"], "left_semi")

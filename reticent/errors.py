@@ -9,6 +9,10 @@ class SchemaError(ValueError):
     """An input table lacks a declared column or stores it under another type."""
 
 
+class InputChanged(RuntimeError):
+    """A job was asked to resume on other input than it began with."""
+
+
 class VerificationError(RuntimeError):
     """A job checked what it wrote and found that its promise does not hold."""
 

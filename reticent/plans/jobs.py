@@ -1,7 +1,8 @@
 """The seven jobs of the security review.
 
 Each reads the input tables, leaves them as they are, stores its side outputs in `out_dir` and
-stores its `result` last. So a job has finished exactly if its result exists.
+stores its `result` last. So a job has finished exactly if its result exists. Jobs that publish
+do so in `release_dir` if it is given, where one replaces the releases of another.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reticent.access import views
-from reticent.access.catalog import COLUMN, ENTRY, all_targets
-from reticent.access.logs import append_to_log, entries_in_force, revoking
+from reticent.access.catalog import COLUMN, all_targets
+from reticent.access.logs import append_to_log, entries_in_force, revokes
 from reticent.access.policy import Policy
 from reticent.aggregates import cohorts
 from reticent.aggregates.guards import PUBLISHED_AS, guarded_averages
@@ -21,10 +22,10 @@ from reticent.dependencies.closure import Dependencies
 from reticent.dependencies.queries import fd_chain_audit
 from reticent.dependencies.views import ViewInference
 from reticent.linkage import pseudonyms, releases
-from reticent.linkage.queries import MAP
 from reticent.operators.constraints import with_broken_rule
 from reticent.operators.execution import checkpoint, concurrently, require_empty
 from reticent.operators.joins import join_groups, stack
+from reticent.plans import repairs
 from reticent.sources.schemas import PERSONNEL_TABLES, TABLES
 from reticent.sources.store import Store
 from reticent.sources.tables import read_table, read_tables
@@ -92,7 +93,7 @@ def view_bypass_remediation(
     findings = store.write("findings", views.bypasses(policy, lineage))
     revoked = checkpoint(views.grants_behind(findings, policy))
 
-    new_log = store.write("policy_log", revoking(policy.policy_log, revoked))
+    new_log = store.write("policy_log", append_to_log(policy.policy_log, revokes(revoked)))
     repaired = policy.with_policy_log(new_log)
     remaining = store.write("remaining_findings", views.bypasses(repaired, lineage))
     require_empty(views.grants_behind(remaining, repaired), "a view grant still gives a bypass")
@@ -143,53 +144,59 @@ def role_hierarchy_change(
 
 
 def split_release_linkage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, release_dir: str | None = None
 ) -> DataFrame:
-    """Publish names and salaries apart but under the real key, and join them back together."""
+    """Publish names and salaries apart but under the real key, and join them back together.
+
+    Since they do join, their files are kept out of `public/`.
+    """
     store = Store(spark, out_dir)
     parts = releases.split_releases(read_table(spark, data_dir, "employees"))
-    published = releases.publish(store, parts)
+    published = releases.publish(Store(spark, release_dir or store.root), parts)
     linked = published["names"].join(published["salaries"], "emp_id")
     # A scan takes a table's files in any order, so the stored order has to be asked for again.
     return store.write(RESULT, linked.orderBy("emp_id")).orderBy("emp_id")
 
 
-def _locking_map_away(policy_log: DataFrame, audience: str) -> DataFrame:
-    """The policy log with entries that give `audience` the releases and no way to the map."""
-    entries = [("DENY", "SELECT", "admin_map"), ("DENY", "CREATE VIEW", "*")]
-    entries += [("GRANT", "SELECT", name) for name in releases.RELEASES]
-    rows = ", ".join(f"('{op}', :audience, '{what}', '{on}', '*')" for op, what, on in entries)
-    new = policy_log.sparkSession.sql(f"VALUES {rows}", {"audience": audience})
-    return append_to_log(policy_log, new.toDF("op", *ENTRY))
+def _granting_releases(policy_log: DataFrame, audience: str) -> DataFrame:
+    """The log in which `audience` has the new releases, and nobody is granted the keyed ones."""
+
+    def objects(*names: str) -> DataFrame:
+        listed = F.explode(F.lit(list(names))).alias("object_name")
+        return policy_log.sparkSession.range(1).select(listed)
+
+    new = objects(*(repairs.RELEASE_VIEWS[name] for name in releases.RELEASES))
+    locked = repairs.locking_map_away(policy_log, audience)
+    return repairs.republishing(locked, objects(*repairs.KEYED_VIEWS), new, audience)
 
 
 def randomized_release(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, audience: str = "all_staff"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    release_dir: str | None = None,
+    audience: str = "all_staff",
 ) -> DataFrame:
     """Draw fresh pseudonyms, lock the map away, republish, and verify that nothing joins.
 
     The map is stored before anything is published, and a stopped run goes on with it. The new
-    `policy_log` grants `audience` the releases and denies it the map and CREATE VIEW.
+    `policy_log` drops the keyed views, grants `audience` the views of the new releases, and denies
+    it the map and CREATE VIEW.
     """
     store = Store(spark, out_dir)
     employees, old_map, log = read_tables(spark, data_dir, "employees", "admin_map", "policy_log")
     edition = store.next_version(RESULT)
-    people = stack(old_map.select("emp_id"), pseudonyms.unmapped(employees, old_map))
-    mapping, _ = concurrently(
+
+    def republish() -> DataFrame:
+        mapping = releases.store_fresh_map(store, employees, old_map, edition)
+        shelf = Store(spark, release_dir or store.root)
+        return releases.publish_unlinkable(shelf, employees, mapping)
+
+    published, _ = concurrently(
         spark,
-        lambda: store.write(MAP, pseudonyms.random_map(people), edition),
-        lambda: store.write("policy_log", _locking_map_away(log, audience), edition),
-    )
-    require_empty(
-        pseudonyms.unmapped(employees, mapping), "employees joined since the map was drawn"
+        republish,
+        lambda: store.write("policy_log", _granting_releases(log, audience), edition),
     )
-    for name in releases.PUBLIC_NAMES.values():
-        store.withdraw(name)
-    with store.withdrawn_on_error(*releases.PUBLIC_NAMES.values()):
-        parts = releases.publish(store, releases.sorted_releases(employees, mapping))
-        published = releases.side_by_side(parts)
-        repeated = published.groupBy("public_id").count().where("count > 1")
-        require_empty(repeated, "the releases share an identifier")
     return store.write(RESULT, published, edition)
 
 
@@ -218,13 +225,13 @@ def dependency_inference_control(
         lambda: checkpoint(_grants_on(log, inference)),
         lambda: store.write("view_decisions", inference.decisions()),
     )
-    repaired = store.write("policy_log", revoking(log, revoked))
+    repaired = store.write("policy_log", append_to_log(log, revokes(revoked)))
     require_empty(_grants_on(repaired, inference), "a rejected view is still granted")
     return store.write(RESULT, revoked)
 
 
 def aggregate_inference_control(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, release_dir: str | None = None
 ) -> DataFrame:
     """Find the salaries that cohort averages give away, and publish guarded averages instead.
 
@@ -245,8 +252,8 @@ def aggregate_inference_control(
         store.withdraw("cohort_averages")
 
     guarded = guarded_averages(employees, ["dept_id"], "salary").withColumnsRenamed(PUBLISHED_AS)
-    store.write("public/department_averages", guarded)
+    published = Store(spark, release_dir or store.root).write("public/department_averages", guarded)
     exposed = differencing.exposed_people().groupBy("dept_id")
     counts = exposed.agg(F.expr("count(1) AS exposed_employees"))
-    result = join_groups(store.read("public/department_averages"), counts, ["dept_id"], "left")
+    result = join_groups(published, counts, ["dept_id"], "left")
     return store.write(RESULT, result.fillna(0, ["exposed_employees"]))

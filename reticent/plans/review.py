@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reticent.errors import InputChanged
 from reticent.operators.joins import stack
 from reticent.plans import jobs
 from reticent.sources.folders import create_marker, subfolders_with
 from reticent.sources.schemas import PERSONNEL_TABLES, POLICY_TABLES
 from reticent.sources.store import Store
-from reticent.sources.tables import read_tables
+from reticent.sources.tables import files_digest, read_tables
 
 STAGES = (
     jobs.build_employee_database,
@@ -20,17 +21,25 @@ STAGES = (
     jobs.dependency_inference_control,
     jobs.aggregate_inference_control,
 )
+_PUBLISHING = (
+    jobs.split_release_linkage,
+    jobs.randomized_release,
+    jobs.aggregate_inference_control,
+)
+_INPUTS = (*PERSONNEL_TABLES, *POLICY_TABLES, "cohort_members")
 _STARTED = "_STARTED"
 
 
-def _run_folder(store: Store, fresh: bool) -> str:
+def _run_folder(store: Store, edition: str, fresh: bool) -> str:
     """The folder of the latest run, or of a new one if `fresh` or if there has been none."""
-    runs = subfolders_with(store.spark, store.root, _STARTED, "run-")
+    runs = subfolders_with(store.spark, store.root, f"{_STARTED}*", "run-")
     if runs and not fresh:
+        if runs[-1] not in subfolders_with(store.spark, store.root, f"{_STARTED}-{edition}"):
+            raise InputChanged(f"{store.path(runs[-1])} began on other input; start a fresh run")
         return store.path(runs[-1])
     number = int(runs[-1].removeprefix("run-")) + 1 if runs else 1
     folder = store.path(f"run-{number:06d}")
-    create_marker(store.spark, f"{folder}/{_STARTED}")
+    create_marker(store.spark, f"{folder}/{_STARTED}-{edition}")
     return folder
 
 
@@ -40,17 +49,21 @@ def security_review_run(
     """Build the database and run the six access and inference jobs in order.
 
     Each stage works in `<out_dir>/run-<n>/<stage>`, and its stored result is the record that
-    it finished. Started again, the review resumes the latest run at its first unfinished
-    stage. With `fresh` it begins a new run, which uses nothing from earlier ones.
+    it finished. All publish in `run-<n>/releases`, so the keyed releases that show the leak are
+    withdrawn by the stage that closes it. Started again, the review resumes the latest run at its
+    first unfinished stage, unless the input files have changed. With `fresh` it begins a new run,
+    which uses nothing from earlier ones.
     """
     # Fails on any missing or mistyped column, before anything is written.
-    read_tables(spark, data_dir, *PERSONNEL_TABLES, *POLICY_TABLES, "cohort_members")
-    run = _run_folder(Store(spark, out_dir), fresh)
+    read_tables(spark, data_dir, *_INPUTS)
+    run = _run_folder(Store(spark, out_dir), files_digest(spark, data_dir, *_INPUTS), fresh)
     summaries = []
     for number, job in enumerate(STAGES, start=1):
         stage = Store(spark, f"{run}/{job.__name__}")
-        finished = stage.exists(jobs.RESULT)
-        result = stage.read(jobs.RESULT) if finished else job(spark, data_dir, stage.root)
+        if not stage.exists(jobs.RESULT):
+            shared = {"release_dir": f"{run}/releases"} if job in _PUBLISHING else {}
+            job(spark, data_dir, stage.root, **shared)
+        result = stage.read(jobs.RESULT)
         summaries.append(
             result.selectExpr(
                 f"{number} AS stage_no", f"'{job.__name__}' AS stage", "count(1) AS result_rows"

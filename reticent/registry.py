@@ -1,4 +1,4 @@
-"""All queries by name: the public functions of each subject's `queries` module, and the review."""
+"""All queries by name: the public functions of each subject's `queries` module, and the plans."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from reticent.dependencies import queries as dependencies
 from reticent.learning import queries as learning
 from reticent.linkage import queries as linkage
 from reticent.personnel import queries as personnel
-from reticent.plans import jobs, review
+from reticent.plans import jobs, remediation, review
 from reticent.streaming import queries as streaming
 
 _MODULES = (
@@ -28,6 +28,7 @@ _MODULES = (
     learning,
     jobs,
     review,
+    remediation,
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {

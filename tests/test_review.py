@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import uuid
 from types import SimpleNamespace
 
@@ -9,8 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from reticent.access.logs import entries_in_force
-from reticent.errors import SchemaError
+from reticent.access.audits import dangling_entries
+from reticent.access.policy import Policy
+from reticent.errors import InputChanged, SchemaError
 from reticent.plans.jobs import randomized_release
 from reticent.plans.review import STAGES, security_review_run
 from reticent.sources.store import Store
@@ -29,15 +31,21 @@ from tests.support import (
 def review(spark, small_dir, tmp_path_factory):
     out_dir = tmp_path_factory.mktemp("review")
     stores = {job.__name__: Store(spark, out_dir / "run-000001" / job.__name__) for job in STAGES}
+    releases = Store(spark, out_dir / "run-000001" / "releases")
     with stopping_at(stores["build_employee_database"].path("result")):
         security_review_run(spark, small_dir, out_dir)
     built_map = stored_rows(stores["build_employee_database"], "database/admin_map")
-    with stopping_at(stores["randomized_release"].path("public/salaries")):
+    with stopping_at(releases.path("public/salaries")):
         security_review_run(spark, small_dir, out_dir)
     drawn_map = stored_rows(stores["randomized_release"], "restricted/admin_map")
     summary = rows_of(security_review_run(spark, small_dir, out_dir))
     return SimpleNamespace(
-        out_dir=out_dir, stores=stores, summary=summary, built_map=built_map, drawn_map=drawn_map
+        out_dir=out_dir,
+        stores=stores,
+        releases=releases,
+        summary=summary,
+        built_map=built_map,
+        drawn_map=drawn_map,
     )
 
 
@@ -72,7 +80,7 @@ def test_a_bad_schema_stops_the_review_before_it_writes(spark, tmp_path):
 
 
 def test_randomized_releases_link_only_through_the_map(small_dir, review):
-    store = review.stores["randomized_release"]
+    store = review.releases
     names, salaries = (stored_rows(store, f"public/{name}") for name in ("names", "salaries"))
     ids = {key: pair for key, *pair in review.drawn_map}
     staff = rows_of(run_sql(small_dir, "SELECT emp_id, full_name, salary FROM employees"))
@@ -85,17 +93,39 @@ def test_randomized_releases_link_only_through_the_map(small_dir, review):
     assert len(drawn) == 2 * len(ids) and not drawn & {value for row in old_map for value in row}
 
 
-def test_the_new_policy_locks_the_map_away(review):
-    entries = entries_in_force(review.stores["randomized_release"].read("policy_log"))
-    in_force = rows_of(
-        entries.where("principal = 'all_staff'").select("op", "privilege", "object_name")
-    )
-    assert set(in_force) >= {
-        ("DENY", "SELECT", "admin_map"),
-        ("DENY", "CREATE VIEW", "*"),
-        ("GRANT", "SELECT", "names"),
-        ("GRANT", "SELECT", "salaries"),
+def test_nothing_public_holds_the_real_key(review):
+    columns = {tuple(pq.read_schema(f).names) for f in review.out_dir.glob("**/public/**/part-*")}
+    assert columns == {
+        ("name_public_id", "full_name"),
+        ("salary_public_id", "salary"),
+        ("dept_id", "safe_avg_salary", "group_size"),
     }
+    for keyed in ("restricted/keyed/names", "restricted/keyed/salaries"):
+        assert review.releases.versions(keyed) and not review.releases.exists(keyed)
+
+
+def test_the_new_policy_opens_the_releases_and_locks_the_map_away(spark, small_dir, review):
+    old = Policy.read(spark, small_dir)
+    new = old.with_policy_log(review.stores["randomized_release"].read("policy_log"))
+    watched = "'admin_map', 'v_anon_names', 'v_anon_pay', 'v_staff_names', 'v_staff_pay', '*'"
+    effects = new.privileges(new.roles.where("principal = 'all_staff'"))
+    assert_same_rows(
+        effects.where(f"object_name IN ({watched})").groupBy("object_name", "effect").count(),
+        [("admin_map", "DENY", 3), ("*", "DENY", 1)]
+        + [("v_anon_names", "ALLOW", 2), ("v_anon_pay", "ALLOW", 2)],
+    )
+    added = new.entries.join(old.policy_log, "seq", "left_anti")
+    assert dangling_entries(added, old.hierarchy.principals, old.catalog).isEmpty()
+
+
+def test_a_review_does_not_resume_on_other_input(spark, awkward_dir, review, tmp_path):
+    with pytest.raises(InputChanged):
+        security_review_run(spark, awkward_dir, review.out_dir)
+    data_dir = shutil.copytree(awkward_dir, tmp_path / "data")
+    with stopping_at(tmp_path / "out" / "run-000001" / "build_employee_database" / "result"):
+        security_review_run(spark, data_dir, tmp_path / "out")
+    with pytest.raises(InputChanged):
+        security_review_run(spark, write_database(data_dir), tmp_path / "out")
 
 
 def test_a_finished_randomization_is_replaced_by_the_next(spark, awkward_dir, tmp_path):
@@ -120,6 +150,6 @@ def test_each_returned_entry_gets_one_later_revoke(small_dir, review, stage):
 def test_leaking_averages_give_way_to_guarded_ones(small_dir, review):
     store = review.stores["aggregate_inference_control"]
     assert not store.exists("cohort_averages")
-    assert "exposed_employees" not in store.read("public/department_averages").columns
+    assert "exposed_employees" not in review.releases.read("public/department_averages").columns
     revealed = stored_rows(store, "revealed_salaries")
     assert_same_rows(defined_result(small_dir, "differencing_audit"), revealed)
