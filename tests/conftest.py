@@ -3,17 +3,23 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from reticent.session import build_session
 from reticent.sources.store import Store
 from tests.awkward import awkward_tables
-from tests.support import stoppable, write_database
+from tests.support import checking_plan, stoppable, write_database
 
 
 @pytest.fixture(scope="session", autouse=True)
-def stoppable_stores():
+def guarded_writes():
+    """In every test, stores can be stopped, and whatever is stored has its plan checked."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Store, "write", stoppable(Store.write))
+        patch.setattr(DataFrame, "checkpoint", checking_plan(DataFrame.checkpoint, lambda df: df))
+        written = checking_plan(DataFrameWriter.parquet, lambda writer: writer._df)
+        patch.setattr(DataFrameWriter, "parquet", written)
         yield
 
 
@@ -41,14 +47,20 @@ def scattered(spark):
     return session
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

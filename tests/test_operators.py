@@ -10,17 +10,26 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from reticent.operators.components import connected_components
 from reticent.operators.constraints import with_broken_rule
-from reticent.operators.execution import MAX_BROADCAST_BYTES, measure
-from reticent.operators.graph import shortest_paths, unavoidable_edges
+from reticent.operators.execution import (
+    MAX_BROADCAST_BYTES,
+    checkpoint,
+    checkpoint_as_table,
+    measure,
+)
+from reticent.operators.graph import reach_and_bridges, shortest_paths, strong_components
 from reticent.operators.joins import fan_out_join, join_through
 from reticent.operators.linear import determined_unknowns
 from reticent.operators.ordering import with_position, with_preceding
 from reticent.operators.overlap import largest_earlier_overlap, similar_pairs
-from reticent.operators.periods import flags_at
+from reticent.operators.periods import flags_at, reachable_periods
 from reticent.operators.rows import append_rows
+from reticent.operators.strips import refused_equations
+from reticent.sources.folders import shared_folder, subfolders
 from reticent.sources.schemas import TABLES
-from tests.brute_force import depths_from, determined_by_sums
+from reticent.sources.store import Store
+from tests.brute_force import depths_from, determined_by_sums, refused_in_turn
 from tests.support import assert_same_rows, at, frame, money, rows_of, table
 
 
@@ -63,6 +72,20 @@ def test_only_a_table_measured_as_small_is_broadcast(spark):
     assert few.rows.count() == 40 and few.lookup.count() == 3
 
 
+@pytest.mark.parametrize(
+    "keep", [checkpoint, checkpoint_as_table, lambda df: Store(df.sparkSession).write("pairs", df)]
+)
+def test_a_cross_join_cannot_hide_behind_a_stored_table(spark, keep):
+    with pytest.raises(AssertionError):
+        keep(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
+def test_a_loop_leaves_no_tables_behind(spark):
+    before = subfolders(spark, shared_folder(spark), "tables-")
+    assert measure(spark.range(5), step=0).rows.count() == 5
+    assert subfolders(spark, shared_folder(spark), "tables-") == before
+
+
 def test_the_pairs_of_a_hot_key_are_tiled_over_many_tasks(scattered):
     left = [("hot", n) for n in range(200)] + [("tall", n) for n in range(30)] + [
         ("a", 0), (None, 0)
@@ -131,18 +154,66 @@ def test_shortest_paths(spark, edges):
     assert_same_rows(shortest_paths(_graph(spark, edges)), expected)
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_unavoidable_edges_are_those_whose_removal_disconnects(spark, seed):
-    edges = _random_edges(seed, 18, 30)
+_TANGLES = {
+    "sparse": _random_edges(4, 18, 30),
+    "two": _random_edges(5, 18, 30) | {(a + 20, b + 20) for a, b in _random_edges(6, 30, 42)},
+    "ring with chords": {(n, (n + 1) % 50) for n in range(50)} | {(3, 30), (20, 41), (45, 10)},
+}
+
+
+@pytest.mark.parametrize("edges", _TANGLES.values(), ids=_TANGLES)
+def test_bridges_are_the_edges_whose_removal_disconnects(spark, edges):
+    starts = range(0, 50, 2)
     expected = [
         (start, end, *edge)
         for edge in edges
-        for start in range(18)
+        for start in starts
         for end in depths_from(start, edges).keys() - depths_from(start, edges - {edge}).keys()
         if end != start
     ]
-    found = unavoidable_edges(shortest_paths(_graph(spark, edges), with_route=True))
-    assert_same_rows(found.selectExpr("src", "dst", "edge.src AS a", "edge.dst AS b"), expected)
+    listed = frame(spark, zip(starts), "start bigint")
+    reached, cut = reach_and_bridges(listed, _graph(spark, edges))
+    assert_same_rows(reached, [(s, end) for s in starts for end in {s, *depths_from(s, edges)}])
+    assert_same_rows(cut.select("start", "node", "edge.*"), expected)
+
+
+@pytest.mark.parametrize("edges", _TANGLES.values(), ids=_TANGLES)
+def test_strong_components_are_the_nodes_that_reach_each_other(spark, edges):
+    reach = {node: depths_from(node, edges) for node in range(50)}
+    expected = {(a, b) for a in reach for b in reach[a] if a != b and a in reach[b]}
+    found = rows_of(strong_components(_graph(spark, edges)))
+    assert {(a, b) for a, x in found for b, y in found if a != b and x == y} == expected
+
+
+def test_connected_components_of_long_paths_and_a_large_star(scattered):
+    path = random.Random(3).sample(range(1000, 1300), 300)
+    edges = [*zip(path, path[1:]), *((n, n + 1) for n in range(300)), (7, 7), (400, 400)]
+    edges += [(5000, n) for n in range(2000, 2500)] * 2
+    expected = [(n, 0) for n in range(1, 301)] + [(n, 1000) for n in range(1001, 1300)]
+    expected += [(n, 2000) for n in (*range(2001, 2500), 5000)]
+    assert_same_rows(connected_components(_graph(scattered, edges)), expected)
+
+
+def test_reachable_periods_are_unbroken_and_agree_with_every_instant(spark):
+    draw = random.Random(11)
+    edges = [
+        (*edge, start := draw.randrange(20), draw.choice([None, start + draw.randint(1, 12)]))
+        for edge in [*_random_edges(7, 14, 30), *((n, (n + 1) % 14) for n in range(14))] * 2
+    ]
+    reached = {
+        (src, dst, minute)
+        for minute in range(40)
+        for src in range(14)
+        for dst in depths_from(src, [e[:2] for e in edges if e[2] <= minute < (e[3] or 40)])
+        if dst != src
+    }
+    expected = []
+    for src, dst, start in (r for r in reached if (*r[:2], r[2] - 1) not in reached):
+        end = next((at(m) for m in range(start, 40) if (src, dst, m) not in reached), None)
+        expected.append((src, dst, at(start), end))
+    timed = [(src, dst, at(start), end and at(end)) for src, dst, start, end in edges]
+    columns = "src bigint, dst bigint, valid_from timestamp, valid_to timestamp"
+    assert_same_rows(reachable_periods(frame(spark, timed, columns)), expected)
 
 
 @pytest.mark.parametrize("max_joined", [0, 10, 1000])
@@ -190,11 +261,22 @@ def _members(spark, sets):
     )
 
 
-@pytest.mark.parametrize("rare_degree", [2, 32])
-def test_largest_earlier_overlap_is_exact_around_hot_elements(spark, rare_degree):
-    sets = _sets_with_hot_elements(7)
+def _sets_of_popular_elements(seed: int) -> dict[int, set[int]]:
+    draw = random.Random(seed)
+    return {n: set(draw.sample(range(30), 10)) for n in range(500)}
+
+
+@pytest.mark.parametrize(
+    "sets, rare_degree, block_sets",
+    [
+        pytest.param(_sets_with_hot_elements(7), 2, 16, id="hot elements in many tiles"),
+        pytest.param(_sets_with_hot_elements(7), 32, 1024, id="hot elements"),
+        pytest.param(_sets_of_popular_elements(7), 32, 64, id="only popular elements"),
+    ],
+)
+def test_largest_earlier_overlap_is_exact(spark, sets, rare_degree, block_sets):
     overlaps = {a: max((len(sets[a] & sets[b]) for b in sets if b < a), default=0) for a in sets}
-    result = largest_earlier_overlap(_members(spark, sets), rare_degree)
+    result = largest_earlier_overlap(_members(spark, sets), rare_degree, block_sets)
     assert_same_rows(result, [(a, shared) for a, shared in overlaps.items() if shared])
 
 
@@ -209,18 +291,35 @@ def test_similar_pairs_misses_none(spark, threshold):
     assert_same_rows(similar_pairs(_members(spark, sets), threshold), expected)
 
 
-@pytest.mark.parametrize("max_task_terms", [0, 15, 10_000])
-def test_determined_unknowns_in_tasks_and_across_the_cluster(spark, max_task_terms):
-    draw = random.Random(9)
-    terms, expected = [], set()
+def _small_systems() -> list[list[set[int]]]:
+    draw, systems = random.Random(9), []
     for system in range(25):
         unknowns = range(100 * system, 100 * system + draw.randint(4, 8))
-        sums = [set(draw.sample(unknowns, draw.randint(2, 4))) for _ in range(draw.randint(2, 7))]
-        terms += [(system or None, 100 * system + n, x) for n, xs in enumerate(sums) for x in xs]
-        expected |= determined_by_sums(sums)
-    df = frame(spark, terms, "system bigint, equation bigint, unknown bigint")
+        sizes = [draw.randint(2, 4) for _ in range(draw.randint(2, 7))]
+        systems.append([set(draw.sample(unknowns, size)) for size in sizes])
+    return systems
+
+
+def _terms(spark, systems):
+    numbered = ((100 * s + n, xs) for s, sums in enumerate(systems) for n, xs in enumerate(sums))
+    rows = [(equation, unknown) for equation, unknowns in numbered for unknown in unknowns]
+    return frame(spark, rows, "equation bigint, unknown bigint")
+
+
+@pytest.mark.parametrize("max_cells", [0, 15, 10_000])
+def test_determined_unknowns_in_one_strip_and_across_the_cluster(spark, max_cells):
+    systems = _small_systems()
+    expected = [(unknown,) for sums in systems for unknown in determined_by_sums(sums)]
     assert len(expected) > 20
-    assert_same_rows(determined_unknowns(df, max_task_terms), [(x,) for x in expected])
+    assert_same_rows(determined_unknowns(_terms(spark, systems), max_cells), expected)
+
+
+@pytest.mark.parametrize("max_cells", [16, 10_000])
+def test_equations_are_refused_in_turn(spark, max_cells):
+    systems = _small_systems()
+    expected = [(100 * s + n,) for s, sums in enumerate(systems) for n in refused_in_turn(sums)]
+    assert len(expected) > 15
+    assert_same_rows(refused_equations(_terms(spark, systems), max_cells), expected)
 
 
 def test_appended_rows_get_defaults_or_nulls(spark):
