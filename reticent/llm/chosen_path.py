@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import count, pairwise
 
 import numpy as np
@@ -44,6 +44,45 @@ _NODE_SHINGLES = 2**19
 _NEARLY = 0.9
 
 
+def _sketch(shingle_words: int, seed: int, docs: pa.RecordBatch) -> dict:
+    sets = shingle_sets(docs["text"], shingle_words)
+    return {
+        "doc_id": docs["doc_id"],
+        "n_shingles": sets.lengths,
+        "digest": Ragged.from_matrix(set_digests(sets)).to_binary(),
+        "tokens": Ragged.from_matrix(minwise_tokens(sets, _TOKENS, seed)).to_binary(),
+    }
+
+
+def _branch(threshold: float, seed: int, sets: pa.RecordBatch) -> dict:
+    """Send each set from the nodes that it is in to their descendants."""
+    tokens = Ragged.from_binary(sets["tokens"], np.uint16).values.reshape(-1, _TOKENS)
+    rows, parents = sets["nodes"].value_parent_indices().to_numpy(), sets["nodes"].flatten()
+    nodes, origins = parents.field("node").to_numpy(), np.arange(len(parents))
+    for _ in range(_LEVELS_PER_PASS):
+        widths = (1 / threshold + mix(seed, nodes) / 2**64).astype(np.int64)
+        choices = mix(np.repeat(nodes, widths), ranges(1, widths), seed)
+        origins = np.repeat(origins, widths)
+        nodes = mix(choices, tokens[rows[origins], choices % _TOKENS]).view(np.int64)
+    return {
+        "node": nodes,
+        "doc_id": sets["doc_id"].take(rows[origins]),
+        "weight": sets["weight"].take(rows[origins]),
+        "parent_size": parents.field("size").take(origins),
+    }
+
+
+def _compare(shingle_words: int, threshold: float, blocks: pa.RecordBatch) -> dict:
+    """Compare all sets of each block; return just enough edges to connect what is linked."""
+    sets, ids = shingle_sets(blocks["text"], shingle_words), blocks["doc_id"].to_numpy()
+    exact, reached = Fraction(threshold).limit_denominator(10**6), ids.copy()
+    bounds = np.flatnonzero(np.append(changes(blocks["block"].to_numpy()), True))
+    for first, end in pairwise(bounds):
+        linked = similar_pairs(sets.part(first, end), exact)
+        reached[first:end] = ids[first + first_reachable(linked)]
+    return {"doc_id": ids[ids != reached], "reached": reached[ids != reached]}
+
+
 @dataclass(frozen=True)
 class ChosenPathJoin:
     """Links documents whose sets of `shingle_words` words have a Jaccard similarity of `threshold`.
@@ -76,32 +115,6 @@ class ChosenPathJoin:
             together = 1 - (1 - in_child) ** certain * (1 - chance * in_child)
         return next(n for n in count(1) if likelihood @ (1 - together) ** n <= 1 - self.recall)
 
-    def _sketch(self, docs: pa.RecordBatch) -> dict:
-        sets = shingle_sets(docs["text"], self.shingle_words)
-        return {
-            "doc_id": docs["doc_id"],
-            "n_shingles": sets.lengths,
-            "digest": Ragged.from_matrix(set_digests(sets)).to_binary(),
-            "tokens": Ragged.from_matrix(minwise_tokens(sets, _TOKENS, self.seed)).to_binary(),
-        }
-
-    def _branch(self, sets: pa.RecordBatch) -> dict:
-        """Send each set from the nodes that it is in to their descendants."""
-        tokens = Ragged.from_binary(sets["tokens"], np.uint16).values.reshape(-1, _TOKENS)
-        rows, parents = sets["nodes"].value_parent_indices().to_numpy(), sets["nodes"].flatten()
-        nodes, origins = parents.field("node").to_numpy(), np.arange(len(parents))
-        for _ in range(_LEVELS_PER_PASS):
-            widths = (1 / self.threshold + mix(self.seed, nodes) / 2**64).astype(np.int64)
-            choices = mix(np.repeat(nodes, widths), ranges(1, widths), self.seed)
-            origins = np.repeat(origins, widths)
-            nodes = mix(choices, tokens[rows[origins], choices % _TOKENS]).view(np.int64)
-        return {
-            "node": nodes,
-            "doc_id": sets["doc_id"].take(rows[origins]),
-            "weight": sets["weight"].take(rows[origins]),
-            "parent_size": parents.field("size").take(origins),
-        }
-
     def _grow(self, sets: DataFrame) -> DataFrame:
         """The `doc_id` and `weight` of the members of all final nodes, by `group`.
 
@@ -114,8 +127,9 @@ class ChosenPathJoin:
         alike = (_NEARLY * self.threshold) ** _LEVELS_PER_PASS
         splits = f"load > {_NODE_SHINGLES} AND (size >= {alike}D * parent_size) IS NOT TRUE"
         schema = "node long, doc_id long, weight long, parent_size long"
+        branch = partial(_branch, self.threshold, self.seed)
         for passes in range(1, _MAX_PASSES + 1):
-            members = map_portions(growing, self._branch, schema, "tokens")
+            members = map_portions(growing, branch, schema, "tokens")
             sizes = members.groupBy("node").agg(
                 F.count("*").alias("size"),
                 F.sum("weight").alias("load"),
@@ -131,22 +145,13 @@ class ChosenPathJoin:
             growing = sets.join(lookup_table(pending), "doc_id")
         return reduce(DataFrame.unionByName, final).select("group", "doc_id", "weight").distinct()
 
-    def _compare(self, blocks: pa.RecordBatch) -> dict:
-        """Compare all sets of each block; return just enough edges to connect what is linked."""
-        sets, ids = shingle_sets(blocks["text"], self.shingle_words), blocks["doc_id"].to_numpy()
-        threshold, reached = Fraction(self.threshold).limit_denominator(10**6), ids.copy()
-        bounds = np.flatnonzero(np.append(changes(blocks["block"].to_numpy()), True))
-        for first, end in pairwise(bounds):
-            linked = similar_pairs(sets.part(first, end), threshold)
-            reached[first:end] = ids[first + first_reachable(linked)]
-        return {"doc_id": ids[ids != reached], "reached": reached[ids != reached]}
-
     def _edges(self, blocks: DataFrame, texts: DataFrame) -> DataFrame:
         listed = blocks.groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
         dealt = texts.join(lookup_table(listed), "doc_id").select(
             "doc_id", "text", F.explode("blocks").alias("block")
         )
-        return map_portions(dealt, self._compare, "doc_id long, reached long", key="block")
+        compare = partial(_compare, self.shingle_words, self.threshold)
+        return map_portions(dealt, compare, "doc_id long, reached long", key="block")
 
     def _components(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """`doc_id` and `component_id` of the sets that are linked to a smaller one.
@@ -179,7 +184,8 @@ class ChosenPathJoin:
         """
         texts = id_and_text(docs)
         schema = "doc_id long, n_shingles long, digest binary, tokens binary"
-        sketches = checkpoint_as_table(map_portions(texts, self._sketch, schema))
+        sketch = partial(_sketch, self.shingle_words, self.seed)
+        sketches = checkpoint_as_table(map_portions(texts, sketch, schema))
         takes_part = "doc_id IS NOT NULL AND n_shingles > 0"
         lightest, heaviest = _NODE_SHINGLES // self.node_docs, _NODE_SHINGLES // 2
         sets = checkpoint_as_table(
