@@ -3,23 +3,26 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from reticent.session import build_session
 from reticent.sources.store import Store
 from tests.awkward import awkward_tables
-from tests.support import checking_plan, stoppable, write_database
+from tests.support import checking_plan, shipping_by_value, stoppable, write_database
 
 
 @pytest.fixture(scope="session", autouse=True)
 def guarded_writes():
-    """In every test, stores can be stopped, and whatever is stored has its plan checked."""
+    """In every test, stores can be stopped, and stored plans and task code are checked."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Store, "write", stoppable(Store.write))
         patch.setattr(DataFrame, "checkpoint", checking_plan(DataFrame.checkpoint, lambda df: df))
         written = checking_plan(DataFrameWriter.parquet, lambda writer: writer._df)
         patch.setattr(DataFrameWriter, "parquet", written)
+        shipped = shipping_by_value(CloudPickleSerializer.dumps)
+        patch.setattr(CloudPickleSerializer, "dumps", shipped)
         yield
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickletools
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -122,6 +123,23 @@ def checking_plan(action: Callable, frame_of: Callable[..., DataFrame]) -> Calla
     return checked
 
 
+def shipping_by_value(dumps: Callable) -> Callable:
+    """Wrap the serializer of task code, so that it fails if a task would import the library."""
+
+    def checked(serializer, task) -> bytes:
+        pickled, pushed, memo = dumps(serializer, task), [], []
+        for operation, argument, _ in pickletools.genops(pickled):
+            if operation.name == "STACK_GLOBAL":
+                assert not pushed[-2].startswith("reticent"), pushed[-2:]
+            if operation.name == "MEMOIZE":
+                memo.append(pushed[-1])
+            elif operation.name != "FRAME":
+                pushed.append(memo[argument] if operation.name.endswith("GET") else argument)
+        return pickled
+
+    return checked
+
+
 _stops: set[str] = set()
 
 
