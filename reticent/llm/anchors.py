@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reticent.llm.arrays import Ragged, changes, gram_hashes, mix
 from reticent.llm.batches import map_portions
 from reticent.llm.spans import Unit
-from reticent.operators.execution import lookup_table
+from reticent.operators.execution import checkpoint
 
 # So much text that its hashes, of eight bytes for each token, stay in the processor's cache.
 CACHED_BYTES = 2**17
@@ -89,4 +89,4 @@ def shared_runs(
     runs = map_portions(docs, find, schema, size=CACHED_BYTES * np.dtype(unit.dtype).itemsize)
     varied = [F.expr("min(context) != max(context) AS varied")] if compare else []
     shared = runs.groupBy("anchor").agg(F.count("*").alias("runs"), *varied).where("runs > 1")
-    return runs.join(lookup_table(shared.drop("runs")), "anchor").drop("anchor", "context")
+    return runs.join(checkpoint(shared.drop("runs")), "anchor").drop("anchor", "context")

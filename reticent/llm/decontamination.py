@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from reticent.llm.arrays import Ragged, gram_hashes
 from reticent.llm.batches import id_and_text, map_portions, text_bytes
+from reticent.llm.bit_filter import BitFilter
 from reticent.llm.spans import by_document, merge_spans
 from reticent.llm.words import lower_case, split_at_punctuation
 from reticent.operators.execution import Measured, checkpoint_as_table, lookup_table, measure
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# The filter that tasks get instead of the seeds has 64 bits for each, up to 16 MiB in all.
-_MAX_FILTER_WORDS = 2**21
-
 
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The highest local score, and after how many words of item and passage it is first reached."""
@@ -52,9 +50,9 @@ def _words(column: pa.Array) -> Ragged:
 
 
 def _grams(words: Ragged, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The non-negative hash, the row and the position of every n-gram."""
+    """The hash, the row and the position of every n-gram."""
     starts = words.window_starts(size)
-    hashes = (gram_hashes(words.values, size)[starts.values] >> 1).view(np.int64)
+    hashes = gram_hashes(words.values, size)[starts.values].view(np.int64)
     rows = starts.rows
     return hashes, rows, starts.values - words.bounds[rows]
 
@@ -98,18 +96,11 @@ def _seeds(items: DataFrame, size: int, max_items: int) -> DataFrame:
 
 def _possible_hits(texts: DataFrame, seeds: Measured, size: int) -> DataFrame:
     """The corpus's n-grams, except those that a bit filter of bounded size shows to be no seed."""
-    slots = min(seeds.count + 1, _MAX_FILTER_WORDS)
-    filled = (
-        seeds.rows.groupBy(F.expr(f"shiftright(seed, 6) % {slots} AS slot"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(seed & 63))) AS bits"))
-        .toArrow()
-    )
-    bits = np.zeros(slots, np.int64)
-    bits[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    possible = BitFilter.of(seeds, "seed")
 
     def find(batch: pa.RecordBatch) -> dict:
         grams, rows, positions = _grams(_words(batch["text"]), size)
-        hits = np.flatnonzero(bits[(grams >> 6) % slots] >> (grams & 63) & 1)
+        hits = np.flatnonzero(possible.passes(grams))
         doc_ids = batch["doc_id"].take(rows[hits])
         return {"seed": grams[hits], "doc_id": doc_ids, "position": positions[hits]}
 
@@ -173,7 +164,7 @@ def align_with_benchmark(
     )
     passages = by_document(merge_spans(seeded, "item").join(items.lookup, "item"), "passages")
     schema = "doc_id long, item_id long, start int, end int, alignment_score int, similarity double"
-    return map_portions(texts.join(passages, "doc_id"), _align, schema)
+    return map_portions(texts.join(lookup_table(passages), "doc_id"), _align, schema)
 
 
 def flag_contamination(

@@ -49,13 +49,10 @@ def merge_spans(spans: DataFrame, *kinds: str) -> DataFrame:
 
 
 def by_document(spans: DataFrame, name: str) -> DataFrame:
-    """Each document's spans as one sorted array `name`, ready to be joined to the documents.
-
-    The texts stay where they are if this table is measured to be small, and are shuffled if not.
-    """
+    """Each document's spans as one sorted array `name`."""
     others = [column for column in spans.columns if column not in ("doc_id", "start", "end")]
     listed = F.sort_array(F.collect_list(F.struct("start", "end", *others)))
-    return lookup_table(spans.groupBy("doc_id").agg(listed.alias(name)))
+    return spans.groupBy("doc_id").agg(listed.alias(name))
 
 
 def _without(text: bytes, spans: list[dict], unit: Unit) -> bytes:
@@ -69,7 +66,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame, unit: Unit) -> DataFrame:
     """`docs` with the merged `removed_spans`, their total `n_removed`, and the `kept_bytes`.
 
     A removed word takes the white space after it along. Only texts that lose something pass
-    through Python.
+    through Python, and texts are shuffled only if the spans prove too many to broadcast.
     """
 
     @F.arrow_udf("binary")
@@ -84,7 +81,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame, unit: Unit) -> DataFrame:
     shortened = cut(F.when(removed.isNotNull(), text_bytes()), removed)
     return (
         docs.drop("removed_spans")
-        .join(by_document(merge_spans(spans), "removed_spans"), "doc_id", "left")
+        .join(lookup_table(by_document(merge_spans(spans), "removed_spans")), "doc_id", "left")
         .withColumn("kept_bytes", F.coalesce(shortened, text_bytes()))
         .withColumn("removed_spans", F.coalesce(removed, F.array()))
         .withColumn("n_removed", F.expr("reduce(removed_spans, 0L, (n, s) -> n + s.end - s.start)"))

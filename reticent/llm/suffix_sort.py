@@ -72,7 +72,7 @@ def _shared_passages(docs: DataFrame, unit: Unit, window: int, gram: int) -> Dat
         }
 
     shared = by_document(merge_spans(shared_runs(docs, unit, window, gram)), "shared")
-    return map_portions(docs.join(shared, "doc_id"), cut, _PASSAGE)
+    return map_portions(docs.join(lookup_table(shared), "doc_id"), cut, _PASSAGE)
 
 
 def _deal(passages: DataFrame, unit: Unit, window: int, gram: int) -> DataFrame:

@@ -15,22 +15,32 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import zip_longest
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reticent.llm.anchors import shared_runs
+from reticent.llm.arrays import Ragged, gram_hashes, mix, ranges
 from reticent.llm.batches import PORTION_BYTES, id_and_text, map_portions
+from reticent.llm.bit_filter import BitFilter
 from reticent.llm.spans import WORDS, by_document, merge_spans, remove_spans
-from reticent.operators.execution import checkpoint_as_table, lookup_table, measure
+from reticent.llm.words import split_at_spaces
+from reticent.operators.execution import (
+    checkpoint,
+    checkpoint_as_table,
+    lookup_table,
+    measure,
+    releasing_shuffles,
+)
 
 _REPEAT = ("doc_id", "start", "end", "source_id", "source_start")
+_SPAN = "doc_id long, start int, end int"
 
-# An overfull prefix gets so many times more words.
-_PREFIX_GROWTH = 3
+# The size of a group that is just full is estimated from about so many of its suffixes.
+_SAMPLES_PER_GROUP = 256
 
 Place = tuple[int, int]
 
@@ -66,84 +76,127 @@ def deep_nodes(leaves: Sequence[tuple[bytes, Place]], min_depth: int) -> Iterato
             path.append(Node(fork, [place]))
 
 
-def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """The leaves of the tree: `doc_id`, `start` and the `suffix` as far as it is needed."""
+def _passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """Stretches of words, each followed by a blank, whose first so many suffixes are `leaves`."""
 
-    def spell(batch: pa.RecordBatch) -> dict:
-        leaves: dict[str, list] = {"doc_id": [], "start": [], "suffix": []}
+    def cut(batch: pa.RecordBatch) -> dict:
+        found = []
         for doc in batch.to_pylist():
             words = doc["text"].split()
             onward = {run["start"]: run["end"] for run in doc["shared"] if not run["varied"]}
-            varied = (range(run["start"], run["end"]) for run in doc["shared"] if run["varied"])
-            starts = [start for run in varied for start in run]
-            leaves["doc_id"] += [doc["doc_id"]] * len(starts)
-            leaves["start"] += starts
-            leaves["suffix"] += [
-                b" ".join(words[start : onward.get(start + 1, start + 1) + min_words - 1]) + b" "
-                for start in starts
-            ]
-        return leaves
+            for start, end, varied in map(dict.values, doc["shared"]):
+                if varied and end + min_words - 1 <= len(words):
+                    text = b" ".join(words[start : onward.get(end, end) + min_words - 1]) + b" "
+                    found.append((doc["doc_id"], start, end - start, text))
+        return dict(zip_longest(("doc_id", "start", "leaves", "text"), zip(*found), fillvalue=()))
 
     runs = shared_runs(docs, WORDS, min_words, max(min_words // 2, 1), compare=True)
     marked = docs.join(by_document(merge_spans(runs, "varied"), "shared"), "doc_id")
-    schema = "doc_id long, start int, suffix binary"
-    return map_portions(marked, spell, schema, size=8 * PORTION_BYTES // min_words + 1)
+    return map_portions(marked, cut, "doc_id long, start int, leaves int, text binary")
 
 
-def _prefix(words: int) -> Column:
-    return F.expr(f"substring_index(string(suffix), ' ', {words})")
+class _Leaves:
+    """The suffixes of a batch of passages. The last of a passage runs to its end.
 
+    `prefixes` has a column of hashes for 1, 2, 4 and more words, up to exactly `min_words`, so that
+    no deep node is cut apart unnoticed. The last column is for one word more, which settles the
+    rest of a leaf: all suffixes with that prefix are equal.
+    """
+
+    def __init__(self, passages: pa.RecordBatch, min_words: int):
+        words = split_at_spaces(Ragged.from_binary(passages["text"]))
+        counts, hashes = passages["leaves"].to_numpy(), words.hashed().values
+        rows, offsets = np.repeat(np.arange(len(passages)), counts), ranges(0, counts)
+        firsts = words.bounds[rows] + offsets
+        ends = np.where(offsets + 1 == counts[rows], words.bounds[rows + 1], firsts + min_words)
+        lengths = [2**power for power in range((min_words - 1).bit_length())] + [min_words]
+        prefixes = [gram_hashes(hashes, length)[firsts] for length in lengths]
+        beyond = firsts + min_words
+        following = np.where(beyond < ends, hashes.take(beyond, mode="clip"), 0)
+
+        self.prefixes = np.column_stack((*prefixes, mix(prefixes[-1], following))).view(np.int64)
+        self.doc_ids = passages["doc_id"].to_numpy()[rows]
+        self.starts = passages["start"].to_numpy()[rows] + offsets
+        self.depths = ends - firsts
+        self.sizes = words.ends[ends - 1] + 1 - words.starts[firsts]
+        self._text, self._offsets = words.texts.values, words.starts[firsts]
+
+    def spelled(self, chosen: np.ndarray) -> list[bytes]:
+        text, starts = self._text.tobytes(), self._offsets[chosen]
+        ends = starts + self.sizes[chosen]
+        return [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+
+
+@dataclass(frozen=True)
+class _Partition:
+    """Each suffix belongs to the group of its shortest prefix that is not `overfull`.
+
+    A prefix that the filter passes by mistake is merely lengthened, for all its suffixes alike.
+    """
 
-def _trunk_repeats(suffixes: DataFrame, depth: Column) -> DataFrame:
+    min_words: int
+    overfull: BitFilter
+
+    def _lengthened(self, leaves: _Leaves) -> np.ndarray:
+        return np.logical_and.accumulate(self.overfull.passes(leaves.prefixes), axis=1)
+
+    def subtree_leaves(self, passages: pa.RecordBatch) -> dict:
+        leaves = _Leaves(passages, self.min_words)
+        lengthened = self._lengthened(leaves)
+        fit = np.flatnonzero(~lengthened[:, -1])
+        return {
+            "prefix": leaves.prefixes[fit, lengthened[fit].sum(axis=1)],
+            "doc_id": leaves.doc_ids[fit],
+            "start": leaves.starts[fit],
+            "suffix": leaves.spelled(fit),
+        }
+
+    def trunk_leaves(self, passages: pa.RecordBatch) -> dict:
+        """The leaves under each deep `node` that lies above the subtrees."""
+        leaves = _Leaves(passages, self.min_words)
+        under, is_whole = np.nonzero(self._lengthened(leaves)[:, -2:])
+        return {
+            "node": leaves.prefixes[under, is_whole - 2],
+            "doc_id": leaves.doc_ids[under],
+            "start": leaves.starts[under],
+            "end": leaves.starts[under] + np.where(is_whole, leaves.depths[under], self.min_words),
+        }
+
+
+def _plan_partition(passages: DataFrame, min_words: int, group_bytes: int) -> _Partition:
+    """Size the groups of all prefix lengths in one pass, from suffixes drawn by their size."""
+    step = group_bytes // _SAMPLES_PER_GROUP + 1
+
+    def draw(batch: pa.RecordBatch) -> dict:
+        leaves = _Leaves(batch, min_words)
+        drawn = (mix(leaves.doc_ids, leaves.starts) % step).view(np.int64) < leaves.sizes
+        sizes = np.repeat(np.maximum(leaves.sizes[drawn], step), leaves.prefixes.shape[1])
+        return {"prefix": leaves.prefixes[drawn].ravel(), "size": sizes}
+
+    sampled = map_portions(passages, draw, "prefix long, size long")
+    sizes = sampled.groupBy("prefix").agg(F.sum("size").alias("size"))
+    overfull = measure(sizes.where(F.col("size") > group_bytes))
+    return _Partition(min_words, BitFilter.of(overfull, "prefix"))
+
+
+def _trunk_repeats(leaves: DataFrame) -> DataFrame:
     """The repeats of deep nodes that are too large for a task, found by aggregation."""
-    placed = suffixes.withColumn("place", F.struct("doc_id", "start"))
-    nodes = placed.groupBy("prefix").agg(F.min("place").alias("source"))
+    placed = checkpoint(leaves).withColumn("place", F.struct("doc_id", "start"))
+    nodes = placed.groupBy("node").agg(F.min("place").alias("source"))
     return (
-        placed.join(lookup_table(nodes), "prefix")
+        placed.join(lookup_table(nodes), "node")
         .where("source < place")
-        .select("doc_id", "start", F.col("start") + depth, "source.doc_id", "source.start")
+        .select("doc_id", "start", "end", "source.doc_id", "source.start")
         .toDF(*_REPEAT)
     )
 
 
-def _partition(
-    suffixes: DataFrame, min_words: int, group_bytes: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Give each suffix the `prefix` of a group that fits; also return the repeats above those.
-
-    A prefix stops at `min_words` on its way, so that no deep node is cut apart unnoticed. One
-    more word settles the rest of a leaf, so the last step is to the whole suffix, and a group
-    that is still overfull is a single node.
-    """
-    grouped, words, trunk = suffixes.withColumn("prefix", _prefix(1)), 1, []
-    pending = grouped
-    while True:
-        sizes = pending.groupBy("prefix").agg(F.sum(F.length("suffix")).alias("size"))
-        full = measure(sizes.where(F.col("size") > group_bytes))
-        if not full.count:
-            return grouped, trunk
-        marked = grouped.join(full.lookup, "prefix", "left")
-        overflow = marked.where("size IS NOT NULL").drop("size")
-        if words > min_words:
-            trunk.append(_trunk_repeats(overflow, F.regexp_count("prefix", F.lit(" "))))
-            return marked.where("size IS NULL").drop("size"), trunk
-        if words == min_words:
-            trunk.append(_trunk_repeats(overflow, F.lit(min_words)))
-            words, longer = words + 1, F.col("suffix").cast("string")
-        else:
-            words = min(words * _PREFIX_GROWTH, min_words)
-            longer = _prefix(words)
-        prefix = F.when(F.col("size").isNull(), F.col("prefix")).otherwise(longer)
-        grouped = marked.withColumn("prefix", prefix).drop("size")
-        pending = overflow.withColumn("prefix", longer)
-
-
 def find_repeats(docs: DataFrame, min_words: int = 20, group_bytes: int = 8 * 2**20) -> DataFrame:
     """Passages of `min_words` or more that repeat an earlier one, with the place of that one.
 
     A row says that words `start` to `end` of `doc_id` also stand at `source_start` in
     `source_id`. Rows may overlap; together they cover every window that has occurred before. No
-    task builds a subtree of more than `group_bytes` of suffixes.
+    task builds a subtree of much more than `group_bytes` of suffixes.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
@@ -159,12 +212,13 @@ def find_repeats(docs: DataFrame, min_words: int = 20, group_bytes: int = 8 * 2*
         return dict(zip_longest(_REPEAT, zip(*repeats), fillvalue=()))
 
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
-    suffixes = checkpoint_as_table(_suffixes(texts, min_words))
-    grouped, trunk = _partition(suffixes, min_words, group_bytes)
-    schema = "doc_id long, start int, end int, source_id long, source_start int"
-    subtrees = grouped.withColumn("prefix", F.xxhash64("prefix"))
-    repeats = map_portions(subtrees, search, schema, "suffix", key="prefix")
-    return reduce(DataFrame.unionByName, trunk, repeats)
+    passages = checkpoint_as_table(_passages(texts, min_words))
+    partition = _plan_partition(passages, min_words, group_bytes)
+    trunk = map_portions(passages, partition.trunk_leaves, f"node long, {_SPAN}")
+    leaf = "prefix long, doc_id long, start int, suffix binary"
+    leaves = map_portions(passages, partition.subtree_leaves, leaf, size=PORTION_BYTES // 4)
+    repeat = f"{_SPAN}, source_id long, source_start int"
+    return map_portions(leaves, search, repeat, "suffix", key="prefix").union(_trunk_repeats(trunk))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 20, group_bytes: int = 8 * 2**20) -> DataFrame:
@@ -178,4 +232,5 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, group_bytes: int = 8 *
     part. Rows with one `doc_id` are one document, not repeats of each other, and lose the same
     spans. No rows give no rows.
     """
-    return remove_spans(docs, find_repeats(docs, min_words, group_bytes), WORDS)
+    with releasing_shuffles(docs.sparkSession):
+        return remove_spans(docs, find_repeats(docs, min_words, group_bytes), WORDS)
