@@ -70,23 +70,27 @@ def shared_runs(
     With `compare`, `varied` tells whether the runs of that anchor differ at all, in their own
     tokens or in the token before or after. `docs` is scanned twice, which is cheaper than
     storing its runs. A hot anchor is counted on the map side and is split by the join.
+    Periodic text has a run for every period; those of one anchor become one row.
     """
 
     def find(batch: pa.RecordBatch) -> dict:
         tokens = unit.tokens(Ragged.from_binary(batch["text"]))
         runs = anchor_runs(tokens, window, gram)
         doc_ids = batch["doc_id"].to_numpy()[runs.rows]
-        starts = runs.starts - tokens.bounds[runs.rows]
+        contexts = _contexts(tokens, runs, window, doc_ids) if compare else runs.anchors
+        firsts = np.flatnonzero(changes(runs.rows, runs.anchors))
+        starts = (runs.starts - tokens.bounds[runs.rows])[firsts]
         return {
-            "anchor": runs.anchors,
-            "context": _contexts(tokens, runs, window, doc_ids) if compare else runs.anchors,
-            "doc_id": doc_ids,
+            "anchor": runs.anchors[firsts],
+            "context": contexts[firsts],
+            "runs": np.diff(firsts, append=len(doc_ids)),
+            "doc_id": doc_ids[firsts],
             "start": starts,
-            "end": starts + runs.windows,
+            "end": starts + np.add.reduceat(runs.windows, firsts),
         }
 
-    schema = "anchor long, context long, doc_id long, start int, end int"
+    schema = "anchor long, context long, runs int, doc_id long, start int, end int"
     runs = map_portions(docs, find, schema, size=CACHED_BYTES * np.dtype(unit.dtype).itemsize)
-    varied = [F.expr("min(context) != max(context) AS varied")] if compare else []
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("runs"), *varied).where("runs > 1")
-    return runs.join(checkpoint(shared.drop("runs")), "anchor").drop("anchor", "context")
+    varied = [F.expr("min(context) != max(context) OR max(runs) > 1 AS varied")] if compare else []
+    shared = runs.groupBy("anchor").agg(F.sum("runs").alias("runs"), *varied).where("runs > 1")
+    return runs.join(checkpoint(shared.drop("runs")), "anchor").drop("anchor", "context", "runs")
