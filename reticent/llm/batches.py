@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,8 @@ PORTION_BYTES = 2**20
 
 _ROW_BYTES = 16
 
+_ARROW_BYTES, _MAX_ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 Work = Callable[[pa.RecordBatch], Mapping[str, Any]]
 
 
@@ -35,6 +37,15 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_bytes())
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few MiB at a time, unless the session chose a size.
+
+    Spark's own default holds several copies of 64 MiB for each task outside the heap.
+    """
+    if spark.conf.get(_ARROW_BYTES, None) is None:
+        spark.conf.set(_ARROW_BYTES, _MAX_ARROW_BYTES)
+
+
 def portions(
     column: pa.Array, size: int = PORTION_BYTES, groups: np.ndarray | None = None
 ) -> Iterator[slice]:
@@ -78,7 +89,9 @@ def map_portions(
         for batch in _whole_groups(batches, key) if key else batches:
             for rows in portions(batch[by], size, batch[key].to_numpy() if key else None):
                 yield pa.RecordBatch.from_pydict(work(batch[rows]), arrow_schema)
+        pa.default_memory_pool().release_unused()
 
+    limit_arrow_batches(df.sparkSession)
     if key:
         df = spread(df, key).sortWithinPartitions(key)
     return df.mapInArrow(apply, result)

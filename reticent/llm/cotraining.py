@@ -8,27 +8,32 @@ confident and has no say. Their evidence is added up as that of independent witn
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reticent.llm.arrays import Ragged
+from reticent.llm.batches import limit_arrow_batches, text_bytes
 from reticent.llm.labels import label_sample
 from reticent.llm.quality_views import (
     Scorer,
+    content_features,
     content_view,
     fit_logistic,
     fit_naive_bayes,
     metadata_view,
+    sigmoid,
 )
 from reticent.operators.execution import checkpoint_as_table
 
 _LEARNERS = {"content": fit_logistic, "metadata": fit_naive_bayes}
+_SCORES = ("quality_score", "content_score", "metadata_score")
 _FOLDS = 4
 
 # A pseudo-label weighs at most this much of a label, and together they never outweigh the labels.
@@ -39,10 +44,6 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
-def _probability(log_odds: Column) -> Column:
-    return 0.5 + 0.5 * F.tanh(log_odds / 2)
-
-
 def _constant(log_odds: float) -> Scorer:
     return lambda rows: np.full(len(rows), log_odds)
 
@@ -80,16 +81,6 @@ class QualityModel:
     sizes: Sequence[str]
     taught: tuple[int, int] = (0, 0)
 
-    def log_odds(self, content: Column, metadata: Column) -> Column:
-        """An array of the two views' log-odds, from the columns of their features."""
-
-        @F.arrow_udf("array<double>")
-        def judge(contents: pa.Array, metadatas: pa.Array) -> pa.Array:
-            both = self.content(_matrix(contents)), self.metadata(_matrix(metadatas))
-            return Ragged.from_matrix(np.column_stack(both)).to_lists()
-
-        return judge(content, metadata)
-
     def score(self, docs: DataFrame) -> DataFrame:
         """`docs` with the probabilities `content_score`, `metadata_score` and `quality_score`.
 
@@ -98,33 +89,36 @@ class QualityModel:
         quality 0, and null metadata is a value like any other. Every row is scored on its whole
         text, whatever its `doc_id`, and no rows give no rows.
         """
-        # Until the last step, the score columns hold the features and then the log-odds.
-        features, odds = F.col("content_score"), F.col("quality_score")
-        combined = _probability(odds[0] + odds[1] - self.prior)
-        metadata = metadata_view(self.categories, self.sizes)
-        return (
-            docs.withColumn("content_score", content_view())
-            .withColumn("quality_score", self.log_odds(features, metadata))
-            .withColumns(
-                {
-                    "content_score": _probability(odds[0]),
-                    "metadata_score": _probability(odds[1]),
-                    "quality_score": combined * F.element_at(features, -1),
-                }
-            )
-            .withColumn("keep", F.col("quality_score") >= 0.5)
-        )
+
+        @F.arrow_udf("array<double>")
+        def judge(texts: pa.Array, metadatas: pa.Array) -> pa.Array:
+            features = content_features(texts)
+            content, metadata = self.content(features), self.metadata(_matrix(metadatas))
+            scores = sigmoid(np.column_stack((content + metadata - self.prior, content, metadata)))
+            scores[:, 0] *= features[:, -1]
+            return Ragged.from_matrix(scores).to_lists()
+
+        limit_arrow_batches(docs.sparkSession)
+        scores = judge(text_bytes(), metadata_view(self.categories, self.sizes))
+        scored = docs.withColumns({name: scores[number] for number, name in enumerate(_SCORES)})
+        return scored.withColumn("keep", F.col("quality_score") >= 0.5)
 
 
 def _confident_rows(
     unlabelled: DataFrame, model: QualityModel, confidence: float, quota: int
 ) -> pa.Table:
     """For each `teacher` view and each `label`, the `quota` rows that it is most sure of."""
-    odds = model.log_odds(F.col("content"), F.col("metadata"))
+
+    @F.arrow_udf("array<double>")
+    def log_odds(contents: pa.Array, metadatas: pa.Array) -> pa.Array:
+        both = model.content(_matrix(contents)), model.metadata(_matrix(metadatas))
+        return Ragged.from_matrix(np.column_stack(both)).to_lists()
+
+    odds = log_odds("content", "metadata")
     surest = Window.partitionBy("teacher", "label").orderBy(F.abs("odds").desc(), "draw")
     return (
         unlabelled.select("*", F.posexplode(odds).alias("teacher", "odds"))
-        .where(_probability(F.abs("odds")) >= confidence)
+        .where(F.abs("odds") >= math.log(confidence / (1 - confidence)))
         .where(F.signum("odds") * (F.col("odds") - model.prior) >= 1)
         .withColumn("label", (F.col("odds") > 0).cast("double"))
         .withColumn("rank", F.row_number().over(surest))
@@ -154,6 +148,7 @@ def cotrain(
 
     With labels of only one class, or none, both views answer with the smoothed base rate.
     """
+    limit_arrow_batches(docs.sparkSession)
     views = checkpoint_as_table(
         docs.select(
             F.col("doc_id").cast("long"),
@@ -165,7 +160,7 @@ def cotrain(
     )
     labelled = views.where("label IS NOT NULL").toArrow().sort_by("draw")
     good = labelled["label"].to_numpy().sum()
-    prior = float(np.log((good + 1) / (len(labelled) - good + 1)))
+    prior = math.log((good + 1) / (len(labelled) - good + 1))
     untaught = (_fit_view(view, labelled, labelled[:0], prior) for view in _LEARNERS)
     model = QualityModel(*untaught, prior, categories, sizes)
     for exchange in range(1, exchanges + 1):

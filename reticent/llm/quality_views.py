@@ -33,7 +33,7 @@ _METADATA_SLOTS = 2**16
 Scorer = Callable[[np.ndarray], np.ndarray]
 
 
-def _content_features(texts: Ragged) -> np.ndarray:
+def _describe(texts: Ragged) -> np.ndarray:
     found = split_at_spaces(texts)
     words = found.hashed()
     starts = words.window_starts(3)
@@ -50,13 +50,17 @@ def _content_features(texts: Ragged) -> np.ndarray:
     return np.column_stack((rates, byte_shares(texts, _CHARACTER_KINDS), words.lengths > 0))
 
 
+def content_features(texts: pa.Array) -> np.ndarray:
+    """Per text, rates of odd words, repetition and kinds of character, and if it has any word."""
+    return np.concatenate([_describe(Ragged.from_binary(texts[rows])) for rows in portions(texts)])
+
+
 def content_view() -> Column:
-    """Rates of odd words, repetition and kinds of character in `text`, and if it has any word."""
+    """The `content_features` of the column `text`."""
 
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array) -> pa.Array:
-        parts = [_content_features(Ragged.from_binary(texts[rows])) for rows in portions(texts)]
-        return Ragged.from_matrix(np.concatenate(parts)).to_lists()
+        return Ragged.from_matrix(content_features(texts)).to_lists()
 
     return describe(text_bytes())
 

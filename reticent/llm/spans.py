@@ -78,7 +78,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame, unit: Unit) -> DataFrame:
         return pa.array(kept, pa.binary())
 
     removed = F.col("removed_spans")
-    shortened = cut(F.when(removed.isNotNull(), text_bytes()), removed)
+    # Otherwise a later filter on the result would get a copy of the function, and run it again.
+    shortened = cut.asNondeterministic()(F.when(removed.isNotNull(), text_bytes()), removed)
     return (
         docs.drop("removed_spans")
         .join(lookup_table(by_document(merge_spans(spans), "removed_spans")), "doc_id", "left")

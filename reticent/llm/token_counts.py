@@ -34,7 +34,7 @@ class _PrefixCounter:
         self._tokenizer = tokenizer
         self._vocabulary = tokenizer.vocabulary()
         self._last_of_two: dict[str, int] = {}
-        self._word_steps = WordMemory(self._steps, np.int8)
+        self._memory = WordMemory(np.int8)
 
     def _judge(self, pair: str) -> int:
         """The length of the last token of `pair`, or -1 if it takes more than two tokens."""
@@ -62,7 +62,7 @@ class _PrefixCounter:
         """The tokens before each place of the batch, were its text to end there."""
         data, kinds = texts.values, self._tokenizer.kinds(texts.values)
         words = Ragged(data, np.flatnonzero(word_cuts(texts, kinds)))
-        totals = bounds_of(self._word_steps(words).values)
+        totals = bounds_of(self._memory.apply(self._steps, words).values)
 
         # Two thirds of a contraction such as 're are two words.
         short = words.bounds[:-1][words.lengths == 3]
@@ -73,7 +73,7 @@ class _PrefixCounter:
         gaps = runs_of(texts, kinds == SPACE)
         wide = gaps.ends - gaps.starts > 1
         starts, ends = gaps.starts[wide], gaps.ends[wide]
-        steps = self._word_steps(texts.cut(starts, ends - starts))
+        steps = self._memory.apply(self._steps, texts.cut(starts, ends - starts))
         totals[ends] = totals[starts] + np.diff(bounds_of(steps.values)[steps.bounds])
         return totals
 

@@ -40,16 +40,16 @@ def _byte_alphabet() -> dict[int, int]:
 class WordMemory:
     """Results for single words, remembered from batch to batch up to a fixed number."""
 
-    def __init__(self, compute: Callable[[bytes], bytes], dtype) -> None:
-        self._compute, self._dtype = compute, dtype
+    def __init__(self, dtype) -> None:
+        self._dtype = dtype
         self._known: dict[bytes, bytes] = {}
 
-    def __call__(self, words: Ragged) -> Ragged:
+    def apply(self, compute: Callable[[bytes], bytes], words: Ragged) -> Ragged:
         if len(self._known) > _MAX_REMEMBERED:
             self._known = {}
         known, encoded = self._known, words.to_binary().dictionary_encode()
         results = [
-            known.get(word) or known.setdefault(word, self._compute(word))
+            known.get(word) or known.setdefault(word, compute(word))
             for word in encoded.dictionary.to_numpy(zero_copy_only=False)
         ]
         expanded = pa.array(results, pa.large_binary()).take(encoded.indices)
@@ -73,7 +73,7 @@ class ByteBpe:
         self._special_ids = {token.content.encode(): number for number, token in added.items()}
         self._ascii_kinds = bytes(self._kind(chr(byte)) for byte in range(128)).ljust(256)
         self.id_type = np.dtype("<u2" if self._library.get_vocab_size() <= 2**16 else "<u4")
-        self._word_ids = WordMemory(self._packed_ids, self.id_type)
+        self._memory = WordMemory(self.id_type)
 
     @staticmethod
     def _require_byte_level(spec: dict, path: str) -> None:
@@ -139,7 +139,7 @@ class ByteBpe:
         cuts = word_cuts(parts, self.kinds(texts.values))
         cuts[ranges(starts + 1, ends - starts - 1)] = False
         words = Ragged(texts.values, np.flatnonzero(cuts))
-        ids = self._word_ids(words)
+        ids = self._memory.apply(self._packed_ids, words)
         return Ragged(ids.values, ids.bounds[np.searchsorted(words.bounds, texts.bounds)])
 
 
