@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reticent.operators.execution import measure
 
+_EDGES_PER_TASK = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the least node that it can reach, from two columns of nodes.
@@ -24,11 +26,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS component")
     )
     graph = measure(ordered.distinct())
+    tasks = graph.count // _EDGES_PER_TASK + 1
     for step in count(1):
         if not graph.count:
             return graph.rows.select("node", "component")
         least = graph.rows.groupBy("node").agg(F.min("component").alias("parent"))
-        parents = measure(least).lookup
+        parents = measure(least.coalesce(tasks)).lookup
         moved = (
             graph.rows.join(parents, "node")
             .join(parents.toDF("parent", "grandparent"), "parent", "left")
@@ -40,4 +43,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node", "component")
             .agg(F.bool_or("moved").alias("moved"))
         )
-        graph = measure(moved, "moved", step)
+        graph = measure(moved.coalesce(tasks), "moved", step)
