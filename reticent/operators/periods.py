@@ -53,8 +53,10 @@ def _united(known: DataFrame, found: DataFrame) -> DataFrame:
     reach = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.unix_micros("valid_from") <= reach, None).otherwise(F.col("valid_from"))
     known_end = F.max(F.when(F.expr("is_known AND valid_from = since"), end))
+    # Of the many paths that end together, only the earliest needs to be sorted.
+    earliest = found.groupBy("src", "dst", "valid_to").agg(F.expr("min(valid_from) AS valid_from"))
     return (
-        stack(known.selectExpr("src", "dst", *PERIOD, "true AS is_known"), found)
+        stack(known.selectExpr("src", "dst", *PERIOD, "true AS is_known"), earliest)
         .withColumn("opens", opens)
         .withColumn("since", F.max("opens").over(order))
         .groupBy("src", "dst", "since")
