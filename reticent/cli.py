@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -53,18 +53,18 @@ def _add_options(parser: argparse.ArgumentParser, query: Callable) -> None:
             parser.add_argument(option, type=parse, default=default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Callable] = QUERIES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reticent")
     commands = parser.add_subparsers(dest="query", required=True, metavar="query")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         text = inspect.getdoc(query)
         _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), query)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    query = QUERIES[options.pop("query")]
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Callable] = QUERIES) -> None:
+    options = vars(build_parser(queries).parse_args(argv))
+    query = queries[options.pop("query")]
     data_dir, out_dir = options.pop("data"), options.pop("out")
     parameters = inspect.signature(query).parameters
     if "pace" in parameters:
