@@ -12,6 +12,7 @@ from reticent.llm.packing import pack_documents
 from reticent.llm.pivot_search import build_index
 from reticent.llm.suffix_sort import remove_repeated_windows
 from reticent.llm.suffix_trees import remove_repeats
+from reticent.llm.tables import corpus_table
 from reticent.llm.token_counts import chars_within_budget, prefix_token_counts
 from reticent.llm.tokenizer import tokenizer_file
 from reticent.llm.toxicity import train_toxicity
@@ -19,11 +20,6 @@ from reticent.llm.warc import write_archive
 from reticent.sources.folders import fresh_folder
 
 
-def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `benchmark`, `pages` and `embeddings`."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product in 64ths."""
     in_64ths = "transform(embedding, x -> if(abs(x) < double('inf'), floor(64 * double(x)), NULL))"

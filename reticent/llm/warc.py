@@ -8,6 +8,7 @@ what a lost executor leaves behind is never read.
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -57,10 +58,14 @@ def coalesce_ranges(entries: Iterable[dict], max_gap: int, max_bytes: int) -> It
         yield request
 
 
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _write_files(
     folder: str, date: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(folder)
+    files, root = _open_folder(folder)
     parts = (batch[rows].to_pylist() for batch in batches for rows in portions(batch["payload"]))
     for first in parts:
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
@@ -77,7 +82,7 @@ def _write_files(
 
 
 def _read_records(folder: str, max_gap: int, entries: Iterable[dict]) -> Iterator[dict]:
-    files, root = FileSystem.from_uri(folder)
+    files, root = _open_folder(folder)
     for name, of_file in groupby(entries, itemgetter("file")):
         with files.open_input_file(posixpath.join(root, name)) as stream:
             for request in coalesce_ranges(of_file, max_gap, _SECTION_BYTES):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reticent.llm import queries
 from reticent.llm.cotraining import cotrain
 from reticent.llm.lexicon import FOLDS
+from reticent.llm.tables import corpus_table
 from reticent.llm.toxicity import FEATURES, dense_features, train_toxicity
 from tests.llm.corpus import documents, prose, tuples, with_clashing_columns
 
@@ -26,7 +27,7 @@ def _area_under_curve(rows) -> float:
 
 
 def test_quality_on_held_out_labels(spark, medium_dir):
-    docs, labels = (queries.corpus_table(spark, medium_dir, n) for n in ("documents", "labels"))
+    docs, labels = (corpus_table(spark, medium_dir, n) for n in ("documents", "labels"))
     scored = cotrain(docs, labels.where("doc_id % 2 = 0")).score(docs)
     judged = scored.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
@@ -72,7 +73,7 @@ def test_quality_without_labels_or_documents(spark):
 
 def test_toxicity_on_held_out_labels_which_it_never_reads(spark, medium_dir, tmp_path):
     scored = queries.toxicity_scores(spark, medium_dir)
-    docs, labels = (queries.corpus_table(spark, medium_dir, n) for n in ("documents", "labels"))
+    docs, labels = (corpus_table(spark, medium_dir, n) for n in ("documents", "labels"))
     judged = scored.join(labels, "doc_id")
     assert _area_under_curve(tuples(judged.where("held_out"), "score", "toxic")) >= 0.9
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reticent.definitions import definition
 from reticent.llm import queries
+from reticent.llm.tables import corpus_table
 from reticent.operators.execution import checkpoint_as_table
 from tests.llm.corpus import documents, edited, ordered, prose, tuples, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -29,7 +30,7 @@ def test_query_matches_its_definition(spark, medium_dir, query):
 
 
 def test_contamination_query_flags_the_documents_that_hold_an_item(spark, medium_dir):
-    docs, items = (queries.corpus_table(spark, medium_dir, n) for n in ("documents", "benchmark"))
+    docs, items = (corpus_table(spark, medium_dir, n) for n in ("documents", "benchmark"))
     passages = [" ".join(item.text.split()) for item in items.collect()]
     texts = {doc.doc_id: " ".join(doc.text.split()) for doc in docs.collect()}
     verbatim = {number for number, text in texts.items() if any(p in text for p in passages)}
@@ -70,7 +71,7 @@ def planted(spark, tmp_path_factory):
 
 def test_each_stage_removes_what_was_planted_for_it(spark, planted):
     folder, left = planted
-    docs = with_clashing_columns(queries.corpus_table(spark, folder, "documents"))
+    docs = with_clashing_columns(corpus_table(spark, folder, "documents"))
     for (_, stage), expected in zip(corpus_pipeline.STAGES, left):
         kept = checkpoint_as_table(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
@@ -85,6 +86,23 @@ def test_the_whole_run_packs_the_documents_that_are_left(spark, planted):
     assert tuples(firsts, "doc_id") == ordered((number,) for number, _ in left[-1])
 
 
+@pytest.mark.parametrize(
+    "stage, left",
+    [
+        (corpus_pipeline.keep_good_documents, [None, 3, 3, 4]),
+        (corpus_pipeline.drop_near_duplicates, [None, 1, 2, 3, 4]),
+        (corpus_pipeline.cut_repeated_passages, [None, 1, 2, 3, 3, 4]),
+        (corpus_pipeline.drop_contaminated, [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_stages_pass_odd_rows_on_unchanged(spark, planted, stage, left):
+    texts = {None: prose(1, 60), 1: None, 2: "", 3: prose(3, 60), 4: prose(4, 100_000)}
+    nulls = dict.fromkeys(("lang", "source"), F.lit(None).cast("string"))
+    nulls["n_chars"] = F.lit(None).cast("long")
+    docs = documents(spark, [*texts.items(), (3, texts[3])]).withColumns(nulls)
+    assert tuples(stage(spark, docs, planted[0])) == [(n, texts[n], None, None, None) for n in left]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_stages_accept_an_empty_table(spark, planted, stage):
     assert stage(spark, _as_documents(spark, []), planted[0]).collect() == []

@@ -18,6 +18,7 @@ from reticent.llm.arrays import Ragged, bounds_of
 from reticent.llm.spans import BYTES, WORDS
 from reticent.llm.suffix_sort import remove_repeated_windows, tied_suffixes
 from reticent.llm.suffix_trees import deep_nodes, find_repeats, remove_repeats
+from reticent.llm.tables import corpus_table
 from tests.llm.corpus import documents, edited, ordered, prose, tuples, with_clashing_columns
 
 
@@ -151,7 +152,7 @@ def test_no_rows_and_different_texts_under_one_id(spark, remove):
 
 
 def test_the_byte_query_on_the_sample(spark, small_dir):
-    rows = tuples(queries.corpus_table(spark, small_dir, "documents"), "doc_id", "text")
+    rows = tuples(corpus_table(spark, small_dir, "documents"), "doc_id", "text")
     covered, expected = _covered(rows, 400, BYTES, keep_first=False), []
     assert covered
     for number, text in rows:

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from reticent.llm import queries
 from reticent.llm.arrays import Ragged
 from reticent.llm.packing import first_fit, pack_documents, training_sequences
+from reticent.llm.tables import corpus_table
 from reticent.llm.token_counts import chars_within_budget, prefix_token_counts, tokens_in_prefix
 from reticent.llm.tokenizer import ByteBpe, tokenizer_file
 from tests.llm.corpus import documents, prose, tuples, with_clashing_columns
@@ -85,7 +86,7 @@ def test_counts_of_odd_rows(spark, encode):
 
 
 def test_token_count_query(spark, small_dir, encode):
-    docs = tuples(queries.corpus_table(spark, small_dir, "documents"), "doc_id", "text")
+    docs = tuples(corpus_table(spark, small_dir, "documents"), "doc_id", "text")
     found = queries.token_counts(spark, small_dir).drop("chars_within_limit")
     assert tuples(found) == [(i, len(t.encode()), n := len(encode(t)), n > 1024) for i, t in docs]
 
@@ -146,7 +147,7 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, encode):
 
 
 def test_packing_query(spark, small_dir, encode):
-    docs = tuples(queries.corpus_table(spark, small_dir, "documents"), "doc_id", "text")
+    docs = tuples(corpus_table(spark, small_dir, "documents"), "doc_id", "text")
     ids = {number: np.array([*encode(text), 1], "<u4") for number, text in docs}
     pieces = queries.packed_pieces(spark, small_dir).collect()
     for piece in pieces:
