@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reticent.llm.arrays import Ragged, changes, mix, ranges
 from reticent.llm.batches import id_and_text, map_portions
+from reticent.llm.crowds import remaining_tiles
 from reticent.llm.shingles import (
     first_reachable,
     minwise_tokens,
@@ -72,13 +73,13 @@ def _branch(threshold: float, seed: int, sets: pa.RecordBatch) -> dict:
     }
 
 
-def _compare(shingle_words: int, threshold: float, blocks: pa.RecordBatch) -> dict:
+def _compare(shingle_words: int, threshold: Fraction, blocks: pa.RecordBatch) -> dict:
     """Compare all sets of each block; return just enough edges to connect what is linked."""
     sets, ids = shingle_sets(blocks["text"], shingle_words), blocks["doc_id"].to_numpy()
-    exact, reached = Fraction(threshold).limit_denominator(10**6), ids.copy()
+    reached = ids.copy()
     bounds = np.flatnonzero(np.append(changes(blocks["block"].to_numpy()), True))
     for first, end in pairwise(bounds):
-        linked = similar_pairs(sets.part(first, end), exact)
+        linked = similar_pairs(sets.part(first, end), threshold)
         reached[first:end] = ids[first + first_reachable(linked)]
     return {"doc_id": ids[ids != reached], "reached": reached[ids != reached]}
 
@@ -102,6 +103,10 @@ class ChosenPathJoin:
         if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0):
             raise ValueError("need 0.5 <= threshold <= 1, 0 < recall < 1 and shingles of words")
 
+    @property
+    def _exact(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def trees(self) -> int:
         """The fewest trees that reach `recall`, allowing for the luck of the sketches."""
@@ -150,14 +155,14 @@ class ChosenPathJoin:
         dealt = texts.join(lookup_table(listed), "doc_id").select(
             "doc_id", "text", F.explode("blocks").alias("block")
         )
-        compare = partial(_compare, self.shingle_words, self.threshold)
+        compare = partial(_compare, self.shingle_words, self._exact)
         return map_portions(dealt, compare, "doc_id long, reached long", key="block")
 
     def _components(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """`doc_id` and `component_id` of the sets that are linked to a smaller one.
 
         A large group is dealt into random blocks that each include its least member. That
-        connects a crowd of near copies in linear time; `_remaining_tiles` covers the rest.
+        connects a crowd of near copies in linear time; `remaining_tiles` covers the rest.
         """
         members = measure(self._grow(sets)).rows
         blocks = F.ceil(F.sum("weight") / _NODE_SHINGLES).alias("blocks")
@@ -169,7 +174,9 @@ class ChosenPathJoin:
         )
         labels = connected_components(self._edges(first, texts)).toDF("doc_id", "component_id")
         if split.count:
-            tiles = _remaining_tiles(split.rows.where(split.condition), labels)
+            crowd = split.rows.where(split.condition).join(labels, "doc_id", "left")
+            crowd = crowd.withColumn("component", F.coalesce("component_id", "doc_id"))
+            tiles = remaining_tiles(crowd, texts, self.shingle_words, self._exact, _NODE_SHINGLES)
             labels = connected_components(labels.union(self._edges(tiles, texts)))
         return labels.toDF("doc_id", "component_id")
 
@@ -221,32 +228,3 @@ class ChosenPathJoin:
             repeated = docs.join(twice.lookup, "doc_id", "left_semi")
             kept = kept.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
         return kept
-
-
-def _remaining_tiles(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Blocks in which every two members of a split group meet, unless they are connected already.
-
-    The members outside a group's largest component are dealt into strips, and each strip is
-    compared with each block of the group.
-    """
-    labelled = measure(
-        members.join(labels, "doc_id", "left").withColumn(
-            "component_id", F.coalesce("component_id", "doc_id")
-        )
-    ).rows
-    loads = labelled.groupBy("group", "component_id").agg(F.sum("weight").alias("load"))
-    groups = loads.groupBy("group").agg(
-        F.expr("max(struct(load, component_id)).component_id AS largest"),
-        F.expr(f"ceil((sum(load) - max(load)) / {_NODE_SHINGLES}) AS strips"),
-    )
-    unsettled = labelled.join(lookup_table(groups.where("strips > 0")), "group")
-    in_strips = unsettled.where("component_id != largest").selectExpr(
-        "doc_id",
-        "group",
-        "pmod(xxhash64(doc_id), strips) AS strip",
-        "explode(sequence(0, blocks - 1)) AS block",
-    )
-    in_blocks = unsettled.selectExpr(
-        "doc_id", "group", "explode(sequence(0, strips - 1)) AS strip", "block"
-    )
-    return in_strips.union(in_blocks).selectExpr("doc_id", "xxhash64(group, strip, block) AS block")
