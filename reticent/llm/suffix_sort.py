@@ -21,7 +21,12 @@ from reticent.llm.anchors import CACHED_BYTES, anchor_runs, shared_runs
 from reticent.llm.arrays import Ragged, changes, eight_bytes, ranges
 from reticent.llm.batches import id_and_text, map_portions
 from reticent.llm.spans import BYTES, Unit, by_document, merge_spans, remove_spans
-from reticent.operators.execution import checkpoint_as_table, lookup_table, measure
+from reticent.operators.execution import (
+    checkpoint_as_table,
+    lookup_table,
+    measure,
+    releasing_shuffles,
+)
 
 _PASSAGE = "doc_id long, start int, tokens binary"
 
@@ -197,4 +202,6 @@ def remove_repeated_windows(
     takes no part. Rows with one `doc_id` are one document, not repeats of each other, and lose
     the same spans. No rows give no rows.
     """
-    return remove_spans(docs, repeated_windows(docs, window, unit, keep_first, bucket_bytes), unit)
+    with releasing_shuffles(docs.sparkSession):
+        spans = repeated_windows(docs, window, unit, keep_first, bucket_bytes)
+        return remove_spans(docs, spans, unit)
