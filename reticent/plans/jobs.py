@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reticent.access import views
 from reticent.access.catalog import COLUMN, all_targets
-from reticent.access.logs import append_to_log, entries_in_force, revokes
+from reticent.access.logs import append_to_log, dropping, entries_in_force, revokes
 from reticent.access.policy import Policy
 from reticent.aggregates import cohorts
 from reticent.aggregates.guards import PUBLISHED_AS, guarded_averages
@@ -166,8 +166,12 @@ def _granting_releases(policy_log: DataFrame, audience: str) -> DataFrame:
         return policy_log.sparkSession.range(1).select(listed)
 
     new = objects(*(repairs.RELEASE_VIEWS[name] for name in releases.RELEASES))
-    locked = repairs.locking_map_away(policy_log, audience)
-    return repairs.republishing(locked, objects(*repairs.KEYED_VIEWS), new, audience)
+    return append_to_log(
+        policy_log,
+        repairs.map_denials(policy_log.sparkSession, audience),
+        dropping(stack(objects(*repairs.KEYED_VIEWS), new)),
+        repairs.read_grants(new, audience),
+    )
 
 
 def randomized_release(

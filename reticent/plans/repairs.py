@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reticent.access import views
@@ -46,24 +46,33 @@ def ending_membership(log: DataFrame, member: str, role: str) -> DataFrame:
     return append_to_log(log, drop)
 
 
-def locking_map_away(policy_log: DataFrame, audience: str) -> DataFrame:
-    """The log after denying `audience` the pseudonym map and CREATE VIEW, the way around that."""
+def map_denials(spark: SparkSession, audience: str) -> DataFrame:
+    """Entries that deny `audience` the pseudonym map and CREATE VIEW, the way around that."""
     rows = "('DENY', :who, 'SELECT', 'admin_map', '*'), ('DENY', :who, 'CREATE VIEW', '*', '*')"
-    denials = policy_log.sparkSession.sql(f"VALUES {rows}", {"who": audience}).toDF(*_SETTING)
+    return spark.sql(f"VALUES {rows}", {"who": audience}).toDF(*_SETTING)
+
+
+def read_grants(objects: DataFrame, audience: str) -> DataFrame:
+    """Entries that let `audience` read the whole of each `object_name`."""
+    constants = (F.lit(value) for value in ("GRANT", audience, "SELECT"))
+    return objects.select(*constants, "object_name", F.lit("*")).toDF(*_SETTING)
+
+
+def locking_map_away(policy_log: DataFrame, audience: str) -> DataFrame:
+    """The log in which the `map_denials` are in force."""
+    denials = map_denials(policy_log.sparkSession, audience)
     missing = denials.join(entries_in_force(policy_log), _SETTING, "left_anti")
     return append_to_log(policy_log, missing)
 
 
-def republishing(
+def _republishing(
     policy_log: DataFrame, withdrawn: DataFrame, published: DataFrame, audience: str
 ) -> DataFrame:
     """The log after dropping the `withdrawn` objects and creating the `published` ones afresh.
 
     A published object ends up with one entry, which lets `audience` read it.
     """
-    grants = published.select(
-        F.lit("GRANT"), F.lit(audience), F.lit("SELECT"), "object_name", F.lit("*")
-    ).toDF(*_SETTING)
+    grants = read_grants(published, audience)
     current = entries_in_force(policy_log).join(published, "object_name", "left_semi")
     differences = stack(grants, current).groupBy(*_SETTING).count().where("count = 1")
     renewed = checkpoint(grants.join(differences, "object_name", "left_semi"))
@@ -87,7 +96,7 @@ def replacing_keyed_views(policy: Policy, audience: str) -> tuple[Policy, DataFr
     withdrawn, published = checkpoint(withdrawn.where(~is_release())), names.where(is_release())
     repaired = replace(
         policy,
-        policy_log=republishing(policy.policy_log, withdrawn, published, audience),
+        policy_log=_republishing(policy.policy_log, withdrawn, published, audience),
         catalog=policy.catalog.join(withdrawn, "object_name", "left_anti"),
     )
     return repaired, stack(

@@ -58,12 +58,18 @@ class EntryKeeper:
 
     def __call__(self, arrivals: DataFrame, version: int) -> DataFrame:
         """Apply one batch; return the entries that it may have changed."""
-        self._deciding.replace(version, arrivals, arrivals)
-        rows = self._deciding.matching(arrivals.select("object_name").distinct(), version)
-        dropped = rows.join(arrivals.where(DROPS_OBJECT), "object_name", "left_semi")
-        touched = stack(arrivals, dropped).where(SETS_ENTRY)
-        in_force = entries_in_force(stack(touched, rows.where(DROPS_OBJECT)))
-        self.table.replace(version, touched, in_force)
+        rows = arrivals
+        if version > 1:
+            objects = arrivals.select("object_name").distinct()
+            earlier = self._deciding.matching(objects, version - 1)
+            dropped = earlier.join(arrivals.where(DROPS_OBJECT), "object_name", "left_semi")
+            rows = stack(arrivals, dropped, earlier.where(DROPS_OBJECT))
+        touched = rows.where(SETS_ENTRY)
+        concurrently(
+            arrivals.sparkSession,
+            lambda: self._deciding.replace(version, arrivals, arrivals),
+            lambda: self.table.replace(version, touched, entries_in_force(rows)),
+        )
         return touched
 
 
