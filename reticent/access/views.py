@@ -15,7 +15,7 @@ from reticent.access.history import PolicyHistory
 from reticent.access.policy import Policy
 from reticent.access.requests import decide_at_time
 from reticent.functions.sets import as_text, set_fingerprint
-from reticent.operators.execution import checkpoint, concurrently, lookup_table, measure
+from reticent.operators.execution import Measured, checkpoint, concurrently, lookup_table, measure
 from reticent.operators.graph import shortest_paths
 from reticent.operators.joins import fan_out_join, join_groups, join_through, stack
 
@@ -59,24 +59,23 @@ def _column_targets(*columns: DataFrame) -> DataFrame:
     return select_targets(stack(*columns).distinct())
 
 
-def _with_denied_source(lineage: DataFrame, policy: Policy) -> DataFrame:
+def _with_denied_source(lineage: DataFrame, policy: Policy) -> Measured:
     """The part of `lineage` that ends in a column which some entry denies to somebody."""
     denials = policy.rules(select_targets(policy.catalog)).where("is_deny")
     denied = denials.selectExpr(*_COLUMN_AS_SOURCE).distinct()
-    return checkpoint(join_groups(lineage, denied, SOURCE_COLUMN, "left_semi"))
+    return measure(join_groups(lineage, denied, SOURCE_COLUMN, "left_semi"))
 
 
 def _allowed_view_columns(privileges: DataFrame) -> DataFrame:
     return privileges.where("effect = 'ALLOW'").selectExpr("principal", *_COLUMN_AS_VIEW)
 
 
-def _bypasses_in(privileges: DataFrame, lineage: DataFrame) -> DataFrame:
-    # A view column has few sources while a denied column may feed very many views, so the
+def _bypasses_in(privileges: DataFrame, lineage: Measured) -> DataFrame:
+    # Most view columns have few sources while a denied column may feed very many views, so the
     # join runs from the views down.
     denied = privileges.where("effect = 'DENY'").selectExpr("principal", *_COLUMN_AS_SOURCE)
     return (
-        _allowed_view_columns(privileges)
-        .join(lineage, VIEW_COLUMN)
+        fan_out_join(_allowed_view_columns(privileges), lineage, VIEW_COLUMN)
         .join(denied, ["principal", *SOURCE_COLUMN], "left_semi")
         .select("principal", *VIEW_COLUMN, *SOURCE_COLUMN, "is_direct")
     )
@@ -84,11 +83,11 @@ def _bypasses_in(privileges: DataFrame, lineage: DataFrame) -> DataFrame:
 
 def bypasses(policy: Policy, lineage: DataFrame) -> DataFrame:
     """Each user, view column that they may read and source of it that is denied to them."""
-    lineage = _with_denied_source(lineage, policy)
+    suspect = _with_denied_source(lineage, policy)
     targets = _column_targets(
-        lineage.selectExpr(*_VIEW_AS_COLUMN), lineage.selectExpr(*_SOURCE_AS_COLUMN)
+        suspect.rows.selectExpr(*_VIEW_AS_COLUMN), suspect.rows.selectExpr(*_SOURCE_AS_COLUMN)
     )
-    return _bypasses_in(checkpoint(policy.privileges(policy.users, targets)), lineage)
+    return _bypasses_in(checkpoint(policy.privileges(policy.users, targets)), suspect)
 
 
 def direct_bypasses(policy: Policy, chosen: Column) -> DataFrame:
@@ -146,9 +145,9 @@ def reader_counts(policy: Policy, lineage: DataFrame, columns: DataFrame) -> Dat
         columns.selectExpr("*", "true AS is_stored"),
         views.selectExpr(*_VIEW_AS_COLUMN, *SOURCE_COLUMN, "false AS is_stored"),
     )
+    privileges = policy.privileges(policy.users, _column_targets(ways.select(*COLUMN)))
     readers = (
-        policy.privileges(policy.users, _column_targets(ways.select(*COLUMN)))
-        .join(ways, COLUMN)
+        fan_out_join(privileges, measure(ways), COLUMN)
         .groupBy("principal", *SOURCE_COLUMN)
         .agg(
             F.expr("bool_or(is_stored AND effect = 'ALLOW') AS is_allowed"),
@@ -172,7 +171,7 @@ def secure_replacements(policy: Policy, lineage: DataFrame) -> DataFrame:
     """Per role and leaking view, the readable columns that may stay and those that must go."""
     privileges = checkpoint(policy.privileges(policy.roles, select_targets(policy.catalog)))
     column = ["principal", *VIEW_COLUMN]
-    leaks = _bypasses_in(privileges, lineage.where("is_direct"))
+    leaks = _bypasses_in(privileges, measure(lineage.where("is_direct")))
     leaks = leaks.selectExpr(*column, "true AS leaks").distinct()
     return (
         _allowed_view_columns(privileges)
