@@ -46,7 +46,9 @@ def fan_out_join(
     of tiles.
     """
     if right.is_small:
-        fan_outs = right.rows.where(right.condition).groupBy(*keys).agg(F.expr("count(1) AS _n"))
+        # What fits in a broadcast is counted by one task, without a shuffle.
+        partners = right.rows.where(right.condition).coalesce(1)
+        fan_outs = partners.groupBy(*keys).agg(F.expr("count(1) AS _n"))
         multiplies = right.count > _FEW_ROWS and not fan_outs.where(f"_n > {_FEW_ROWS}").isEmpty()
         return (spread(left) if multiplies else left).join(right.lookup, list(keys))
     sides = {"left": checkpoint(left), "right": right.lookup}

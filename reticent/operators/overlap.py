@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reticent.functions.sets import set_fingerprint
-from reticent.operators.execution import checkpoint, measure, spread
+from reticent.operators.execution import Measured, checkpoint, concurrently, measure, task_count
 from reticent.operators.joins import fan_out_join, join_groups, stack
 from reticent.operators.ordering import with_position
 
@@ -108,14 +108,23 @@ def _compare_tiles(block_sets: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"set_id": none, "place": places, "shared": best[slots]})
 
 
-def _overlaps_by_tiles(members: DataFrame, leads: DataFrame, block_sets: int) -> DataFrame:
-    """Each set's most `shared` elements with an earlier one, and the completed `leads`.
+def _numbered(cores: DataFrame) -> Measured:
+    """The `place` of each distinct core in the order of their ids, from 0."""
+    firsts = with_position(cores.where("set_id = first_copy").select("set_id"), [], ["set_id"])
+    return measure(firsts.selectExpr("set_id", "position - 1 AS place"))
 
-    Sets are numbered into blocks, and blocks meet in a tile for each element that both have. The
-    overlaps of a tile exist only as a matrix inside its task.
+
+def _overlaps_by_tiles(
+    members: DataFrame, numbered: Measured, leads: DataFrame, block_sets: int
+) -> DataFrame:
+    """Each `numbered` set's most `shared` elements with an earlier one, and the completed `leads`.
+
+    Sets lie in blocks by their place, and blocks meet in a tile for each element that both have.
+    The overlaps of a tile exist only as a matrix inside its task.
     """
-    numbered = with_position(members.select("set_id").distinct(), [], ["set_id"])
-    places = measure(numbered.selectExpr("set_id", "position - 1 AS place")).lookup
+    places, blocks = numbered.lookup, numbered.count // block_sets + 1
+    # Even a task without a tile would start a Python worker.
+    tasks = min(task_count(members.sparkSession), blocks**2)
     block, slot = f"place div {block_sets}", f"int(place % {block_sets})"
     held = members.join(places, "set_id").groupBy("element", F.expr(block))
     earlier = measure(held.agg(F.collect_list(F.expr(slot))).toDF("element", "block_b", "slots_b"))
@@ -126,7 +135,8 @@ def _overlaps_by_tiles(members: DataFrame, leads: DataFrame, block_sets: int) ->
         leads = leads.join(located.toDF(side, f"block_{side}", f"slots_{side}"), side).drop(side)
     tiles = stack(elements.selectExpr("*", "0 AS is_lead"), leads.selectExpr("*", "1 AS is_lead"))
     return (
-        spread(tiles.drop("element"), "block_a", "block_b")
+        tiles.drop("element")
+        .repartition(tasks, "block_a", "block_b")
         .sortWithinPartitions("block_a", "block_b", "is_lead")
         .mapInArrow(partial(_compare_tiles, block_sets), "set_id long, place long, shared long")
         .join(places.toDF("placed", "place"), "place", "left")
@@ -153,9 +163,12 @@ def largest_earlier_overlap(
     if shared.count:
         frequent = shared.rows.where(shared.condition).drop("degree")
         cores = checkpoint(first_copies(frequent))
-        leads = checkpoint(_leads_between_cores(leads, cores))
-        distinct = without_copies(frequent, cores).drop("size")
-        leads = stack(leads, _overlaps_by_tiles(distinct, leads, block_sets))
+        numbered, restated = concurrently(
+            members.sparkSession,
+            partial(_numbered, cores),
+            partial(checkpoint, _leads_between_cores(leads, cores)),
+        )
+        leads = stack(restated, _overlaps_by_tiles(frequent, numbered, restated, block_sets))
     return leads.groupBy("set_id").agg(F.expr("max(shared) AS max_overlap"))
 
 
