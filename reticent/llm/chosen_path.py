@@ -30,6 +30,7 @@ from reticent.llm.shingles import (
     shingle_sets,
     similar_pairs,
 )
+from reticent.llm.sieve import join_findings
 from reticent.operators.components import connected_components
 from reticent.operators.execution import checkpoint_as_table, lookup_table, measure
 
@@ -152,7 +153,7 @@ class ChosenPathJoin:
 
     def _edges(self, blocks: DataFrame, texts: DataFrame) -> DataFrame:
         listed = blocks.groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
-        dealt = texts.join(lookup_table(listed), "doc_id").select(
+        dealt = join_findings(texts, listed).select(
             "doc_id", "text", F.explode("blocks").alias("block")
         )
         compare = partial(_compare, self.shingle_words, self._exact)
@@ -223,7 +224,7 @@ class ChosenPathJoin:
             .agg(F.count_if("kept").alias("kept"))
         )
         twice = measure(verdicts.where("kept != 1"), "kept > 1")
-        kept = docs.join(lookup_table(twice.rows.select("doc_id")), "doc_id", "left_anti")
+        kept = join_findings(docs, twice.rows.select("doc_id"), "left_anti")
         if twice.count:
             repeated = docs.join(twice.lookup, "doc_id", "left_semi")
             kept = kept.unionByName(repeated.dropDuplicates(["doc_id", "text"]))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reticent.llm.arrays import Ragged
 from reticent.llm.batches import map_portions
 from reticent.llm.shingles import shingle_sets
+from reticent.llm.sieve import join_findings
 from reticent.operators.execution import checkpoint, lookup_table
 
 
@@ -28,7 +29,7 @@ def _shared_counts(members: DataFrame, texts: DataFrame, shingle_words: int) ->
         shingles = Ragged(sets.values.view(np.int64), sets.bounds).to_lists()
         return {"doc_id": batch["doc_id"], "component": batch["component"], "shingles": shingles}
 
-    crowd = texts.join(lookup_table(members.select("doc_id", "component").distinct()), "doc_id")
+    crowd = join_findings(texts, members.select("doc_id", "component").distinct())
     sets = map_portions(crowd, spell_out, "doc_id long, component long, shingles array<long>")
     held = sets.selectExpr("*", "size(shingles) AS size").withColumn("id", F.explode("shingles"))
     crossing = held.groupBy("id").agg(F.expr("min(component) != max(component) AS crosses"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reticent.llm.arrays import Ragged, gram_hashes
 from reticent.llm.batches import id_and_text, map_portions, text_bytes
 from reticent.llm.bit_filter import BitFilter
+from reticent.llm.sieve import join_findings
 from reticent.llm.spans import by_document, merge_spans
 from reticent.llm.words import lower_case, split_at_punctuation
 from reticent.operators.execution import Measured, checkpoint_as_table, lookup_table, measure
@@ -164,7 +165,7 @@ def align_with_benchmark(
     )
     passages = by_document(merge_spans(seeded, "item").join(items.lookup, "item"), "passages")
     schema = "doc_id long, item_id long, start int, end int, alignment_score int, similarity double"
-    return map_portions(texts.join(lookup_table(passages), "doc_id"), _align, schema)
+    return map_portions(join_findings(texts, passages), _align, schema)
 
 
 def flag_contamination(
@@ -196,8 +197,7 @@ def flag_contamination(
         .select("doc_id", "leak.item_id", "leak.similarity")
     )
     return (
-        docs.drop("item_id", "similarity")
-        .join(lookup_table(worst), "doc_id", "left")
+        join_findings(docs.drop("item_id", "similarity"), worst, "left")
         .withColumn("contaminated", F.col("similarity").isNotNull())
         .withColumn("similarity", F.coalesce("similarity", F.lit(0.0)))
     )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from reticent.llm.arrays import Ragged
 from reticent.llm.batches import text_bytes
+from reticent.llm.sieve import join_findings
 from reticent.llm.words import split_at_spaces
-from reticent.operators.execution import lookup_table
 
 
 @dataclass(frozen=True)
@@ -77,12 +77,11 @@ def remove_spans(docs: DataFrame, spans: DataFrame, unit: Unit) -> DataFrame:
         ]
         return pa.array(kept, pa.binary())
 
-    removed = F.col("removed_spans")
+    listed, removed = by_document(merge_spans(spans), "removed_spans"), F.col("removed_spans")
     # Otherwise a later filter on the result would get a copy of the function, and run it again.
     shortened = cut.asNondeterministic()(F.when(removed.isNotNull(), text_bytes()), removed)
     return (
-        docs.drop("removed_spans")
-        .join(lookup_table(by_document(merge_spans(spans), "removed_spans")), "doc_id", "left")
+        join_findings(docs.drop("removed_spans"), listed, "left")
         .withColumn("kept_bytes", F.coalesce(shortened, text_bytes()))
         .withColumn("removed_spans", F.coalesce(removed, F.array()))
         .withColumn("n_removed", F.expr("reduce(removed_spans, 0L, (n, s) -> n + s.end - s.start)"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reticent.llm.anchors import CACHED_BYTES, anchor_runs, shared_runs
 from reticent.llm.arrays import Ragged, changes, eight_bytes, ranges
 from reticent.llm.batches import id_and_text, map_portions
+from reticent.llm.sieve import join_findings
 from reticent.llm.spans import BYTES, Unit, by_document, merge_spans, remove_spans
 from reticent.operators.execution import (
     checkpoint_as_table,
@@ -77,7 +78,7 @@ def _shared_passages(docs: DataFrame, unit: Unit, window: int, gram: int) -> Dat
         }
 
     shared = by_document(merge_spans(shared_runs(docs, unit, window, gram)), "shared")
-    return map_portions(docs.join(lookup_table(shared), "doc_id"), cut, _PASSAGE)
+    return map_portions(join_findings(docs, shared), cut, _PASSAGE)
 
 
 def _deal(passages: DataFrame, unit: Unit, window: int, gram: int) -> DataFrame:

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reticent.llm.batches import portions, text_bytes
+from reticent.llm.sieve import join_findings
 from reticent.llm.warc_records import format_record, parse_record
-from reticent.operators.execution import checkpoint, lookup_table, spread
+from reticent.operators.execution import checkpoint, spread
 from reticent.sources.folders import qualified
 
 _PAGE = {
@@ -168,7 +169,7 @@ def _with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
         .selectExpr("struct(page_id, content) AS key", "refers_to")
         .distinct()
     )
-    return keyed.join(lookup_table(revisits), "key", "left").drop("key")
+    return join_findings(keyed, revisits, "left", "key").drop("key")
 
 
 def write_archive(
