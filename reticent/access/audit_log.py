@@ -6,10 +6,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reticent.access.catalog import touches_of
-from reticent.operators.execution import checkpoint, checkpoint_as_table
+from reticent.operators.execution import checkpoint, checkpoint_as_table, concurrently
 from reticent.sources.tables import read_table
 
 REQUEST = ("request_id", "principal", "ts")
@@ -37,18 +36,15 @@ class AuditLog:
         kept: Sequence[str] = REQUEST,
         keep: Callable[[DataFrame], DataFrame] = checkpoint,
     ) -> AuditLog:
-        """`keep` the distinct combinations of statement and `kept` columns, which drops repeats.
-
-        Both halves are grouping sets of one aggregation, so the log is read and digested once.
-        """
-        narrow = [*kept, "statement"]
-        halves = keep(
-            requests.selectExpr(*kept, _STATEMENT, "touches")
-            .groupingSets([narrow, ["statement", "touches"]], *narrow, "touches")
-            .agg(F.expr("grouping(touches) = 1 AS is_request"))
+        """`keep` the distinct combinations of statement and `kept` columns, which drops repeats."""
+        statements = requests.selectExpr(_STATEMENT, "touches").dropDuplicates(["statement"])
+        return cls(
+            *concurrently(
+                requests.sparkSession,
+                lambda: keep(requests.selectExpr(*kept, _STATEMENT).distinct()),
+                lambda: checkpoint(touches_of(statements, "statement")),
+            )
         )
-        touches = checkpoint(touches_of(halves.where("NOT is_request"), "statement"))
-        return cls(halves.where("is_request").select(*narrow), touches)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, kept: Sequence[str] = REQUEST) -> AuditLog:
