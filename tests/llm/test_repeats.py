@@ -127,7 +127,9 @@ def test_trees_remove_the_passages_that_occurred_before(spark, min_words, group_
     assert tuples(result.select("start", "`odd.name`").distinct()) == [("mine", "mine")]
 
 
-def test_very_long_texts_without_any_broadcast(scattered):
+@pytest.mark.parametrize("sieved_keys", [0, 1000])
+def test_very_long_texts_shuffled_with_and_without_a_sieve(scattered, monkeypatch, sieved_keys):
+    monkeypatch.setattr("reticent.llm.sieve.MAX_SIEVED_KEYS", sieved_keys)
     book = prose(6, 40_000)
     rows = [(2, book), (1, edited(book, 1, 30)), (3, prose(7, 50))]
     docs = documents(scattered, rows)
