@@ -18,7 +18,13 @@ from reticent.llm.bit_filter import BitFilter
 from reticent.llm.sieve import join_findings
 from reticent.llm.spans import by_document, merge_spans
 from reticent.llm.words import lower_case, split_at_punctuation
-from reticent.operators.execution import Measured, checkpoint_as_table, lookup_table, measure
+from reticent.operators.execution import (
+    Measured,
+    checkpoint_as_table,
+    lookup_table,
+    measure,
+    spread,
+)
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -108,64 +114,73 @@ def _possible_hits(texts: DataFrame, seeds: Measured, size: int) -> DataFrame:
     return map_portions(texts, find, "seed long, doc_id long, position int")
 
 
+def _passages(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The `doc_id`, `item` and `start` of each span, its words as `passage`, and their `digest`."""
+
+    def split(batch: pa.RecordBatch) -> dict:
+        words = _words(batch["text"]).to_binary()
+        return {"doc_id": batch["doc_id"], "words": words, "spans": batch["spans"]}
+
+    schema = "doc_id long, words binary, spans array<struct<start: int, end: int, item: long>>"
+    return (
+        map_portions(join_findings(texts, by_document(spans, "spans")), split, schema)
+        .selectExpr("doc_id", "words", "inline(spans)")
+        .withColumn("passage", F.expr("substring(words, 8 * start + 1, 8 * (end - start))"))
+        .selectExpr("doc_id", "item", "start", "passage", "unhex(sha2(passage, 256)) AS digest")
+    )
+
+
 def _align(batch: pa.RecordBatch) -> dict:
-    words = _words(batch["text"])
-    rows, passages = batch["passages"].value_parent_indices(), batch["passages"].flatten()
-    aligned = np.zeros((3, len(passages)), np.int32)
-    for number, (row, passage) in enumerate(zip(rows.to_numpy(), passages.to_pylist())):
-        item, first = np.frombuffer(passage["words"], np.uint64), passage["start"]
-        score, start, end = smith_waterman(item, words[row][first : passage["end"]])
-        aligned[:, number] = score, first + start, first + end
-    perfect = MATCH * Ragged.from_binary(passages.field("words"), np.uint64).lengths
+    items, passages = (Ragged.from_binary(batch[side], np.uint64) for side in ("words", "passage"))
+    aligned = np.zeros((3, len(batch)), np.int32)
+    for row in range(len(batch)):
+        aligned[:, row] = smith_waterman(items[row], passages[row])
     return {
-        "doc_id": batch["doc_id"].take(rows),
-        "item_id": passages.field("item_id"),
-        "start": aligned[1],
-        "end": aligned[2],
+        **{name: batch[name] for name in ("item", "digest", "item_id")},
+        "match_start": aligned[1],
+        "match_end": aligned[2],
         "alignment_score": aligned[0],
-        "similarity": aligned[0] / perfect,
+        "similarity": aligned[0] / (MATCH * items.lengths),
     }
 
 
 def align_with_benchmark(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    seed_words: int = 4,
-    max_items: int = 16,
-    max_stray_share: float = 1e-4,
+    docs: DataFrame, benchmark: DataFrame, seed_words: int = 4, max_items: int = 16
 ) -> DataFrame:
     """Align each passage that shares a rare seed with an item; case and punctuation do not count.
 
     A row has `doc_id`, `item_id`, the words `start` to `end` of the document, the
     `alignment_score`, and as `similarity` its share of the score of a verbatim copy.
 
-    A seed is not rare if more than `max_items` items have it, like the words of a template, or
-    if it is an everyday phrase: one that more than ten documents, and more than `max_stray_share`
-    of all, hold without any other seed of the item. Copies of an item do not count towards that,
-    so it is found however often it has leaked.
+    A seed is not rare if more than `max_items` items have it, like the words of a template. It
+    counts however many documents hold it: equal passages are aligned with an item only once.
     """
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     items = measure(_distinct_items(benchmark))
     seeds = measure(_seeds(items.rows, seed_words, max_items))
     hits = checkpoint_as_table(_possible_hits(texts, seeds, seed_words).join(seeds.lookup, "seed"))
-    everyday = (
-        hits.groupBy("doc_id", "item")
-        .agg(F.min("seed").alias("seed"), F.max("seed").alias("other"))
-        .where("seed = other")
-        .groupBy("seed", "item")
-        .count()
-        .where(F.col("count") > max(10, max_stray_share * texts.count()))
-    )
     # Half an item's length on either side leaves room for inserted words.
-    seeded = hits.join(lookup_table(everyday), ["seed", "item"], "left_anti").selectExpr(
+    seeded = hits.selectExpr(
         "doc_id",
         "item",
         "greatest(position - last - item_words div 2, 0) AS start",
         "position - first + item_words + item_words div 2 AS end",
     )
-    passages = by_document(merge_spans(seeded, "item").join(items.lookup, "item"), "passages")
-    schema = "doc_id long, item_id long, start int, end int, alignment_score int, similarity double"
-    return map_portions(join_findings(texts, passages), _align, schema)
+    passages = checkpoint_as_table(_passages(texts, merge_spans(seeded, "item")))
+    pairs = passages.select("item", "digest", "passage").distinct().join(items.lookup, "item")
+    schema = (
+        "item long, digest binary, item_id long, match_start int, match_end int, "
+        "alignment_score int, similarity double"
+    )
+    aligned = lookup_table(map_portions(spread(pairs), _align, schema, "passage"))
+    return passages.join(aligned, ["item", "digest"]).selectExpr(
+        "doc_id",
+        "item_id",
+        "start + match_start AS start",
+        "start + match_end AS end",
+        "alignment_score",
+        "similarity",
+    )
 
 
 def flag_contamination(

@@ -65,7 +65,7 @@ def test_edited_copies_are_flagged_and_odd_rows_are_not(scattered):
     assert tuples(found.where("doc_id < 2"), "similarity", "words") == [(1.0, "mine")] * 2
 
 
-def test_everyday_and_template_seeds_are_skipped_but_a_widespread_leak_is_not(spark):
+def test_an_everyday_phrase_and_a_template_are_told_from_a_widespread_leak(spark):
     template, phrase = prose(7, 14), " ".join(_ITEM.split()[:4])
     items = [(0, _ITEM), *((n, f"{template} {prose(500 + n, 20)}") for n in range(1, 30))]
     rows = [
@@ -73,8 +73,27 @@ def test_everyday_and_template_seeds_are_skipped_but_a_widespread_leak_is_not(sp
         *((n, f"{prose(n, 20)} {phrase} ends") for n in range(200, 240)),
         (240, f"{template} ends"),
     ]
-    aligned = align_with_benchmark(documents(spark, rows), _benchmark(spark, items))
-    assert tuples(aligned) == [(n, 0, 3, 43, 40 * MATCH, 1.0) for n in range(200)]
+    docs, benchmark = documents(spark, rows), _benchmark(spark, items)
+    assert tuples(align_with_benchmark(docs, benchmark)) == [
+        *((n, 0, 3, 43, 40 * MATCH, 1.0) for n in range(200)),
+        *((n, 0, 20, 24, 4 * MATCH, 0.1) for n in range(200, 240)),
+    ]
+    flagged = flag_contamination(docs, benchmark).where("contaminated")
+    assert tuples(flagged, "doc_id", "item_id") == [(n, 0) for n in range(200)]
+
+
+def test_a_leak_with_one_seed_is_flagged_however_often_it_is_copied(spark):
+    items, rows, expected = [], [], []
+    for copies in (10, 11, 1000):
+        # A made-up item, with words replaced for the test so that only its first 4-gram is left.
+        words = prose(copies, 16).split()
+        items.append((copies, " ".join(words)))
+        words[4::4] = ["this", "that", "other"]
+        for n in range(len(rows), len(rows) + copies):
+            rows.append((n, "so " * (n % 20) + " ".join(words)))
+            expected.append((n, True, copies, 23 / 32))
+    found = flag_contamination(documents(spark, rows), _benchmark(spark, items))
+    assert tuples(found, "doc_id", "contaminated", "item_id", "similarity") == expected
 
 
 def test_empty_tables(spark):
