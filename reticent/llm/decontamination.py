@@ -1,15 +1,15 @@
 """Finding benchmark items in training text, also after edits, by seeding and local alignment.
 
-Word n-grams of the items are joined to those of the corpus. Each hit of a rare one marks a
-passage, and Smith-Waterman alignment (1981) of passage and item scores how much of the item is
-there, across replaced, missing and inserted words.
+Word n-grams of the items are joined to those of the corpus. Each hit marks a passage, and
+Smith-Waterman alignment (1981) of passage and item scores how much of the item is there, across
+replaced, missing and inserted words.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reticent.llm.arrays import Ragged, gram_hashes
@@ -25,6 +25,7 @@ from reticent.operators.execution import (
     measure,
     spread,
 )
+from reticent.operators.joins import fan_out_join
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -79,8 +80,8 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _seeds(items: DataFrame, size: int, max_items: int) -> DataFrame:
-    """The n-grams that tell items apart: those in few items, and each item's rarest in any case."""
+def _seeds(items: DataFrame, size: int) -> DataFrame:
+    """Every n-gram of every item, with the `first` and `last` place that it has there."""
 
     def cut(batch: pa.RecordBatch) -> dict:
         words = Ragged.from_binary(batch["words"], np.uint64)
@@ -88,16 +89,10 @@ def _seeds(items: DataFrame, size: int, max_items: int) -> DataFrame:
         item, item_words = batch["item"].take(rows), words.lengths[rows]
         return {"seed": seeds, "item": item, "item_words": item_words, "offset": offsets}
 
-    grams = measure(
+    return (
         map_portions(items, cut, "seed long, item long, item_words int, offset int", "words")
         .groupBy("seed", "item", "item_words")
         .agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
-    ).rows
-    return (
-        grams.join(lookup_table(grams.groupBy("seed").count()), "seed")
-        .withColumn("least", F.min("count").over(Window.partitionBy("item")))
-        .where(f"count <= greatest(least, {max_items:d})")
-        .drop("count", "least")
     )
 
 
@@ -144,21 +139,24 @@ def _align(batch: pa.RecordBatch) -> dict:
     }
 
 
-def align_with_benchmark(
-    docs: DataFrame, benchmark: DataFrame, seed_words: int = 4, max_items: int = 16
-) -> DataFrame:
-    """Align each passage that shares a rare seed with an item; case and punctuation do not count.
+def align_with_benchmark(docs: DataFrame, benchmark: DataFrame, seed_words: int = 4) -> DataFrame:
+    """Align each passage that shares a seed with an item; case and punctuation do not count.
 
     A row has `doc_id`, `item_id`, the words `start` to `end` of the document, the
     `alignment_score`, and as `similarity` its share of the score of a verbatim copy.
 
-    A seed is not rare if more than `max_items` items have it, like the words of a template. It
-    counts however many documents hold it: equal passages are aligned with an item only once.
+    A seed counts however many documents and items hold it. Equal passages are aligned with an item
+    only once, so a seed costs its distinct passages times its items, spread over all tasks.
     """
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     items = measure(_distinct_items(benchmark))
-    seeds = measure(_seeds(items.rows, seed_words, max_items))
-    hits = checkpoint_as_table(_possible_hits(texts, seeds, seed_words).join(seeds.lookup, "seed"))
+    seeds = measure(_seeds(items.rows, seed_words))
+    grams = _possible_hits(texts, seeds, seed_words)
+    # The hits of a copied stretch all mark one span. Left in one task, they fold before a shuffle.
+    if seeds.is_small:
+        hits = grams.join(seeds.lookup, "seed")
+    else:
+        hits = fan_out_join(grams, seeds, ["seed"])
     # Half an item's length on either side leaves room for inserted words.
     seeded = hits.selectExpr(
         "doc_id",
@@ -166,7 +164,7 @@ def align_with_benchmark(
         "greatest(position - last - item_words div 2, 0) AS start",
         "position - first + item_words + item_words div 2 AS end",
     )
-    passages = checkpoint_as_table(_passages(texts, merge_spans(seeded, "item")))
+    passages = checkpoint_as_table(_passages(texts, merge_spans(seeded.distinct(), "item")))
     pairs = passages.select("item", "digest", "passage").distinct().join(items.lookup, "item")
     schema = (
         "item long, digest binary, item_id long, match_start int, match_end int, "
@@ -196,7 +194,8 @@ def flag_contamination(
     A passage leaks an item if it scores like `enough_words` verbatim words, or like `min_words`
     while reaching `min_similarity`. So an item shorter than `min_words` flags nothing. Of equally
     similar items, the least id is reported. Columns of those three names are replaced, and all
-    others pass through.
+    others pass through. Text that items share counts like any other, so a template of
+    `enough_words` words is a leak too; strip it from the items if it should not be.
 
     Null and empty texts match nothing, on either side, and an item needs no id. A document without
     a `doc_id` takes no part and is not flagged; rows with one `doc_id` are flagged together. No

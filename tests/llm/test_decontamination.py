@@ -65,7 +65,7 @@ def test_edited_copies_are_flagged_and_odd_rows_are_not(scattered):
     assert tuples(found.where("doc_id < 2"), "similarity", "words") == [(1.0, "mine")] * 2
 
 
-def test_an_everyday_phrase_and_a_template_are_told_from_a_widespread_leak(spark):
+def test_everyday_phrases_templates_and_widespread_leaks_are_judged_by_their_scores(spark):
     template, phrase = prose(7, 14), " ".join(_ITEM.split()[:4])
     items = [(0, _ITEM), *((n, f"{template} {prose(500 + n, 20)}") for n in range(1, 30))]
     rows = [
@@ -74,12 +74,16 @@ def test_an_everyday_phrase_and_a_template_are_told_from_a_widespread_leak(spark
         (240, f"{template} ends"),
     ]
     docs, benchmark = documents(spark, rows), _benchmark(spark, items)
-    assert tuples(align_with_benchmark(docs, benchmark)) == [
+    expected = [
         *((n, 0, 3, 43, 40 * MATCH, 1.0) for n in range(200)),
         *((n, 0, 20, 24, 4 * MATCH, 0.1) for n in range(200, 240)),
+        *((240, n, 0, 14, 14 * MATCH, 14 / 34) for n in range(1, 30)),
+        # Document 7 ends with the first five words of the template.
+        *((7, n, 43, 48, 5 * MATCH, 5 / 34) for n in range(1, 30)),
     ]
+    assert tuples(align_with_benchmark(docs, benchmark)) == ordered(expected)
     flagged = flag_contamination(docs, benchmark).where("contaminated")
-    assert tuples(flagged, "doc_id", "item_id") == [(n, 0) for n in range(200)]
+    assert tuples(flagged, "doc_id", "item_id") == [*((n, 0) for n in range(200)), (240, 1)]
 
 
 def test_a_leak_with_one_seed_is_flagged_however_often_it_is_copied(spark):
@@ -96,6 +100,29 @@ def test_a_leak_with_one_seed_is_flagged_however_often_it_is_copied(spark):
     assert tuples(found, "doc_id", "contaminated", "item_id", "similarity") == expected
 
 
+def test_a_passage_is_flagged_however_many_items_share_it(spark):
+    rows = [(sharers, prose(sharers, 200)) for sharers in (16, 17, 100)]
+    items = [
+        (1000 * sharers + n, f"{passage} {prose(1000 * sharers + n, 10)}")
+        for sharers, passage in rows
+        for n in range(sharers)
+    ]
+    found = flag_contamination(documents(spark, rows), _benchmark(spark, items))
+    expected = [(sharers, True, 1000 * sharers, 200 / 210) for sharers, _ in rows]
+    assert tuples(found, "doc_id", "contaminated", "item_id", "similarity") == expected
+
+
+def test_a_shared_seed_leads_to_every_item_that_has_it(scattered):
+    # A made-up item, with words replaced for the test so that only its first 4-gram is left.
+    words = _OTHER.split()
+    words[4::4] = ["this", "that", "other"]
+    opening = " ".join(words[:4])
+    items = [*((n, f"{opening} {prose(500 + n, 6)}") for n in range(20)), (20, _OTHER)]
+    docs = documents(scattered, [(1, " ".join(words)), (2, f"{opening} ends")])
+    found = flag_contamination(docs, _benchmark(scattered, items))
+    assert tuples(found, "doc_id", "item_id", "similarity") == [(1, 20, 23 / 32), (2, None, 0.0)]
+
+
 def test_empty_tables(spark):
     assert flag_contamination(documents(spark, []), _benchmark(spark, [(1, _ITEM)])).collect() == []
     unchecked = flag_contamination(documents(spark, [(1, _ITEM)]), _benchmark(spark, []))
