@@ -13,9 +13,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from reticent.llm import queries
-from reticent.llm.anchors import anchor_runs
+from reticent.llm.anchors import anchor_runs, shared_runs
 from reticent.llm.arrays import Ragged, bounds_of
-from reticent.llm.spans import BYTES, WORDS
+from reticent.llm.batches import id_and_text
+from reticent.llm.spans import BYTES, WORDS, remove_spans
 from reticent.llm.suffix_sort import remove_repeated_windows, tied_suffixes
 from reticent.llm.suffix_trees import deep_nodes, find_repeats, remove_repeats
 from reticent.llm.tables import corpus_table
@@ -163,3 +164,20 @@ def test_the_byte_query_on_the_sample(spark, small_dir):
         spans = sum(place - 1 not in gone for place in gone)
         expected.append((number, len(data), len(gone), spans, digest.hexdigest()))
     assert tuples(queries.suffix_array_dedup(spark, small_dir)) == expected
+
+
+def test_long_runs_are_hashed_once(spark):
+    texts = id_and_text(documents(spark, [(1, prose(1, 200)), (2, prose(1, 200))]))
+    runs = shared_runs(texts, WORDS, 50, 12)
+    assert "MapInArrow" not in runs._jdf.queryExecution().sparkPlan().toString()
+    assert sum(run.end - run.start for run in runs.collect()) == 2 * 151
+
+
+@pytest.mark.parametrize(
+    "unit, kept", [(BYTES, [b" b c", b"d", b"f g", b""]), (WORDS, [b"b c", b"d ", b"f g", b""])]
+)
+def test_spans_end_with_their_own_text_when_a_batch_is_cut(spark, unit, kept):
+    docs = documents(spark, enumerate(["a b c", "d e", "f g", None]), partitions=1)
+    rows = [(0, 0, 1), (1, 1, 9), (1, 20, 30), (3, 0, 2)]
+    spans = spark.createDataFrame(rows, "doc_id long, start int, end int")
+    assert tuples(remove_spans(docs, spans, unit), "doc_id", "kept_bytes") == list(enumerate(kept))
