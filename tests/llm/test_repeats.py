@@ -181,3 +181,13 @@ def test_spans_end_with_their_own_text_when_a_batch_is_cut(spark, unit, kept):
     rows = [(0, 0, 1), (1, 1, 9), (1, 20, 30), (3, 0, 2)]
     spans = spark.createDataFrame(rows, "doc_id long, start int, end int")
     assert tuples(remove_spans(docs, spans, unit), "doc_id", "kept_bytes") == list(enumerate(kept))
+
+
+def test_periodic_text_takes_the_leaves_of_one_period(spark):
+    words = ["start", *["tick", "tock", "tack"] * 2000]
+    repeats = find_repeats(documents(spark, [(1, " ".join(words))])).collect()
+    assert len(repeats) < 20
+    assert {word for r in repeats for word in range(r.start, r.end)} == set(range(4, len(words)))
+    for r in repeats:
+        assert r.source_start < r.start
+        assert words[r.start : r.end] == words[r.source_start :][: r.end - r.start]
