@@ -8,6 +8,7 @@ from collections import defaultdict
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -17,7 +18,7 @@ from reticent.llm.anchors import anchor_runs, shared_runs
 from reticent.llm.arrays import Ragged, bounds_of
 from reticent.llm.batches import id_and_text
 from reticent.llm.spans import BYTES, WORDS, remove_spans
-from reticent.llm.suffix_sort import remove_repeated_windows, tied_suffixes
+from reticent.llm.suffix_sort import _set_copies_aside, remove_repeated_windows, tied_suffixes
 from reticent.llm.suffix_trees import deep_nodes, find_repeats, remove_repeats
 from reticent.llm.tables import corpus_table
 from tests.llm.corpus import documents, edited, ordered, prose, tuples, with_clashing_columns
@@ -191,3 +192,17 @@ def test_periodic_text_takes_the_leaves_of_one_period(spark):
     for r in repeats:
         assert r.source_start < r.start
         assert words[r.start : r.end] == words[r.source_start :][: r.end - r.start]
+
+
+@pytest.mark.parametrize("keep_first, copies", [(True, [0, 3]), (False, [0, 1, 2, 3])])
+def test_only_runs_that_can_tie_with_a_different_one_are_sorted(keep_first, copies):
+    runs = pa.record_batch(
+        {
+            "bucket": [1, 1, 2, 2, 2, 3, 4, 4],
+            "is_periodic": [False] * 5 + [True, False, False],
+            "doc_id": [9, 8, 1, 1, 2, 3, 4, 4],
+            "start": [0, 5, 0, 7, 0, 0, 2, 2],
+            "tokens": [b"abc", b"abc", b"def", b"def", b"deg", b"hhh", b"ijk", b"ijk"],
+        }
+    )
+    assert [rows.tolist() for rows in _set_copies_aside(runs, keep_first)] == [[2, 4, 5], copies]
