@@ -61,7 +61,8 @@ def _column_targets(*columns: DataFrame) -> DataFrame:
 
 def _with_denied_source(lineage: DataFrame, policy: Policy) -> Measured:
     """The part of `lineage` that ends in a column which some entry denies to somebody."""
-    denials = policy.rules(select_targets(policy.catalog)).where("is_deny")
+    sources = policy.catalog.join(lineage.selectExpr(*_SOURCE_AS_COLUMN), COLUMN, "left_semi")
+    denials = policy.rules(select_targets(sources)).where("is_deny")
     denied = denials.selectExpr(*_COLUMN_AS_SOURCE).distinct()
     return measure(join_groups(lineage, denied, SOURCE_COLUMN, "left_semi"))
 

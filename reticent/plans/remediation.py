@@ -23,7 +23,12 @@ from reticent.aggregates.guards import PUBLISHED_AS, guarded_averages
 from reticent.dependencies.closure import Dependencies
 from reticent.dependencies.views import ViewInference
 from reticent.linkage import releases
-from reticent.operators.execution import checkpoint, concurrently, require_empty
+from reticent.operators.execution import (
+    checkpoint,
+    concurrently,
+    require_empty,
+    with_small_broadcasts,
+)
 from reticent.plans import repairs
 from reticent.plans.findings import count_findings
 from reticent.plans.jobs import RESULT
@@ -149,6 +154,7 @@ def least_privilege_remediation(
     return store.write(RESULT, impact)
 
 
+@with_small_broadcasts
 def deploy_security_repairs(
     spark: SparkSession,
     data_dir: str,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from reticent.access.logs import (
 from reticent.access.policy import Policy
 from reticent.dependencies.closure import Dependencies
 from reticent.dependencies.views import ViewInference
-from reticent.operators.execution import checkpoint, concurrently, measure
+from reticent.operators.execution import checkpoint, concurrently, measure, with_true_size
 from reticent.operators.joins import stack
 from reticent.operators.ordering import last_rows, with_position
 
@@ -114,12 +113,13 @@ def _inferring_columns(columns: DataFrame, dependencies: Dependencies) -> DataFr
     rejected = ViewInference(columns, dependencies).rejected
     shown = columns.join(rejected, "object_name", "left_semi").where("attribute_name IS NOT NULL")
     ranked = with_position(shown.select(*COLUMN, "attribute_name"), COLUMN[:1], COLUMN[1:])
-    left, struck = checkpoint(ranked.toDF("owner", "column_name", "attribute", "since")), []
-    for step in count(1):
+    left, struck = with_true_size(ranked.toDF("owner", "column_name", "attribute", "since")), []
+    while True:
         facts = left.groupBy("owner", "attribute").agg(F.expr("min(since) AS since"))
         leaks = dependencies.only_sensitive(dependencies.derive(facts))
         firsts = leaks.groupBy("owner").agg(F.expr("min(since) AS first_leak"))
-        judged = measure(left.join(firsts, "owner"), "since = first_leak", step)
+        # A pass holds a whole loop, so the size estimate is reset after every one.
+        judged = measure(left.join(firsts, "owner"), "since = first_leak", step=0)
         struck.append(judged.rows.where(judged.condition))
         if not judged.count:
             return stack(*struck).select("owner", "column_name").toDF(*COLUMN)
@@ -132,7 +132,7 @@ def _column_outcomes(
     """Add the `outcome` of each column of a leaking view: 'bypass', 'inference' or 'kept'."""
     exposing = bypasses.select(*views.VIEW_COLUMN).distinct().toDF(*COLUMN)
     others = columns.join(exposing, COLUMN, "left_anti").withColumn("object_kind", F.lit("view"))
-    inferring = _inferring_columns(checkpoint(others), dependencies)
+    inferring = _inferring_columns(with_true_size(others), dependencies)
     dropped = stack(
         exposing.selectExpr("*", "'bypass' AS outcome"),
         inferring.selectExpr("*", "'inference' AS outcome"),
