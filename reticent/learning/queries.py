@@ -15,9 +15,16 @@ from reticent.access.requests import Authorizer, decide_at_time
 from reticent.learning.anomalies import daily_activity, rank_days
 from reticent.learning.features import DESCRIBED_BY, describe_requests
 from reticent.learning.misuse import MisuseModel, ranking_quality
-from reticent.learning.role_mining import MIN_SHARE, MIN_USERS, mine_roles, proposal_summary
+from reticent.learning.role_mining import (
+    MIN_SHARE,
+    MIN_USERS,
+    mine_roles,
+    proposal_summary,
+    targets_in_demand,
+)
 from reticent.learning.salaries import SalaryModel, prediction_errors
 from reticent.operators.execution import checkpoint, concurrently
+from reticent.operators.joins import stack
 from reticent.personnel.lookups import with_lookups
 from reticent.sources.store import Store
 from reticent.sources.tables import read_table, read_tables
@@ -87,13 +94,14 @@ def role_mining(
     authorizer, log = concurrently(
         spark, lambda: Authorizer(policy), lambda: AuditLog.read(spark, data_dir, ["principal"])
     )
-    used, allowed = concurrently(
-        spark,
-        lambda: checkpoint(named_targets(authorizer.exercised(log), all_targets(policy.catalog))),
-        lambda: checkpoint(policy.allowed(policy.users)),
-    )
+    exercised = authorizer.exercised(log).join(policy.users, "principal", "left_semi")
+    used = checkpoint(named_targets(exercised, all_targets(policy.catalog)).distinct())
+    # What else a user may have matters only for the targets that could be part of a role.
+    in_demand = checkpoint(targets_in_demand(used, min_users).drop("count"))
+    allowed = stack(used, policy.allowed(policy.users, in_demand))
     proposal = checkpoint(mine_roles(used, allowed, min_users, min_share))
-    Store(spark, out_dir).write("report", proposal_summary(proposal, allowed))
+    current = policy.bundled_privileges(policy.users).where("effect = 'ALLOW'")
+    Store(spark, out_dir).write("report", proposal_summary(proposal, current))
     return proposal
 
 

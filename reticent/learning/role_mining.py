@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reticent.access.catalog import ENTRY, TARGET
-from reticent.operators.execution import Measured, checkpoint, lookup_table, measure
+from reticent.operators.execution import Measured, checkpoint, lookup_table, measure, with_true_size
 from reticent.operators.joins import join_groups, stack
 from reticent.operators.ordering import with_position
 
@@ -29,19 +29,24 @@ _MIN_FIT = 1 / 3
 _TIER_RATIO = 8
 
 
+def targets_in_demand(needs: DataFrame, min_users: int) -> DataFrame:
+    """The targets that enough of the distinct `needs` name, with their `count`."""
+    return needs.groupBy(*TARGET).count().where(f"count >= {min_users}")
+
+
 def _ranked_targets(rights: DataFrame, min_users: int) -> DataFrame:
     """The targets that enough users need, with their `tier` and their `rank` by demand."""
-    demand = rights.where("is_needed").groupBy(*TARGET).count().where(f"count >= {min_users}")
+    demand = targets_in_demand(rights.where("is_needed"), min_users)
     ranked = with_position(checkpoint(demand), [], [F.desc("count"), *TARGET], "rank")
     return ranked.selectExpr(*TARGET, "rank", f"floor(log({_TIER_RATIO}, count)) AS tier")
 
 
-def _with_open_needs(rights: DataFrame, min_users: int, step: int) -> Measured:
+def _with_open_needs(rights: DataFrame, min_users: int) -> Measured:
     """Add and count `is_open`: a need that enough users still have for a role to form around it."""
     shared = rights.where("is_needed").groupBy("rank").count().where(f"count >= {min_users}")
     marked = rights.join(lookup_table(shared), "rank", "left")
     is_open = "is_needed AND count IS NOT NULL AS is_open"
-    return measure(marked.selectExpr(*rights.columns, is_open), "is_open", step)
+    return measure(marked.selectExpr(*rights.columns, is_open), "is_open")
 
 
 def _with_seed(rights: DataFrame) -> DataFrame:
@@ -79,9 +84,9 @@ def mine_roles(
     needs = measure(merged.where("is_allowed"), "is_needed")
     targets = lookup_table(_ranked_targets(needs.rows, min_users))
     ranked = needs.rows.join(targets, TARGET).select("principal", "rank", "tier", "is_needed")
-    rights, granted = measure(ranked.selectExpr("*", "is_needed AS is_open")), []
+    rights, granted = with_true_size(ranked.selectExpr("*", "is_needed AS is_open")), []
     for step in count(1):
-        candidacies = checkpoint(_with_seed(rights.rows))
+        candidacies = checkpoint(_with_seed(rights))
         permissions = lookup_table(_permissions(candidacies, min_users, min_share))
         offers = candidacies.join(permissions, ["seed", "rank"])
         fits = offers.groupBy("principal", "seed").agg(F.expr("avg(int(is_needed)) AS fit"))
@@ -90,10 +95,12 @@ def mine_roles(
         granted.append(taken.rows.selectExpr("principal", "rank", "seed", f"{step} AS step"))
         # A need that was pointed at and found no role is not pointed at again.
         left = candidacies.where("rank <> seed").drop("seed", "is_open")
-        left = checkpoint(left.join(taken.rows, ["principal", "rank"], "left_anti"))
-        rights = _with_open_needs(left, min_users, step)
-        if not rights.count:
+        # Each pass raises the size estimate to the fourth power, so it is reset in every one.
+        left = with_true_size(left.join(taken.rows, ["principal", "rank"], "left_anti"))
+        remaining = _with_open_needs(left, min_users)
+        if not remaining.count:
             break
+        rights = remaining.rows
     return _as_proposal(stack(*granted), targets, needs.rows.where("is_needed"))
 
 
@@ -112,19 +119,23 @@ def _as_proposal(granted: DataFrame, targets: DataFrame, needs: DataFrame) -> Da
 
 
 def proposal_summary(proposal: DataFrame, allowed: DataFrame) -> DataFrame:
-    """One row with the size of a proposal, and the privileges that users have now and under it."""
+    """One row with the size of a proposal, and the privileges that users have now and under it.
+
+    A row of `allowed` is one privilege, or a bundle of `n_targets`.
+    """
+    weight = "n_targets" if "n_targets" in allowed.columns else "1L"
     members = proposal.where("entry_kind = 'member'").select("role_name", "principal")
     permissions = proposal.where("entry_kind = 'permission'").select("role_name", *TARGET)
     rows = stack(
         proposal.select("entry_kind", "role_name"),
         members.join(permissions, "role_name").selectExpr("'inherited' AS entry_kind"),
-        allowed.selectExpr("'current' AS entry_kind"),
+        allowed.selectExpr("'current' AS entry_kind", f"{weight} AS n_current"),
     )
     return rows.selectExpr(
         "count(DISTINCT role_name) AS roles",
         "count_if(entry_kind = 'member') AS memberships",
         "count_if(entry_kind = 'permission') AS role_permissions",
         "count_if(entry_kind = 'direct') AS direct_grants",
-        "count_if(entry_kind = 'current') AS privileges_now",
+        "coalesce(sum(n_current), 0) AS privileges_now",
         "count_if(entry_kind IN ('inherited', 'direct')) AS privileges_proposed",
     )

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from reticent.learning.role_mining import mine_roles
 from reticent.operators import execution
 from reticent.plans import remediation
-from tests.support import at, write_database
+from tests.support import at, frame, write_database
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,28 @@ def _assert_keeps_broadcasts_small(job, spark, data_dir, monkeypatch) -> None:
 def test_deploying_repairs_keeps_broadcasts_small(spark, data_dir, monkeypatch):
     job = remediation.deploy_security_repairs
     _assert_keeps_broadcasts_small(job, spark, data_dir, monkeypatch)
+
+
+@pytest.fixture
+def checkpoints(monkeypatch) -> list[DataFrame]:
+    """Every checkpoint that is taken during the test."""
+    taken, checkpoint = [], DataFrame.checkpoint
+
+    def recorded(df: DataFrame) -> DataFrame:
+        taken.append(stored := checkpoint(df))
+        return stored
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recorded)
+    return taken
+
+
+def test_size_estimates_do_not_grow_with_the_passes_of_role_mining(spark, checkpoints):
+    used = [(f"user{n}", "SELECT", f"team{n % 3}", "c") for n in range(12)]
+    used += [(f"lead{n}", "SELECT", f"team{team}", "c") for n in range(5) for team in range(3)]
+    used += [(f"guest{n}", "SELECT", "team0", "c") for n in range(4)]
+    columns = "principal string, privilege string, object_name string, column_name string"
+    mine_roles(frame(spark, used, columns), frame(spark, used, columns))
+    states = [df for df in checkpoints if {"is_open", "seed"} <= set(df.columns)]
+    plans = [df._jdf.queryExecution().optimizedPlan() for df in states if "fit" not in df.columns]
+    assert len(plans) > 1
+    assert all(plan.stats().sizeInBytes() < 10**24 for plan in plans)
