@@ -53,30 +53,30 @@ def unexercised_privileges(policy: Policy, exercised: DataFrame) -> DataFrame:
     return held.join(exercised.select(*on_object).distinct(), on_object, "left_anti")
 
 
-def _held_and_covering(policy: Policy, bundles: DataFrame, grants: DataFrame) -> DataFrame:
-    """Each of `grants` with each `member` who holds it and has one of `bundles` that it covers."""
-    links = concurrently(
-        grants.sparkSession,
-        lambda: measure(policy.hierarchy.holdings().drop("depth")),
-        lambda: measure(with_covering_entries(policy.bundles.targets.select(*TARGET), grants)),
-    )
-    found = join_through(bundles.select(*ENTRY), *links, "holder")
-    return found.select("principal", "holder", *SPELLING).distinct().toDF("member", *ENTRY)
-
-
-def unused_grants(policy: Policy, exercised: DataFrame) -> DataFrame:
-    """The grants in force that cover no `exercised` touch of any principal who holds them."""
-    grants = checkpoint(policy.entries.where("op = 'GRANT'"))
-    used = _held_and_covering(policy, policy.bundles.touched(exercised, "principal"), grants)
-    return grants.join(used.select(*ENTRY).distinct(), ENTRY, "left_anti")
+def unused_grants(policy: Policy, relied_on: DataFrame) -> DataFrame:
+    """The grants in force that cover no target for which their `holder` was `relied_on`."""
+    used = with_spellings(relied_on).select("holder", *SPELLING).distinct().toDF(*ENTRY)
+    return policy.entries.where("op = 'GRANT'").join(checkpoint(used), ENTRY, "left_anti")
 
 
 def revocation_impact(before: Policy, after: Policy, revoked: DataFrame) -> DataFrame:
-    """Each `revoked` grant with the users who held it, and those who lose something it covered."""
-    had = before.bundled_privileges(before.users).where("effect = 'ALLOW'")
-    lost = had.join(after.allowed(after.users, before.bundles.targets), ENTRY, "left_anti")
-    losing = _held_and_covering(before, lost, revoked).groupBy(*ENTRY).count()
-    holding = before.hierarchy.holdings(before.users).groupBy("holder").count()
+    """Each `revoked` grant with the users who held it, and those who lose something it covered.
+
+    A target is lost if the user has no entry left on it: another grant would keep it open, and
+    under a denial it never was.
+    """
+    targets = checkpoint(before.bundles.targets.select(*TARGET))
+    holdings, gone, left = concurrently(
+        revoked.sparkSession,
+        lambda: checkpoint(before.hierarchy.holdings(before.users).drop("depth")),
+        lambda: measure(with_covering_entries(targets, revoked)),
+        lambda: after.measured_rules(targets),
+    )
+    at_stake, kept = (fan_out_join(holdings, rules, ["holder"]) for rules in (gone, left))
+    lost = at_stake.join(kept.select(*ENTRY), ENTRY, "left_anti")
+    losers = lost.select("principal", "holder", *SPELLING).distinct().toDF("member", *ENTRY)
+    losing = losers.groupBy(*ENTRY).count()
+    holding = holdings.groupBy("holder").count()
     return (
         revoked.join(holding.toDF("principal", "users_holding"), "principal", "left")
         .join(losing.withColumnRenamed("count", "users_losing"), ENTRY, "left")

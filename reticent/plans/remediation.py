@@ -140,12 +140,13 @@ def least_privilege_remediation(
     authorizer, log = concurrently(
         spark, lambda: Authorizer(before), lambda: AuditLog.read(spark, data_dir, ["principal"])
     )
-    unused = checkpoint(audits.unused_grants(before, authorizer.exercised(log)))
+    decided, relied_on = authorizer.decide_with_reasons(log)
+    unused = checkpoint(audits.unused_grants(before, relied_on))
     new_log = store.write("policy_log", append_to_log(before.policy_log, revokes(unused)))
     after = before.with_policy_log(new_log)
 
     def replay() -> None:
-        changed = Authorizer(after).decide(log).exceptAll(authorizer.decide(log))
+        changed = Authorizer(after).decide(log).exceptAll(decided)
         require_empty(changed, "a request is decided differently without the unused grants")
 
     impact, _ = concurrently(

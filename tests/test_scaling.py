@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from reticent.learning.role_mining import mine_roles
-from reticent.operators import execution
+from reticent.operators import execution, joins
 from reticent.plans import remediation
-from tests.support import at, frame, write_database
+from tests.support import assert_same_rows, at, frame, write_database
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +76,35 @@ def test_size_estimates_do_not_grow_with_the_passes_of_role_mining(spark, checkp
     plans = [df._jdf.queryExecution().optimizedPlan() for df in states if "fit" not in df.columns]
     assert len(plans) > 1
     assert all(plan.stats().sizeInBytes() < 10**24 for plan in plans)
+
+
+def _rows_shuffled(df: DataFrame) -> list[int]:
+    """Run `df` and list the rows of each of its shuffles."""
+    df.collect()
+    pending, counts = [df._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        pending += map(node.children().apply, range(node.children().size()))
+    return counts
+
+
+@pytest.fixture
+def shuffling(spark):
+    """A session that shuffles for every join and keeps its plans as they were made."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def test_roles_without_an_entry_on_the_target_are_not_shuffled(shuffling):
+    pairs = shuffling.range(1000).selectExpr("id % 10 AS member", "id div 10 AS target")
+    held = shuffling.range(300).selectExpr("id % 10 AS member", "id div 10 AS role")
+    rules = shuffling.range(100).selectExpr("id AS target", "id % 30 AS role")
+    masked = pairs.join(joins.link_masks(rules, ["target"], "role"), "target")
+    found = joins.join_through(masked, execution.measure(held), execution.measure(rules), "role")
+    assert max(_rows_shuffled(found)) < 3000
+    expected = [(member, target, target % 30) for member in range(10) for target in range(100)]
+    assert_same_rows(found.select("member", "target", "role"), expected)
