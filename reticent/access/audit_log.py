@@ -17,6 +17,11 @@ REQUEST = ("request_id", "principal", "ts")
 _STATEMENT = "unhex(left(sha2(to_json(array(touches)), 256), 32)) AS statement"
 
 
+def _distinct_touches(requests: DataFrame) -> DataFrame:
+    statements = requests.select("touches").distinct().selectExpr(_STATEMENT, "touches")
+    return checkpoint(touches_of(statements, "statement"))
+
+
 @dataclass(frozen=True)
 class AuditLog:
     """`requests` name their `statement` by a digest; `touches` has each statement's touches.
@@ -37,15 +42,19 @@ class AuditLog:
         keep: Callable[[DataFrame], DataFrame] = checkpoint,
     ) -> AuditLog:
         """`keep` the distinct combinations of statement and `kept` columns, which drops repeats."""
-        statements = requests.selectExpr(_STATEMENT, "touches").dropDuplicates(["statement"])
         return cls(
             *concurrently(
                 requests.sparkSession,
                 lambda: keep(requests.selectExpr(*kept, _STATEMENT).distinct()),
-                lambda: checkpoint(touches_of(statements, "statement")),
+                lambda: _distinct_touches(requests),
             )
         )
 
+    @classmethod
+    def of_batch(cls, arrivals: DataFrame, kept: Sequence[str] = REQUEST) -> AuditLog:
+        """A stream's stored batch, which has no repeats and so is neither shuffled nor copied."""
+        return cls(arrivals.selectExpr(*kept, _STATEMENT), _distinct_touches(arrivals))
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, kept: Sequence[str] = REQUEST) -> AuditLog:
         """The whole log, with its narrow rows as a compressed table whose scans prune columns."""

@@ -11,7 +11,7 @@ from reticent.access.audit_log import AuditLog
 from reticent.access.requests import Authorizer
 from reticent.dependencies.closure import Dependencies
 from reticent.dependencies.inference import RequestInference
-from reticent.functions.sets import as_text
+from reticent.functions.sets import as_text, set_fingerprint
 from reticent.functions.times import microseconds, slot_start
 from reticent.operators.execution import checkpoint, lookup_table
 from reticent.operators.joins import join_groups, stack
@@ -23,6 +23,7 @@ BURST_REFUSALS = 5
 SESSION_GAP = timedelta(minutes=30)
 
 _DAY = microseconds(timedelta(days=1))
+_WHO_WHEN = ["principal", "ts"]
 _WINDOW = ["principal", "window_start"]
 _SLOT = ["principal", "slot"]
 _COUNTS = {
@@ -96,7 +97,7 @@ class SessionWatcher:
 
     def _record(self, arrivals: DataFrame, version: int) -> DataFrame:
         """Update the touched slots, each a row of activity and a row per attribute asked for."""
-        inference = RequestInference(AuditLog.of(arrivals), self._dependencies)
+        inference = RequestInference(AuditLog.of_batch(arrivals, _WHO_WHEN), self._dependencies)
         kept = checkpoint(inference.accepted().withColumn("slot", slot_start("ts", self._gap)))
         asked = lookup_table(self._dependencies.involved(inference.asked))
         rows = stack(
@@ -142,16 +143,26 @@ class SessionWatcher:
             days |= {day + offset for day in missing for offset in range(1 - reach, reach)}
             reach *= 2
 
+    def _secrets(self, facts: DataFrame) -> DataFrame:
+        """The `inferred_sensitive` of each `owner`. Of those with equal facts, one is closed."""
+        facts = checkpoint(facts)
+        profiles = checkpoint(facts.groupBy("owner").agg(set_fingerprint("attribute").alias("set")))
+        examples = profiles.groupBy("set").agg(F.expr("min(owner) AS owner"))
+        numbered = lookup_table(examples.withColumn("number", F.monotonically_increasing_id()))
+        distinct = facts.join(numbered, "owner").selectExpr("number AS owner", "attribute")
+        secrets = (
+            self._dependencies.only_sensitive(self._dependencies.derive(checkpoint(distinct)))
+            .groupBy(F.expr("owner AS number"))
+            .agg(as_text("collect_list(attribute)").alias("inferred_sensitive"))
+            .join(numbered.drop("owner"), "number")
+        )
+        return join_groups(profiles, secrets, ["set"]).select("owner", "inferred_sensitive")
+
     def __call__(self, arrivals: DataFrame, version: int) -> None:
         touched = self._record(arrivals, version).where("attribute IS NULL")
         state, slots = self._whole_sessions(touched, version)
         asked = state.where("attribute IS NOT NULL").join(slots, _SLOT)
-        derived = self._dependencies.derive(asked.select("owner", "attribute").distinct())
-        secrets = (
-            self._dependencies.only_sensitive(derived)
-            .groupBy("owner")
-            .agg(as_text("collect_list(attribute)").alias("inferred_sensitive"))
-        )
+        secrets = self._secrets(asked.select("owner", "attribute").distinct())
         sessions = _sum_activity(slots.join(secrets, "owner"), "owner", "inferred_sensitive")
         alerts = sessions.selectExpr(
             "owner.*",

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from reticent.dependencies.closure import Dependencies
 from reticent.learning.role_mining import mine_roles
 from reticent.operators import execution, joins
 from reticent.plans import remediation
+from reticent.streaming import queries as streaming
 from tests.support import assert_same_rows, at, frame, write_database
 
 
@@ -108,3 +110,23 @@ def test_roles_without_an_entry_on_the_target_are_not_shuffled(shuffling):
     assert max(_rows_shuffled(found)) < 3000
     expected = [(member, target, target % 30) for member in range(10) for target in range(100)]
     assert_same_rows(found.select("member", "target", "role"), expected)
+
+
+def test_sessions_with_equal_attributes_are_closed_once(spark, tmp_path, monkeypatch):
+    catalog = [("posts", name, "table", name) for name in ("dept", "grade")]
+    catalog.append(("rates", "bonus", "lookup", "bonus", True, None, ["dept", "grade"]))
+    requests = [
+        (n, at(n), at(n), f"user{n // 2}", [("SELECT", *catalog[n % 2][:2])]) for n in range(40)
+    ]
+    folder = write_database(tmp_path, object_columns=catalog, access_requests=requests)
+    derive, sizes = Dependencies.derive, []
+
+    def counted(dependencies: Dependencies, facts: DataFrame) -> DataFrame:
+        sizes.append(facts.count())
+        return derive(dependencies, facts)
+
+    monkeypatch.setattr(Dependencies, "derive", counted)
+    alerts = streaming.stream_session_inference(spark, folder)
+    expected = [(f"user{n}", at(2 * n), at(2 * n + 1), 2, "bonus") for n in range(20)]
+    assert_same_rows(alerts, expected)
+    assert max(sizes) == 2
