@@ -59,3 +59,17 @@ class AuditLog:
     def read(cls, spark: SparkSession, data_dir: str, kept: Sequence[str] = REQUEST) -> AuditLog:
         """The whole log, with its narrow rows as a compressed table whose scans prune columns."""
         return cls.of(read_table(spark, data_dir, "access_requests"), kept, checkpoint_as_table)
+
+    @classmethod
+    def read_with_repeats(
+        cls, spark: SparkSession, data_dir: str, kept: Sequence[str] = REQUEST
+    ) -> AuditLog:
+        """Like `read` without its shuffle, for a step that groups by request anyway."""
+        requests = read_table(spark, data_dir, "access_requests")
+        return cls(
+            *concurrently(
+                spark,
+                lambda: checkpoint_as_table(requests.selectExpr(*kept, _STATEMENT)),
+                lambda: _distinct_touches(requests),
+            )
+        )

@@ -94,10 +94,14 @@ class Authorizer:
 
 
 def decide_at_time(log: AuditLog, history: PolicyHistory) -> DataFrame:
-    """The log's requests, each with its `decision` under the policy in force at its `ts`."""
+    """Each distinct request of the log with its `decision` under the policy in force at its `ts`.
+
+    The `statement`, which is long and does not compress, goes once it has been looked up.
+    """
     checks = lookup_table(history.bundles.touched(log.touches, "statement"))
-    met = history.entries_met(log.requests.join(checks, "statement"), history.bundles.targets)
-    return met.groupBy(*log.requests.columns).agg(_decision())
+    attempts = checkpoint_as_table(log.requests.join(checks, "statement").drop("statement"))
+    met = history.entries_met(attempts, history.bundles.targets)
+    return met.groupBy(*log.requests.drop("statement").columns).agg(_decision())
 
 
 def decide_writes(changes: DataFrame, object_name: str, history: PolicyHistory) -> DataFrame:

@@ -25,8 +25,8 @@ _STATEMENT_TRAITS = {
 }
 
 
-def describe_requests(log: AuditLog, catalog: DataFrame) -> DataFrame:
-    """The log's requests, with traits of what each touches and of when it was made."""
+def with_statement_traits(log: AuditLog, catalog: DataFrame) -> DataFrame:
+    """The log's requests, with traits of what each touches."""
     touches = log.touches.selectExpr(
         "*", "privilege = 'SELECT' AND column_name = '*' AS is_wildcard"
     )
@@ -39,14 +39,19 @@ def describe_requests(log: AuditLog, catalog: DataFrame) -> DataFrame:
             *(F.expr(f"bool_or({trait}) AS {name}") for name, trait in _STATEMENT_TRAITS.items()),
         )
     )
-    return (
-        log.requests.join(lookup_table(traits), "statement", "left")
-        .fillna({"n_columns": 0, **dict.fromkeys(_STATEMENT_TRAITS, False)})
-        .withColumn("clock", utc_clock("ts"))
-        .selectExpr(
-            "*",
-            f"hour(clock) NOT BETWEEN {OFFICE_HOURS[0]} AND {OFFICE_HOURS[1]} AS at_night",
-            "weekday(clock) >= 5 AS at_weekend",
-        )
-        .drop("statement")
+    described = log.requests.join(lookup_table(traits), "statement", "left")
+    return described.fillna({"n_columns": 0, **dict.fromkeys(_STATEMENT_TRAITS, False)})
+
+
+def with_time_traits(requests: DataFrame) -> DataFrame:
+    """`requests` with traits of when each was made."""
+    return requests.withColumn("clock", utc_clock("ts")).selectExpr(
+        "*",
+        f"hour(clock) NOT BETWEEN {OFFICE_HOURS[0]} AND {OFFICE_HOURS[1]} AS at_night",
+        "weekday(clock) >= 5 AS at_weekend",
     )
+
+
+def describe_requests(log: AuditLog, catalog: DataFrame) -> DataFrame:
+    """The log's requests, with traits of what each touches and of when it was made."""
+    return with_time_traits(with_statement_traits(log, catalog)).drop("statement")

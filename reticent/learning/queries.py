@@ -13,7 +13,12 @@ from reticent.access.history import PolicyHistory
 from reticent.access.policy import Policy
 from reticent.access.requests import Authorizer, decide_at_time
 from reticent.learning.anomalies import daily_activity, rank_days
-from reticent.learning.features import DESCRIBED_BY, describe_requests
+from reticent.learning.features import (
+    DESCRIBED_BY,
+    describe_requests,
+    with_statement_traits,
+    with_time_traits,
+)
 from reticent.learning.misuse import MisuseModel, ranking_quality
 from reticent.learning.role_mining import (
     MIN_SHARE,
@@ -114,10 +119,14 @@ def access_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     policy = Policy.read(spark, data_dir)
     log, history, holdings = concurrently(
         spark,
-        lambda: AuditLog.read(spark, data_dir, DESCRIBED_BY),
+        lambda: AuditLog.read_with_repeats(spark, data_dir, DESCRIBED_BY),
         lambda: PolicyHistory(policy),
         lambda: policy.hierarchy.holdings(policy.users),
     )
-    decided = AuditLog(decide_at_time(log, history), log.touches)
-    days = daily_activity(describe_requests(decided, policy.catalog))
+    # Traits and checks are both looked up by statement, so in this order one shuffle serves both.
+    described = with_statement_traits(log, policy.catalog).select(
+        *log.requests.columns, "reads_secrets", "reads_everything"
+    )
+    decided = decide_at_time(AuditLog(described, log.touches), history)
+    days = daily_activity(with_time_traits(decided))
     return rank_days(days.join(policy.users.select("principal"), "principal"), holdings)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from reticent.access.history import PolicyHistory
 from reticent.dependencies.closure import Dependencies
+from reticent.learning import queries as learning
 from reticent.learning.role_mining import mine_roles
 from reticent.operators import execution, joins
 from reticent.plans import remediation
@@ -130,3 +132,22 @@ def test_sessions_with_equal_attributes_are_closed_once(spark, tmp_path, monkeyp
     expected = [(f"user{n}", at(2 * n), at(2 * n + 1), 2, "bonus") for n in range(20)]
     assert_same_rows(alerts, expected)
     assert max(sizes) == 2
+
+
+@pytest.fixture
+def attempts(monkeypatch) -> list[DataFrame]:
+    """Every table of attempts that is held against a policy's history during the test."""
+    seen, entries_met = [], PolicyHistory.entries_met
+
+    def recorded(history: PolicyHistory, rows: DataFrame, targets: DataFrame) -> DataFrame:
+        seen.append(rows)
+        return entries_met(history, rows, targets)
+
+    monkeypatch.setattr(PolicyHistory, "entries_met", recorded)
+    return seen
+
+
+def test_days_are_judged_without_carrying_statements_along(spark, data_dir, attempts):
+    days = learning.access_anomaly_scores(spark, data_dir)
+    assert_same_rows(days.select("principal", "n_requests", "n_refused"), [("ann", 6, 5)])
+    assert ["statement" in rows.columns for rows in attempts] == [False]
