@@ -151,3 +151,7 @@ def test_days_are_judged_without_carrying_statements_along(spark, data_dir, atte
     days = learning.access_anomaly_scores(spark, data_dir)
     assert_same_rows(days.select("principal", "n_requests", "n_refused"), [("ann", 6, 5)])
     assert ["statement" in rows.columns for rows in attempts] == [False]
+
+
+def test_publishing_secure_views_keeps_broadcasts_small(spark, data_dir, monkeypatch):
+    _assert_keeps_broadcasts_small(remediation.publish_secure_views, spark, data_dir, monkeypatch)
