@@ -68,7 +68,7 @@ class BurstWatcher:
 
     def __call__(self, arrivals: DataFrame, version: int) -> None:
         counts = (
-            self._authorizer.decide(AuditLog.of(arrivals))
+            self._authorizer.decide(AuditLog.of_batch(arrivals, _WHO_WHEN))
             .groupBy("principal", slot_start("ts", self._window).alias("window_start"))
             .agg(*(F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()))
         )

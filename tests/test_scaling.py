@@ -155,3 +155,8 @@ def test_days_are_judged_without_carrying_statements_along(spark, data_dir, atte
 
 def test_publishing_secure_views_keeps_broadcasts_small(spark, data_dir, monkeypatch):
     _assert_keeps_broadcasts_small(remediation.publish_secure_views, spark, data_dir, monkeypatch)
+
+
+def test_bursts_are_counted_without_another_copy_of_the_batch(spark, data_dir, checkpoints):
+    assert_same_rows(streaming.stream_refusal_bursts(spark, data_dir), [("ann", at(0), 6, 4, 1)])
+    assert not [df for df in checkpoints if "ts" in df.columns]
