@@ -44,7 +44,7 @@ def stream_authorize_requests(
     authorizer = Authorizer(Policy.read(spark, data_dir))
 
     def append_decisions(arrivals: DataFrame, version: int) -> None:
-        decided = authorizer.decide(AuditLog.of(arrivals))
+        decided = authorizer.decide(AuditLog.of_batch(arrivals))
         decisions = decided.select("request_id", "ts", "principal", "decision")
         store.write("decisions", decisions, version)
 

@@ -160,3 +160,9 @@ def test_publishing_secure_views_keeps_broadcasts_small(spark, data_dir, monkeyp
 def test_bursts_are_counted_without_another_copy_of_the_batch(spark, data_dir, checkpoints):
     assert_same_rows(streaming.stream_refusal_bursts(spark, data_dir), [("ann", at(0), 6, 4, 1)])
     assert not [df for df in checkpoints if "ts" in df.columns]
+
+
+def test_arrivals_are_judged_without_another_copy_of_the_batch(spark, data_dir, checkpoints):
+    decided = streaming.stream_authorize_requests(spark, data_dir).select("request_id", "decision")
+    assert_same_rows(decided, enumerate(["allowed", *["denied"] * 4, "no_grant"]))
+    assert not [df for df in checkpoints if "request_id" in df.columns]
