@@ -28,7 +28,7 @@ def _decision(granted: str = "allowed", lacks_grant: str = "bool_or(is_deny IS N
 
 
 def _verdicts(met: DataFrame) -> DataFrame:
-    """The decision on each principal's statement, unless it `met` no entry at all."""
+    """The decision on each principal's statement by the rules it `met`, unless it has no grant."""
     return (
         met.repartition(*_ASKED)
         .groupBy(*_ASKED, "target", "n_named", "n_checks")
@@ -38,6 +38,7 @@ def _verdicts(met: DataFrame) -> DataFrame:
             _decision(lacks_grant="count(1) < max(n_checks)"),
             F.expr("sum(if(is_deny, n_named, 0)) AS denied_targets"),
         )
+        .where("decision <> 'no_grant'")
     )
 
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from reticent.access.audit_log import AuditLog
 from reticent.access.history import PolicyHistory
+from reticent.access.policy import Policy
+from reticent.access.requests import Authorizer
 from reticent.dependencies.closure import Dependencies
 from reticent.learning import queries as learning
 from reticent.learning.role_mining import mine_roles
 from reticent.operators import execution, joins
 from reticent.plans import remediation
 from reticent.streaming import queries as streaming
-from tests.support import assert_same_rows, at, frame, write_database
+from tests.support import assert_same_rows, at, frame, table, write_database
 
 
 @pytest.fixture(scope="module")
@@ -36,11 +39,11 @@ def data_dir(tmp_path_factory) -> str:
 def _assert_keeps_broadcasts_small(job, spark, data_dir, monkeypatch) -> None:
     """Stop `job` when it opens its store, and see how a table of 8 MB would be joined there."""
     session = spark.newSession()
-    table = session.range(500_000)
+    rows = session.range(500_000)
 
     def broadcasts() -> tuple[bool, bool]:
-        plan = session.range(10**9).join(table, "id")._jdf.queryExecution().sparkPlan().toString()
-        return execution.measure(table).is_small, "Broadcast" in plan
+        plan = session.range(10**9).join(rows, "id")._jdf.queryExecution().sparkPlan().toString()
+        return execution.measure(rows).is_small, "Broadcast" in plan
 
     def stop(*_):
         raise InterruptedError(broadcasts())
@@ -166,3 +169,13 @@ def test_arrivals_are_judged_without_another_copy_of_the_batch(spark, data_dir,
     decided = streaming.stream_authorize_requests(spark, data_dir).select("request_id", "decision")
     assert_same_rows(decided, enumerate(["allowed", *["denied"] * 4, "no_grant"]))
     assert not [df for df in checkpoints if "request_id" in df.columns]
+
+
+def test_only_decisions_other_than_the_default_are_stored(spark, data_dir, checkpoints):
+    touches = [("SELECT", "v_pay", "c"), ("SELECT", "rooms", "c")]
+    rows = [(n, at(n), at(n), "ann", touches[:n]) for n in (1, 2)]
+    log = AuditLog.of(table(spark, "access_requests", rows))
+    decided = Authorizer(Policy.read(spark, data_dir)).decide(log)
+    expected = [(1, "allowed", 0), (2, "no_grant", 0)]
+    assert_same_rows(decided.select("request_id", "decision", "denied_targets"), expected)
+    assert [df.count() for df in checkpoints if "decision" in df.columns] == [1]
