@@ -130,7 +130,7 @@ def authorize_requests_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each logged request by the grants and memberships in force when it was made."""
     log, history = concurrently(
         spark,
-        lambda: AuditLog.read(spark, data_dir),
+        lambda: AuditLog.read_with_repeats(spark, data_dir),
         lambda: PolicyHistory(Policy.read(spark, data_dir)),
     )
     return decide_at_time(log, history).select(*REQUEST, "decision")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from reticent.access import queries as access
 from reticent.access.audit_log import AuditLog
 from reticent.access.history import PolicyHistory
 from reticent.access.policy import Policy
@@ -179,3 +180,9 @@ def test_only_decisions_other_than_the_default_are_stored(spark, data_dir, check
     expected = [(1, "allowed", 0), (2, "no_grant", 0)]
     assert_same_rows(decided.select("request_id", "decision", "denied_targets"), expected)
     assert [df.count() for df in checkpoints if "decision" in df.columns] == [1]
+
+
+def test_a_replay_drops_repeats_in_its_last_step_and_not_before(spark, data_dir, attempts):
+    decided = access.authorize_requests_at_time(spark, data_dir).select("request_id", "decision")
+    assert_same_rows(decided, enumerate(["allowed", *["denied"] * 4, "no_grant"]))
+    assert [rows.count() for rows in attempts] == [12]
