@@ -72,7 +72,9 @@ class Authorizer:
         # A statement reaches into about as many bundles as it has touches, which fit in one row.
         n_checks = F.count("*").over(Window.partitionBy("statement"))
         checks = touched.withColumn("n_checks", n_checks).join(self._targets, TARGET).drop(*TARGET)
-        asked = log.requests.select(*_ASKED).distinct()
+        asked = log.requests
+        if asked.columns != _ASKED:
+            asked = asked.select(*_ASKED).distinct()
         checked = asked.join(lookup_table(checks), "statement")
         return join_through(checked, self._holdings, self._rules, "holder")
 

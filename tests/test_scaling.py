@@ -186,3 +186,13 @@ def test_a_replay_drops_repeats_in_its_last_step_and_not_before(spark, data_dir,
     decided = access.authorize_requests_at_time(spark, data_dir).select("request_id", "decision")
     assert_same_rows(decided, enumerate(["allowed", *["denied"] * 4, "no_grant"]))
     assert [rows.count() for rows in attempts] == [12]
+
+
+def test_a_log_of_distinct_statements_is_not_made_distinct_again(shuffling, data_dir):
+    authorizer = Authorizer(Policy.read(shuffling, data_dir))
+    narrow, whole = (
+        authorizer.exercised(AuditLog.read(shuffling, data_dir, kept))
+        for kept in (["principal"], ["principal", "request_id"])
+    )
+    assert len(_rows_shuffled(narrow)) < len(_rows_shuffled(whole))
+    assert_same_rows(narrow, [("ann", "SELECT", "v_pay", "c")])
