@@ -6,13 +6,14 @@ Values are counted before they are joined, so a frequent one never multiplies ro
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reticent.operators.execution import checkpoint
+from reticent.operators.execution import checkpoint, concurrently, measure
 from reticent.operators.joins import join_groups, stack
-from reticent.operators.ordering import with_position
+from reticent.operators.ordering import block_count, positions_by
 
 
 def _rows_with_unique(release: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -67,14 +68,16 @@ def alignment_scores(
     """How well lining up two sorted releases pairs their rows, for each `sort_order` in `orders`.
 
     An order names the column by which each of the two releases is sorted; `key` breaks ties.
-    Releases sorted alike line up perfectly. All other columns are ranked in one distributed sort.
+    Releases sorted alike line up perfectly. Every other column is ranked in a distributed sort.
     """
     columns = sorted({column for a, b in orders.values() if a != b for column in (a, b)}) or [key]
-    copies = stack(
-        *(people.selectExpr(key, f"'{c}' AS sorted_by", f"{c} AS by_{c}") for c in columns)
+    table = measure(people.select(*dict.fromkeys([key, *columns])))
+    rankings = concurrently(
+        people.sparkSession, *(partial(positions_by, table, key, column) for column in columns)
     )
-    ranked = with_position(copies, ["sorted_by"], [*(f"by_{c}" for c in columns), key])
-    positions = ranked.groupBy(key).agg(
+    ranked = stack(*(df.withColumn("sorted_by", F.lit(c)) for c, df in zip(columns, rankings)))
+    by_person = ranked.repartition(len(columns) * block_count(table), key).groupBy(key)
+    positions = by_person.agg(
         *(F.expr(f"max(if(sorted_by = '{c}', position, NULL)) AS by_{c}") for c in columns)
     )
     shifts = {name: "0" if a == b else f"abs(by_{a} - by_{b})" for name, (a, b) in orders.items()}

@@ -13,9 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reticent.operators.execution import measure
+from reticent.operators.execution import Measured, checkpoint_as_table, measure
 from reticent.operators.joins import join_groups
 
+# A task of `positions_by` sorts about so many rows at most, however large the table.
+BLOCK_ROWS = 500_000
+
 # How each running aggregate combines its value inside the block with the one carried in.
 _COMBINE = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
@@ -93,6 +96,31 @@ def with_position(
     return counted.selectExpr(*df.columns, f"_earlier + 1 AS {name}")
 
 
+def block_count(table: Measured) -> int:
+    """Into how many blocks a table is cut, so that their size does not grow with it."""
+    return table.count // BLOCK_ROWS + 1
+
+
+def positions_by(table: Measured, key: str, column: str) -> DataFrame:
+    """Each row's `key` and its `position`, from 1, in the whole table sorted by `column` and `key`.
+
+    Rows are numbered in the block in which they were sorted, so they are shuffled only once.
+    """
+    order = list(dict.fromkeys([column, key]))
+    ranged = table.rows.select(*order).repartitionByRange(block_count(table), *order)
+    numbered = checkpoint_as_table(
+        ranged.sortWithinPartitions(*order).selectExpr(
+            key, "spark_partition_id() AS _block", "monotonically_increasing_id() AS _number"
+        )
+    )
+    blocks = numbered.groupBy("_block").agg(
+        F.expr("count(1) AS _size"), F.expr("max(_number) AS _last")
+    )
+    shifts = blocks.selectExpr("_block", "sum(_size) OVER (ORDER BY _block) - _last AS _shift")
+    shifted = numbered.join(F.broadcast(shifts), "_block")
+    return shifted.selectExpr(key, "_number + _shift AS position")
+
+
 def top_n(df: DataFrame, n: int, order: Sequence[str | Column], rank: str = "rank") -> DataFrame:
     """The first `n` rows in `order`, ranked from 1. Each task passes on only its own best `n`."""
     best = df.orderBy(*order).limit(n)

@@ -13,7 +13,8 @@ from reticent.access.requests import Authorizer
 from reticent.dependencies.closure import Dependencies
 from reticent.learning import queries as learning
 from reticent.learning.role_mining import mine_roles
-from reticent.operators import execution, joins
+from reticent.linkage.attacks import alignment_scores
+from reticent.operators import execution, joins, ordering
 from reticent.plans import remediation
 from reticent.streaming import queries as streaming
 from tests.support import assert_same_rows, at, frame, table, write_database
@@ -196,3 +197,21 @@ def test_a_log_of_distinct_statements_is_not_made_distinct_again(shuffling, data
     )
     assert len(_rows_shuffled(narrow)) < len(_rows_shuffled(whole))
     assert_same_rows(narrow, [("ann", "SELECT", "v_pay", "c")])
+
+
+def test_releases_are_lined_up_in_blocks_of_a_fixed_size(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 50)
+    store, stored = ordering.checkpoint_as_table, []
+
+    def recorded(df: DataFrame) -> DataFrame:
+        stored.append(blocks := store(df))
+        return blocks
+
+    monkeypatch.setattr(ordering, "checkpoint_as_table", recorded)
+    people = spark.range(600).selectExpr("id", "string(id % 7) AS name", "id * 37 % 101 AS pay")
+    by_name = sorted(range(600), key=lambda n: n % 7)
+    by_pay = sorted(range(600), key=lambda n: n * 37 % 101)
+    shifts = [abs(by_name.index(n) - by_pay.index(n)) for n in range(600)]
+    scores = alignment_scores(people, "id", {"value": ("name", "pay")})
+    assert_same_rows(scores, [("value", 600, shifts.count(0), sum(shifts))])
+    assert max(n for df in stored for _, n in df.groupBy("_block").count().collect()) <= 75
