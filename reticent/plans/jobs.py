@@ -23,7 +23,12 @@ from reticent.dependencies.queries import fd_chain_audit
 from reticent.dependencies.views import ViewInference
 from reticent.linkage import pseudonyms, releases
 from reticent.operators.constraints import with_broken_rule
-from reticent.operators.execution import checkpoint, concurrently, require_empty
+from reticent.operators.execution import (
+    checkpoint,
+    concurrently,
+    require_empty,
+    with_small_broadcasts,
+)
 from reticent.operators.joins import join_groups, stack
 from reticent.plans import repairs
 from reticent.sources.schemas import PERSONNEL_TABLES, TABLES
@@ -79,6 +84,7 @@ def build_employee_database(
     return store.write(RESULT, stack(*reports), build)
 
 
+@with_small_broadcasts
 def view_bypass_remediation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

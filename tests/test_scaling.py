@@ -15,7 +15,7 @@ from reticent.learning import queries as learning
 from reticent.learning.role_mining import mine_roles
 from reticent.linkage.attacks import alignment_scores
 from reticent.operators import execution, joins, ordering
-from reticent.plans import remediation
+from reticent.plans import jobs, remediation
 from reticent.streaming import queries as streaming
 from tests.support import assert_same_rows, at, frame, table, write_database
 
@@ -215,3 +215,7 @@ def test_releases_are_lined_up_in_blocks_of_a_fixed_size(spark, monkeypatch):
     scores = alignment_scores(people, "id", {"value": ("name", "pay")})
     assert_same_rows(scores, [("value", 600, shifts.count(0), sum(shifts))])
     assert max(n for df in stored for _, n in df.groupBy("_block").count().collect()) <= 75
+
+
+def test_revoking_bypasses_keeps_broadcasts_small(spark, data_dir, monkeypatch):
+    _assert_keeps_broadcasts_small(jobs.view_bypass_remediation, spark, data_dir, monkeypatch)
