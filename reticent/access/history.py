@@ -7,6 +7,8 @@ all of its edges are, so one closure over periods answers for all instants at on
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +90,16 @@ class PolicyHistory:
             lambda: policy.bundles,
         )
 
+    def only_denials(self) -> PolicyHistory:
+        """The same history without its grants, for questions that those have no bearing on."""
+        part = copy(self)
+        part._entries = self._entries.where("op = 'DENY'")
+        return part
+
+    def ever_covered(self, targets: DataFrame) -> DataFrame:
+        """The `targets` that some entry covered at some time."""
+        return self._rules(targets).select(*TARGET).distinct()
+
     def _rules(self, targets: DataFrame) -> DataFrame:
         return with_covering_entries(targets, self._entries).select(*_RULE, "is_deny", *PERIOD)
 

@@ -15,7 +15,14 @@ from reticent.access.history import PolicyHistory
 from reticent.access.policy import Policy
 from reticent.access.requests import decide_at_time
 from reticent.functions.sets import as_text, set_fingerprint
-from reticent.operators.execution import Measured, checkpoint, concurrently, lookup_table, measure
+from reticent.operators.execution import (
+    Measured,
+    checkpoint,
+    checkpoint_as_table,
+    concurrently,
+    lookup_table,
+    measure,
+)
 from reticent.operators.graph import shortest_paths
 from reticent.operators.joins import fan_out_join, join_groups, join_through, stack
 
@@ -122,17 +129,21 @@ def bypassing_reads(log: AuditLog, history: PolicyHistory, lineage: DataFrame) -
 
     Denied sources are rare, so they are found first and only those requests are judged.
     """
-    direct = lineage.where("is_direct").selectExpr(*_VIEW_AS_COLUMN, *SOURCE_COLUMN)
+    denials, direct = history.only_denials(), lineage.where("is_direct")
+    under_views = history.catalog.join(direct.selectExpr(*_SOURCE_AS_COLUMN), COLUMN, "left_semi")
+    denied = measure(denials.ever_covered(select_targets(under_views)))
+    direct = direct.join(denied.lookup.selectExpr(*_COLUMN_AS_SOURCE), SOURCE_COLUMN, "left_semi")
     sources = (
-        named_columns(log.touches, direct)
+        named_columns(log.touches, direct.selectExpr(*_VIEW_AS_COLUMN, *SOURCE_COLUMN))
         .groupBy("statement", "privilege", *SOURCE_COLUMN)
         .agg(F.expr("min(object_name) AS view_name"))
         .selectExpr("statement", "privilege", *_SOURCE_AS_COLUMN, "view_name")
     )
     reached = log.requests.join(lookup_table(sources), "statement")
-    met = history.entries_met(reached, select_targets(history.catalog))
+    met = denials.entries_met(checkpoint_as_table(reached), denied.rows)
     suspects = checkpoint(met.where("is_deny").distinct())
-    suspect_log = AuditLog(suspects.select(*log.requests.columns).distinct(), log.touches)
+    touches = log.touches.join(suspects.select("statement").distinct(), "statement", "left_semi")
+    suspect_log = AuditLog(suspects.select(*log.requests.columns).distinct(), touches)
     passed = decide_at_time(suspect_log, history).where("decision = 'allowed'")
     allowed = suspects.join(passed, "request_id", "left_semi")
     return allowed.selectExpr("request_id", *_COLUMN_AS_SOURCE, "principal", "ts", "view_name")

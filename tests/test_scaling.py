@@ -219,3 +219,9 @@ def test_releases_are_lined_up_in_blocks_of_a_fixed_size(spark, monkeypatch):
 
 def test_revoking_bypasses_keeps_broadcasts_small(spark, data_dir, monkeypatch):
     _assert_keeps_broadcasts_small(jobs.view_bypass_remediation, spark, data_dir, monkeypatch)
+
+
+def test_only_reads_of_columns_that_were_ever_denied_are_followed_up(spark, data_dir, attempts):
+    reads = access.view_bypass_reads(spark, data_dir)
+    assert_same_rows(reads, [(0, "pay", "c", "ann", at(0), "v_pay")])
+    assert_same_rows(attempts[0].select("object_name").distinct(), [("pay",)])
