@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reticent.errors import InputChanged
+from reticent.operators.execution import with_small_broadcasts
 from reticent.operators.joins import stack
 from reticent.plans import jobs
 from reticent.sources.folders import create_marker, subfolders_with
@@ -43,6 +44,7 @@ def _run_folder(store: Store, edition: str, fresh: bool) -> str:
     return folder
 
 
+@with_small_broadcasts
 def security_review_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fresh: bool = False
 ) -> DataFrame:

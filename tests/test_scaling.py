@@ -15,7 +15,7 @@ from reticent.learning import queries as learning
 from reticent.learning.role_mining import mine_roles
 from reticent.linkage.attacks import alignment_scores
 from reticent.operators import execution, joins, ordering
-from reticent.plans import jobs, remediation
+from reticent.plans import jobs, remediation, review
 from reticent.streaming import queries as streaming
 from tests.support import assert_same_rows, at, frame, table, write_database
 
@@ -225,3 +225,7 @@ def test_only_reads_of_columns_that_were_ever_denied_are_followed_up(spark, data
     reads = access.view_bypass_reads(spark, data_dir)
     assert_same_rows(reads, [(0, "pay", "c", "ann", at(0), "v_pay")])
     assert_same_rows(attempts[0].select("object_name").distinct(), [("pay",)])
+
+
+def test_the_security_review_keeps_broadcasts_small(spark, data_dir, monkeypatch):
+    _assert_keeps_broadcasts_small(review.security_review_run, spark, data_dir, monkeypatch)
